@@ -1,0 +1,54 @@
+"""The few file operations that Spark's API lacks, on any file system that Spark can reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on the file system that its path names: local, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._location = self._hadoop_path(path)
+        self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the entries that match a glob; none if the folder doesn't exist."""
+        found = self._system.globStatus(self._entry(pattern)) or []
+        return sorted(found[index].getPath().getName() for index in range(len(found)))
+
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
+        return self._system.exists(self._entry(name))
+
+    def read_text(self, name: str) -> str:
+        """The contents of a small UTF-8 file."""
+        stream = self._system.open(self._entry(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file that appears whole or not at all. Never overwrites."""
+        unfinished = self._entry(f"_unfinished-{uuid.uuid4().hex}")
+        stream = self._system.create(unfinished, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.has(name) or not self._system.rename(unfinished, self._entry(name)):
+            raise FileExistsError(f"{self.path}/{name}")
+
+    def make_temporary(self) -> None:
+        """Create the folder, which must be new, and have it removed when the application ends."""
+        if self._system.exists(self._location):
+            raise FileExistsError(self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def _entry(self, name: str):
+        return self._hadoop_path(self._location, name)
