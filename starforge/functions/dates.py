@@ -1,11 +1,16 @@
 """Dates and times. Timestamps carry no zone, so results never depend on the session's."""
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def utc_now() -> datetime:
+    """The present time as the warehouse keeps it: in UTC, without a zone."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
 def timestamp(moment: datetime) -> Column:
     """A `timestamp_ntz` literal. `F.lit` would shift the value through the machine's time zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

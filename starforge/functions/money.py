@@ -1,4 +1,8 @@
-"""Exact decimal arithmetic on prices and revenue."""
+"""Exact arithmetic on money.
+
+Amounts are stored and reported as decimals but computed in whole cents, because Spark multiplies
+and sums longs several times faster than wide decimals.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,31 +11,36 @@ from pyspark.sql.types import DecimalType
 from starforge.functions.types import AVERAGE, LINE_REVENUE, TOTAL
 
 
-def fits_line_revenue(amount: Column | str) -> Column:
-    """Whether a fact can hold the amount; null for a null amount."""
-    return F.abs(amount) < 10 ** (LINE_REVENUE.precision - LINE_REVENUE.scale)
+def to_cents(amount: str) -> Column:
+    """A decimal amount as a whole number of cents."""
+    return F.expr(f"CAST({amount} * 100 AS BIGINT)")
 
 
-def total(amount: Column | str, data_type: DecimalType = TOTAL) -> Column:
-    """Aggregate: the sum of `amount`, 0 if there is none. Totals of totals keep the same type."""
-    return F.coalesce(F.sum(amount), F.lit(0)).cast(data_type)
+def from_cents(cents: Column, data_type: DecimalType = TOTAL) -> Column:
+    """A whole number of cents as a decimal amount."""
+    return (cents * F.expr("0.01")).cast(data_type.simpleString())
 
 
-def total_where(condition: Column, amount: str) -> Column:
-    """Aggregate: the sum of `amount` over the rows that meet `condition`, 0 if none does."""
-    return total(F.when(condition, F.col(amount)))
+def fits_a_fact(cents: str) -> Column:
+    """Whether a fact's revenue column can hold the amount; null for a null amount."""
+    return F.abs(cents) < 10**LINE_REVENUE.precision
 
 
-def average(amount: str, count: str) -> Column:
-    """`amount` divided by `count` to six places, with halves going away from zero."""
-    return (F.col(amount) / F.col(count)).cast(AVERAGE)
+def sum_where(condition: Column, amount: str = "cents") -> Column:
+    """Aggregate: the sum of a whole number over the rows that meet `condition`, 0 if none does."""
+    return F.sum(F.when(condition, F.col(amount)).otherwise(0))
 
 
-def to_cents(amount: str) -> Column:
-    """The amount as a whole number, for statistics that Spark would compute in floating point."""
-    return (F.col(amount) * 100).cast("bigint")
+def total(cents: str = "cents") -> Column:
+    """Aggregate: the decimal sum of a column of cents."""
+    return from_cents(F.sum(cents))
 
 
-def from_cents(cents: Column) -> Column:
-    """The inverse of `to_cents`."""
-    return (cents.cast("decimal(19,0)") / 100).cast(TOTAL)
+def total_where(condition: Column) -> Column:
+    """Aggregate: the decimal sum of `cents` over the rows that meet `condition`, 0 if none does."""
+    return from_cents(sum_where(condition))
+
+
+def average(amount: str, count: str) -> Column:
+    """A decimal amount divided by a count, to six places, with halves going away from zero."""
+    return (F.col(amount) / F.col(count)).cast(AVERAGE)

@@ -8,7 +8,6 @@ from pyspark.sql.types import (
     LongType,
     StringType,
     StructField,
-    StructType,
     TimestampNTZType,
 )
 
@@ -20,6 +19,7 @@ TIMESTAMP = TimestampNTZType()
 
 PRICE = DecimalType(7, 2)
 LINE_REVENUE = DecimalType(9, 2)
+WIDE_LINE_REVENUE = DecimalType(18, 2)
 TOTAL = DecimalType(19, 2)
 WIDE_TOTAL = DecimalType(28, 2)
 AVERAGE = DecimalType(23, 6)

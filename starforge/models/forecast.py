@@ -11,7 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.functions.money import total
+from starforge.functions.money import sum_where, total
 from starforge.functions.types import TOTAL
 from starforge.session import materialize
 
@@ -52,7 +52,7 @@ def forecast(daily: DataFrame, start: date, days: int = 28) -> DataFrame:
 
 def backtest(facts: DataFrame, start: date, days: int = 28) -> DataFrame:
     """The forecast next to what happened, and to a baseline that repeats the last known week."""
-    daily = materialize(facts.groupBy("store_id", "tdate").agg(total("revenue").alias("revenue")))
+    daily = materialize(facts.groupBy("store_id", "tdate").agg(total().alias("revenue")))
     same_weekday = F.date_add(F.lit(start - timedelta(days=7)), F.datediff("full_date", F.lit(start)) % 7)
     known = ["actual_revenue", "baseline_revenue"]
     return (
@@ -83,7 +83,7 @@ def _chain_week(history: DataFrame, days: int) -> list[float]:
 
 
 def _revenue_aged(youngest: int, oldest: int, condition: Column | bool = True) -> Column:
-    return total(F.when(F.col("age").between(youngest, oldest) & condition, F.col("revenue")))
+    return F.coalesce(sum_where(F.col("age").between(youngest, oldest) & condition, "revenue"), F.lit(0))
 
 
 def _ratio(part: float, whole: float) -> float:

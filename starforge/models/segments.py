@@ -20,12 +20,12 @@ def customer_measures(facts: DataFrame, today: date) -> DataFrame:
     return (
         facts.where(F.col("tdate") <= today)
         .groupBy("customer_id", "tid")
-        .agg(F.max("tdate").alias("tdate"), total("revenue").alias("revenue"))
+        .agg(F.max("tdate").alias("tdate"), F.sum("cents").alias("cents"))
         .groupBy("customer_id")
         .agg(
             F.datediff(F.lit(today), F.max("tdate")).alias("recency_days"),
             F.count("*").alias("num_transactions"),
-            total("revenue").alias("revenue"),
+            total().alias("revenue"),
         )
     )
 

@@ -59,11 +59,14 @@ def checksum_mismatch(left: DataFrame, right: DataFrame) -> DataFrame:
 
     It can't name the rows as `bag_differences` does, but it only scans and shuffles nothing.
     """
-    row_hash = F.xxhash64(*left.columns).cast("decimal(19,0)")
-    balance = _both_sides(left, right).agg(
-        F.sum("_side").alias("surplus_rows"), F.sum(F.col("_side") * row_hash).alias("checksum")
+    hashed = _both_sides(left, right).select("_side", F.xxhash64(*left.columns).alias("_hash"))
+    # Identical rows cancel in the exclusive or; the sum, of too few bits to overflow, sees them.
+    balance = hashed.selectExpr(
+        "sum(_side) AS surplus_rows",
+        "bit_xor(_hash) AS hash_xor",
+        "sum(_side * shiftright(_hash, 48)) AS hash_sum",
     )
-    return balance.where((F.col("surplus_rows") != 0) | (F.col("checksum") != 0))
+    return balance.where("surplus_rows <> 0 OR hash_xor <> 0 OR hash_sum <> 0")
 
 
 def audit_history(versions: DataFrame, member: Sequence[str]) -> DataFrame:

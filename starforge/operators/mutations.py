@@ -23,18 +23,18 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """
     if sorted(rows.columns) != sorted(schema.names):
         raise SchemaMismatch(f"Expected the columns {schema.names}, got {rows.columns}")
-    return rows.select(*(_conformed(rows.schema[field.name], field) for field in schema))
+    return rows.selectExpr(*(_conformed(rows.schema[field.name], field) for field in schema))
 
 
-def _conformed(actual: StructField, declared: StructField) -> Column:
-    given = value = F.col(actual.name)
+def _conformed(actual: StructField, declared: StructField) -> str:
+    name, data_type = declared.name, declared.dataType.simpleString()
+    value = f"`{name}`"
     if actual.dataType != declared.dataType:
-        problem = f"{declared.name} does not fit {declared.dataType.simpleString()}"
-        refusal = F.when(given.isNotNull(), F.raise_error(problem))
-        value = F.coalesce(given.try_cast(declared.dataType), refusal)
+        refusal = f"raise_error('{name} does not fit {data_type}')"
+        value = f"coalesce(try_cast({value} AS {data_type}), if({value} IS NULL, NULL, {refusal}))"
     if actual.nullable and not declared.nullable:
-        value = F.coalesce(value, F.raise_error(f"{declared.name} must not be null"))
-    return value.alias(declared.name)
+        value = f"coalesce({value}, raise_error('{name} must not be null'))"
+    return f"{value} AS `{name}`"
 
 
 def add_columns(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
@@ -77,14 +77,15 @@ def upsert(target: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFra
     return kept.select(*target.columns).unionByName(changes.select(*target.columns))
 
 
+def sum_by(rows: DataFrame, grain: Sequence[Column | str], *measures: str) -> DataFrame:
+    """Sum columns at a grain, keeping their names."""
+    return rows.groupBy(*grain).agg(*(F.sum(name).alias(name) for name in measures))
+
+
 def add_up(stored: DataFrame, increments: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add the other columns of `increments` to the stored rows with their key; insert the rest."""
-    sums = [
-        F.sum(item.name).cast(item.dataType).alias(item.name)
-        for item in increments.schema
-        if item.name not in key
-    ]
-    return stored.select(*increments.columns).union(increments).groupBy(*key).agg(*sums)
+    measures = [name for name in increments.columns if name not in key]
+    return sum_by(stored.select(*increments.columns).union(increments), key, *measures)
 
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

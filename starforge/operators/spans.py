@@ -7,11 +7,9 @@ spans of one key never overlap, so a key has at most one row per day, however of
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.functions.logic import all_of
-
 
 def until_next(states: DataFrame, key: Sequence[str]) -> DataFrame:
     """Turn states that only have a `since` into spans that last until the key's next state."""
@@ -19,6 +17,12 @@ def until_next(states: DataFrame, key: Sequence[str]) -> DataFrame:
     return states.withColumn("until", F.lead("since").over(in_order))
 
 
+def from_the_start(spans: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Let each key's first span cover all earlier days too."""
+    is_later = F.row_number().over(Window.partitionBy(*key).orderBy("since")) > 1
+    return spans.withColumn("since", F.when(is_later, F.col("since")))
+
+
 def intersect(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Join two tables, keeping each pair for the days that both hold. No spans means always."""
     if "since" not in left.columns or "since" not in right.columns:
@@ -28,15 +32,15 @@ def intersect(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
     return (
         left.join(other, list(on))
         .withColumns(shared)
-        .where(_or_unbounded(F.col("since") < F.col("until")))
+        .where("(since < until) IS NOT FALSE")
         .drop("_since", "_until")
     )
 
 
 def reaching(spans: DataFrame, day: date) -> DataFrame:
     """Leave out the spans that are over before `day`. The one that covers it takes their place."""
-    later_start = F.when(F.col("since") > day, F.col("since"))
-    return spans.where(_or_unbounded(F.col("until") > day)).withColumn("since", later_start)
+    later_start = F.expr(f"CASE WHEN since > DATE '{day}' THEN since END")
+    return spans.where(f"(until > DATE '{day}') IS NOT FALSE").withColumn("since", later_start)
 
 
 def lookup(rows: DataFrame, members: DataFrame, on: Sequence[str], day: str) -> DataFrame:
@@ -48,12 +52,10 @@ def lookup(rows: DataFrame, members: DataFrame, on: Sequence[str], day: str) ->
     if "since" not in members.columns:
         return rows.join(members, list(on), "left")
     hidden = {name: f"_member_{name}" for name in on}
-    same_member = all_of(F.col(name) == F.col(other) for name, other in hidden.items())
-    started = F.col("since").isNull() | (F.col("since") <= F.col(day))
-    not_over = _or_unbounded(F.col(day) < F.col("until"))
-    joined = rows.join(members.withColumnsRenamed(hidden), same_member & started & not_over, "left")
+    conditions = [
+        *(f"{name} = {other}" for name, other in hidden.items()),
+        f"(since IS NULL OR since <= {day})",
+        f"({day} < until) IS NOT FALSE",
+    ]
+    joined = rows.join(members.withColumnsRenamed(hidden), F.expr(" AND ".join(conditions)), "left")
     return joined.drop(*hidden.values(), "since", "until")
-
-
-def _or_unbounded(comparison: Column) -> Column:
-    return F.coalesce(comparison, F.lit(True))

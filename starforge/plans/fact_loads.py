@@ -8,22 +8,25 @@ or doubling a fact.
 from collections.abc import Collection
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.errors import ValidationError
 from starforge.functions.dates import timestamp
 from starforge.operators.constraints import checksum_mismatch, require_none
+from starforge.operators.joins import broadcast_if_small
 from starforge.operators.mutations import union_all
 from starforge.operators.spans import reaching
 from starforge.operators.versions import version_spans
 from starforge.plans.dimension_loads import BACKDATING, stage_dimensions
 from starforge.plans.publishing import Release, publish_anew
 from starforge.plans.warehouse import FACTS, PRICES, REJECT_FIELDS, Warehouse
-from starforge.session import run_together
+from starforge.session import materialize, run_together
 from starforge.sources.extracts import Sources
+from starforge.sources.naming import PRODUCT, TRANSACTION, both_sides, headers, lines
 from starforge.sources.schemas import HEADERS, LINES
 from starforge.sources.tables import Contents
+from starforge.star.calendar import Calendar
 from starforge.star.dimensions import (
     CUSTOMERS,
     DIMENSIONS,
@@ -37,12 +40,12 @@ from starforge.star.facts import (
     FACT_SCHEMA,
     REASONS,
     Members,
+    dated_after,
     match_headers,
     match_lines,
-    match_products,
+    price_lines,
     with_reason,
 )
-from starforge.sources.naming import PRODUCT, TRANSACTION, both_sides, catalogue, headers, lines
 
 LOOKBACK_DAYS = 3
 
@@ -64,7 +67,7 @@ def load_warehouse(sources: Sources, warehouse: Warehouse, run_time: datetime) -
         return Release(PRICES, table.read())
 
     def stage_facts() -> Release:
-        products = with_prices(keys_of(PRODUCTS), sources)
+        products = broadcast_if_small(with_prices(keys_of(PRODUCTS), sources))
         members = Members(products, keys_of(CUSTOMERS), keys_of(STORES), warehouse.calendar)
         matched = match_lines(lines(sources), headers(sources), members)
         table, loaded_at = warehouse.staged_lines, run_time - BACKDATING
@@ -120,46 +123,56 @@ def match_unloaded(
     Transactions are compared, never lines, because identical lines are legal. One that has no
     header or no usable date goes by its posting time instead, so that its lines are reported.
     """
-    posted_at, tdate = F.col("posted_at"), F.col("tdate")
-    arrived = F.lit(True) if posted_by is None else posted_at <= timestamp(posted_by)
-    new_header = new_line = arrived
+    is_new_header, is_new_line = _newness(warehouse.calendar, mark, posted_by)
+    new_headers = both_sides(sources, HEADERS).where(is_new_header)
+    new_lines = both_sides(sources, LINES).where(is_new_line).select(*TRANSACTION)
     months = warehouse.staged_months()
     if mark is not None:
-        next_morning = datetime.combine(mark + timedelta(days=1), time.min)
-        new_line = arrived & (posted_at >= timestamp(next_morning))
-        is_dated = warehouse.calendar.covers("tdate")
-        new_header = (arrived & is_dated & (tdate > mark)) | (new_line & (tdate.isNull() | ~is_dated))
         months = [month for month in months if month >= f"{mark:%Y%m}"]
-        recent = [both_sides(sources, HEADERS).where(new_header), both_sides(sources, LINES).where(new_line)]
-        sources = sources.within_tids_of(union_all(recent))
+        sources = sources.within_tids_of(new_lines.union(new_headers.select(*TRANSACTION)))
 
     members = published_members(sources, warehouse, mark)
-    headerless = (
-        both_sides(sources, LINES)
-        .where(new_line)
-        .select(*TRANSACTION)
-        .distinct()
-        .join(both_sides(sources, HEADERS).select(*TRANSACTION), TRANSACTION, "left_anti")
-    )
-    offered = union_all([match_headers(headers(sources).where(new_header), members), headerless])
-    loaded = warehouse.staged_lines.read(months).select(*TRANSACTION).distinct()
-    unloaded = offered.join(loaded, TRANSACTION, "left_anti")
-    return match_products(lines(sources).join(unloaded, TRANSACTION), members)
-
-
-def published_members(sources: Sources, warehouse: Warehouse, after: date | None = None) -> Members:
-    """The published keys with the business dates that each answers for, at the sources' prices.
+    headerless = new_lines.distinct().join(both_sides(sources, HEADERS), TRANSACTION, "left_anti")
+    offered = union_all([match_headers(new_headers.distinct(), members), headerless])
+    if months:
+        loaded = warehouse.staged_lines.read(months).select(*TRANSACTION).distinct()
+        # Once stored, its size is known, and a small load is broadcast rather than shuffling lines.
+        offered = materialize(offered.join(loaded, TRANSACTION, "left_anti"))
+    return price_lines(lines(sources).join(offered, TRANSACTION), members.products)
+
+
+def _newness(
+    calendar: Calendar, mark: date | None, posted_by: datetime | None
+) -> tuple[Column, Column]:
+    """The conditions under which a header and a line are new to a load."""
+    arrived = F.lit(True) if posted_by is None else F.col("posted_at") <= timestamp(posted_by)
+    if mark is None:
+        return arrived, arrived
+    posted_after_mark = F.col("posted_at") > timestamp(datetime.combine(mark, time.max))
+    undated = F.col("tdate").isNull() | ~calendar.covers("tdate")
+    dated_after_mark = calendar.covers("tdate") & dated_after(mark)
+    return arrived & (dated_after_mark | undated & posted_after_mark), arrived & posted_after_mark
+
+
+def published_keys(
+    warehouse: Warehouse, dimension: Dimension, after: date | None = None
+) -> DataFrame:
+    """A dimension's published keys, each with the span of business dates that it answers for.
 
     A load of dates `after` some day has no use for the versions that ended before it.
     """
+    spans = version_spans(warehouse.published(dimension).read())
+    keys = spans.select(*dimension.natural_key, dimension.key, "since", "until")
+    return keys if after is None else reaching(keys, after)
 
-    def keys_of(dimension: Dimension) -> DataFrame:
-        spans = version_spans(warehouse.published(dimension).read())
-        keys = spans.select(*dimension.natural_key, dimension.key, "since", "until")
-        return keys if after is None else reaching(keys, after)
 
-    products = with_prices(keys_of(PRODUCTS), sources)
-    return Members(products, keys_of(CUSTOMERS), keys_of(STORES), warehouse.calendar)
+def published_members(sources: Sources, warehouse: Warehouse, after: date | None = None) -> Members:
+    """The `published_keys` of all dimensions, with products at the sources' prices."""
+    products, customers, stores = (
+        published_keys(warehouse, dimension, after) for dimension in (PRODUCTS, CUSTOMERS, STORES)
+    )
+    priced = broadcast_if_small(with_prices(products, sources))
+    return Members(priced, customers, stores, warehouse.calendar)
 
 
 def stage_lines(

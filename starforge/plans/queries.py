@@ -252,7 +252,7 @@ def patch_daily_snapshot(
     folder = scratch_folder(spark, "snapshot")
     staged, published = Table(spark, f"{folder}/staging"), Table(spark, f"{folder}/published")
     earlier = facts.where(F.col("posted_at") < timestamp(cutoff))
-    staged.replace(earlier.groupBy(*grain).agg(total("revenue").alias("total_revenue")))
+    staged.replace(earlier.groupBy(*grain).agg(total().alias("total_revenue")))
     published.replace(staged.read())
     aggregate_loads.patch_snapshot(staged, published, facts, grain)
     return published.read()
@@ -281,12 +281,12 @@ def reload_fact_month(
     is_after = F.col("is_after")
     measures = {
         "facts_before": F.count_if(~is_after),
-        "revenue_before": total_where(~is_after, "revenue"),
+        "revenue_before": total_where(~is_after),
         "facts_after": F.count_if(is_after),
-        "revenue_after": total_where(is_after, "revenue"),
+        "revenue_after": total_where(is_after),
     }
     totals = (
-        before.unionByName(after)
+        warehouse.describe(before.unionByName(after), "cents")
         .groupBy(warehouse.month.alias("month_year"), "store_key")
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )

@@ -8,27 +8,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.plans.warehouse import FACTS, KEY_OWNERS, PRICES, Warehouse
-from starforge.star.aggregates import AGGREGATES
+from starforge.star.aggregates import aggregate_tables
+from starforge.star.dimensions import PRODUCTS
 
 MULTI_VERSION_VIEW = "multi_version_products"
 
 
-def create_table_views(warehouse: Warehouse) -> list[str]:
-    """Offer each published table as a view of its own name, and return the names."""
-    tables = [*KEY_OWNERS.values(), PRICES, FACTS, *AGGREGATES]
-    for table in tables:
+def create_views(warehouse: Warehouse) -> None:
+    """Offer each published table as a view of its own name, and the multi-version view."""
+    for table in [*KEY_OWNERS.values(), PRICES, FACTS, *aggregate_tables().values()]:
         warehouse.published(table).read().createOrReplaceTempView(table.name)
-    return [table.name for table in tables]
+    # A version that is only waiting to be closed is loaded, as readers already have its key.
+    published = warehouse.published(PRODUCTS).read().selectExpr(PRODUCTS.key, "true AS loaded")
+    staged = warehouse.staged_dimension(PRODUCTS).read().drop("loaded")
+    create_multi_version_view(staged.join(published, PRODUCTS.key, "left").fillna(False))
 
 
-def create_multi_version_view(staged_products: DataFrame, name: str = MULTI_VERSION_VIEW) -> None:
+def create_multi_version_view(versions: DataFrame, name: str = MULTI_VERSION_VIEW) -> None:
     """Offer the sales products that have several versions as a view.
 
     One `needs_expiry` if it has both a loaded and a pending version: publishing will close the
     version that readers now see.
     """
     products = (
-        staged_products.where(F.col("product_type").startswith("S"))
+        versions.where(F.col("product_type").startswith("S"))
         .groupBy("product_id")
         .agg(
             F.count("*").alias("versions"),

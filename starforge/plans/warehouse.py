@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starforge.functions.dates import month_label, timestamp
+from starforge.functions.money import to_cents
 from starforge.functions.types import DATE, INT, TEXT, TIMESTAMP, optional, required
+from starforge.operators.mutations import add_columns
 from starforge.session import scratch_folder
 from starforge.sources.tables import Table
 from starforge.star.aggregates import Aggregate
@@ -172,8 +174,11 @@ class Warehouse:
     def describe(self, rows: DataFrame, *attributes: str) -> DataFrame:
         """Add attributes to keyed rows, joining only the published dimensions that are needed.
 
-        The calendar's date is called `tdate`. Rows with a `category_id` can ask for its key.
+        The calendar's date is called `tdate`. Rows with a `category_id` can ask for its key, and
+        facts for their revenue in `cents`.
         """
+        if "cents" in attributes:
+            rows = add_columns(rows, {"cents": to_cents("revenue")})
         for link, table in [*KEY_OWNERS.items(), ("category_id", CATEGORIES)]:
             names = ["tdate" if name == "full_date" else name for name in table.schema.names]
             wanted = [name for name in attributes if name in names and name not in rows.columns]
@@ -190,5 +195,5 @@ class Warehouse:
     def _loaded_calendar(self) -> Calendar:
         notes = self.staged(CALENDAR).batches.get("initial")
         if notes is None:
-            return DEFAULT_CALENDAR
+            raise FileNotFoundError(f"No warehouse has been loaded at {self.staging_folder}")
         return Calendar(date.fromisoformat(notes["first_day"]), notes["days"])

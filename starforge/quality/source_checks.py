@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.functions.money import fits_line_revenue
+from starforge.functions.money import fits_a_fact
 from starforge.operators.constraints import orphans
 from starforge.operators.mutations import union_all
 from starforge.sources.extracts import Sources
-from starforge.sources.naming import PRODUCT, catalogue, lines
+from starforge.sources.naming import catalogue, lines
 from starforge.sources.schemas import LINES, RENTAL, SALES
 from starforge.star.calendar import DEFAULT_CALENDAR, Calendar
-from starforge.star.facts import with_revenue
+from starforge.star.facts import price_lines
 
 # The one or two columns that might be taken for each feed's key.
 CANDIDATE_KEYS = {
@@ -133,8 +133,8 @@ def rule_violations(sources: Sources) -> DataFrame:
         counts.append(_count_violations(sources[table], table, nulls | too_long))
     for product_type, quantity in QUANTITIES.items():
         side = sources.only(product_type)
-        priced = with_revenue(lines(side).join(catalogue(side), PRODUCT, "left"))
-        too_large = {(quantity, "revenue_range"): ~fits_line_revenue("revenue")}
+        priced = price_lines(lines(side), catalogue(side))
+        too_large = {(quantity, "revenue_range"): ~fits_a_fact("cents")}
         counts.append(_count_violations(priced, LINES[product_type], too_large))
     return union_all(counts)
 

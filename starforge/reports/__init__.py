@@ -1,5 +1,5 @@
 """Reports on revenue, stores, customers and baskets.
 
-Most take facts that carry their natural ids and attributes. Those come from
+Most take facts that carry their natural ids, attributes and revenue in `cents`. Those come from
 `star.facts.source_facts`, or from a stored warehouse through `Warehouse.describe`.
 """

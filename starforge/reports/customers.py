@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import month_label, month_number
-from starforge.functions.money import total, total_where
+from starforge.functions.money import sum_where, total
 from starforge.operators.keys import number_rows
 from starforge.sources.schemas import RENTAL, SALES
 from starforge.star.calendar import DEFAULT_CALENDAR, Calendar
@@ -19,22 +19,23 @@ from starforge.star.calendar import DEFAULT_CALENDAR, Calendar
 def value_profiles(facts: DataFrame) -> DataFrame:
     """Each customer's lifetime figures, main store and revenue decile, 1 being the best."""
     transactions = facts.groupBy("customer_id", "store_id", "tdate", "tid").agg(
-        total("revenue").alias("revenue"),
-        total_where(F.col("product_type") == RENTAL, "revenue").alias("rental_revenue"),
+        F.sum("cents").alias("cents"),
+        sum_where(F.col("product_type") == RENTAL).alias("rental_cents"),
     )
-    money = [total(name).alias(name) for name in ("revenue", "rental_revenue")]
     by_store = transactions.groupBy("customer_id", "store_id").agg(
         F.min("tdate").alias("first_date"),
         F.max("tdate").alias("last_date"),
         F.count("*").alias("num_transactions"),
-        *money,
+        F.sum("cents").alias("cents"),
+        F.sum("rental_cents").alias("rental_cents"),
     )
     profiles = by_store.groupBy("customer_id").agg(
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
         F.sum("num_transactions").alias("num_transactions"),
-        *money,
-        F.min_by("store_id", F.struct(-F.col("revenue"), "store_id")).alias("main_store_id"),
+        total().alias("revenue"),
+        total("rental_cents").alias("rental_revenue"),
+        F.min_by("store_id", F.struct(-F.col("cents"), "store_id")).alias("main_store_id"),
     )
     return _with_revenue_decile(profiles)
 

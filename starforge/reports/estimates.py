@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import month_label
-from starforge.functions.money import from_cents, to_cents, total
+from starforge.functions.money import from_cents
+from starforge.operators.mutations import sum_by
 from starforge.reports.revenue import ROLLED_AWAY
 from starforge.star.calendar import DEFAULT_CALENDAR, Calendar
 
@@ -55,10 +56,9 @@ def distinct_customers(sketches: DataFrame) -> DataFrame:
 
 def transaction_percentiles(facts: DataFrame) -> DataFrame:
     """The median and upper percentiles of transaction value for each store and month."""
-    estimates = F.percentile_approx(to_cents("value"), [*PERCENTILES.values()], PERCENTILE_ACCURACY)
+    estimates = F.percentile_approx("cents", [*PERCENTILES.values()], PERCENTILE_ACCURACY)
     return (
-        facts.groupBy("store_id", "tdate", "tid")
-        .agg(total("revenue").alias("value"))
+        sum_by(facts, ["store_id", "tdate", "tid"], "cents")
         .groupBy("store_id", month_label("tdate").alias("month_year"))
         .agg(F.count("*").alias("num_transactions"), estimates.alias("cents"))
         .withColumns({name: from_cents(F.col("cents")[at]) for at, name in enumerate(PERCENTILES)})

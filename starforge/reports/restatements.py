@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import month_label
-from starforge.functions.money import total, total_where
+from starforge.functions.money import from_cents, sum_where, total, total_where
 from starforge.functions.types import WIDE_TOTAL
 from starforge.operators.spans import lookup
 from starforge.sources.naming import PRODUCT
 from starforge.star.aggregates import DEFAULT_RULES, SnapshotRules
-from starforge.star.facts import unit_price
+from starforge.star.facts import prices_in_cents, unit_cents
 
 
 def category_moves(facts: DataFrame, product_states: DataFrame) -> DataFrame:
@@ -28,12 +28,12 @@ def category_moves(facts: DataFrame, product_states: DataFrame) -> DataFrame:
         F.first(category).over(newest_first).alias("category_now"),
     )
     product_days = facts.groupBy(*PRODUCT, "tdate").agg(
-        F.count("*").alias("facts"), total("revenue").alias("revenue")
+        F.count("*").alias("facts"), F.sum("cents").alias("cents")
     )
     return (
         lookup(product_days, categories, PRODUCT, "tdate")
         .groupBy(month_label("tdate").alias("month_year"), "category_then", "category_now")
-        .agg(F.sum("facts").alias("facts"), total("revenue").alias("revenue"))
+        .agg(F.sum("facts").alias("facts"), total().alias("revenue"))
     )
 
 
@@ -45,20 +45,20 @@ def repriced(facts: DataFrame, product_states: DataFrame) -> DataFrame:
     product_days = facts.groupBy(*PRODUCT, "rental_type", "tdate").agg(
         F.count("*").alias("facts"),
         F.sum("quantity").alias("quantity"),
-        total("revenue").alias("revenue"),
-        F.max(unit_price()).alias("loaded_price"),
+        F.sum("cents").alias("cents"),
+        F.max(unit_cents()).alias("loaded_price"),
     )
-    prices = product_states.select(*PRODUCT, "since", "until", "price", "weekly_price")
-    dated_revenue = F.coalesce(F.col("quantity") * unit_price(), "revenue")
-    is_repriced = unit_price() != F.col("loaded_price")
+    # A mistyped quantity that fitted at a price of zero can overflow a long at another.
+    dated_cents = F.coalesce(F.col("quantity").cast("decimal(20,0)") * unit_cents(), "cents")
+    is_repriced = unit_cents() != F.col("loaded_price")
     return (
-        lookup(product_days, prices, PRODUCT, "tdate")
+        lookup(product_days, prices_in_cents(product_states), PRODUCT, "tdate")
         .groupBy(*PRODUCT)
         .agg(
             F.sum("facts").alias("facts"),
-            total("revenue").alias("loaded_revenue"),
-            total(dated_revenue, WIDE_TOTAL).alias("dated_revenue"),
-            F.sum(F.when(is_repriced, F.col("facts")).otherwise(0)).alias("repriced_facts"),
+            total().alias("loaded_revenue"),
+            from_cents(F.sum(dated_cents), WIDE_TOTAL).alias("dated_revenue"),
+            sum_where(is_repriced, "facts").alias("repriced_facts"),
         )
     )
 
@@ -71,13 +71,13 @@ def local_by_dated_zips(
 ) -> DataFrame:
     """Daily local revenue by where customer and store were on the day, and by the facts' zips."""
     visits = facts.groupBy("store_id", "tdate", "customer_id").agg(
-        total("revenue").alias("revenue"), F.bool_or(rules.is_local()).alias("was_local")
+        F.sum("cents").alias("cents"), F.bool_or(rules.is_local()).alias("was_local")
     )
     homes = customer_states.select("customer_id", "since", "until", "customer_zip")
     sites = store_states.select("store_id", "since", "until", "store_zip")
     located = lookup(lookup(visits, homes, ["customer_id"], "tdate"), sites, ["store_id"], "tdate")
     return located.groupBy("store_id", "tdate").agg(
-        total("revenue").alias("total_revenue"),
-        total_where(rules.is_local(), "revenue").alias("local_revenue"),
-        total_where(F.col("was_local"), "revenue").alias("unedited_local_revenue"),
+        total().alias("total_revenue"),
+        total_where(rules.is_local()).alias("local_revenue"),
+        total_where(F.col("was_local")).alias("unedited_local_revenue"),
     )

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import month_label, month_number
-from starforge.functions.money import total, total_where
+from starforge.functions.money import sum_where, total, total_where
 from starforge.functions.types import TOTAL
+from starforge.operators.mutations import sum_by
 from starforge.sources.naming import PRODUCT
 from starforge.sources.schemas import SALES
 from starforge.star.aggregates import units_and_revenue
@@ -27,7 +28,7 @@ def rollup(facts: DataFrame) -> DataFrame:
     # A tid has at most two customers, that of the sale and that of the rental.
     transactions = facts.groupBy("region_id", "store_id", "tdate", "tid").agg(
         F.sum("units_sold").alias("units_sold"),
-        total("revenue").alias("revenue"),
+        F.sum("cents").alias("cents"),
         F.collect_set("customer_id").alias("customers"),
     )
     is_first = F.col("place") == 0
@@ -37,15 +38,15 @@ def rollup(facts: DataFrame) -> DataFrame:
         .withColumn("month_year", month_label("tdate"))
         .groupBy(*levels, "customer_id")
         .agg(
-            F.sum(F.when(is_first, F.col("units_sold"))).alias("units_sold"),
-            total_where(is_first, "revenue").alias("revenue"),
+            sum_where(is_first, "units_sold").alias("units_sold"),
+            sum_where(is_first).alias("cents"),
             F.count_if(is_first).alias("num_transactions"),
         )
     )
     totals = visits.rollup(*levels).agg(
         F.lit(_GRAINS)[F.bit_count(F.grouping_id())].alias("grain"),
         F.sum("units_sold").alias("units_sold"),
-        total("revenue").alias("revenue"),
+        total().alias("revenue"),
         F.sum("num_transactions").alias("num_transactions"),
         F.count_distinct("customer_id").alias("customers"),
     )
@@ -58,7 +59,7 @@ def type_mix(facts: DataFrame) -> DataFrame:
     """Sales, daily and weekly rental revenue side by side, by month, region and category."""
 
     def of_type(revenue_type: str) -> Column:
-        return total_where(F.col("revenue_type") == revenue_type, "revenue")
+        return total_where(F.col("revenue_type") == revenue_type)
 
     rentals = F.col("daily_rental_revenue") + F.col("weekly_rental_revenue")
     share = rentals.cast("double") / F.col("total_revenue").cast("double")
@@ -82,10 +83,9 @@ def vendor_months(facts: DataFrame, vendors: DataFrame) -> DataFrame:
         return F.max("revenue").over(by_month.rangeBetween(-months, -months))
 
     return (
-        facts.groupBy("vendor_id", F.trunc("tdate", "month").alias("month"), *PRODUCT)
-        .agg(total("revenue").alias("revenue"))
+        sum_by(facts, ["vendor_id", F.trunc("tdate", "month").alias("month"), *PRODUCT], "cents")
         .groupBy("vendor_id", "month")
-        .agg(total("revenue").alias("revenue"), F.count("*").alias("products"))
+        .agg(total().alias("revenue"), F.count("*").alias("products"))
         .join(vendors, "vendor_id")
         .select(
             "vendor_id",

@@ -150,9 +150,9 @@ RENTAL_CONVERSIONS = f"""
 """
 
 _WITH_DATED_PRODUCT = f"""
-    {FACTS} f ASOF JOIN {CATALOGUE_DAY_ENDS} dated
+    {FACTS} f JOIN {CATALOGUE_DAY_ENDS} dated
         ON dated.productid = f.product_id AND dated.product_type = f.product_type
-        AND f.tdate >= dated.day"""
+        AND f.tdate BETWEEN dated.day AND dated.last_day"""
 
 CATEGORY_MOVES = f"""
     SELECT month_year, coalesce(dated.categoryid, '') AS category_then,
@@ -182,8 +182,9 @@ LOCAL_REVENUE_BY_DATED_ZIPS = f"""
         {_revenue_where("left(c.customerzip, 2) = left(s.storezip, 2)")} AS local_revenue,
         {_revenue_where("left(customer_zip, 2) = left(store_zip, 2)")} AS unedited_local_revenue
     FROM {FACTS} f
-    ASOF JOIN {day_ends("retail_customer")} c ON c.customerid = f.customer_id AND f.tdate >= c.day
-    ASOF JOIN {day_ends("store")} s ON s.storeid = f.store_id AND f.tdate >= s.day
+    JOIN {day_ends("retail_customer")} c
+        ON c.id = f.customer_id AND f.tdate BETWEEN c.day AND c.last_day
+    JOIN {day_ends("store")} s ON s.id = f.store_id AND f.tdate BETWEEN s.day AND s.last_day
     GROUP BY ALL
 """
 

@@ -7,9 +7,8 @@ however busy the store.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starforge.functions.money import to_cents, total
-from starforge.functions.types import TOTAL
-from starforge.star.aggregates import line_counts
+from starforge.functions.money import from_cents
+from starforge.operators.mutations import sum_by
 from starforge.star.calendar import DEFAULT_CALENDAR, Calendar
 from starforge.star.facts import DAILY_RENTAL, WEEKLY_RENTAL
 
@@ -17,19 +16,16 @@ from starforge.star.facts import DAILY_RENTAL, WEEKLY_RENTAL
 def revenue_trend(facts: DataFrame) -> DataFrame:
     """Every day from a store's first fact to its last, with month-to-date and seven-day revenue."""
     had_facts = F.col("full_date") == F.col("tdate")
-    days = _fill_days(_daily_revenue(facts), "tdate", Window.partitionBy("store_id")).select(
+    days = _fill_days(_daily_cents(facts), "tdate", Window.partitionBy("store_id"))
+    month = Window.partitionBy("store_id", F.trunc("full_date", "month")).orderBy("full_date")
+    week = Window.partitionBy("store_id").orderBy("full_date").rowsBetween(-6, 0)
+    return days.withColumn("cents", F.when(had_facts, F.col("cents")).otherwise(0)).select(
         "store_id",
         "full_date",
-        F.when(had_facts, F.col("total_revenue")).otherwise(0).cast(TOTAL).alias("revenue"),
+        from_cents(F.col("cents")).alias("revenue"),
         had_facts.alias("had_facts"),
-    )
-    month = Window.partitionBy("store_id", F.trunc("full_date", "month")).orderBy("full_date")
-    week = Window.partitionBy("store_id").orderBy("full_date").rowsBetween(-6, 0)
-    return days.withColumns(
-        {
-            "month_to_date_revenue": F.sum("revenue").over(month).cast(TOTAL),
-            "trailing_week_revenue": F.sum("revenue").over(week).cast(TOTAL),
-        }
+        from_cents(F.sum("cents").over(month)).alias("month_to_date_revenue"),
+        from_cents(F.sum("cents").over(week)).alias("trailing_week_revenue"),
     )
 
 
@@ -40,8 +36,8 @@ def unusual_days(facts: DataFrame, deviations: int = 5, min_days: int = 8) -> Da
     """
     weekday = Window.partitionBy("store_id", "weekday")
     return (
-        _daily_revenue(facts)
-        .withColumns({"weekday": F.dayofweek("tdate"), "cents": to_cents("total_revenue")})
+        _daily_cents(facts)
+        .withColumn("weekday", F.dayofweek("tdate"))
         .withColumns({"days": F.count("*").over(weekday), "median": F.median("cents").over(weekday)})
         .withColumn("distance", F.abs(F.col("cents") - F.col("median")))
         .withColumn("spread", F.median("distance").over(weekday))
@@ -50,7 +46,7 @@ def unusual_days(facts: DataFrame, deviations: int = 5, min_days: int = 8) -> Da
         .select(
             "store_id",
             "tdate",
-            "total_revenue",
+            from_cents(F.col("cents")).alias("total_revenue"),
             (F.col("median") / 100).alias("median_revenue"),
             (F.col("spread") / 100).alias("median_deviation"),
         )
@@ -98,8 +94,8 @@ def items_out(facts: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFr
     )
 
 
-def _daily_revenue(facts: DataFrame) -> DataFrame:
-    return line_counts(facts, ["store_id", "tdate"]).drop("num_lines")
+def _daily_cents(facts: DataFrame) -> DataFrame:
+    return sum_by(facts, ["store_id", "tdate"], "cents")
 
 
 def _fill_days(rows: DataFrame, day: str, series: WindowSpec) -> DataFrame:

@@ -20,13 +20,15 @@ CONCURRENT_JOBS = 8
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # No job hints a broadcast. Spark broadcasts a side only after checking its size; beyond that
-    # it shuffles and splits the partitions of hot keys, even where that costs another shuffle.
+    # A side is broadcast only after a check of its size. Beyond that, Spark shuffles and splits
+    # the partitions of hot keys, even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A shuffled join skips its sorts when every partition of one side measures less than this.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A night's run compiles more than the default of 100 generated classes, and reuses most.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -59,7 +59,7 @@ def lines(sources: Sources) -> DataFrame:
 def both_sides(sources: Sources, tables: Mapping[str, str]) -> DataFrame:
     """A sales table and its rental counterpart as one table, told apart by `product_type`."""
     return union_all(
-        renamed(sources[name]).withColumn("product_type", F.lit(product_type))
+        renamed(sources[name]).selectExpr("*", f"'{product_type}' AS product_type")
         for product_type, name in tables.items()
     )
 

@@ -38,11 +38,15 @@ def master_at(table: str, moment: str = UNEDITED) -> str:
 
 
 def day_ends(table: str) -> str:
-    """A subquery of each id's unedited row and its last row of each `day` on which it was edited."""
+    """Each id's unedited row and its last row of each `day` with edits, which hold to `last_day`."""
     return f"""(
-        SELECT *, CASE WHEN editid IS NULL THEN DATE '0001-01-01' ELSE edited_at::DATE END AS day
-        FROM {all_rows(table)}
-        QUALIFY row_number() OVER (PARTITION BY id, day ORDER BY edited_at DESC, editid DESC) = 1)"""
+        SELECT *, coalesce(lead(day) OVER (PARTITION BY id ORDER BY day) - 1, DATE '9999-12-31')
+            AS last_day
+        FROM (
+            SELECT *, if(editid IS NULL, DATE '0001-01-01', edited_at::DATE) AS day
+            FROM {all_rows(table)}
+            QUALIFY row_number() OVER (
+                PARTITION BY id, edited_at::DATE ORDER BY edited_at DESC, editid DESC) = 1))"""
 
 
 def catalogue(sales: str = "product", rentals: str = "rentalproducts") -> str:

@@ -46,6 +46,8 @@ def import_text(folder: str, zone: LandingZone, name: str) -> None:
         # The parser reports an empty field as this marker, and Spark makes any field equal to it
         # null. With a marker that no file holds, quoted empty text survives.
         .option("nullValue", uuid.uuid4().hex)
+        # Left unset, this is the NUL character, which would then vanish from quoted fields.
+        .option("charToEscapeQuoteEscaping", '"')
         .csv(folder)
         .withColumn("file", F.col("_metadata.file_path"))
     )

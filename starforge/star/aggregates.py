@@ -1,5 +1,6 @@
 """The tables derived from facts: revenue by category, and daily snapshots of each store."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
@@ -9,11 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from starforge.functions.money import average, total, total_where
+from starforge.functions.money import average, sum_where, total
 from starforge.functions.text import same_prefix
 from starforge.functions.types import AVERAGE, BIGINT, TEXT, TOTAL, required
+from starforge.operators.mutations import sum_by
 
+# The grain of a snapshot, by surrogate keys and by natural ids.
 STORE_DAY = ("store_key", "calendar_key")
+STORE_AND_DATE = ("store_id", "tdate")
+
 CATEGORY_GRAIN = ("calendar_key", "customer_key", "store_key", "category_key")
 
 BASIC_MEASURES = {
@@ -50,8 +55,8 @@ class SnapshotRules:
         return same_prefix(customer_zip, store_zip, self.zip_prefix_length)
 
     def is_expensive(self) -> Column:
-        """Whether the `revenue` of a whole transaction passes the threshold."""
-        return F.col("revenue") > F.lit(self.expensive_over)
+        """Whether the `cents` of a whole transaction pass the threshold."""
+        return F.col("cents") > math.floor(self.expensive_over * 100)
 
 
 DEFAULT_RULES = SnapshotRules()
@@ -60,20 +65,41 @@ DEFAULT_RULES = SnapshotRules()
 def units_and_revenue(facts: DataFrame, grain: Sequence[str]) -> DataFrame:
     """The sums of units and revenue at a grain."""
     return facts.groupBy(*grain).agg(
-        F.sum("units_sold").alias("units_sold"), total("revenue").alias("revenue")
+        F.sum("units_sold").alias("units_sold"), total().alias("revenue")
     )
 
 
 def line_counts(facts: DataFrame, grain: Sequence[str]) -> DataFrame:
     """Revenue and the number of facts at a grain."""
-    return facts.groupBy(*grain).agg(
-        total("revenue").alias("total_revenue"), F.count("*").alias("num_lines")
-    )
+    return facts.groupBy(*grain).agg(total().alias("total_revenue"), F.count("*").alias("num_lines"))
+
+
+def featured_totals(
+    facts: DataFrame, grain: Sequence[str], rules: SnapshotRules = DEFAULT_RULES
+) -> DataFrame:
+    """Units and revenue of the featured category, where it has facts."""
+    totals = units_and_revenue(facts.where(rules.is_featured()), grain)
+    return totals.toDF(*grain, "category_units", "category_revenue")
+
+
+def local_totals(
+    facts: DataFrame, grain: Sequence[str], rules: SnapshotRules = DEFAULT_RULES
+) -> DataFrame:
+    """Revenue from local customers, where they have facts."""
+    return facts.where(rules.is_local()).groupBy(*grain).agg(total().alias("local_revenue"))
+
+
+def expensive_counts(
+    facts: DataFrame, grain: Sequence[str], rules: SnapshotRules = DEFAULT_RULES
+) -> DataFrame:
+    """The number of expensive transactions, where there are any."""
+    expensive = sum_by(facts, [*grain, "tid"], "cents").where(rules.is_expensive())
+    return expensive.groupBy(*grain).agg(F.count("*").alias("expensive_transactions"))
 
 
 def basic_snapshot(facts: DataFrame, grain: Sequence[str]) -> DataFrame:
     """Revenue, distinct tids and revenue per tid. A sale and a rental on one tid count once."""
-    transactions = facts.groupBy(*grain, "tid").agg(total("revenue").alias("revenue"))
+    transactions = sum_by(facts, [*grain, "tid"], "cents")
     return with_average(transactions.groupBy(*grain).agg(*_basic_totals()))
 
 
@@ -86,23 +112,23 @@ def full_snapshot(
     transaction first spreads a busy store over all tasks and makes the distinct count a plain one.
     """
     transactions = facts.groupBy(*grain, "tid").agg(
-        total("revenue").alias("revenue"),
-        F.sum(F.when(rules.is_featured(), F.col("units_sold")).otherwise(0)).alias("featured_units"),
-        total_where(rules.is_featured(), "revenue").alias("featured"),
-        total_where(rules.is_local(), "revenue").alias("local"),
+        F.sum("cents").alias("cents"),
+        sum_where(rules.is_featured(), "units_sold").alias("featured_units"),
+        sum_where(rules.is_featured()).alias("featured_cents"),
+        sum_where(rules.is_local()).alias("local_cents"),
     )
     totals = transactions.groupBy(*grain).agg(
         *_basic_totals(),
         F.sum("featured_units").alias("category_units"),
-        total("featured").alias("category_revenue"),
-        total("local").alias("local_revenue"),
+        total("featured_cents").alias("category_revenue"),
+        total("local_cents").alias("local_revenue"),
         F.count_if(rules.is_expensive()).alias("expensive_transactions"),
     )
     return with_average(totals).select(*grain, *BASIC_MEASURES, *EXTRA_MEASURES)
 
 
 def _basic_totals() -> list[Column]:
-    return [total("revenue").alias("total_revenue"), F.count("*").alias("num_transactions")]
+    return [total().alias("total_revenue"), F.count("*").alias("num_transactions")]
 
 
 def with_average(totals: DataFrame) -> DataFrame:
@@ -173,4 +199,7 @@ def full_snapshot_table(rules: SnapshotRules = DEFAULT_RULES) -> Aggregate:
     )
 
 
-AGGREGATES = (CATEGORY_TOTALS, CATEGORY_REVENUE_BY_TYPE, DAILY_SNAPSHOT, full_snapshot_table())
+def aggregate_tables(rules: SnapshotRules = DEFAULT_RULES) -> dict[str, Aggregate]:
+    """Every aggregate by name."""
+    tables = (CATEGORY_TOTALS, CATEGORY_REVENUE_BY_TYPE, DAILY_SNAPSHOT, full_snapshot_table(rules))
+    return {table.name: table for table in tables}

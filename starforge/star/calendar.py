@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starforge.functions.dates import month_label
-from starforge.operators.versions import FIRST_DAY
 from starforge.functions.types import BIGINT, DATE, INT, TEXT, required
+from starforge.operators.versions import FIRST_DAY
 
 CALENDAR_SCHEMA = StructType(
     required(
@@ -32,15 +32,15 @@ class Calendar:
 
     def covers(self, day: str) -> Column:
         """Whether the date is inside the calendar; null for a null date."""
-        return F.col(day).between(self.first_day, self.last_day)
+        return F.expr(f"{day} >= DATE '{self.first_day}' AND {day} <= DATE '{self.last_day}'")
 
     def key_of(self, day: str) -> Column:
         """The calendar key of a date."""
-        return (F.datediff(day, F.lit(self.first_day)) + 1).cast("bigint")
+        return F.expr(f"datediff({day}, DATE '{self.first_day}') + 1L")
 
     def day_of(self, key: str) -> Column:
         """The date of a calendar key."""
-        return F.date_add(F.lit(self.first_day), (F.col(key) - 1).cast("int"))
+        return F.expr(f"date_add(DATE '{self.first_day}', CAST({key} - 1 AS INT))")
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per day."""

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starforge.functions.types import BIGINT, DATE, INT, PRICE, TEXT, optional, required
 from starforge.operators.keys import assign_keys
 from starforge.operators.mutations import latest, update_from
-from starforge.operators.spans import intersect
+from starforge.operators.spans import from_the_start, intersect
 from starforge.operators.versions import VALIDITY, build_history, first_versions
 from starforge.sources.edits import day_by_day
 from starforge.sources.extracts import Sources
-from starforge.sources.schemas import RENTAL, SALES
-from starforge.functions.types import BIGINT, DATE, INT, PRICE, TEXT, optional, required
 from starforge.sources.naming import PRODUCT, catalogue, renamed
+from starforge.sources.schemas import RENTAL, SALES
 
 _VALIDITY_FIELDS = required(valid_from=DATE, valid_until=DATE, status=TEXT)
 
@@ -134,8 +134,15 @@ def categories(products: DataFrame, newest_by: str, existing: DataFrame | None =
 
 def with_prices(products: DataFrame, sources: Sources) -> DataFrame:
     """Give products the `price` and `weekly_price` that the sources' catalogues have for them."""
-    price_list = catalogue(sources).drop("product_name", "vendor_id", "category_id")
-    return intersect(products, price_list, PRODUCT)
+    return products.join(_price_list(sources), PRODUCT)
+
+
+def with_dated_prices(products: DataFrame, sources: Sources) -> DataFrame:
+    """Split the spans of products at every change in the edit log, giving each part its prices.
+
+    A product's first prices also hold for all days before an edit added it.
+    """
+    return intersect(products, from_the_start(_price_list(day_by_day(sources)), PRODUCT), PRODUCT)
 
 
 def prices(sources: Sources, products: DataFrame) -> DataFrame:
@@ -155,6 +162,10 @@ def price_history(sources: Sources) -> DataFrame:
     )
 
 
+def _price_list(sources: Sources) -> DataFrame:
+    return catalogue(sources).drop("product_name", "vendor_id", "category_id")
+
+
 def _by_price_type(products: DataFrame) -> DataFrame:
     kinds = [
         F.struct(F.lit(name).alias("name"), F.lit(owner).alias("owner"), F.col(held).alias("price"))

@@ -9,14 +9,15 @@ from pyspark.sql.types import StructType
 
 from starforge.functions.dates import timestamp
 from starforge.functions.logic import all_of
-from starforge.functions.money import fits_line_revenue
-from starforge.functions.types import BIGINT, INT, LINE_REVENUE, TEXT, required
+from starforge.functions.money import fits_a_fact, from_cents, to_cents
+from starforge.functions.types import BIGINT, INT, LINE_REVENUE, TEXT, WIDE_LINE_REVENUE, required
+from starforge.operators.joins import broadcast_if_small
 from starforge.operators.spans import lookup
 from starforge.sources.extracts import Sources
+from starforge.sources.naming import PRODUCT, TRANSACTION, catalogue, headers, lines
 from starforge.sources.schemas import SALES
 from starforge.star.calendar import DEFAULT_CALENDAR, Calendar
 from starforge.star.dimensions import customer_members, product_members, store_members
-from starforge.sources.naming import PRODUCT, TRANSACTION, catalogue, headers, lines
 
 # The revenue types of rentals; that of a sale is `SALES`.
 DAILY_RENTAL = "Rental, Daily"
@@ -75,39 +76,51 @@ class Members:
 
 def source_members(sources: Sources, calendar: Calendar = DEFAULT_CALENDAR) -> Members:
     """The members straight from the sources, without keys or versions."""
-    return Members(
-        product_members(sources), customer_members(sources), store_members(sources), calendar
-    )
+    products = broadcast_if_small(product_members(sources))
+    stores = broadcast_if_small(store_members(sources))
+    return Members(products, customer_members(sources), stores, calendar)
+
 
+def prices_in_cents(products: DataFrame) -> DataFrame:
+    """Convert the prices that `unit_cents` chooses from, once per product rather than per line."""
+    return products.withColumns({f"{name}_cents": to_cents(name) for name in ("price", "weekly_price")})
 
-def unit_price(price: str = "price", weekly_price: str = "weekly_price") -> Column:
+
+def unit_cents() -> Column:
     """The price that a line is charged: by the item, the day or the week. Null for other types."""
-    by_item_or_day = (F.col("product_type") == SALES) | (F.col("rental_type") == "D")
-    by_week = F.col("rental_type") == "W"
-    return F.when(by_item_or_day, F.col(price)).when(by_week, F.col(weekly_price))
-
-
-def with_revenue(lines_with_prices: DataFrame, rental_units: int = 0) -> DataFrame:
-    """Add `revenue_type`, `units_sold` and `revenue`. A rental counts as `rental_units` sold."""
-    is_sale = F.col("product_type") == SALES
-    revenue_type = (
-        F.when(is_sale, SALES)
-        .when(F.col("rental_type") == "D", DAILY_RENTAL)
-        .when(F.col("rental_type") == "W", WEEKLY_RENTAL)
+    return F.expr(
+        f"""CASE WHEN product_type = '{SALES}' OR rental_type = 'D' THEN price_cents
+            WHEN rental_type = 'W' THEN weekly_price_cents END"""
     )
-    return lines_with_prices.withColumns(
+
+
+def price_lines(offered: DataFrame, products: DataFrame, rental_units: int = 0) -> DataFrame:
+    """Look up each line's product in its own catalogue, and work out what the line brings in.
+
+    Adds `has_product`, `revenue_type`, `units_sold` and the revenue in `cents`, each null where it
+    can't be known. A rental counts as `rental_units` sold.
+    """
+    known = prices_in_cents(products).selectExpr("*", "true AS has_product")
+    revenue_type = f"""CASE WHEN product_type = '{SALES}' THEN '{SALES}'
+        WHEN rental_type = 'D' THEN '{DAILY_RENTAL}'
+        WHEN rental_type = 'W' THEN '{WEEKLY_RENTAL}' END"""
+    return lookup(offered, known, PRODUCT, "tdate").withColumns(
         {
-            "revenue_type": revenue_type,
-            "units_sold": F.when(is_sale, F.col("quantity")).otherwise(rental_units),
-            "revenue": F.col("quantity") * unit_price(),
+            "revenue_type": F.expr(revenue_type),
+            "units_sold": F.expr(f"if(product_type = '{SALES}', quantity, {rental_units:d})"),
+            "cents": F.col("quantity") * unit_cents(),
         }
     )
 
 
 def priced_lines(sources: Sources, rental_units: int = 0) -> DataFrame:
     """Sale, daily and weekly lines that have a header and a catalogue row, whatever else is off."""
-    priced = with_revenue(lines(sources).join(catalogue(sources), PRODUCT), rental_units)
-    return priced.where(F.col("revenue_type").isNotNull()).join(headers(sources), TRANSACTION)
+    return (
+        price_lines(lines(sources), catalogue(sources), rental_units)
+        .where("has_product AND revenue_type IS NOT NULL")
+        .join(headers(sources), TRANSACTION)
+        .withColumn("revenue", from_cents(F.col("cents"), WIDE_LINE_REVENUE))
+    )
 
 
 def last_load_date(transactions: DataFrame, before: datetime) -> date | None:
@@ -123,36 +136,27 @@ def dated_after(mark: date | None) -> Column:
 
 def match_headers(transactions: DataFrame, members: Members) -> DataFrame:
     """Look up each header's customer and store, once per transaction rather than once per line."""
-    customers = members.customers.withColumn("has_customer", F.lit(True))
-    stores = members.stores.withColumn("has_store", F.lit(True))
+    customers = members.customers.selectExpr("*", "true AS has_customer")
+    stores = members.stores.selectExpr("*", "true AS has_store")
     with_customer = lookup(transactions, customers, ["customer_id"], "tdate")
-    with_store = lookup(with_customer, stores, ["store_id"], "tdate")
-    return with_store.withColumn("has_header", F.lit(True))
-
-
-def match_products(offered: DataFrame, members: Members) -> DataFrame:
-    """Look up each line's product in its own catalogue, and price the line."""
-    products = members.products.withColumn("has_product", F.lit(True))
-    return with_revenue(lookup(offered, products, PRODUCT, "tdate"))
+    return lookup(with_customer, stores, ["store_id"], "tdate").selectExpr("*", "true AS has_header")
 
 
 def match_lines(offered: DataFrame, transactions: DataFrame, members: Members) -> DataFrame:
     """Give each line its header, members and revenue, with nulls for whatever doesn't exist."""
     matched_headers = match_headers(transactions, members)
     if "since" in members.products.columns:
-        return match_products(offered.join(matched_headers, TRANSACTION, "left"), members)
+        return price_lines(offered.join(matched_headers, TRANSACTION, "left"), members.products)
     # Unless the product lookup needs the header's date, it goes first. The lines then end up
     # together by transaction, where sums per transaction shrink before they are shuffled again.
-    return match_products(offered, members).join(matched_headers, TRANSACTION, "left")
+    return price_lines(offered, members.products).join(matched_headers, TRANSACTION, "left")
 
 
 def with_reason(matched: DataFrame, calendar: Calendar) -> DataFrame:
     """Add the first `reason` why each matched line gives no fact, null if it gives one."""
-    failures = [
-        F.when(passed, None).otherwise(reason)
-        for reason, passed in zip(REASONS, _fact_tests(calendar), strict=True)
-    ]
-    return _as_facts(matched.withColumn("reason", F.coalesce(*failures)), calendar)
+    tests = zip(REASONS, _fact_tests(calendar), strict=True)
+    reason = F.coalesce(*(F.when(passed, None).otherwise(reason) for reason, passed in tests))
+    return matched.withColumns({"reason": reason, **_stored_columns(calendar)})
 
 
 def source_facts(
@@ -164,7 +168,8 @@ def source_facts(
     """
     members = members or source_members(sources)
     matched = match_lines(lines(sources) if offered is None else offered, headers(sources), members)
-    return _as_facts(matched.where(all_of(_fact_tests(members.calendar))), members.calendar)
+    is_fact = all_of(_fact_tests(members.calendar))
+    return matched.where(is_fact).withColumns(_stored_columns(members.calendar))
 
 
 def rejected_lines(sources: Sources, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
@@ -175,17 +180,12 @@ def rejected_lines(sources: Sources, calendar: Calendar = DEFAULT_CALENDAR) -> D
 
 def _fact_tests(calendar: Calendar) -> list[Column]:
     """What a matched line must meet, one test for each of `REASONS`. Null counts as failed."""
-    return [
-        F.col("has_header").isNotNull(),
-        F.col("revenue_type").isNotNull(),
-        F.col("has_product").isNotNull(),
-        F.col("has_customer").isNotNull(),
-        F.col("has_store").isNotNull(),
-        calendar.covers("tdate"),
-        fits_line_revenue("revenue"),
-    ]
-
-
-def _as_facts(matched: DataFrame, calendar: Calendar) -> DataFrame:
-    revenue = F.col("revenue").try_cast(LINE_REVENUE)
-    return matched.withColumns({"revenue": revenue, "calendar_key": calendar.key_of("tdate")})
+    needed = ("has_header", "revenue_type", "has_product", "has_customer", "has_store")
+    return [*map(F.isnotnull, needed), calendar.covers("tdate"), fits_a_fact("cents")]
+
+
+def _stored_columns(calendar: Calendar) -> dict[str, Column]:
+    return {
+        "revenue": F.when(fits_a_fact("cents"), from_cents(F.col("cents"), LINE_REVENUE)),
+        "calendar_key": calendar.key_of("tdate"),
+    }

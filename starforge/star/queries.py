@@ -11,18 +11,31 @@ from starforge.sources.edits import as_of
 from starforge.sources.extracts import Sources, open_extracts
 from starforge.sources.naming import PRODUCT, renamed
 from starforge.sources.schemas import HEADERS, RENTAL, SALES
-from starforge.star.aggregates import line_counts
+from starforge.star.aggregates import (
+    DEFAULT_RULES,
+    STORE_AND_DATE,
+    SnapshotRules,
+    expensive_counts,
+    featured_totals,
+    line_counts,
+    local_totals,
+)
 from starforge.star.dimensions import (
     CUSTOMERS,
     PRODUCTS,
     STORES,
+    Dimension,
     categories,
     price_history,
     prices,
+    with_dated_prices,
     with_prices,
 )
 from starforge.star.facts import (
+    DAILY_RENTAL,
     READABLE_FACT,
+    WEEKLY_RENTAL,
+    Members,
     dated_after,
     last_load_date,
     priced_lines,
@@ -91,6 +104,21 @@ def revenue_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return priced_lines(open_extracts(spark, source_dir)).select(*READABLE_FACT)
 
 
+def revenue_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The priced sale lines alone. No rental table is read."""
+    return priced_lines(open_extracts(spark, source_dir).only(SALES)).select(*READABLE_FACT)
+
+
+def revenue_rental_daily(spark: SparkSession, source_dir: str, rental_units: int = 0) -> DataFrame:
+    """The lines rented by the day, at the daily price. Each counts as `rental_units` sold."""
+    return _rental_lines(open_extracts(spark, source_dir), DAILY_RENTAL, rental_units)
+
+
+def revenue_rental_weekly(spark: SparkSession, source_dir: str, rental_units: int = 0) -> DataFrame:
+    """The lines rented by the week, at the weekly price. Each counts as `rental_units` sold."""
+    return _rental_lines(open_extracts(spark, source_dir), WEEKLY_RENTAL, rental_units)
+
+
 def extract_new_sales(
     spark: SparkSession, source_dir: str, last_load_before: datetime = LAST_LOAD_BEFORE
 ) -> DataFrame:
@@ -119,9 +147,55 @@ def point_in_time_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     return facts.select(*READABLE_FACT, "version_no", *PRODUCTS.tracked)
 
 
+def fact_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All facts as things stood on their business dates.
+
+    Each takes the price and the product, customer and store versions of its day. A member that an
+    edit added only later answers with its first version and price.
+    """
+    sources = open_extracts(spark, source_dir)
+
+    def versions(dimension: Dimension, name: str) -> DataFrame:
+        return version_spans(dimension.history(sources)).withColumnRenamed("version_no", name)
+
+    members = Members(
+        products=with_dated_prices(versions(PRODUCTS, "product_version"), sources),
+        customers=versions(CUSTOMERS, "customer_version"),
+        stores=versions(STORES, "store_version"),
+    )
+    numbers = ("product_version", "customer_version", "store_version")
+    return source_facts(sources, members).select(*READABLE_FACT, *numbers)
+
+
 def daily_store_line_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and the number of facts for each store and day."""
-    return line_counts(source_facts(open_extracts(spark, source_dir)), ["store_id", "tdate"])
+    return line_counts(source_facts(open_extracts(spark, source_dir)), STORE_AND_DATE)
+
+
+def daily_category_metrics(
+    spark: SparkSession, source_dir: str, rules: SnapshotRules = DEFAULT_RULES
+) -> DataFrame:
+    """Units and revenue of the featured category, for each store and day on which it sold."""
+    return featured_totals(source_facts(open_extracts(spark, source_dir)), STORE_AND_DATE, rules)
+
+
+def daily_local_revenue(
+    spark: SparkSession, source_dir: str, rules: SnapshotRules = DEFAULT_RULES
+) -> DataFrame:
+    """Revenue from customers who live near the store, for each store and day that had any."""
+    return local_totals(source_facts(open_extracts(spark, source_dir)), STORE_AND_DATE, rules)
+
+
+def daily_expensive_transactions(
+    spark: SparkSession, source_dir: str, rules: SnapshotRules = DEFAULT_RULES
+) -> DataFrame:
+    """The number of transactions over the threshold, for each store and day that had any."""
+    return expensive_counts(source_facts(open_extracts(spark, source_dir)), STORE_AND_DATE, rules)
+
+
+def _rental_lines(sources: Sources, revenue_type: str, rental_units: int) -> DataFrame:
+    rentals = priced_lines(sources.only(RENTAL), rental_units)
+    return rentals.where(F.col("revenue_type") == revenue_type).select(*READABLE_FACT)
 
 
 def _lines_past_mark(sources: Sources, product_type: str, last_load_before: datetime) -> DataFrame:

@@ -156,9 +156,10 @@ _PRODUCT_STATES = f"""(
         v.vendorid AS vendor_id, v.vendorname AS vendor_name,
         c.categoryid AS category_id, c.categoryname AS category_name, n.day
     FROM nights n
-    ASOF JOIN p ON n.productid = p.productid AND n.product_type = p.product_type AND n.day >= p.day
-    ASOF JOIN v ON p.vendorid = v.vendorid AND n.day >= v.day
-    ASOF JOIN c ON p.categoryid = c.categoryid AND n.day >= c.day)"""
+    JOIN p ON n.productid = p.productid AND n.product_type = p.product_type
+        AND n.day BETWEEN p.day AND p.last_day
+    JOIN v ON p.vendorid = v.vendorid AND n.day BETWEEN v.day AND v.last_day
+    JOIN c ON p.categoryid = c.categoryid AND n.day BETWEEN c.day AND c.last_day)"""
 
 PRODUCT_HISTORY = f"""
     SELECT product_id, product_type, version_no, {PRODUCT_ATTRIBUTES},
@@ -195,6 +196,9 @@ UNSEEN_NAMES = f"""
 """
 
 REVENUE_LINES = f"SELECT {READABLE_FACT} FROM {priced_lines()}"
+SALE_LINES = f"{REVENUE_LINES} WHERE revenue_type = 'Sales'"
+DAILY_RENTAL_LINES = f"{REVENUE_LINES} WHERE revenue_type = 'Rental, Daily'"
+WEEKLY_RENTAL_LINES = f"{REVENUE_LINES} WHERE revenue_type = 'Rental, Weekly'"
 
 
 def _lines_past_mark(product_type: str, header_table: str) -> str:
@@ -228,6 +232,54 @@ POINT_IN_TIME_FACTS = f"""
         AND f.tdate >= h.answers_from
 """
 
+
+def _version_on_the_day(history: str, *member: str) -> str:
+    same_member = " AND ".join(f"h.{name} = line.{name}" for name in member)
+    return f"""(SELECT max(version_no) FROM {history} h
+        WHERE {same_member} AND (version_no = 1 OR valid_from <= tdate))"""
+
+
+FACTS_AS_THEY_STOOD = f"""
+    WITH products AS MATERIALIZED ({PRODUCT_HISTORY}), stores AS MATERIALIZED ({STORE_HISTORY}),
+    customers AS MATERIALIZED (
+        SELECT *, id AS customer_id
+        FROM {versions(day_ends("retail_customer"), "id", "customername, customerzip")}),
+    prices AS MATERIALIZED (
+        SELECT *, day = min(day) OVER (PARTITION BY productid, product_type) AS is_first
+        FROM {CATALOGUE_DAY_ENDS}),
+    line AS (
+        SELECT tid, revenue_type, tdate, storeid AS store_id, customerid AS customer_id,
+            productid AS product_id, product_type, units_sold,
+            quantity::DECIMAL(20, 0) * {UNIT_PRICE} AS revenue
+        FROM {LINES} JOIN {HEADERS} USING (tid, product_type)
+        JOIN prices USING (productid, product_type)
+        WHERE (is_first OR day <= tdate) AND tdate <= last_day)
+    SELECT * REPLACE (revenue::DECIMAL(9, 2) AS revenue) FROM (
+        SELECT {READABLE_FACT},
+            {_version_on_the_day("products", "product_id", "product_type")} AS product_version,
+            {_version_on_the_day("customers", "customer_id")} AS customer_version,
+            {_version_on_the_day("stores", "store_id")} AS store_version
+        FROM line WHERE revenue_type IS NOT NULL AND {IN_CALENDAR} AND abs(revenue) < 10000000)
+    WHERE product_version + customer_version + store_version IS NOT NULL
+"""
+
+DAILY_FEATURED_TOTALS = f"""
+    SELECT store_id, tdate, sum(units_sold)::BIGINT AS category_units,
+        sum(revenue)::DECIMAL(19, 2) AS category_revenue
+    FROM {FACTS} WHERE category_name = 'Footwear' GROUP BY ALL
+"""
+
+DAILY_LOCAL_REVENUE = f"""
+    SELECT store_id, tdate, sum(revenue)::DECIMAL(19, 2) AS local_revenue
+    FROM {FACTS} WHERE left(customer_zip, 2) = left(store_zip, 2) GROUP BY ALL
+"""
+
+DAILY_EXPENSIVE_COUNTS = f"""
+    SELECT store_id, tdate, count(*) AS expensive_transactions
+    FROM (SELECT store_id, tdate, tid FROM {FACTS} GROUP BY ALL HAVING sum(revenue) > 100)
+    GROUP BY ALL
+"""
+
 DAILY_LINE_COUNTS = f"""
     SELECT store_id, tdate, sum(revenue)::DECIMAL(19, 2) AS total_revenue, count(*) AS num_lines
     FROM {FACTS} GROUP BY ALL

@@ -4,11 +4,20 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructType
+from pyspark.sql.types import StructType
 
 from starforge.functions.dates import month_label, start_of_hour
 from starforge.functions.logic import any_of
-from starforge.functions.types import BIGINT, DATE, INT, TEXT, TIMESTAMP, optional, required
+from starforge.functions.types import (
+    BIGINT,
+    DATE,
+    INT,
+    TEXT,
+    TIMESTAMP,
+    WIDE_LINE_REVENUE,
+    optional,
+    required,
+)
 from starforge.operators.mutations import union_all
 from starforge.session import cached
 from starforge.sources.extracts import Sources
@@ -39,7 +48,7 @@ WAITING_SCHEMA = StructType(
 MATCHED_SCHEMA = StructType(
     required(tid=TEXT)
     + optional(tdate=DATE, store_id=TEXT, customer_id=TEXT, product_id=TEXT)
-    + optional(units_sold=INT, revenue=DecimalType(18, 2))
+    + optional(units_sold=INT, revenue=WIDE_LINE_REVENUE)
 )
 
 

@@ -7,21 +7,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from starforge.functions.dates import month_label
-from starforge.functions.money import total
+from starforge.functions.money import from_cents, total
 from starforge.functions.types import BIGINT, DATE, TEXT, TOTAL, required
-from starforge.operators.mutations import union_all
+from starforge.operators.mutations import sum_by, union_all
 from starforge.session import cached
 from starforge.sources.extracts import Sources
 from starforge.sources.naming import lines
 from starforge.sources.tables import Table
-from starforge.star.aggregates import BASIC_MEASURES, DEFAULT_RULES, SnapshotRules, with_average
+from starforge.star.aggregates import (
+    BASIC_MEASURES,
+    DEFAULT_RULES,
+    STORE_AND_DATE,
+    SnapshotRules,
+    with_average,
+)
 from starforge.star.calendar import DEFAULT_CALENDAR, Calendar
 from starforge.star.facts import source_facts, source_members
 from starforge.streaming.feeds import StreamJob
 from starforge.streaming.ledgers import add_to_totals, append_unseen, read_near
 
-STORE_DAY = ["store_id", "tdate"]
-STORE_TRANSACTION = ["tid", *STORE_DAY]
+STORE_TRANSACTION = ["tid", *STORE_AND_DATE]
 
 
 class FactSummary(StreamJob):
@@ -41,7 +46,7 @@ class FactSummary(StreamJob):
 
     def _transactions(self, new_lines: DataFrame) -> DataFrame:
         by_transaction = self._facts(new_lines).groupBy(*STORE_TRANSACTION)
-        return by_transaction.agg(F.count("*").alias("num_lines"), total("revenue").alias("revenue"))
+        return by_transaction.agg(F.count("*").alias("num_lines"), F.sum("cents").alias("cents"))
 
     def _table(self, name: str, **columns: DataType) -> Table:
         schema = StructType(required(**columns))
@@ -62,7 +67,7 @@ class CategoryRevenue(FactSummary):
         increments = self._facts(rows).groupBy(*grain).agg(
             F.count("*").alias("facts"),
             F.sum("units_sold").alias("units_sold"),
-            total("revenue").alias("revenue"),
+            total().alias("revenue"),
         )
         add_to_totals(self.table, increments, grain, batch)
 
@@ -86,13 +91,13 @@ class DailySnapshot(FactSummary):
             first_seen = append_unseen(self.counted, seen, STORE_TRANSACTION, batch)
             increments = (
                 union_all([transactions, first_seen.withColumn("is_new", F.lit(True))])
-                .groupBy(*STORE_DAY)
+                .groupBy(*STORE_AND_DATE)
                 .agg(
-                    total("revenue").alias("total_revenue"),
+                    total().alias("total_revenue"),
                     F.count("is_new").alias("num_transactions"),
                 )
             )
-            add_to_totals(self.table, increments, STORE_DAY, batch, finish=with_average)
+            add_to_totals(self.table, increments, STORE_AND_DATE, batch, finish=with_average)
 
 
 class ExpensiveTransactions(FactSummary):
@@ -111,20 +116,20 @@ class ExpensiveTransactions(FactSummary):
     ):
         super().__init__(sources, folder, calendar)
         self.rules = rules
-        columns = dict(store_id=TEXT, tdate=DATE, tid=TEXT, num_lines=BIGINT, revenue=TOTAL)
-        self.table = self._table("listed", **columns)
-        self.subtotals = self._table("subtotals", **columns)
+        columns = dict(store_id=TEXT, tdate=DATE, tid=TEXT, num_lines=BIGINT)
+        self.table = self._table("listed", **columns, revenue=TOTAL)
+        self.subtotals = self._table("subtotals", **columns, cents=BIGINT)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         self.subtotals.append(self._transactions(rows), batch)
         touched = self.subtotals.read(batches=[batch]).select(*STORE_TRANSACTION)
-        totals = (
-            read_near(self.subtotals, touched, "tid")
-            .join(touched, STORE_TRANSACTION, "left_semi")
-            .groupBy(*STORE_TRANSACTION)
-            .agg(F.sum("num_lines").alias("num_lines"), total("revenue").alias("revenue"))
+        nearby = read_near(self.subtotals, touched, "tid")
+        subtotals = nearby.join(touched, STORE_TRANSACTION, "left_semi")
+        expensive = (
+            sum_by(subtotals, STORE_TRANSACTION, "num_lines", "cents")
+            .where(self.rules.is_expensive())
+            .select(*STORE_TRANSACTION, "num_lines", from_cents(F.col("cents")).alias("revenue"))
         )
         months = self.table.partitions_of(touched)
         untouched = self.table.read(months).join(touched, STORE_TRANSACTION, "left_anti")
-        listed = untouched.unionByName(totals.where(self.rules.is_expensive()))
-        self.table.replace_partitions(listed, months, batch)
+        self.table.replace_partitions(untouched.unionByName(expensive), months, batch)
