@@ -6,11 +6,11 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.functions.dates import utc_now
-from starforge.models import queries as model_queries
 from starforge.plans import (
     aggregate_loads,
     dimension_loads,
@@ -20,19 +20,14 @@ from starforge.plans import (
     repairs,
     views,
 )
-from starforge.plans import queries as plan_queries
 from starforge.plans.warehouse import FACTS, Warehouse
 from starforge.quality import reconciliation
-from starforge.quality import queries as quality_queries
-from starforge.reports import queries as report_queries
 from starforge.session import build_session
-from starforge.sources import queries as source_queries
 from starforge.sources.edits import as_of
 from starforge.sources.extracts import Sources, check_extracts, open_extracts
 from starforge.sources.landing import LandingZone, land_extracts
 from starforge.sources.schemas import RENTAL, SALES, SCHEMAS
 from starforge.sources.text import import_text
-from starforge.star import queries as star_queries
 from starforge.star.aggregates import DEFAULT_RULES, Aggregate, SnapshotRules, aggregate_tables
 from starforge.star.calendar import DEFAULT_CALENDAR, Calendar
 from starforge.star.dimensions import DIMENSIONS, PRODUCTS
@@ -55,8 +50,10 @@ TABLE_STREAMS = {
 
 QUERIES = {
     name: function
-    for module in (source_queries, star_queries, plan_queries, quality_queries, report_queries, model_queries)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
+    for package in ("sources", "star", "plans", "quality", "reports", "models")
+    for name, function in inspect.getmembers(
+        import_module(f"starforge.{package}.queries"), inspect.isfunction
+    )
     if "source_dir" in inspect.signature(function).parameters and not name.startswith("_")
 }
 
@@ -156,7 +153,9 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     load(_sources(spark, args), warehouse, args.run_time)
 
 
-@_command("nightly", *LOAD, "--lookback-days", "--dimensions", *AGGREGATES, "--catch-up", "--output")
+@_command(
+    "nightly", *LOAD, "--lookback-days", "--dimensions", *AGGREGATES, "--catch-up", "--output"
+)
 def _nightly(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Refresh the dimensions, load the new facts, and bring the aggregates up to date."""
     night = partial(

@@ -27,5 +27,5 @@ def month_number(day: Column | str) -> Column:
 
 
 def start_of_hour(moment: str) -> Column:
-    """The clock hour of a `timestamp_ntz`. `date_trunc` would go through the session's time zone."""
+    """The clock hour of a `timestamp_ntz`. `date_trunc` would go through the session's zone."""
     return F.to_date(moment).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))

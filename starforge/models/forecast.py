@@ -39,7 +39,8 @@ def forecast(daily: DataFrame, start: date, days: int = 28) -> DataFrame:
         F.greatest(F.least("revenue", ceiling), F.lit(0)).cast(TOTAL).alias("revenue"),
     )
     days_open = F.greatest(F.least(F.max("age"), F.lit(YEAR)), F.lit(7))
-    stores = history.groupBy("store_id").agg((_revenue_aged(1, YEAR) / days_open).alias("usual_day"))
+    usual_day = _revenue_aged(1, YEAR) / days_open
+    stores = history.groupBy("store_id").agg(usual_day.alias("usual_day"))
     usual_chain_day = float(stores.agg(F.sum("usual_day")).first()[0] or 0)
     factors = [_ratio(level, usual_chain_day) for level in _chain_week(history, days)]
     ahead = F.col("days_ahead")
@@ -53,7 +54,8 @@ def forecast(daily: DataFrame, start: date, days: int = 28) -> DataFrame:
 def backtest(facts: DataFrame, start: date, days: int = 28) -> DataFrame:
     """The forecast next to what happened, and to a baseline that repeats the last known week."""
     daily = materialize(facts.groupBy("store_id", "tdate").agg(total().alias("revenue")))
-    same_weekday = F.date_add(F.lit(start - timedelta(days=7)), F.datediff("full_date", F.lit(start)) % 7)
+    week_before = F.lit(start - timedelta(days=7))
+    same_weekday = F.date_add(week_before, F.datediff("full_date", week_before) % 7)
     known = ["actual_revenue", "baseline_revenue"]
     return (
         forecast(daily, start, days)
@@ -75,7 +77,8 @@ def _chain_week(history: DataFrame, days: int) -> list[float]:
         _revenue_aged(YEAR + 1 - days, YEAR) / days,
         F.coalesce(F.max(age), F.lit(0)),
     ]
-    recent, lead_in, year_ago, known_days, *week = map(float, history.agg(*periods, *weekdays).first())
+    totals = history.agg(*periods, *weekdays).first()
+    recent, lead_in, year_ago, known_days, *week = map(float, totals)
     level = recent * RECENT / min(max(known_days, 7), RECENT)
     if known_days >= YEAR + RECENT:
         level *= min(max(_ratio(year_ago, lead_in), SEASON_LIMITS[0]), SEASON_LIMITS[1])
@@ -83,7 +86,8 @@ def _chain_week(history: DataFrame, days: int) -> list[float]:
 
 
 def _revenue_aged(youngest: int, oldest: int, condition: Column | bool = True) -> Column:
-    return F.coalesce(sum_where(F.col("age").between(youngest, oldest) & condition, "revenue"), F.lit(0))
+    counts = F.col("age").between(youngest, oldest) & condition
+    return F.coalesce(sum_where(counts, "revenue"), F.lit(0))
 
 
 def _ratio(part: float, whole: float) -> float:

@@ -54,9 +54,11 @@ def recommend_products(
 
 
 def suggest_product_categories(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Learn from the categorised sales products; suggest a category for the others and all rentals."""
+    """Learn from the categorised sales products; suggest categories for all other products."""
     sources = open_extracts(spark, source_dir)
-    known = sources["category"].selectExpr("categoryid AS category_id", "categoryid AS known_category_id")
+    known = sources["category"].selectExpr(
+        "categoryid AS category_id", "categoryid AS known_category_id"
+    )
     products = catalogue(sources).join(known, "category_id", "left")
     teaches = (F.col("product_type") == SALES) & F.col("known_category_id").isNotNull()
     key = [*PRODUCT, "known_category_id"]

@@ -43,7 +43,9 @@ def recommend(bought: DataFrame, top: int = 10, smoothing: float = SMOOTHING) ->
     places = number_rows(products.withColumn("ranking", on_both_rankings), "place", best_first)
     rankings = materialize(
         places.groupBy("ranking").agg(
-            F.min("place").alias("first"), F.max("place").alias("last"), F.sum("buyers").alias("total")
+            F.min("place").alias("first"),
+            F.max("place").alias("last"),
+            F.sum("buyers").alias("total"),
         )
     )
     tastes = materialize(

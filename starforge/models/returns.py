@@ -1,4 +1,4 @@
-"""Which customers will buy or rent again: logistic regression on how recently and often they came."""
+"""Who will buy or rent again: logistic regression on how recently and often customers came."""
 
 from datetime import date, timedelta
 
@@ -53,10 +53,11 @@ def train(visits: DataFrame, today: date, model_path: str) -> None:
 
 
 def score(visits: DataFrame, today: date, model_path: str) -> DataFrame:
-    """Each customer's chance of coming back within the horizon, and whether `visits` says they did."""
+    """Each customer's chance of coming back within the horizon, and whether they did."""
     scored = PipelineModel.load(model_path).transform(_customers_on(visits, today))
     return_score = F.round("prediction", SCORE_PLACES).alias("return_score")
-    return scored.select("customer_id", "past_transactions", "recency_days", "came_back", return_score)
+    known = ("customer_id", "past_transactions", "recency_days", "came_back")
+    return scored.select(*known, return_score)
 
 
 def _customers_on(visits: DataFrame, today: date) -> DataFrame:

@@ -111,6 +111,11 @@ def audit_history(versions: DataFrame, member: Sequence[str]) -> DataFrame:
     )
 
 
+def unsound_histories(versions: DataFrame, member: Sequence[str]) -> DataFrame:
+    """The findings of `audit_history` for the members that fail it."""
+    return audit_history(versions, member).where("NOT is_sound")
+
+
 def _if_covering(condition: Column, amount: Column) -> Column:
     return F.when(F.col("covers") & condition, amount).otherwise(0)
 

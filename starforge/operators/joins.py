@@ -1,6 +1,11 @@
 """Choosing how a lookup table is joined."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if it is off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def broadcast_if_small(members: DataFrame) -> DataFrame:
@@ -11,7 +16,6 @@ def broadcast_if_small(members: DataFrame) -> DataFrame:
     more rows than those tables, as after many-to-one joins. Beyond the limit there is no hint: the
     join is shuffled, and adaptive execution splits its hot keys.
     """
-    limit = members.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     tables = members._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(tables.apply(index).stats().sizeInBytes())) for index in range(tables.size()))
-    return members.hint("broadcast") if size <= limit else members
+    size = sum(int(str(tables.apply(at).stats().sizeInBytes())) for at in range(tables.size()))
+    return members.hint("broadcast") if size <= broadcast_limit(members.sparkSession) else members

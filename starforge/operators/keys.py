@@ -32,7 +32,7 @@ def assign_keys(
 def assign_consecutive_keys(
     members: DataFrame, key: str, identity: Sequence[str], existing: DataFrame | None = None
 ) -> DataFrame:
-    """Like `assign_keys`, but without gaps and in the order of `identity`, at the cost of a sort."""
+    """Like `assign_keys`, but without gaps and in the order of `identity`, which takes a sort."""
     numbered = number_rows(members, key, identity)
     return numbered.withColumn(key, F.col(key) + highest_key(existing, key))
 

@@ -7,9 +7,14 @@ spans of one key never overlap, so a key has at most one row per day, however of
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A member with more spans than this is busy. Only the busiest are listed, which bounds the list's
+# broadcast; the others are still looked up exactly.
+FEW_SPANS = 8
+MAX_BUSY_MEMBERS = 10_000
+
 
 def until_next(states: DataFrame, key: Sequence[str]) -> DataFrame:
     """Turn states that only have a `since` into spans that last until the key's next state."""
@@ -43,14 +48,23 @@ def reaching(spans: DataFrame, day: date) -> DataFrame:
     return spans.where(f"(until > DATE '{day}') IS NOT FALSE").withColumn("since", later_start)
 
 
-def lookup(rows: DataFrame, members: DataFrame, on: Sequence[str], day: str) -> DataFrame:
+def lookup(
+    rows: DataFrame, members: DataFrame, on: Sequence[str], day: str, split_busy: bool = True
+) -> DataFrame:
     """Left-join each row to its member: the one that holds on `day`, if members have spans.
 
-    A row without a day takes the member's earliest span. The join is an equi-join on `on` with
-    the span as a residual condition, so Spark can broadcast it or split its hot keys.
+    A row without a day takes the member's earliest span.
+
+    This is an equi-join with the span as a residual condition. A best seller that changes daily
+    would compare each of its rows with hundreds of spans, all in one partition, so the busiest
+    members are also joined on a period of days. Callers with few spans or few rows per member can
+    save that work by turning `split_busy` off.
     """
     if "since" not in members.columns:
         return rows.join(members, list(on), "left")
+    if split_busy:
+        rows, members = _with_periods(rows, members, list(on), day)
+        on = [*on, "_period"]
     hidden = {name: f"_member_{name}" for name in on}
     conditions = [
         *(f"{name} = {other}" for name, other in hidden.items()),
@@ -58,4 +72,32 @@ def lookup(rows: DataFrame, members: DataFrame, on: Sequence[str], day: str) ->
         f"({day} < until) IS NOT FALSE",
     ]
     joined = rows.join(members.withColumnsRenamed(hidden), F.expr(" AND ".join(conditions)), "left")
-    return joined.drop(*hidden.values(), "since", "until")
+    return joined.drop(*hidden.values(), "since", "until", "_period")
+
+
+def _with_periods(
+    rows: DataFrame, members: DataFrame, on: list[str], day: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give rows the `_period` of their day, and repeat each span for the periods that it touches.
+
+    A busy member's time is cut into as many equal periods as it has spans, which at most doubles
+    its rows. Every other member has the one period 0.
+    """
+    busiest = F.broadcast(
+        members.groupBy(*on)
+        .agg(F.count("*"), F.min("until"), F.max("since"))
+        .toDF(*on, "_spans", "_from", "_to")
+        .where(F.col("_spans") > FEW_SPANS)
+        .orderBy(F.desc("_spans"), *on)
+        .limit(MAX_BUSY_MEMBERS)
+    )
+
+    def period(of_day: str) -> Column:
+        days_in = f"datediff(least(greatest({of_day}, _from), _to), _from)"
+        return F.expr(f"coalesce({days_in} * _spans DIV (datediff(_to, _from) + 1), 0)")
+
+    def with_period(table: DataFrame, value: Column) -> DataFrame:
+        return table.join(busiest, on, "left").select(*table.columns, value.alias("_period"))
+
+    touched = F.explode(F.sequence(period("since"), period("coalesce(until, _to)")))
+    return with_period(rows, period(day)), with_period(members, touched)

@@ -133,7 +133,8 @@ def unseen_values(rows: DataFrame, known: DataFrame, columns: Sequence[str]) ->
     for name in columns:
         seen = known.select(name).distinct().withColumn("_seen", F.lit(True))
         unseen = F.col(name).isNotNull() & F.col("_seen").isNull()
-        flagged = flagged.join(seen, name, "left").withColumn(f"{name}_unseen", unseen).drop("_seen")
+        joined = flagged.join(seen, name, "left")
+        flagged = joined.withColumn(f"{name}_unseen", unseen).drop("_seen")
     flags = [F.col(f"{name}_unseen") for name in columns]
     return flagged.where(any_of(flags)).select(*rows.columns, *flags)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starforge.operators.constraints import audit_history, broken_keys, require_none
+from starforge.operators.constraints import broken_keys, require_none, unsound_histories
 from starforge.operators.keys import assign_consecutive_keys, assign_keys
 from starforge.operators.mutations import upsert
 from starforge.operators.versions import extend_history
@@ -105,16 +105,16 @@ def stage_versions(
     if run_time < table.last_loaded_at():
         return
     stored = table.read().drop("loaded")
-    with cached(extend_history(stored, states, dimension.natural_key, dimension.tracked)) as changes:
-        counts = dict(changes.groupBy("is_new").count().collect())
-        if not counts:
+    changes = extend_history(stored, states, dimension.natural_key, dimension.tracked)
+    with cached(changes):
+        changed_rows, closes = changes.agg(F.count("*"), F.bool_or(~F.col("is_new"))).first()
+        if not changed_rows:
             return
         identity = [*dimension.natural_key, "version_no"]
         added = assign_keys(changes.where("is_new"), dimension.key, identity, stored)
         batch = table.stamp(added.unionByName(changes.where("NOT is_new")), run_time)
-        closed = counts.get(False, 0)
-        draft, replacing = _write_changes(table, batch, dimension, closed)
-        table.commit(draft, replacing, table.next_batch(run_time, added=counts[True], closed=closed))
+        draft, replacing = _write_changes(table, batch, dimension, closes)
+        table.commit(draft, replacing, table.next_batch(run_time, closes=closes))
 
 
 def publish_versions(warehouse: Warehouse, dimension: Dimension) -> None:
@@ -124,29 +124,31 @@ def publish_versions(warehouse: Warehouse, dimension: Dimension) -> None:
     without exactly one current version, with overlapping versions or with a gap.
     """
     staged, published = warehouse.staged_dimension(dimension), warehouse.published(dimension)
-    batches = {name: notes for name, notes in staged.pending.items() if name not in published.batches}
+    batches = {
+        name: notes for name, notes in staged.pending.items() if name not in published.batches
+    }
     if batches:
         changes = staged.read().where(F.col("batch_no").isin(list(map(int, batches))))
-        closed = sum(notes["closed"] for notes in batches.values())
-        draft, replacing = _write_changes(published, changes, dimension, closed)
+        closes = any(notes["closes"] for notes in batches.values())
+        draft, replacing = _write_changes(published, changes, dimension, closes)
         member = list(dimension.natural_key)
         touched = published.read_draft(draft).join(changes.select(*member), member, "left_semi")
         require_none(
             {
                 f"key pending twice in {dimension.name}": broken_keys(changes, [dimension.key]),
-                f"history of {dimension.name}": audit_history(touched, member).where("NOT is_sound"),
+                f"history of {dimension.name}": unsound_histories(touched, member),
             }
         )
-        published.commit(draft, replacing, {name: {} for name in batches})
+        published.commit(draft, replacing, {name: {"closes": closes} for name in batches})
     staged.mark_loaded()
 
 
 def _write_changes(
-    table: Table, changes: DataFrame, dimension: Dimension, closed: int
+    table: Table, changes: DataFrame, dimension: Dimension, closes: bool
 ) -> tuple[Contents, list[str]]:
     """Draft an upsert and name what it replaces. If no version is closed, it is a plain append."""
     columns = table.contents.schema.names
-    if not closed:
+    if not closes:
         return table.write(changes.select(*columns)), []
     merged = upsert(table.read().select(*columns), changes, [dimension.key])
     return table.write(merged), table.partitions
@@ -159,9 +161,9 @@ def rebuild_history(sources: Sources, table: Table, dimension: Dimension) -> Non
     """
     identity = [*dimension.natural_key, "version_no"]
     draft = table.write(assign_keys(dimension.history(sources), dimension.key, identity))
-    audit = audit_history(table.read_draft(draft), dimension.natural_key)
-    require_none({f"history of {dimension.name}": audit.where("NOT is_sound")})
-    table.commit_anew(draft)
+    unsound = unsound_histories(table.read_draft(draft), dimension.natural_key)
+    require_none({f"history of {dimension.name}": unsound})
+    table.commit_anew(draft, {"rebuild": {"closes": True}})
 
 
 def refresh_categories(warehouse: Warehouse) -> None:

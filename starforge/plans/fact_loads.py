@@ -21,9 +21,16 @@ from starforge.operators.versions import version_spans
 from starforge.plans.dimension_loads import BACKDATING, stage_dimensions
 from starforge.plans.publishing import Release, publish_anew
 from starforge.plans.warehouse import FACTS, PRICES, REJECT_FIELDS, Warehouse
-from starforge.session import materialize, run_together
+from starforge.session import run_together
 from starforge.sources.extracts import Sources
-from starforge.sources.naming import PRODUCT, TRANSACTION, both_sides, headers, lines
+from starforge.sources.naming import (
+    PRODUCT,
+    TRANSACTION,
+    both_sides,
+    headers,
+    lines,
+    without_copies,
+)
 from starforge.sources.schemas import HEADERS, LINES
 from starforge.sources.tables import Contents
 from starforge.star.calendar import Calendar
@@ -43,7 +50,7 @@ from starforge.star.facts import (
     dated_after,
     match_headers,
     match_lines,
-    price_lines,
+    match_products,
     with_reason,
 )
 
@@ -129,16 +136,14 @@ def match_unloaded(
     months = warehouse.staged_months()
     if mark is not None:
         months = [month for month in months if month >= f"{mark:%Y%m}"]
-        sources = sources.within_tids_of(new_lines.union(new_headers.select(*TRANSACTION)))
+        sources = sources.narrowed_to(new_lines.union(new_headers.select(*TRANSACTION)))
 
     members = published_members(sources, warehouse, mark)
     headerless = new_lines.distinct().join(both_sides(sources, HEADERS), TRANSACTION, "left_anti")
-    offered = union_all([match_headers(new_headers.distinct(), members), headerless])
-    if months:
-        loaded = warehouse.staged_lines.read(months).select(*TRANSACTION).distinct()
-        # Once stored, its size is known, and a small load is broadcast rather than shuffling lines.
-        offered = materialize(offered.join(loaded, TRANSACTION, "left_anti"))
-    return price_lines(lines(sources).join(offered, TRANSACTION), members.products)
+    offered = union_all([match_headers(without_copies(new_headers), members), headerless])
+    loaded = warehouse.staged_lines.read(months).select(*TRANSACTION).distinct()
+    unloaded = offered.join(loaded, TRANSACTION, "left_anti")
+    return match_products(lines(sources).join(unloaded, TRANSACTION), members)
 
 
 def _newness(
@@ -159,10 +164,13 @@ def published_keys(
 ) -> DataFrame:
     """A dimension's published keys, each with the span of business dates that it answers for.
 
-    A load of dates `after` some day has no use for the versions that ended before it.
+    A load of dates `after` some day has no use for the versions that ended before it, and a
+    dimension that has never closed a version needs no spans at all.
     """
-    spans = version_spans(warehouse.published(dimension).read())
-    keys = spans.select(*dimension.natural_key, dimension.key, "since", "until")
+    table, columns = warehouse.published(dimension), [*dimension.natural_key, dimension.key]
+    if not any(notes["closes"] for notes in table.batches.values()):
+        return table.read().select(*columns)
+    keys = version_spans(table.read()).select(*columns, "since", "until")
     return keys if after is None else reaching(keys, after)
 
 
@@ -172,7 +180,7 @@ def published_members(sources: Sources, warehouse: Warehouse, after: date | None
         published_keys(warehouse, dimension, after) for dimension in (PRODUCTS, CUSTOMERS, STORES)
     )
     priced = broadcast_if_small(with_prices(products, sources))
-    return Members(priced, customers, stores, warehouse.calendar)
+    return Members(priced, customers, stores, warehouse.calendar, long_histories=after is None)
 
 
 def stage_lines(
@@ -214,7 +222,8 @@ def finish_load(warehouse: Warehouse) -> None:
 def _write_lines(warehouse: Warehouse, matched: DataFrame, loaded_at: datetime) -> Contents:
     is_rejected = F.col("reason").isNotNull()
     kept = (F.when(is_rejected, F.col(item.name)).alias(item.name) for item in REJECT_FIELDS)
-    rows = with_reason(matched, warehouse.calendar).select(*FACT_SCHEMA.names, "product_type", *kept)
+    tested = with_reason(matched, warehouse.calendar)
+    rows = tested.select(*FACT_SCHEMA.names, "product_type", *kept)
     return warehouse.staged_lines.write(warehouse.staged_lines.stamp(rows, loaded_at))
 
 

@@ -37,14 +37,15 @@ def publish_anew(warehouse: Warehouse, releases: Sequence[Release]) -> None:
     ]
     written = list(zip(releases, targets, run_together(warehouse.spark, writes), strict=True))
     require_sound_keys(
-        warehouse, {release.table.name: target.read_draft(draft) for release, target, draft in written}
+        warehouse,
+        {release.table.name: target.read_draft(draft) for release, target, draft in written},
     )
     for release, target, draft in written:
         target.commit_anew(draft, release.batches)
 
 
 def require_sound_keys(warehouse: Warehouse, drafts: Mapping[str, DataFrame]) -> None:
-    """Check the keys of rows about to be published, by table name, against each other and the rest."""
+    """Check the keys of drafts, by table name, against each other and the published tables."""
     violations = {}
     for name, rows in drafts.items():
         if name in PRIMARY_KEYS:

@@ -151,7 +151,8 @@ def upsert_product_dimension(
         .when(F.col("old_status") != F.col("status"), "replaced")
         .otherwise("kept")
     )
-    return after.join(before, "product_key", "left").select(*after.columns, outcome.alias("outcome"))
+    compared = after.join(before, "product_key", "left")
+    return compared.select(*after.columns, outcome.alias("outcome"))
 
 
 def backfill_product_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -169,7 +170,8 @@ def assign_customer_keys(
     schema = StructType(required(customer_id=TEXT, customer_key=BIGINT, batch_no=INT))
     registry = Table(spark, scratch_folder(spark, "keys"), schema)
     edits = edits_of(sources[EDIT_LOG], "retail_customer")
-    offers = [sources["retail_customer"], edits.where(F.col("edited_at") < timestamp(cutoff)), edits]
+    earlier_edits = edits.where(F.col("edited_at") < timestamp(cutoff))
+    offers = [sources["retail_customer"], earlier_edits, edits]
     for batch_no, offer in enumerate(offers, start=1):
         ids = renamed(offer).select("customer_id")
         dimension_loads.register_keys(registry, ids, "customer_key", batch_no)
@@ -261,7 +263,7 @@ def patch_daily_snapshot(
 def retry_rejected_lines(
     spark: SparkSession, source_dir: str, run_time: datetime = LAST_RUN
 ) -> DataFrame:
-    """Load with the unedited masters, retry the quarantine after all edits; return the new facts."""
+    """Load with the unedited masters and retry after all edits; return the recovered facts."""
     sources = open_extracts(spark, source_dir)
     warehouse = loaded_warehouse(sources, run_time)
     repairs.retry_quarantine(as_of(sources), warehouse, run_time)
@@ -332,6 +334,6 @@ def _snapshot(sources: Sources, snapshot: Aggregate) -> DataFrame:
 
 
 def _posting_periods(cutoffs: Sequence[datetime]) -> list[Column]:
-    """Conditions for headers posted before the first cutoff, between each two, and from the last."""
+    """Conditions for headers posted before the first cutoff, between two, and from the last."""
     before = [F.col("posted_at") < timestamp(cutoff) for cutoff in cutoffs]
     return [before[0], *(~start & end for start, end in pairwise(before)), ~before[-1]]

@@ -83,7 +83,7 @@ class StagingTable(Table):
         return rows.withColumns(audit)
 
     def next_batch(self, loaded_at: datetime, **notes) -> dict[str, dict]:
-        """The id and notes under which to commit the stamped rows, pending unless told otherwise."""
+        """The id and notes under which to commit the stamped rows. By default they are pending."""
         notes = {"loaded_at": loaded_at.isoformat(), "pending": True, **notes}
         return {str(self._next_batch_no()): notes}
 
@@ -147,7 +147,7 @@ class Warehouse:
         return StagingTable(self.spark, f"{self.staging_folder}/{dimension.name}", dimension.schema)
 
     def staged_aggregate(self, aggregate: Aggregate) -> Table:
-        """Staging's copy of an aggregate. Each row names the last batch of facts that reached it."""
+        """Staging's copy of an aggregate. Each row names the last batch of facts to reach it."""
         schema = StructType(aggregate.schema.fields + optional(last_batch_no=INT))
         return Table(self.spark, f"{self.staging_folder}/{aggregate.name}", schema, self.month)
 

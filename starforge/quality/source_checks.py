@@ -122,7 +122,7 @@ def unused_members(sources: Sources) -> DataFrame:
 
 
 def rule_violations(sources: Sources) -> DataFrame:
-    """For each not-null, length and revenue rule, how many rows were checked and how many break it."""
+    """For each not-null, length and revenue rule, the rows checked and those that break it."""
     counts = []
     for table in {**MAX_LENGTHS, **NOT_NULL}:
         nulls = {(name, "not_null"): F.col(name).isNull() for name in NOT_NULL.get(table, [])}
@@ -139,7 +139,9 @@ def rule_violations(sources: Sources) -> DataFrame:
     return union_all(counts)
 
 
-def _count_violations(rows: DataFrame, table: str, rules: dict[tuple[str, str], Column]) -> DataFrame:
+def _count_violations(
+    rows: DataFrame, table: str, rules: dict[tuple[str, str], Column]
+) -> DataFrame:
     """Count all rules of a table in one scan, and give a row for each."""
     findings = [
         F.struct(

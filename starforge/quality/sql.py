@@ -153,7 +153,8 @@ LAYER_COUNTS = f"""
             (SELECT count(*) FROM facts WHERE product_type = 'Rental')),
         ('products', (SELECT count(*) FROM {catalogue()}), (SELECT count(*) FROM {products_at()})),
         ('stores', (SELECT count(*) FROM store), (SELECT count(*) FROM {stores_at()})),
-        ('customers', (SELECT count(*) FROM retail_customer), (SELECT count(*) FROM retail_customer))
+        ('customers', (SELECT count(*) FROM retail_customer),
+            (SELECT count(*) FROM retail_customer))
     ) counts(entity, source_rows, loaded)
 """
 

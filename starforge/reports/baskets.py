@@ -30,8 +30,9 @@ def best_sellers(sale_lines: DataFrame, top: int = 20) -> DataFrame:
 
 
 def basket_items(sale_lines: DataFrame) -> DataFrame:
-    """One stored row per tid and product bought. Returns and lines without a quantity don't count."""
-    return materialize(sale_lines.where(F.col("quantity") > 0).select("tid", "product_id").distinct())
+    """One stored row per tid and product bought. Only lines with a positive quantity count."""
+    bought = sale_lines.where(F.col("quantity") > 0)
+    return materialize(bought.select("tid", "product_id").distinct())
 
 
 def product_pairs(items: DataFrame, min_baskets: int = 3) -> DataFrame:
@@ -53,7 +54,7 @@ def product_sets(
     min_share: Fraction = Fraction(1, 50_000),
     max_size: int = 4,
 ) -> DataFrame:
-    """The sets of two or more products found in at least so many baskets and such a share of all."""
+    """The sets of two or more products in at least so many baskets and such a share of all."""
     needed = max(min_baskets, math.ceil(_count_baskets(items) * min_share))
     return union_all(
         sets.select(
@@ -76,7 +77,7 @@ def affinity_groups(items: DataFrame, min_baskets: int = 3, min_percent: int = 5
     pairs = _counted_pairs(items, min_baskets)
     links = materialize(pairs.where(is_strong).select("product_a", "product_b"))
     roots = lowest_connected(links).toDF("product_id", "root")
-    sizes = roots.groupBy(F.col("root").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
+    sizes = roots.groupBy("root").agg(F.count("*") + 1).toDF("group_id", "group_size")
     ends = links.select(F.explode(F.array("product_a", "product_b")).alias("product_id"))
     return (
         items.select("product_id")

@@ -36,7 +36,7 @@ def customer_sketches(transactions: DataFrame, calendar: Calendar = DEFAULT_CALE
 
 
 def distinct_customers(sketches: DataFrame) -> DataFrame:
-    """Active days and estimated customers at every roll-up of store and month, from sketches alone."""
+    """Active days and estimated customers at every roll-up of store and month."""
     levels = ["store_id", "month_year"]
     # Day bits only merge within a month, so stores are merged first and months added up after.
     months = sketches.groupingSets([levels, ["month_year"]], *levels).agg(

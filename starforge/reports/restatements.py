@@ -31,7 +31,7 @@ def category_moves(facts: DataFrame, product_states: DataFrame) -> DataFrame:
         F.count("*").alias("facts"), F.sum("cents").alias("cents")
     )
     return (
-        lookup(product_days, categories, PRODUCT, "tdate")
+        lookup(product_days, categories, PRODUCT, "tdate", split_busy=False)
         .groupBy(month_label("tdate").alias("month_year"), "category_then", "category_now")
         .agg(F.sum("facts").alias("facts"), total().alias("revenue"))
     )
@@ -52,7 +52,7 @@ def repriced(facts: DataFrame, product_states: DataFrame) -> DataFrame:
     dated_cents = F.coalesce(F.col("quantity").cast("decimal(20,0)") * unit_cents(), "cents")
     is_repriced = unit_cents() != F.col("loaded_price")
     return (
-        lookup(product_days, prices_in_cents(product_states), PRODUCT, "tdate")
+        lookup(product_days, prices_in_cents(product_states), PRODUCT, "tdate", split_busy=False)
         .groupBy(*PRODUCT)
         .agg(
             F.sum("facts").alias("facts"),
@@ -75,7 +75,8 @@ def local_by_dated_zips(
     )
     homes = customer_states.select("customer_id", "since", "until", "customer_zip")
     sites = store_states.select("store_id", "since", "until", "store_zip")
-    located = lookup(lookup(visits, homes, ["customer_id"], "tdate"), sites, ["store_id"], "tdate")
+    at_home = lookup(visits, homes, ["customer_id"], "tdate", split_busy=False)
+    located = lookup(at_home, sites, ["store_id"], "tdate")
     return located.groupBy("store_id", "tdate").agg(
         total().alias("total_revenue"),
         total_where(rules.is_local()).alias("local_revenue"),

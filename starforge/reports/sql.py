@@ -58,7 +58,8 @@ TOP_PRODUCTS = f"""
 """
 
 _DAILY_REVENUE = f"""(
-    SELECT store_id, tdate, sum(revenue)::DECIMAL(19, 2) AS total_revenue FROM {FACTS} GROUP BY ALL)"""
+    SELECT store_id, tdate, sum(revenue)::DECIMAL(19, 2) AS total_revenue
+    FROM {FACTS} GROUP BY ALL)"""
 
 STORE_TREND = f"""
     WITH daily AS {_DAILY_REVENUE},
@@ -109,7 +110,8 @@ VALUE_PROFILES = f"""
     WITH facts AS {FACTS},
     main_stores AS (
         SELECT customer_id, store_id AS main_store_id FROM facts GROUP BY customer_id, store_id
-        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY sum(revenue) DESC, store_id) = 1),
+        QUALIFY row_number() OVER (
+            PARTITION BY customer_id ORDER BY sum(revenue) DESC, store_id) = 1),
     totals AS (
         SELECT customer_id, min(tdate) AS first_date, max(tdate) AS last_date,
             count(DISTINCT (store_id, tdate, tid)) AS num_transactions,

@@ -38,7 +38,8 @@ def unusual_days(facts: DataFrame, deviations: int = 5, min_days: int = 8) -> Da
     return (
         _daily_cents(facts)
         .withColumn("weekday", F.dayofweek("tdate"))
-        .withColumns({"days": F.count("*").over(weekday), "median": F.median("cents").over(weekday)})
+        .withColumn("days", F.count("*").over(weekday))
+        .withColumn("median", F.median("cents").over(weekday))
         .withColumn("distance", F.abs(F.col("cents") - F.col("median")))
         .withColumn("spread", F.median("distance").over(weekday))
         .where((F.col("days") >= min_days) & (F.col("spread") > 0))

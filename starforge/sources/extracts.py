@@ -7,12 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.errors import SchemaMismatch
+from starforge.operators.joins import broadcast_limit
 from starforge.session import run_together
 from starforge.sources.schemas import CATALOGUES, EDIT_LOG, HEADERS, LINES, SCHEMAS
 from starforge.sources.tables import no_rows
 
 OPERATIONAL_TABLES = tuple(name for name in SCHEMAS if name != EDIT_LOG)
 
+# What a row adds to a broadcast besides the characters of its key.
+BYTES_PER_KEY = 24
+
 
 class Sources:
     """The source tables by name. Each is opened when a job first asks for it."""
@@ -32,18 +36,30 @@ class Sources:
         """The same sources with only the sale and rental headers that meet `condition`."""
         return self.replacing({name: self[name].where(condition) for name in HEADERS.values()})
 
-    def within_tids_of(self, rows: DataFrame) -> "Sources":
-        """Only the headers and lines in the range of tids that `rows` has for each `product_type`.
+    def narrowed_to(self, rows: DataFrame) -> "Sources":
+        """Shed headers and lines that can't share a `tid` and `product_type` with any of `rows`.
 
-        Nothing that could join to `rows` is lost. Where tids rise over time, the scans can then
-        skip the files of all older history.
+        The range of the tids goes to the scans, which skip older files where tids rise over time.
+        If the tids measure little enough to broadcast, they also filter the rows before a shuffle.
         """
-        spans = rows.groupBy("product_type").agg(F.min("tid"), F.max("tid")).collect()
-        in_range = {side: F.col("tid").between(low, high) for side, low, high in spans}
-        feeds = [*HEADERS.items(), *LINES.items()]
-        return self.replacing(
-            {name: self[name].where(in_range.get(side, F.lit(False))) for side, name in feeds}
-        )
+        key_bytes = F.sum(F.octet_length("tid") + BYTES_PER_KEY)
+        measured = rows.groupBy("product_type").agg(F.min("tid"), F.max("tid"), key_bytes).collect()
+        extents = {side: extent for side, *extent in measured}
+        sides = {name: side for feeds in (HEADERS, LINES) for side, name in feeds.items()}
+
+        def open_table(name: str) -> DataFrame:
+            if name not in sides:
+                return self[name]
+            if sides[name] not in extents:
+                return no_rows(self.spark, SCHEMAS[name])
+            lowest, highest, size = extents[sides[name]]
+            in_range = self[name].where(F.col("tid").between(lowest, highest))
+            if size > broadcast_limit(self.spark):
+                return in_range
+            tids = rows.where(F.col("product_type") == sides[name]).select("tid")
+            return in_range.join(F.broadcast(tids), "tid", "left_semi")
+
+        return Sources(self.spark, open_table)
 
     def only(self, product_type: str) -> "Sources":
         """Only the sales or only the rentals. The other side's tables then needn't exist."""
@@ -53,7 +69,7 @@ class Sources:
 
 
 def open_extracts(spark: SparkSession, folder: str) -> Sources:
-    """Read each table from `<folder>/<table>.parquet`, a file or a folder, by its declared schema."""
+    """Read each table by its declared schema from the file or folder `<table>.parquet`."""
     return Sources(
         spark, lambda name: spark.read.schema(SCHEMAS[name]).parquet(_extract_path(folder, name))
     )

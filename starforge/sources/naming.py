@@ -47,8 +47,17 @@ def catalogue(sources: Sources) -> DataFrame:
 
 
 def headers(sources: Sources) -> DataFrame:
-    """One row per sale or rental, without the copies that were sent again."""
-    return both_sides(sources, HEADERS).distinct()
+    """One row per sale or rental."""
+    return without_copies(both_sides(sources, HEADERS))
+
+
+def without_copies(header_rows: DataFrame) -> DataFrame:
+    """Drop the headers that were sent again, which are exact copies.
+
+    Grouping by the tid alone would tie this step to the same shuffle as a following join to the
+    lines, and Spark could then no longer split a transaction with very many lines.
+    """
+    return header_rows.dropDuplicates([*TRANSACTION, "customer_id", "store_id", "tdate"])
 
 
 def lines(sources: Sources) -> DataFrame:

@@ -20,7 +20,7 @@ ALL_EDITS = "infinity"
 
 
 def all_rows(table: str) -> str:
-    """A subquery of a master table's own rows and its edits, with `id`, `edited_at` and `editid`."""
+    """A master table's own rows and its edits, with `id`, `edited_at` and `editid`."""
     return f"""(
         SELECT *, {id_column(table)} AS id, TIMESTAMP '{UNEDITED}' AS edited_at FROM {table}
         UNION ALL BY NAME
@@ -38,7 +38,7 @@ def master_at(table: str, moment: str = UNEDITED) -> str:
 
 
 def day_ends(table: str) -> str:
-    """Each id's unedited row and its last row of each `day` with edits, which hold to `last_day`."""
+    """Each id's unedited row and its last row of each edited `day`, valid to `last_day`."""
     return f"""(
         SELECT *, coalesce(lead(day) OVER (PARTITION BY id ORDER BY day) - 1, DATE '9999-12-31')
             AS last_day

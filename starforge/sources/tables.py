@@ -170,7 +170,7 @@ class Table:
         self.replace_partitions(rows, (), batch)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], batch: str) -> None:
-        """Put `rows` in place of some partitions, unless a batch with this id was applied before."""
+        """Put `rows` in place of some partitions, unless this batch was applied before."""
         contents = self.contents
         if batch in contents.batches:
             return

@@ -58,5 +58,5 @@ def import_text(folder: str, zone: LandingZone, name: str) -> None:
 
 
 def damaged_records(zone: LandingZone, name: str) -> Table:
-    """The records of a source's last text import that didn't convert, and the files they were in."""
+    """The records of a source's last text import that didn't convert, with their files."""
     return Table(zone.spark, f"{zone.folder}/damaged/{name}", DAMAGED_SCHEMA)

@@ -1 +1 @@
-"""The star schema: how dimensions, facts and aggregates follow from the sources. Nothing writes."""
+"""The star schema: how dimensions, facts and aggregates follow from the sources."""

@@ -71,7 +71,9 @@ def units_and_revenue(facts: DataFrame, grain: Sequence[str]) -> DataFrame:
 
 def line_counts(facts: DataFrame, grain: Sequence[str]) -> DataFrame:
     """Revenue and the number of facts at a grain."""
-    return facts.groupBy(*grain).agg(total().alias("total_revenue"), F.count("*").alias("num_lines"))
+    return facts.groupBy(*grain).agg(
+        total().alias("total_revenue"), F.count("*").alias("num_lines")
+    )
 
 
 def featured_totals(

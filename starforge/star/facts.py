@@ -66,12 +66,14 @@ class Members:
 
     Each table has one row per natural key, or one per natural key and span of business dates.
     All of its columns are passed on to the lines; Spark prunes those that a job doesn't use.
+    Lookups are simpler if the tables are known not to have `long_histories`.
     """
 
     products: DataFrame
     customers: DataFrame
     stores: DataFrame
     calendar: Calendar = DEFAULT_CALENDAR
+    long_histories: bool = True
 
 
 def source_members(sources: Sources, calendar: Calendar = DEFAULT_CALENDAR) -> Members:
@@ -83,7 +85,8 @@ def source_members(sources: Sources, calendar: Calendar = DEFAULT_CALENDAR) -> M
 
 def prices_in_cents(products: DataFrame) -> DataFrame:
     """Convert the prices that `unit_cents` chooses from, once per product rather than per line."""
-    return products.withColumns({f"{name}_cents": to_cents(name) for name in ("price", "weekly_price")})
+    names = ("price", "weekly_price")
+    return products.withColumns({f"{name}_cents": to_cents(name) for name in names})
 
 
 def unit_cents() -> Column:
@@ -94,7 +97,9 @@ def unit_cents() -> Column:
     )
 
 
-def price_lines(offered: DataFrame, products: DataFrame, rental_units: int = 0) -> DataFrame:
+def price_lines(
+    offered: DataFrame, products: DataFrame, rental_units: int = 0, long_histories: bool = True
+) -> DataFrame:
     """Look up each line's product in its own catalogue, and work out what the line brings in.
 
     Adds `has_product`, `revenue_type`, `units_sold` and the revenue in `cents`, each null where it
@@ -104,7 +109,7 @@ def price_lines(offered: DataFrame, products: DataFrame, rental_units: int = 0)
     revenue_type = f"""CASE WHEN product_type = '{SALES}' THEN '{SALES}'
         WHEN rental_type = 'D' THEN '{DAILY_RENTAL}'
         WHEN rental_type = 'W' THEN '{WEEKLY_RENTAL}' END"""
-    return lookup(offered, known, PRODUCT, "tdate").withColumns(
+    return lookup(offered, known, PRODUCT, "tdate", long_histories).withColumns(
         {
             "revenue_type": F.expr(revenue_type),
             "units_sold": F.expr(f"if(product_type = '{SALES}', quantity, {rental_units:d})"),
@@ -138,18 +143,26 @@ def match_headers(transactions: DataFrame, members: Members) -> DataFrame:
     """Look up each header's customer and store, once per transaction rather than once per line."""
     customers = members.customers.selectExpr("*", "true AS has_customer")
     stores = members.stores.selectExpr("*", "true AS has_store")
-    with_customer = lookup(transactions, customers, ["customer_id"], "tdate")
-    return lookup(with_customer, stores, ["store_id"], "tdate").selectExpr("*", "true AS has_header")
+    with_customer = lookup(
+        transactions, customers, ["customer_id"], "tdate", members.long_histories
+    )
+    with_store = lookup(with_customer, stores, ["store_id"], "tdate", members.long_histories)
+    return with_store.selectExpr("*", "true AS has_header")
+
+
+def match_products(offered: DataFrame, members: Members) -> DataFrame:
+    """Look up each line's product, and price the line."""
+    return price_lines(offered, members.products, long_histories=members.long_histories)
 
 
 def match_lines(offered: DataFrame, transactions: DataFrame, members: Members) -> DataFrame:
     """Give each line its header, members and revenue, with nulls for whatever doesn't exist."""
     matched_headers = match_headers(transactions, members)
     if "since" in members.products.columns:
-        return price_lines(offered.join(matched_headers, TRANSACTION, "left"), members.products)
+        return match_products(offered.join(matched_headers, TRANSACTION, "left"), members)
     # Unless the product lookup needs the header's date, it goes first. The lines then end up
     # together by transaction, where sums per transaction shrink before they are shuffled again.
-    return price_lines(offered, members.products).join(matched_headers, TRANSACTION, "left")
+    return match_products(offered, members).join(matched_headers, TRANSACTION, "left")
 
 
 def with_reason(matched: DataFrame, calendar: Calendar) -> DataFrame:

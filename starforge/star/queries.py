@@ -1,12 +1,14 @@
-"""Dimensions, histories and facts computed straight from a folder of extracts. Nothing is stored."""
+"""Dimensions, histories and facts computed straight from a folder of extracts."""
 
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators.versions import compare_members, unseen_values, version_spans
+from starforge.session import materialize, run_together
 from starforge.sources.edits import as_of
 from starforge.sources.extracts import Sources, open_extracts
 from starforge.sources.naming import PRODUCT, renamed
@@ -142,7 +144,7 @@ def extract_new_rentals(
 def point_in_time_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """All facts at today's prices, each with the product version valid on its business date."""
     sources = open_extracts(spark, source_dir)
-    versions = with_prices(version_spans(PRODUCTS.history(sources)), as_of(sources))
+    versions = materialize(with_prices(version_spans(PRODUCTS.history(sources)), as_of(sources)))
     facts = source_facts(sources, replace(source_members(sources), products=versions))
     return facts.select(*READABLE_FACT, "version_no", *PRODUCTS.tracked)
 
@@ -156,13 +158,15 @@ def fact_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = open_extracts(spark, source_dir)
 
     def versions(dimension: Dimension, name: str) -> DataFrame:
-        return version_spans(dimension.history(sources)).withColumnRenamed("version_no", name)
-
-    members = Members(
-        products=with_dated_prices(versions(PRODUCTS, "product_version"), sources),
-        customers=versions(CUSTOMERS, "customer_version"),
-        stores=versions(STORES, "store_version"),
-    )
+        spans = version_spans(dimension.history(sources))
+        return spans.selectExpr(*dimension.natural_key, "since", "until", f"version_no AS {name}")
+
+    histories = [
+        with_dated_prices(versions(PRODUCTS, "product_version"), sources),
+        versions(CUSTOMERS, "customer_version"),
+        versions(STORES, "store_version"),
+    ]
+    members = Members(*run_together(spark, [partial(materialize, each) for each in histories]))
     numbers = ("product_version", "customer_version", "store_version")
     return source_facts(sources, members).select(*READABLE_FACT, *numbers)
 

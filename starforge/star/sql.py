@@ -129,7 +129,8 @@ _PRICE_STATES = f"""(
 PRICE_HISTORY = f"""
     SELECT product_id, product_type, price_type,
         (row_number() OVER (
-            PARTITION BY product_id, product_type, price_type ORDER BY version_no))::INT AS period_no,
+            PARTITION BY product_id, product_type, price_type ORDER BY version_no
+        ))::INT AS period_no,
         price, valid_from, valid_until, status
     FROM {versions(_PRICE_STATES, "product_id, product_type, price_type", "price")}
     WHERE price IS NOT NULL

@@ -88,7 +88,7 @@ class HourlyIntake(StreamJob):
         first_copies = self.landing.land(rows, batch).withColumn("is_first", F.lit(True))
         is_first = F.col("is_first")
         is_late = F.to_date("posted_at") > F.col("tdate")
-        is_incomplete = any_of(F.col(name).isNull() for name in ("customer_id", "store_id", "tdate"))
+        is_incomplete = any_of(map(F.isnull, ("customer_id", "store_id", "tdate")))
         increments = (
             union_all([rows, first_copies])
             .groupBy(
@@ -117,7 +117,8 @@ class LineMatcher(StreamJob):
         spark = sources.spark
         self.max_gap = max_gap
         self.landing = HeaderLanding(sources, folder)
-        self.waiting = Table(spark, f"{folder}/waiting", WAITING_SCHEMA, month_label("line_posted_at"))
+        by_month = month_label("line_posted_at")
+        self.waiting = Table(spark, f"{folder}/waiting", WAITING_SCHEMA, by_month)
         self.table = Table(spark, f"{folder}/matched", MATCHED_SCHEMA)
 
     def select(self, arriving: Sources) -> DataFrame:

@@ -30,7 +30,7 @@ STORE_TRANSACTION = ["tid", *STORE_AND_DATE]
 
 
 class FactSummary(StreamJob):
-    """A job that summarises the facts of arriving lines in tables under `folder`, stored by month."""
+    """A job that summarises the facts of arriving lines in monthly tables under `folder`."""
 
     def __init__(self, sources: Sources, folder: str, calendar: Calendar = DEFAULT_CALENDAR):
         super().__init__(sources)
@@ -41,7 +41,7 @@ class FactSummary(StreamJob):
         return lines(arriving)
 
     def _facts(self, new_lines: DataFrame) -> DataFrame:
-        nearby = self.sources.within_tids_of(new_lines)
+        nearby = self.sources.narrowed_to(new_lines)
         return source_facts(nearby, source_members(nearby, self.calendar), new_lines)
 
     def _transactions(self, new_lines: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ class CategoryRevenue(FactSummary):
 
 
 class DailySnapshot(FactSummary):
-    """The daily store snapshot. A ledger of tids makes a transaction split over batches count once."""
+    """The daily store snapshot. A ledger of tids makes a split transaction count once."""
 
     @cached_property
     def table(self) -> Table:

@@ -27,7 +27,8 @@ PRICES = ["0.01", "0.50", "10.00", "25.00", "50.00", "100.00"]
 ODD_PRICES = [None, "0.00", "-5.00", "99999.99"]
 ODD_QUANTITIES = [None, 0, -1, -3, 100, 100_000, 2**31 - 1, -(2**31)]
 ODD_RENTAL_TYPES = [None, "", "d", "W ", "M"]
-ODD_DATES = [None, "1970-01-01", "2012-12-31", "2013-01-01", "2023-12-14", "2023-12-15", "2032-01-01"]
+CALENDAR_EDGES = ["2012-12-31", "2013-01-01", "2023-12-14", "2023-12-15"]
+ODD_DATES = [None, "1970-01-01", *CALENDAR_EDGES, "2032-01-01"]
 BUSY_DAYS = ["2021-12-31", "2022-12-01", "2022-12-31", "2023-03-01", "2023-03-26", "2023-03-30"]
 ODD_EDIT_DAYS = ["2012-06-01", "2013-01-01", "2031-01-01"]
 TIMES = [time.min, time(2, 30), time(12), time(23, 59, 59), time.max]
@@ -73,7 +74,7 @@ class _Generator(random.Random):
 
     def edit(self, editid: int) -> tuple:
         table = self.usually([*EDITED_COLUMNS, "product"], ["Product", "store_region"])
-        ids = {"retail_customer": CUSTOMERS, "store": STORES, "vendor": VENDORS, "category": CATEGORIES}
+        ids = dict(retail_customer=CUSTOMERS, store=STORES, vendor=VENDORS, category=CATEGORIES)
         edit_day = self.usually([self.busy_day()], list(map(date.fromisoformat, ODD_EDIT_DAYS)))
         return (
             editid,
@@ -100,7 +101,9 @@ def write(folder: Path, seed: int) -> str:
     sales = [draw.header(f"T{number}") for number in range(700)]
     # Rentals reuse tids of sales, some from the same visit and some with another customer too.
     rentals = [
-        draw.choice([draw.header(tid), (tid, customer, *rest), (tid, draw.member(CUSTOMERS), *rest)])
+        draw.choice(
+            [draw.header(tid), (tid, customer, *rest), (tid, draw.member(CUSTOMERS), *rest)]
+        )
         for tid, customer, *rest in sales[:250]
     ]
 

@@ -66,7 +66,7 @@ class Shop:
         """Log an edit that leaves a master row with these values, in the table's column order."""
         log = self.tables[EDIT_LOG]
         entry = dict(zip(EDITED_COLUMNS[table].values(), values, strict=True))
-        entry |= {"editid": len(log), "edited_at": when, "sourcetable": table, "sourceid": member_id}
+        entry.update(editid=len(log), edited_at=when, sourcetable=table, sourceid=member_id)
         log.append(tuple(entry.get(name) for name in SCHEMAS[EDIT_LOG].names))
 
     def sources(self) -> Sources:
@@ -77,10 +77,13 @@ class Shop:
     def warehouse(self, with_facts: bool = True) -> Warehouse:
         """A new warehouse loaded from the tables as they are now."""
         warehouse = Warehouse.temporary(self.spark)
-        (load_warehouse if with_facts else load_dimensions)(self.sources(), warehouse, OPENING_NIGHT)
+        load = load_warehouse if with_facts else load_dimensions
+        load(self.sources(), warehouse, OPENING_NIGHT)
         return warehouse
 
-    def _trade(self, headers, line_table, tid, tdate, lines, customer="C1", store="A1", posted=None):
+    def _trade(
+        self, headers, line_table, tid, tdate, lines, customer="C1", store="A1", posted=None
+    ):
         posted_at = noon(posted or tdate)
         self.tables[headers].append((tid, customer, store, tdate and day(tdate), posted_at))
         self.tables[line_table] += [(product, tid, *rest, posted_at) for product, *rest in lines]

@@ -36,7 +36,8 @@ def test_the_snapshot_follows_other_rules(shop):
 @pytest.mark.parametrize("sign", [1, -1])
 def test_half_a_millionth_goes_away_from_zero(spark, sign):
     rows = [("A", str(number), sign * (number == 0)) for number in range(32)]
-    snapshot = aggregates.basic_snapshot(frame(spark, "store string, tid string, cents long", rows), ["store"])
+    facts = frame(spark, "store string, tid string, cents long", rows)
+    snapshot = aggregates.basic_snapshot(facts, ["store"])
     assert snapshot.first().avg_revenue_per_transaction == sign * Decimal("0.000313")
 
 
@@ -49,7 +50,9 @@ def test_a_refreshed_aggregate_equals_a_rebuild(shop, name):
     def refresh_and_compare():
         aggregate_loads.refresh_aggregate(warehouse, aggregate)
         aggregate_loads.refresh_aggregate(warehouse, aggregate)
-        rebuilt = aggregate.compute(warehouse.describe(facts.read(), "cents", *aggregate.attributes))
+        rebuilt = aggregate.compute(
+            warehouse.describe(facts.read(), "cents", *aggregate.attributes)
+        )
         assert bag(table.read()) == bag(rebuilt)
 
     refresh_and_compare()
@@ -78,8 +81,11 @@ def test_patching_adds_measures_but_no_rows_and_can_be_repeated(spark, shop, tmp
     for table in (staged, published):
         table.replace(frame(spark, "store_id string, tdate date, total_revenue int", stored))
     for _ in range(2):
-        aggregate_loads.patch_snapshot(staged, published, source_facts(shop.sources()), STORE_AND_DATE)
-        assert bag(published.read()) == bag([(*stored[0], 2, 100, 140, 1), (*stored[1], 0, 0, 0, 0)])
+        aggregate_loads.patch_snapshot(
+            staged, published, source_facts(shop.sources()), STORE_AND_DATE
+        )
+        patched = [(*stored[0], 2, 100, 140, 1), (*stored[1], 0, 0, 0, 0)]
+        assert bag(published.read()) == bag(patched)
 
 
 @pytest.fixture
@@ -114,7 +120,9 @@ def test_a_legacy_table_is_migrated_once_and_then_takes_rentals(spark, tmp_path)
     table.replace(frame(spark, "location_id string, revenue decimal(9,2)", [("A1", Decimal(5))]))
     legacy = table.read()
     maintenance.migrate_legacy_facts(table, run_time)
-    rentals = frame(spark, "revenue_type string, revenue long, store_id string", [("R", 10**9, "A2")])
+    rentals = frame(
+        spark, "revenue_type string, revenue long, store_id string", [("R", 10**9, "A2")]
+    )
     maintenance.append_pending_facts(table, rentals, run_time)
     contents = table.contents
     maintenance.migrate_legacy_facts(table, night("2014-01-01"))

@@ -35,7 +35,8 @@ def test_a_warehouse_through_its_life(spark, shop, tmp_path):
     tonight = f"{source} {layers} --run-time 2013-01-04T23:59:59"
     snapshot = "--aggregates full_daily_snapshot --featured-category Tents"
     run(f"nightly {tonight} --catch-up {snapshot}")
-    for command in ("refresh-dimensions --new-only", "refresh-facts --only Sales", "backfill", "retry"):
+    run(f"refresh-dimensions --new-only {tonight}")
+    for command in ("refresh-facts --only Sales", "backfill", "retry"):
         run(f"{command} {tonight}")
     run(f"compact {layers}")
     run(f"reload-month 201301 {tonight}")
@@ -43,14 +44,17 @@ def test_a_warehouse_through_its_life(spark, shop, tmp_path):
 
     totals = "SELECT sum(total_revenue), sum(category_revenue) FROM full_daily_snapshot"
     run(f"sql '{totals}' {layers} --output {tmp_path}/totals")
-    assert spark.read.parquet(f"{tmp_path}/totals").first() == (Decimal("637.01"), Decimal("537.01"))
+    revenue, featured = spark.read.parquet(f"{tmp_path}/totals").first()
+    assert (revenue, featured) == (Decimal("637.01"), Decimal("537.01"))
     run(f"reconcile {tonight} --output {tmp_path}/counts")
     assert bag(spark.read.parquet(f"{tmp_path}/counts").select("dropped_rows")) == {(0,): 5}
 
 
 def test_streams_and_queries_agree(spark, shop, tmp_path):
     for name in ("soldvia", "rentvia"):
-        pq.write_to_dataset(arrow_table(shop.tables[name], SCHEMAS[name]), tmp_path / "inbox" / name)
+        pq.write_to_dataset(
+            arrow_table(shop.tables[name], SCHEMAS[name]), tmp_path / "inbox" / name
+        )
     layers = f"--staging {tmp_path}/staging --warehouse {tmp_path}/published"
     source = f"--source {write_extracts(tmp_path, shop.tables)}"
     feed = f"{source} --inbox {tmp_path}/inbox --checkpoint {tmp_path}/progress"
@@ -61,5 +65,7 @@ def test_streams_and_queries_agree(spark, shop, tmp_path):
     run(f"stream-load facts {feed}/b {layers}")
     run(f"sql 'SELECT count(*) FROM fact_revenue' {layers} --output {tmp_path}/count")
 
-    batch, live, count = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("batch", "live", "count"))
+    batch, live, count = (
+        spark.read.parquet(f"{tmp_path}/{name}") for name in ("batch", "live", "count")
+    )
     assert bag(batch) == bag(live) and count.first() == (6,)

@@ -50,7 +50,8 @@ def assert_within_one_percent_of_rank(row, values):
 def test_percentiles_are_transaction_values_of_nearly_the_right_rank(spark, source_dir):
     groups = f"""
         SELECT store_id, month_year, list(value) FROM (
-            SELECT store_id, month_year, tdate, tid, sum(revenue) AS value FROM {FACTS} GROUP BY ALL)
+            SELECT store_id, month_year, tdate, tid, sum(revenue) AS value
+            FROM {FACTS} GROUP BY ALL)
         GROUP BY ALL"""
     rows = queries.approx_transaction_quantiles(spark, source_dir).collect()
     for row, (*group, values) in zip(sorted(rows), sorted(fetch(source_dir, groups)), strict=True):

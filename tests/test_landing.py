@@ -47,7 +47,7 @@ def test_an_extract_with_a_wrong_schema_stops_the_landing(shop, zone, tmp_path,
 def test_any_text_survives_export_and_import(spark, zone, tmp_path):
     # Made-up names, built from the characters that delimited text gets wrong.
     draw = random.Random(2)
-    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "a", "é", "🌲", "\\N", "null", "\0"]
+    pieces = [*'",\\\n\r \t#aé🌲\0', "\r\n", "\\N", "null"]
     names = [None, "", "x" * 50_000, *pieces]
     names += ["".join(draw.choices(pieces, k=draw.randint(2, 5))) for _ in range(3000)]
     rows = [(name or "id", name, Decimal("-0.50"), "", name) for name in names]

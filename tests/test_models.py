@@ -24,7 +24,8 @@ MONDAY = date(2023, 3, 6)
 KNOWN_COLUMNS = {
     (queries.forecast_store_revenue, "forecast_revenue"): f"""
         WITH daily AS (
-            SELECT store_id, tdate, sum(revenue)::DECIMAL(19, 2) AS revenue FROM {FACTS} GROUP BY ALL),
+            SELECT store_id, tdate, sum(revenue)::DECIMAL(19, 2) AS revenue
+            FROM {FACTS} GROUP BY ALL),
         days AS (
             SELECT store_id, unnest(range(28))::INT AS ahead FROM daily
             WHERE tdate < DATE '2023-03-01' GROUP BY store_id)
@@ -46,7 +47,8 @@ KNOWN_COLUMNS = {
     (queries.suggest_product_categories, "suggested_category_id"): """
         SELECT productid AS product_id, 'Rental' AS product_type, c.categoryid AS known_category_id
         FROM rentalproducts LEFT JOIN category c USING (categoryid)
-        UNION ALL SELECT productid, 'Sales', NULL FROM product ANTI JOIN category USING (categoryid)""",
+        UNION ALL
+        SELECT productid, 'Sales', NULL FROM product ANTI JOIN category USING (categoryid)""",
 }
 
 
@@ -61,7 +63,8 @@ def test_the_forecast_beats_last_week_and_zero(spark, medium_dir):
     rows = queries.forecast_store_revenue(spark, medium_dir).collect()
     actual, baseline, predicted = np.array([row[2:] for row in rows], dtype=float).T
     assert predicted.min() >= 0
-    assert ((actual - predicted) ** 2).sum() < min(((actual - baseline) ** 2).sum(), (actual**2).sum())
+    error, *rival_errors = (((actual - guess) ** 2).sum() for guess in (predicted, baseline, 0))
+    assert error < min(rival_errors)
 
 
 def test_the_forecast_continues_a_weekly_pattern_despite_a_typo_and_ignores_the_future(spark):
@@ -79,7 +82,7 @@ def test_the_forecast_continues_a_weekly_pattern_despite_a_typo_and_ignores_the_
         assert predicted == pytest.approx(usual(sizes[store], when))
 
 
-def test_return_scores_rank_those_who_came_back_higher_without_seeing_them(spark, medium_dir, tmp_path):
+def test_return_scores_favour_those_who_came_back_without_seeing_it(spark, medium_dir, tmp_path):
     scored = queries.predict_customer_return(spark, medium_dir)
     customers = scored.toPandas()
     back = customers.return_score[customers.came_back].to_numpy()[:, None]
@@ -147,7 +150,9 @@ def test_recommendations_are_new_to_the_customer_and_beat_popularity(spark, medi
 def test_recommendations_equal_scoring_every_product_for_every_customer(spark):
     draw = random.Random(4)
     category = {f"P{number:02}": draw.choice([None, "", "overall", "K"]) for number in range(40)}
-    owned = {f"C{size}": set(draw.sample(sorted(category), size)) for size in [*range(1, 25), 38, 40]}
+    owned = {
+        f"C{size}": set(draw.sample(sorted(category), size)) for size in [*range(1, 25), 38, 40]
+    }
     rows = [(name, product, category[product]) for name in owned for product in owned[name]]
     buyers, in_category = (Counter(row[place] for row in rows) for place in (1, 2))
 
@@ -178,4 +183,4 @@ def test_a_suggestion_ignores_case_and_falls_back_on_the_commonest_category(spar
         ["id"],
         frame(spark, "product_name string, category_id string", taught),
     )
-    assert [category for _, category in sorted(suggested.collect())] == ["FW", "FW", "TN", "TN", "TN"]
+    assert bag(suggested) == bag(enumerate(["FW", "FW", "TN", "TN", "TN"]))

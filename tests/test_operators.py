@@ -45,7 +45,8 @@ def test_an_upsert_replaces_whole_rows_and_can_be_repeated(spark):
 
 def test_adding_columns_keeps_those_that_exist(spark):
     defaults = {"value": F.lit("new"), "flag": F.lit(True)}
-    assert bag(mutations.add_columns(frame(spark, PAIRS, [(1, "a")]), defaults)) == {(1, "a", True): 1}
+    widened = mutations.add_columns(frame(spark, PAIRS, [(1, "a")]), defaults)
+    assert bag(widened) == bag([(1, "a", True)])
 
 
 def test_keys_do_not_depend_on_order_or_partitioning(spark):
@@ -85,6 +86,22 @@ def test_every_date_finds_exactly_one_version(spark):
     assert bag(found.select("day", "version_no")) == bag(expected.items())
 
 
+def test_a_busy_member_is_looked_up_exactly_however_its_changes_are_spread(spark):
+    changes = [january(-9000), *map(january, [1, 2, 3, 5, 8, 13, 21, 34, 55]), january(9000)]
+    starts = {"busy": [None, *changes], "newcomer": changes[1:-1], "calm": [None, changes[3]]}
+    days = [date(1970, 1, 1), *map(january, range(-2, 60)), *changes, date(2100, 1, 1)]
+    states = [(name, since, place) for name in starts for place, since in enumerate(starts[name])]
+
+    def holding(name, day):
+        started = [since for since in starts[name] if since is None or (day and since <= day)]
+        return len(started) - 1 if started else None
+
+    members = spans.until_next(frame(spark, "id string, since date, place int", states), ["id"])
+    asked = [(name, day) for name in starts for day in [None, *days]]
+    found = spans.lookup(frame(spark, "id string, day date", asked), members, ["id"], "day")
+    assert bag(found) == bag((*row, holding(*row)) for row in asked)
+
+
 def test_expiry_closes_open_versions_only_and_can_be_repeated(spark):
     dimension = frame(
         spark,
@@ -154,7 +171,8 @@ def basket_rows(spark, baskets):
 @pytest.mark.parametrize("few_siblings", [3, 256])
 def test_frequent_itemsets_agree_with_listing_all_subsets(spark, few_siblings):
     draw = random.Random(5)
-    baskets = [sorted(draw.sample(range(25), size)) for size in [1, 2, 3, 4] * 15 + [9, 12, 12, 20, 25]]
+    sizes = [1, 2, 3, 4] * 15 + [9, 12, 12, 20, 25]
+    baskets = [sorted(draw.sample(range(25), size)) for size in sizes]
     levels = frequent_itemsets(basket_rows(spark, baskets), 3, 4, few_siblings)
     for size, level in enumerate(levels, start=1):
         counts = Counter(items for basket in baskets for items in combinations(basket, size))

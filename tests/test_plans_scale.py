@@ -28,14 +28,13 @@ def plan_of(rows) -> str:
         star.dim_customer,
         star.dim_product_price,
         star.find_unseen_names,
-        star.fact_revenue,
         star.backfill_price_history,
         reports.revenue_rollup,
         reports.top_products_by_category,
         reports.rent_then_buy,
         reports.rentals_out_per_day,
         reports.store_revenue_trend,
-        reports.local_revenue_as_of,
+        reports.reprice_revenue_as_of,
     ],
 )
 def test_a_plan_needs_no_broadcast_single_task_or_python(spark, small_dir, query):
@@ -44,6 +43,15 @@ def test_a_plan_needs_no_broadcast_single_task_or_python(spark, small_dir, query
     assert not re.findall("Broadcast|Cartesian|SinglePartition|Python", plan)
 
 
+@pytest.mark.parametrize("query", [star.fact_revenue, reports.local_revenue_as_of])
+def test_a_lookup_by_date_broadcasts_only_its_bounded_list_of_busy_members(spark, small_dir, query):
+    with settings(spark, NO_BROADCASTS):
+        plan = plan_of(query(spark, small_dir))
+    broadcast = re.findall(r"BroadcastExchange.*\n(?:\W*Filter.*\n)?\W*(\w+)", plan)
+    assert set(broadcast) == {"TakeOrderedAndProject"}
+    assert not re.findall("NestedLoop|Cartesian|SinglePartition|Python", plan)
+
+
 def test_a_joined_dimension_is_broadcast_only_below_the_size_limit(spark, small_dir):
     members = product_members(open_extracts(spark, small_dir))
     assert broadcast_if_small(members) is not members
@@ -65,7 +73,8 @@ def test_the_mark_reaches_the_header_scan(spark, small_dir):
 
 def test_a_hot_product_transaction_customer_and_store_are_each_split(spark, shop):
     def hot(prefix: str, salt: int) -> str:
-        return f"concat('{prefix}', if(pmod(hash(id, {salt}), 3) = 0, 0, pmod(hash(id, -{salt}), 30000)))"
+        number = f"if(pmod(hash(id, {salt}), 3) = 0, 0, pmod(hash(id, -{salt}), 30000))"
+        return f"concat('{prefix}', {number})"
 
     ids, rows = spark.range(30_000, numPartitions=8), spark.range(90_000, numPartitions=8)
     posted_at = "TIMESTAMP_NTZ '2013-01-01' AS posted_at"

@@ -93,7 +93,8 @@ def test_the_streamed_snapshot_counts_a_split_transaction_once(shop, deliveries,
     shop.rent("T1", "2013-01-01", ("X1", "D", 1))
     job = totals.DailySnapshot(shop.sources(), folder)
     deliver_lines_out_of_order(shop, deliveries, job)
-    assert bag(job.table.read()) == bag(basic_snapshot(source_facts(shop.sources()), STORE_AND_DATE))
+    rebuilt = basic_snapshot(source_facts(shop.sources()), STORE_AND_DATE)
+    assert bag(job.table.read()) == bag(rebuilt)
 
 
 def test_category_totals_add_up_over_batches(shop, deliveries, folder):
@@ -123,7 +124,8 @@ def test_a_return_withdraws_an_expensive_transaction(shop, deliveries, folder):
 
 def test_a_header_is_landed_and_counted_once_however_often_it_comes(shop, deliveries, folder):
     posted_at = datetime(2013, 1, 2, 9, 59, 59)
-    late, undated = ("T1", "C1", "A1", day("2013-01-01"), posted_at), ("T2", "C1", None, None, posted_at)
+    late = ("T1", "C1", "A1", day("2013-01-01"), posted_at)
+    undated = ("T2", "C1", None, None, posted_at)
     job = intake.HourlyIntake(shop.sources(), folder)
     deliveries.run(job, salestransaction=[late, late])
     deliveries.run_with_stops(job, salestransaction=[late, undated], rentaltransaction=[late])
@@ -197,7 +199,9 @@ def test_live_facts_take_the_version_and_price_known_for_their_date(shop, delive
     deliveries.run(job, master_edits=edits[:2], soldvia=lines[:4])
     deliveries.run_with_stops(job, master_edits=edits[1:], soldvia=lines[4:])
 
-    loaded = warehouse.read_back(warehouse.published(FACTS).read(), "tid", "product_name", "revenue")
+    loaded = warehouse.read_back(
+        warehouse.published(FACTS).read(), "tid", "product_name", "revenue"
+    )
     assert sorted(loaded.collect()) == [
         ("T6", "Boot", 50),
         ("T6", "Lamp", 7),
