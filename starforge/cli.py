@@ -1,6 +1,7 @@
 """The command line: one subcommand for each job that a scheduler or an operator runs."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -104,6 +105,8 @@ COMMANDS: dict[str, tuple[Job, Sequence[str]]] = {}
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one subcommand, and write or show its result if it has one."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("starforge").setLevel(logging.INFO)
     result = args.job(SparkSession.getActiveSession() or build_session(), args)
     if result is not None and args.output:
         result.write.parquet(args.output)

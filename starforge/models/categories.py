@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.session import materialize
+from starforge.operators.joins import for_hot_keys
 
 # A word is judged as if it had also been seen this often with other categories, which keeps rare
 # words from looking certain.
@@ -32,8 +32,7 @@ def learn_words(labelled: DataFrame) -> DataFrame:
 
 def suggest(products: DataFrame, key: Sequence[str], labelled: DataFrame) -> DataFrame:
     """A `suggested_category_id` for each key; the commonest category if no word is known."""
-    # Stored, because Spark splits a very common word over tasks only in a join of plain shuffles.
-    rules = materialize(learn_words(labelled))
+    rules = for_hot_keys(learn_words(labelled), ["word"])
     commonest = labelled.groupBy("category_id").count().agg(_highest("count", "category_id"))
     fallback = F.lit(commonest.first()[0]).cast("string")
     suggestion = F.coalesce(_highest("confidence", "suggestion"), fallback)

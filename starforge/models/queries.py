@@ -43,14 +43,8 @@ def recommend_products(
     spark: SparkSession, source_dir: str, today: date = date(2022, 12, 31)
 ) -> DataFrame:
     """Ten products for each customer that they hadn't bought by `today`, best first."""
-    sources = open_extracts(spark, source_dir)
-    sales = (
-        renamed(sources["salestransaction"])
-        .where(F.col("tdate") <= today)
-        .join(renamed(sources["retail_customer"]), "customer_id", "left_semi")
-    )
-    sale_lines, products = renamed(sources["soldvia"]), renamed(sources["product"])
-    return recommendations.recommend(recommendations.purchases(sale_lines, sales, products))
+    bought = recommendations.purchases(open_extracts(spark, source_dir), today)
+    return recommendations.recommend(bought)
 
 
 def suggest_product_categories(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,11 +8,15 @@ bought from it follows overall popularity. The best products are therefore found
 down one ranking per category bought from, and the overall one. No customer meets every product.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.operators.keys import number_rows
 from starforge.session import materialize
+from starforge.sources.extracts import Sources
+from starforge.sources.naming import renamed
 
 # How many purchases' worth of everyone's taste is mixed into each customer's.
 SMOOTHING = 5.0
@@ -23,13 +27,18 @@ _PLACES_PER_STRETCH = 10_000
 _OVERALL = "overall"
 
 
-def purchases(sale_lines: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per customer and catalogued product that they bought, with its `category_id`."""
-    bought = sale_lines.where(F.col("quantity") > 0).join(
-        sales.select("tid", "customer_id").distinct(), "tid"
+def purchases(sources: Sources, today: date) -> DataFrame:
+    """One row per known customer and catalogued product bought by `today`, with its category."""
+    sales = renamed(sources["salestransaction"]).where(F.col("tdate") <= today)
+    return (
+        renamed(sources["soldvia"])
+        .where(F.col("quantity") > 0)
+        .join(sales.select("tid", "customer_id").distinct(), "tid")
+        .select("customer_id", "product_id")
+        .distinct()
+        .join(renamed(sources["retail_customer"]).select("customer_id"), "customer_id")
+        .join(renamed(sources["product"]).select("product_id", "category_id"), "product_id")
     )
-    pairs = bought.select("customer_id", "product_id").distinct()
-    return pairs.join(products.select("product_id", "category_id"), "product_id")
 
 
 def recommend(bought: DataFrame, top: int = 10, smoothing: float = SMOOTHING) -> DataFrame:

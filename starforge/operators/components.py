@@ -7,6 +7,7 @@ neighbours or a component's nodes in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.operators.joins import for_hot_keys
 from starforge.session import materialize
 
 
@@ -38,8 +39,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    # Stored, because Spark splits a hub's edges over tasks only in a join of two plain shuffles.
-    return materialize(edges.groupBy("high").agg(F.min("low").alias("lowest")))
+    return for_hot_keys(edges.groupBy("high").agg(F.min("low").alias("lowest")), ["high"])
 
 
 def _only_stars(edges: DataFrame) -> bool:

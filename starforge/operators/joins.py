@@ -1,6 +1,9 @@
-"""Choosing how a lookup table is joined."""
+"""Preparing the side of a join that many rows look up, some keys far more often than others."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -19,3 +22,13 @@ def broadcast_if_small(members: DataFrame) -> DataFrame:
     tables = members._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(str(tables.apply(at).stats().sizeInBytes())) for at in range(tables.size()))
     return members.hint("broadcast") if size <= broadcast_limit(members.sparkSession) else members
+
+
+def for_hot_keys(members: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Let Spark split the other side's hot keys when it joins `members` on these columns.
+
+    Adaptive execution only splits a join whose sides both come straight from a shuffle, and it
+    doesn't shuffle a side that an earlier step left partitioned by the key. Recomputing the key
+    hides that partitioning. This costs nothing if the side is broadcast or shuffled anyway.
+    """
+    return members.withColumns({name: F.expr(f"greatest({name}, {name})") for name in on})

@@ -10,6 +10,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.operators.joins import for_hot_keys
+
 # A member with more spans than this is busy. Only the busiest are listed, which bounds the list's
 # broadcast; the others are still looked up exactly.
 FEW_SPANS = 8
@@ -30,6 +32,7 @@ def from_the_start(spans: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def intersect(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Join two tables, keeping each pair for the days that both hold. No spans means always."""
+    right = for_hot_keys(right, on)
     if "since" not in left.columns or "since" not in right.columns:
         return left.join(right, list(on))
     other = right.withColumnsRenamed({"since": "_since", "until": "_until"})
@@ -60,6 +63,7 @@ def lookup(
     members are also joined on a period of days. Callers with few spans or few rows per member can
     save that work by turning `split_busy` off.
     """
+    members = for_hot_keys(members, on)
     if "since" not in members.columns:
         return rows.join(members, list(on), "left")
     if split_busy:

@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starforge.functions.logic import any_of
+from starforge.operators.joins import for_hot_keys
 from starforge.operators.mutations import union_all, update_where
 
+# When the first versions start, when current ones end, and the two values of `status`.
 FIRST_DAY = date(2013, 1, 1)
 OPEN_END = date(2030, 1, 1)
 CURRENT = "C"
@@ -133,7 +135,7 @@ def unseen_values(rows: DataFrame, known: DataFrame, columns: Sequence[str]) ->
     for name in columns:
         seen = known.select(name).distinct().withColumn("_seen", F.lit(True))
         unseen = F.col(name).isNotNull() & F.col("_seen").isNull()
-        joined = flagged.join(seen, name, "left")
+        joined = flagged.join(for_hot_keys(seen, [name]), name, "left")
         flagged = joined.withColumn(f"{name}_unseen", unseen).drop("_seen")
     flags = [F.col(f"{name}_unseen") for name in columns]
     return flagged.where(any_of(flags)).select(*rows.columns, *flags)

@@ -4,6 +4,7 @@ A refresh has three steps: stage the changes as pending, publish them, and mark
 commits on its own and can be repeated, so a run that stops is simply started again.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starforge.errors import ValidationError
 from starforge.operators.constraints import broken_keys, require_none, unsound_histories
 from starforge.operators.keys import assign_consecutive_keys, assign_keys
 from starforge.operators.mutations import upsert
@@ -23,6 +25,8 @@ from starforge.sources.extracts import Sources
 from starforge.sources.tables import Contents, Table
 from starforge.star.dimensions import DIMENSIONS, PRODUCTS, Dimension, categories
 
+logger = logging.getLogger(__name__)
+
 # First loads are stamped this much earlier, so that the first refresh looks further back.
 BACKDATING = timedelta(days=10)
 
@@ -34,6 +38,8 @@ def load_dimensions(
     dimensions: Sequence[Dimension] = DIMENSIONS,
 ) -> None:
     """Start a warehouse that has no facts yet with its calendar and dimensions."""
+    if warehouse.staged_months():
+        raise ValidationError("New dimensions would take the keys that stored facts point to")
     publish_anew(warehouse, stage_dimensions(sources, warehouse, run_time, dimensions))
 
 
@@ -103,6 +109,7 @@ def stage_versions(
     """
     table = warehouse.staged_dimension(dimension)
     if run_time < table.last_loaded_at():
+        logger.warning("Left %s as it is: it has changes from after %s", dimension.name, run_time)
         return
     stored = table.read().drop("loaded")
     changes = extend_history(stored, states, dimension.natural_key, dimension.tracked)
@@ -115,6 +122,7 @@ def stage_versions(
         batch = table.stamp(added.unionByName(changes.where("NOT is_new")), run_time)
         draft, replacing = _write_changes(table, batch, dimension, closes)
         table.commit(draft, replacing, table.next_batch(run_time, closes=closes))
+    logger.info("Staged %d new or closed versions in %s", changed_rows, dimension.name)
 
 
 def publish_versions(warehouse: Warehouse, dimension: Dimension) -> None:

@@ -5,6 +5,7 @@ the batches that it holds, so a load that stops after any step can be started ag
 or doubling a fact.
 """
 
+import logging
 from collections.abc import Collection
 from datetime import date, datetime, time, timedelta
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from starforge.errors import ValidationError
 from starforge.functions.dates import timestamp
 from starforge.operators.constraints import checksum_mismatch, require_none
-from starforge.operators.joins import broadcast_if_small
+from starforge.operators.joins import broadcast_if_small, for_hot_keys
 from starforge.operators.mutations import union_all
 from starforge.operators.spans import reaching
 from starforge.operators.versions import version_spans
@@ -54,6 +55,9 @@ from starforge.star.facts import (
     with_reason,
 )
 
+logger = logging.getLogger(__name__)
+
+# How many days late a transaction may be posted and still be caught by the next refresh.
 LOOKBACK_DAYS = 3
 
 # The kinds of load that look at everything new, and so may move the high-water mark.
@@ -142,7 +146,7 @@ def match_unloaded(
     headerless = new_lines.distinct().join(both_sides(sources, HEADERS), TRANSACTION, "left_anti")
     offered = union_all([match_headers(without_copies(new_headers), members), headerless])
     loaded = warehouse.staged_lines.read(months).select(*TRANSACTION).distinct()
-    unloaded = offered.join(loaded, TRANSACTION, "left_anti")
+    unloaded = for_hot_keys(offered.join(loaded, TRANSACTION, "left_anti"), TRANSACTION)
     return match_products(lines(sources).join(unloaded, TRANSACTION), members)
 
 
@@ -224,7 +228,10 @@ def _write_lines(warehouse: Warehouse, matched: DataFrame, loaded_at: datetime)
     kept = (F.when(is_rejected, F.col(item.name)).alias(item.name) for item in REJECT_FIELDS)
     tested = with_reason(matched, warehouse.calendar)
     rows = tested.select(*FACT_SCHEMA.names, "product_type", *kept)
-    return warehouse.staged_lines.write(warehouse.staged_lines.stamp(rows, loaded_at))
+    draft = warehouse.staged_lines.write(warehouse.staged_lines.stamp(rows, loaded_at))
+    reasons = [label for label in draft.partitions if label in REASONS]
+    logger.info("Wrote facts for %s and quarantined lines for %s", _months(draft), reasons)
+    return draft
 
 
 def _months(draft: Contents) -> list[str]:

@@ -183,8 +183,9 @@ class Warehouse:
             names = ["tdate" if name == "full_date" else name for name in table.schema.names]
             wanted = [name for name in attributes if name in names and name not in rows.columns]
             if wanted and link in rows.columns:
-                members = self.published(table).read().toDF(*names)
-                rows = rows.join(members.select(link, *wanted), link)
+                members = self.published(table).read().toDF(*names).select(link, *wanted)
+                # Only the calendar has a fixed size; Spark measures the others.
+                rows = rows.join(F.broadcast(members) if table is CALENDAR else members, link)
         return rows
 
     def read_back(self, rows: DataFrame, *columns: str) -> DataFrame:

@@ -1,19 +1,24 @@
 """The checks over a folder of extracts. Those that need a warehouse load a temporary one."""
 
+from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starforge.plans import dimension_loads, fact_loads, nightly
 from starforge.plans.aggregate_loads import build_aggregate
-from starforge.plans.queries import loaded_warehouse
-from starforge.plans.warehouse import REJECT_FIELDS
+from starforge.plans.queries import RUN_TIMES, loaded_warehouse, warehouse_with_dimensions
+from starforge.plans.warehouse import REJECT_FIELDS, Warehouse
 from starforge.quality import reconciliation, source_checks, timeliness
 from starforge.session import run_together, scratch_folder
+from starforge.sources.edits import as_of
 from starforge.sources.extracts import open_extracts
 from starforge.sources.naming import headers, source_table
 from starforge.sources.schemas import LINES
 from starforge.sources.tables import Table
 from starforge.star.aggregates import CATEGORY_TOTALS, DAILY_SNAPSHOT
+from starforge.star.dimensions import PRODUCTS
 from starforge.star.facts import rejected_lines
 
 
@@ -69,3 +74,28 @@ def reconcile_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     aggregates = (CATEGORY_TOTALS, DAILY_SNAPSHOT)
     run_together(spark, [partial(build_aggregate, warehouse, each) for each in aggregates])
     return reconciliation.daily_balance(sources, warehouse)
+
+
+def restart_daily_etl(
+    spark: SparkSession, source_dir: str, run_times: Sequence[datetime] = RUN_TIMES
+) -> DataFrame:
+    """A recovery drill: cut two of three nights short and start them again from what is stored.
+
+    Returns the staged, published and pending facts of each day.
+    """
+    sources, (first, second, third) = open_extracts(spark, source_dir), run_times
+    warehouse = warehouse_with_dimensions(sources, first)
+    reopened = partial(Warehouse, spark, warehouse.staging_folder, warehouse.published_folder)
+    nightly.run_night(sources, warehouse, first)
+
+    # The second night stops with its product versions staged but not published.
+    states = dimension_loads.take_snapshot(as_of(sources, second), warehouse, second, PRODUCTS)
+    dimension_loads.stage_versions(warehouse, PRODUCTS, states, second)
+    nightly.run_night(sources, reopened(), second)
+
+    # The third stops with its facts published but not marked loaded.
+    dimension_loads.refresh_history(as_of(sources, third), warehouse, third)
+    fact_loads.stage_new_transactions(as_of(sources, third), warehouse, third)
+    fact_loads.publish_facts(warehouse)
+    nightly.run_night(sources, reopened(), third)
+    return reconciliation.load_status(reopened())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.components import lowest_connected
 from starforge.operators.itemsets import frequent_itemsets
+from starforge.operators.joins import for_hot_keys
 from starforge.operators.mutations import union_all
 from starforge.session import materialize
 
@@ -85,8 +86,7 @@ def affinity_groups(items: DataFrame, min_baskets: int = 3, min_percent: int = 5
         .join(ends.groupBy("product_id").agg(F.count("*").alias("links")), "product_id", "left")
         .join(roots, "product_id", "left")
         .withColumn("group_id", F.coalesce("root", "product_id"))
-        # Stored, because Spark splits a giant group over tasks only in a join of plain shuffles.
-        .join(materialize(sizes), "group_id", "left")
+        .join(for_hot_keys(sizes, ["group_id"]), "group_id", "left")
         .fillna({"group_size": 1, "links": 0})
         .select("product_id", "group_id", "group_size", "links")
     )

@@ -10,7 +10,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.sources.files import Folder
+from starforge.files import Folder
 
 Result = TypeVar("Result")
 
@@ -27,6 +27,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A shuffled join skips its sorts when every partition of one side measures less than this.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Lets adaptive execution also size the last shuffle of a cached batch.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A night's run compiles more than the default of 100 generated classes, and reuses most.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down plan building.

@@ -13,6 +13,10 @@ from starforge.sources.schemas import CATALOGUES, HEADERS, LINES, RENTAL, SALES
 PRODUCT = ["product_id", "product_type"]
 TRANSACTION = ["tid", "product_type"]
 
+# What a load needs of a header, and all there is to a line.
+HEADER_COLUMNS = [*TRANSACTION, "customer_id", "store_id", "tdate"]
+LINE_COLUMNS = [*TRANSACTION, "product_id", "rental_type", "quantity", "line_posted_at"]
+
 WAREHOUSE_NAMES = {
     "regionid": "region_id",
     "regionname": "region_name",
@@ -57,7 +61,7 @@ def without_copies(header_rows: DataFrame) -> DataFrame:
     Grouping by the tid alone would tie this step to the same shuffle as a following join to the
     lines, and Spark could then no longer split a transaction with very many lines.
     """
-    return header_rows.dropDuplicates([*TRANSACTION, "customer_id", "store_id", "tdate"])
+    return header_rows.dropDuplicates(HEADER_COLUMNS)
 
 
 def lines(sources: Sources) -> DataFrame:

@@ -8,6 +8,7 @@ table as it was. Nothing is ever deleted. A table has one writer at a time.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -16,11 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starforge.errors import SchemaMismatch
+from starforge.files import Folder
 from starforge.operators.mutations import conform
-from starforge.sources.files import Folder
 
 PARTITION = "part"
 
+# Batches without notes are forgotten after this many more, to keep a stream's manifests small.
+BATCHES_REMEMBERED = 10_000
+
 
 class Slice(NamedTuple):
     """One folder of Parquet files: what one write put into one partition."""
@@ -43,6 +47,11 @@ class Contents:
         """The labels of the partitions that have files, in order."""
         return sorted({piece.partition for piece in self.slices})
 
+    def written_more_than(self, writes: int) -> list[str]:
+        """The labels of the partitions whose files come from more than so many writes."""
+        counts = Counter(piece.partition for piece in self.slices)
+        return [label for label, count in counts.items() if count > writes]
+
 
 class Table:
     """A Parquet table at `path`.
@@ -179,17 +188,22 @@ class Table:
         self.commit(self.write(rows), partitions, {batch: {}})
 
     def unused_folders(self) -> list[str]:
-        """Folders of superseded or abandoned writes, for a retention policy to dispose of."""
+        """Folders that the committed table doesn't use, for a retention policy to dispose of.
+
+        A recent one may still belong to a running job or be read by a running query.
+        """
         used = {piece.folder.split("/")[1] for piece in self.contents.slices}
         data = Folder(self.spark, f"{self.path}/data")
         return [f"{data.path}/{name}" for name in data.names() if name not in used]
 
     def _switch_to(self, draft: Contents, batches: Mapping[str, dict], kept: Contents) -> None:
         batch = next(iter(batches)) if len(batches) == 1 else None
+        history = [*{**kept.batches, **batches}.items()]
+        older = [(name, notes) for name, notes in history[:-BATCHES_REMEMBERED] if notes]
         manifest = {
             "schema": draft.schema.jsonValue(),
             "slices": kept.slices + [piece._replace(batch=batch) for piece in draft.slices],
-            "batches": {**kept.batches, **batches},
+            "batches": dict(older + history[-BATCHES_REMEMBERED:]),
         }
         name = _manifest_name(self._latest_version() + 1)
         self._manifests.create_text(name, json.dumps(manifest))

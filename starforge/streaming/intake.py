@@ -25,7 +25,7 @@ from starforge.sources.naming import both_sides, renamed, source_table
 from starforge.sources.schemas import HEADERS, SALES
 from starforge.sources.tables import Table
 from starforge.streaming.feeds import StreamJob
-from starforge.streaming.ledgers import add_to_totals, append_unseen
+from starforge.streaming.ledgers import add_to_totals, append_tidily, append_unseen
 
 HEADER_SCHEMA = StructType(
     required(source_table=TEXT, tid=TEXT)
@@ -119,7 +119,8 @@ class LineMatcher(StreamJob):
         self.landing = HeaderLanding(sources, folder)
         by_month = month_label("line_posted_at")
         self.waiting = Table(spark, f"{folder}/waiting", WAITING_SCHEMA, by_month)
-        self.table = Table(spark, f"{folder}/matched", MATCHED_SCHEMA)
+        by_business_month = F.coalesce(month_label("tdate"), F.lit("undated"))
+        self.table = Table(spark, f"{folder}/matched", MATCHED_SCHEMA, by_business_month)
 
     def select(self, arriving: Sources) -> DataFrame:
         sale_lines = renamed(arriving["soldvia"]).withColumnRenamed("posted_at", "line_posted_at")
@@ -134,7 +135,7 @@ class LineMatcher(StreamJob):
         offered = new_lines.unionByName(self.waiting.read(months))
         with cached(offered.join(self.landing.table.read(months), "tid", "left")) as paired:
             in_time = F.abs(F.col("posted_at") - F.col("line_posted_at")) <= self._gap()
-            self.table.append(self._priced(paired.where(in_time)), batch)
+            append_tidily(self.table, self._priced(paired.where(in_time)), batch)
             headerless = paired.where(~is_header).select(*WAITING_SCHEMA.names)
             self.waiting.replace_partitions(headerless, months, batch)
 

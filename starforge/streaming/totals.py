@@ -24,7 +24,7 @@ from starforge.star.aggregates import (
 from starforge.star.calendar import DEFAULT_CALENDAR, Calendar
 from starforge.star.facts import source_facts, source_members
 from starforge.streaming.feeds import StreamJob
-from starforge.streaming.ledgers import add_to_totals, append_unseen, read_near
+from starforge.streaming.ledgers import add_to_totals, append_tidily, append_unseen, read_near
 
 STORE_TRANSACTION = ["tid", *STORE_AND_DATE]
 
@@ -121,7 +121,7 @@ class ExpensiveTransactions(FactSummary):
         self.subtotals = self._table("subtotals", **columns, cents=BIGINT)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        self.subtotals.append(self._transactions(rows), batch)
+        append_tidily(self.subtotals, self._transactions(rows), batch)
         touched = self.subtotals.read(batches=[batch]).select(*STORE_TRANSACTION)
         nearby = read_near(self.subtotals, touched, "tid")
         subtotals = nearby.join(touched, STORE_TRANSACTION, "left_semi")

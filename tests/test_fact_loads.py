@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge.errors import ValidationError
-from starforge.plans import fact_loads, nightly, repairs
+from starforge.plans import dimension_loads, fact_loads, nightly, repairs
 from starforge.plans.publishing import Release, publish_anew
 from starforge.plans.warehouse import CALENDAR, FACTS, PRICES, Warehouse
 from starforge.quality import reconciliation
@@ -79,6 +79,11 @@ def test_facts_that_point_nowhere_are_not_published(shop):
     assert published(warehouse, "store_id").total() == 6
 
 
+def test_dimensions_are_not_loaded_anew_under_stored_facts(shop):
+    with pytest.raises(ValidationError):
+        dimension_loads.load_dimensions(shop.sources(), shop.warehouse(), OPENING_NIGHT)
+
+
 def test_a_rental_can_count_as_a_unit_sold(shop):
     rentals = priced_lines(shop.sources(), rental_units=1).where("product_type = 'Rental'")
     assert bag(rentals.select("units_sold")) == {(1,): 2}

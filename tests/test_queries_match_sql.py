@@ -57,6 +57,7 @@ EXACT = {
     quality.quarantine_rejected_lines: quality_sql.REJECTED_LINES,
     quality.reconcile_layer_counts: quality_sql.LAYER_COUNTS,
     quality.reconcile_revenue: quality_sql.DAILY_BALANCE,
+    quality.restart_daily_etl: quality_sql.NIGHTLY_LOAD_STATUS,
     reports.revenue_rollup: reports_sql.REVENUE_ROLLUP,
     reports.revenue_type_mix: reports_sql.REVENUE_TYPE_MIX,
     reports.vendor_monthly_revenue: reports_sql.VENDOR_MONTHS,

@@ -8,15 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starforge.files import Folder
 from starforge.operators.constraints import audit_history
 from starforge.plans.repairs import quarantined_lines
 from starforge.plans.warehouse import FACTS
-from starforge.sources.files import Folder
+from starforge.sources import tables
 from starforge.sources.schemas import EDIT_LOG, SCHEMAS
 from starforge.star.aggregates import STORE_AND_DATE, basic_snapshot
 from starforge.star.dimensions import PRODUCTS
 from starforge.star.facts import READABLE_FACT, source_facts
-from starforge.streaming import facts, intake, masters, totals
+from starforge.streaming import facts, intake, ledgers, masters, totals
 from starforge.streaming.feeds import Feed
 from tests.shop import day, noon
 from tests.support import arrow_table, bag
@@ -31,16 +32,16 @@ class Deliveries:
         for name in SCHEMAS:
             (folder / name).mkdir(parents=True)
 
-    def drop(self, **tables):
-        for name, rows in tables.items():
+    def drop(self, **arrivals):
+        for name, rows in arrivals.items():
             path = self.folder / name / f"{next(self.numbers)}.parquet"
             pq.write_table(arrow_table(rows, SCHEMAS[name]), path)
 
-    def run(self, job, **tables):
-        self.drop(**tables)
+    def run(self, job, **arrivals):
+        self.drop(**arrivals)
         job.start(self.feed).awaitTermination()
 
-    def run_with_stops(self, job, **tables):
+    def run_with_stops(self, job, **arrivals):
         """Like `run`, but the job fails right after each commit and is started again."""
         create_text = Folder.create_text
 
@@ -48,7 +49,7 @@ class Deliveries:
             create_text(*arguments)
             raise InterruptedError
 
-        self.drop(**tables)
+        self.drop(**arrivals)
         with self.monkeypatch.context() as patch:
             patch.setattr(Folder, "create_text", commit_and_fail)
             for stops in range(20):
@@ -134,6 +135,18 @@ def test_a_header_is_landed_and_counted_once_however_often_it_comes(shop, delive
     assert bag(job.table.read()) == bag([(hour, "A1", 4, 2, 2, 0), (hour, "", 1, 1, 0, 1)])
 
 
+def test_a_long_running_ledger_stays_compact_and_still_knows_its_rows(shop, folder, monkeypatch):
+    monkeypatch.setattr(ledgers, "MAX_WRITES_PER_PARTITION", 2)
+    monkeypatch.setattr(tables, "BATCHES_REMEMBERED", 2)
+    job = intake.HeaderLanding(shop.sources(), folder)
+    for number in range(5):
+        shop.sell(f"N{number}", "2013-01-09")
+        first_copies = job.land(job.select(shop.sources()), str(number))
+    assert bag(first_copies.select("tid")) == bag([("N4",)])
+    assert job.table.read().count() == 10
+    assert (len(job.table.contents.slices), list(job.table.batches)) == (3, ["3", "4"])
+
+
 def test_lines_and_headers_find_each_other_in_either_order(shop, deliveries, folder):
     posted_at, a_day, a_second = noon("2013-01-31"), timedelta(hours=24), timedelta(seconds=1)
     early, late = (("early", None, "A1", None, posted_at), ("late", "C1", "A9", None, posted_at))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starforge.errors import SchemaMismatch
+from starforge.files import Folder
 from starforge.functions.types import INT, TEXT, required
 from starforge.session import materialize, scratch_folder
-from starforge.sources.files import Folder
 from starforge.sources.tables import Table
 from tests.support import bag, frame
 
