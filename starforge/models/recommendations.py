@@ -45,48 +45,65 @@ def recommend(bought: DataFrame, top: int = 10, smoothing: float = SMOOTHING) ->
     """For each customer in `purchases`, the best products that others bought and they didn't."""
     category = F.concat_ws(":", F.lit("category"), "category_id").alias("category")
     bought = materialize(bought.select("customer_id", "product_id", category))
-    on_both_rankings = F.explode(F.array("category", F.lit(_OVERALL)))
+    places = _rank_products(bought)
+    # A product found on both rankings keeps the higher score, the one with the customer's taste.
+    scores = (
+        _contenders(_tastes(bought, places, smoothing), places, top)
+        .groupBy("customer_id", "product_id")
+        .agg(F.max("score").alias("score"))
+        .join(bought, ["customer_id", "product_id"], "left_anti")
+    )
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    ranked = scores.withColumn("rank_no", F.row_number().over(best_first))
+    return ranked.where(F.col("rank_no") <= top).select("customer_id", "rank_no", "product_id")
+
+
+def _on_both_rankings(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("ranking", F.explode(F.array("category", F.lit(_OVERALL))))
 
+
+def _rank_products(bought: DataFrame) -> DataFrame:
+    """All rankings by `buyers`, one after another, with a `place` that counts through them."""
     products = bought.groupBy("product_id", "category").agg(F.count("*").alias("buyers"))
     best_first = ["ranking", F.desc("buyers"), "product_id"]
-    places = number_rows(products.withColumn("ranking", on_both_rankings), "place", best_first)
-    rankings = materialize(
-        places.groupBy("ranking").agg(
-            F.min("place").alias("first"),
-            F.max("place").alias("last"),
-            F.sum("buyers").alias("total"),
-        )
+    return number_rows(_on_both_rankings(products), "place", best_first)
+
+
+def _tastes(bought: DataFrame, places: DataFrame, smoothing: float) -> DataFrame:
+    """Per customer and ranking: the products `owned`, and the `weight` of one buyer in a score."""
+    extents = places.groupBy("ranking").agg(
+        F.min("place").alias("first"), F.max("place").alias("last"), F.sum("buyers").alias("total")
     )
-    tastes = materialize(
-        bought.withColumn("ranking", on_both_rankings)
+    own_share = F.when(F.col("ranking") != _OVERALL, F.col("owned") / F.col("total")).otherwise(0)
+    return (
+        _on_both_rankings(bought)
         .groupBy("customer_id", "ranking")
         .agg(F.count("*").alias("owned"))
-        .join(rankings, "ranking")
+        .join(materialize(extents), "ranking")
+        .withColumn("weight", own_share + smoothing / max(bought.count(), 1))
     )
 
-    own_share = F.when(F.col("ranking") != _OVERALL, F.col("owned") / F.col("total")).otherwise(0)
-    weights = tastes.withColumn("weight", own_share + smoothing / max(bought.count(), 1))
-    # A product found on both rankings keeps the higher score, the one with the customer's taste.
-    scores = (
-        _leading_places(weights, top)
-        .join(places.select("place", "product_id", "buyers"), "place")
-        .groupBy("customer_id", "product_id")
-        .agg(F.max(F.col("weight") * F.col("buyers")).alias("score"))
-        .join(bought, ["customer_id", "product_id"], "left_anti")
-    )
-    in_order = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    ranked = scores.withColumn("rank_no", F.row_number().over(in_order))
-    return ranked.where(F.col("rank_no") <= top).select("customer_id", "rank_no", "product_id")
 
+def _contenders(tastes: DataFrame, places: DataFrame, top: int) -> DataFrame:
+    """Score the products that can be among a customer's `top`.
 
-def _leading_places(weights: DataFrame, top: int) -> DataFrame:
-    """As many places from the head of each ranking as leave `top` after the customer's own."""
-    end = F.least("last", F.col("first") + F.col("owned") + top - 1)
+    The first `owned + top` places of a ranking hold enough products that the customer lacks. No
+    later place is needed, nor any product that scores less than the last of them.
+    """
+    products = places.select("place", "product_id", "buyers")
+    score = F.col("weight") * F.col("buyers")
+    assured = F.when(F.col("place") <= F.col("last"), score).otherwise(0)
     starts = F.sequence("first", "end", F.lit(_PLACES_PER_STRETCH))
     stretch = F.sequence("start", F.least("end", F.col("start") + _PLACES_PER_STRETCH - 1))
     return (
-        weights.withColumn("end", end)
-        .select("customer_id", "weight", "end", F.explode(starts).alias("start"))
+        tastes.withColumn("place", F.col("first") + F.col("owned") + top - 1)
+        .join(products, "place", "left")
+        .withColumn("end", F.least("place", "last"))
+        .withColumn("floor", F.max(assured).over(Window.partitionBy("customer_id")))
+        .select("customer_id", "weight", "floor", "end", F.explode(starts).alias("start"))
         .repartition("customer_id", "start")
-        .select("customer_id", "weight", F.explode(stretch).alias("place"))
+        .select("customer_id", "weight", "floor", F.explode(stretch).alias("place"))
+        .join(products, "place")
+        .where(score >= F.col("floor"))
+        .select("customer_id", "product_id", score.alias("score"))
     )

@@ -26,7 +26,7 @@ def rollup(facts: DataFrame) -> DataFrame:
     they are multiplied by the four grains, so the exact distinct counts work on few rows.
     """
     # A tid has at most two customers, that of the sale and that of the rental.
-    transactions = facts.groupBy("region_id", "store_id", "tdate", "tid").agg(
+    transactions = facts.groupBy("tid", "tdate", "store_id", "region_id").agg(
         F.sum("units_sold").alias("units_sold"),
         F.sum("cents").alias("cents"),
         F.collect_set("customer_id").alias("customers"),

@@ -12,6 +12,7 @@ from tests.shop import Shop
 
 # Tiny tables spend their time on compiling and allocating, so both are kept short.
 SMALL_DATA_SETTINGS = {
+    "spark.driver.memory": "4g",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.codegen.wholeStage": "false",
     "spark.buffer.pageSize": "1m",

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state returns exactly what that SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from starforge.plans import queries as plans
@@ -93,20 +95,31 @@ KEYED_BY_RUN = {
 }
 
 
-@pytest.fixture(params=["small_dir", "awkward_dir"])
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir"])
 def source_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def started(request, spark, source_dir):
+    """The selected tests' queries, run side by side because small data leaves most cores idle."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = [test.callspec.params for test in tests]
+    selected = dict.fromkeys(case["query"] for case in cases if "query" in case)
+    with ThreadPoolExecutor(5) as pool:
+        yield {query: pool.submit(query, spark, source_dir) for query in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", EXACT)
-def test_query(spark, source_dir, query):
-    assert_matches_sql(query(spark, source_dir), EXACT[query], source_dir)
+def test_query(started, source_dir, query):
+    assert_matches_sql(started[query].result(), EXACT[query], source_dir)
 
 
 @pytest.mark.parametrize("query", KEYED | KEYED_BY_RUN)
-def test_keyed_query(spark, source_dir, query):
+def test_keyed_query(started, source_dir, query):
     sql, key = (KEYED | KEYED_BY_RUN)[query]
-    result = query(spark, source_dir)
+    result = started[query].result()
     assert_matches_sql(result, sql, source_dir, open_columns=[key])
 
     rows = sorted(result.collect(), key=lambda row: row[key])
