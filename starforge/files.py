@@ -1,6 +1,8 @@
 """The few file operations that Spark's API lacks, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -50,5 +52,15 @@ class Folder:
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
 
+    @contextmanager
+    def for_a_while(self) -> Iterator[str]:
+        """Create the folder, which must be new, for the length of one block."""
+        self.make_temporary()
+        try:
+            yield self.path
+        finally:
+            self._system.delete(self._location, True)
+            self._system.cancelDeleteOnExit(self._location)
+
     def _entry(self, name: str):
         return self._hadoop_path(self._location, name)

@@ -20,7 +20,7 @@ from starforge.operators.mutations import upsert
 from starforge.operators.versions import extend_history
 from starforge.plans.publishing import Release, publish_anew
 from starforge.plans.warehouse import CALENDAR, CATEGORIES, PlainTable, Warehouse
-from starforge.session import cached, run_together
+from starforge.session import materialized, run_together
 from starforge.sources.extracts import Sources
 from starforge.sources.tables import Contents, Table
 from starforge.star.dimensions import DIMENSIONS, PRODUCTS, Dimension, categories
@@ -112,8 +112,8 @@ def stage_versions(
         logger.warning("Left %s as it is: it has changes from after %s", dimension.name, run_time)
         return
     stored = table.read().drop("loaded")
-    changes = extend_history(stored, states, dimension.natural_key, dimension.tracked)
-    with cached(changes):
+    extension = extend_history(stored, states, dimension.natural_key, dimension.tracked)
+    with materialized(extension) as changes:
         changed_rows, closes = changes.agg(F.count("*"), F.bool_or(~F.col("is_new"))).first()
         if not changed_rows:
             return

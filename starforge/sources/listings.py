@@ -27,7 +27,8 @@ def sale_line_details(sources: Sources) -> DataFrame:
 
 def lines_per_product(sources: Sources) -> DataFrame:
     """For each product id on a sale line: its lines, its units, and when the last was posted."""
-    return sources["soldvia"].groupBy(F.col("productid").alias("product_id")).agg(
+    by_product = sources["soldvia"].groupBy(F.col("productid").alias("product_id"))
+    return by_product.agg(
         F.count("*").alias("num_lines"),
         F.sum("noofitems").alias("units_sold"),
         F.max("posted_at").alias("last_posted_at"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starforge.functions.types import TEXT, optional, required
-from starforge.session import cached
+from starforge.session import materialized
 from starforge.sources.landing import LandingZone
 from starforge.sources.schemas import SCHEMAS
 from starforge.sources.tables import Table
@@ -40,7 +40,7 @@ def export_text(rows: DataFrame, folder: str) -> None:
 
 def import_text(folder: str, zone: LandingZone, name: str) -> None:
     """Parse a source's text extract into its typed table, setting aside what doesn't convert."""
-    records = (
+    parsed = (
         zone.spark.read.schema(StructType(SCHEMAS[name].fields + optional(raw_text=TEXT)))
         .options(**DIALECT, multiLine=True, columnNameOfCorruptRecord="raw_text")
         # The parser reports an empty field as this marker, and Spark makes any field equal to it
@@ -52,7 +52,7 @@ def import_text(folder: str, zone: LandingZone, name: str) -> None:
         .withColumn("file", F.col("_metadata.file_path"))
     )
     is_damaged = F.col("raw_text").isNotNull()
-    with cached(records):
+    with materialized(parsed) as records:
         damaged_records(zone, name).replace(records.where(is_damaged).select("raw_text", "file"))
         zone.table(name).replace(records.where(~is_damaged).drop("raw_text", "file"))
 

@@ -19,7 +19,7 @@ from starforge.functions.types import (
     required,
 )
 from starforge.operators.mutations import union_all
-from starforge.session import cached
+from starforge.session import materialized
 from starforge.sources.extracts import Sources
 from starforge.sources.naming import both_sides, renamed, source_table
 from starforge.sources.schemas import HEADERS, SALES
@@ -133,7 +133,7 @@ class LineMatcher(StreamJob):
         months = self._months_within_reach(rows)
         new_lines = rows.where(~is_header).select(*WAITING_SCHEMA.names)
         offered = new_lines.unionByName(self.waiting.read(months))
-        with cached(offered.join(self.landing.table.read(months), "tid", "left")) as paired:
+        with materialized(offered.join(self.landing.table.read(months), "tid", "left")) as paired:
             in_time = F.abs(F.col("posted_at") - F.col("line_posted_at")) <= self._gap()
             append_tidily(self.table, self._priced(paired.where(in_time)), batch)
             headerless = paired.where(~is_header).select(*WAITING_SCHEMA.names)

@@ -10,7 +10,7 @@ from starforge.functions.dates import month_label
 from starforge.functions.money import from_cents, total
 from starforge.functions.types import BIGINT, DATE, TEXT, TOTAL, required
 from starforge.operators.mutations import sum_by, union_all
-from starforge.session import cached
+from starforge.session import materialized
 from starforge.sources.extracts import Sources
 from starforge.sources.naming import lines
 from starforge.sources.tables import Table
@@ -64,7 +64,8 @@ class CategoryRevenue(FactSummary):
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         grain = ["tdate", "category_id", "revenue_type"]
-        increments = self._facts(rows).groupBy(*grain).agg(
+        groups = self._facts(rows).groupBy(*grain)
+        increments = groups.agg(
             F.count("*").alias("facts"),
             F.sum("units_sold").alias("units_sold"),
             total().alias("revenue"),
@@ -86,7 +87,7 @@ class DailySnapshot(FactSummary):
         return self._table("counted", store_id=TEXT, tdate=DATE, tid=TEXT)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        with cached(self._transactions(rows)) as transactions:
+        with materialized(self._transactions(rows)) as transactions:
             seen = transactions.select(*STORE_TRANSACTION)
             first_seen = append_unseen(self.counted, seen, STORE_TRANSACTION, batch)
             increments = (

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from starforge.errors import SchemaMismatch
 from starforge.files import Folder
 from starforge.functions.types import INT, TEXT, required
-from starforge.session import materialize, scratch_folder
+from starforge.session import materialize, materialized, scratch_folder
 from starforge.sources.tables import Table
 from tests.support import bag, frame
 
@@ -106,3 +106,12 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert Path(scratch_folder(spark, "test")).parent == Path(shared)
     assert all(shared in name for name in materialize(spark.range(3)).inputFiles())
+
+
+def test_rows_stored_for_one_block_are_gone_after_it(spark):
+    shared = Path(scratch_folder(spark, "test")).parent
+    before = set(shared.iterdir())
+    with materialized(spark.range(3)) as rows:
+        assert rows.count() == 3
+        assert set(shared.iterdir()) > before
+    assert set(shared.iterdir()) == before
