@@ -2,6 +2,7 @@
 
 import inspect
 import logging
+import uuid
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -10,23 +11,29 @@ from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starforge.functions.dates import utc_now
 from starforge.plans import (
     aggregate_loads,
     dimension_loads,
+    exports,
     fact_loads,
     maintenance,
     nightly,
+    price_loads,
     repairs,
     views,
 )
+from starforge.plans.line_records import quarantined_lines
 from starforge.plans.warehouse import FACTS, Warehouse
 from starforge.quality import reconciliation
 from starforge.session import build_session
+from starforge.sources.corrections import correct_rows
 from starforge.sources.edits import as_of
 from starforge.sources.extracts import Sources, check_extracts, open_extracts
 from starforge.sources.landing import LandingZone, land_extracts
+from starforge.sources.manual import append_text_rows, entered_rows, refused_rows
 from starforge.sources.schemas import RENTAL, SALES, SCHEMAS
 from starforge.sources.text import import_text
 from starforge.star.aggregates import DEFAULT_RULES, Aggregate, SnapshotRules, aggregate_tables
@@ -70,7 +77,8 @@ ARGUMENTS = {
     "--lookback-days": dict(type=int, default=fact_loads.LOOKBACK_DAYS),
     "--calendar-start": dict(type=date.fromisoformat, default=DEFAULT_CALENDAR.first_day),
     "--calendar-days": dict(type=int, default=DEFAULT_CALENDAR.days),
-    "--no-facts": dict(action="store_true", help="load only the calendar and the dimensions"),
+    "--no-facts": dict(action="store_true", help="load only the calendar, dimensions and prices"),
+    "--rental-units": dict(type=int, help="units that a rental counts (default: as first loaded, or 0)"),
     "--only": dict(choices=(SALES, RENTAL), help="load one side of the business"),
     "--new-only": dict(action="store_true", help="add new members, but no new versions"),
     "--catch-up": dict(action="store_true", help="run every night since the last logged one"),
@@ -83,9 +91,15 @@ ARGUMENTS = {
     "--inbox": dict(required=True, help="folder in which <table>/*.parquet files arrive"),
     "--checkpoint": dict(required=True, help="folder for the stream's progress"),
     "--interval": dict(help="keep running, with a batch this often, such as '5 minutes'"),
+    "--read-again": dict(action="store_true", help="let a new checkpoint take a used inbox"),
     "--tables": dict(required=True, help="folder for the tables that the stream keeps"),
     "--text": dict(required=True, help="folder of one table's comma-separated files"),
+    "--export": dict(required=True, help="folder for the plain Parquet tables"),
+    "--where": dict(required=True, help="SQL predicate for the rows to correct"),
+    "--set": dict(required=True, nargs=2, action="append", metavar=("COLUMN", "SQL_VALUE")),
+    "--row": dict(required=True, nargs="+", action="append", help="values in column order"),
     "table": dict(choices=SCHEMAS),
+    "last_day": dict(type=date.fromisoformat),
     "month": dict(help="yyyyMM"),
     "statement": dict(help="Spark SQL over views named after the published tables"),
     "query": dict(choices=sorted(QUERIES), metavar="query", help="one of %(choices)s"),
@@ -94,9 +108,9 @@ ARGUMENTS = {
 }
 SOURCE = ("--source", "--landed")
 WAREHOUSE = ("--staging", "--warehouse")
-LOAD = (*SOURCE, *WAREHOUSE, "--run-time")
+LOAD = (*SOURCE, *WAREHOUSE, "--run-time", "--rental-units")
 AGGREGATES = ("--aggregates", "--featured-category", "--expensive-over", "--zip-prefix-length")
-FEED = ("--inbox", "--checkpoint", "--interval")
+FEED = ("--inbox", "--checkpoint", "--interval", "--read-again")
 
 Job = Callable[[SparkSession, Namespace], DataFrame | None]
 COMMANDS: dict[str, tuple[Job, Sequence[str]]] = {}
@@ -119,7 +133,7 @@ def _parser() -> ArgumentParser:
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for name, (job, arguments) in COMMANDS.items():
         subcommand = subcommands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        subcommand.set_defaults(job=job, run_time=utc_now())
+        subcommand.set_defaults(job=job, run_time=utc_now(), rental_units=None)
         for argument in arguments:
             subcommand.add_argument(argument, **ARGUMENTS[argument])
     return parser
@@ -145,22 +159,39 @@ def _import_text(spark: SparkSession, args: Namespace) -> None:
     import_text(args.text, LandingZone(spark, args.landing), args.table)
 
 
+@_command("correct", "table", "--landing", "--where", "--set", "--output")
+def _correct(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Set values on the rows of a landed table that meet a predicate, and list them as they were."""
+    values = {column: F.expr(value) for column, value in args.set}
+    return correct_rows(LandingZone(spark, args.landing), args.table, F.expr(args.where), values)
+
+
+@_command("enter", "table", "--landing", "--row", "--output")
+def _enter(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Append hand-entered rows to a landed table, and list those that it refuses."""
+    zone, batch = LandingZone(spark, args.landing), uuid.uuid4().hex
+    rows = entered_rows(spark, SCHEMAS[args.table].names, args.row)
+    append_text_rows(rows, zone, args.table, batch)
+    return refused_rows(zone, args.table).read(batches=[batch])
+
+
 @_command("load", *LOAD, "--calendar-start", "--calendar-days", "--no-facts")
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Build and publish the whole star from the unedited sources."""
     if not args.landed:
         check_extracts(spark, args.source)
     calendar = Calendar(args.calendar_start, args.calendar_days)
-    warehouse = Warehouse(spark, args.staging, args.warehouse, calendar)
-    load = dimension_loads.load_dimensions if args.no_facts else fact_loads.load_warehouse
-    load(_sources(spark, args), warehouse, args.run_time)
+    warehouse = Warehouse(spark, args.staging, args.warehouse, calendar, args.rental_units)
+    without_facts = [dimension_loads.load_dimensions, price_loads.load_prices]
+    for load in without_facts if args.no_facts else [fact_loads.load_warehouse]:
+        load(_sources(spark, args), warehouse, args.run_time)
 
 
 @_command(
     "nightly", *LOAD, "--lookback-days", "--dimensions", *AGGREGATES, "--catch-up", "--output"
 )
 def _nightly(spark: SparkSession, args: Namespace) -> DataFrame | None:
-    """Refresh the dimensions, load the new facts, and bring the aggregates up to date."""
+    """Refresh dimensions and prices, load the new facts, and bring the aggregates up to date."""
     night = partial(
         nightly.run_night,
         lookback_days=args.lookback_days,
@@ -188,6 +219,12 @@ def _refresh_dimensions(spark: SparkSession, args: Namespace) -> None:
         job(sources, warehouse, args.run_time, DIMENSIONS_BY_NAME[name])
 
 
+@_command("refresh-prices", *LOAD)
+def _refresh_prices(spark: SparkSession, args: Namespace) -> None:
+    """Give new, renamed and repriced products their rows in the price table."""
+    price_loads.refresh_prices(_edited_sources(spark, args), _warehouse(spark, args), args.run_time)
+
+
 @_command("refresh-aggregates", *WAREHOUSE, *AGGREGATES, "--rebuild")
 def _refresh_aggregates(spark: SparkSession, args: Namespace) -> None:
     """Build the aggregates, or bring them up to date with the published facts."""
@@ -202,6 +239,26 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     repairs.backfill_facts(_edited_sources(spark, args), _warehouse(spark, args), args.run_time)
 
 
+@_command("late-lines", *LOAD, "--output")
+def _late_lines(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load and list the lines that were posted after their transaction was loaded."""
+    sources = _edited_sources(spark, args)
+    return repairs.append_late_lines(sources, _warehouse(spark, args), args.run_time)
+
+
+@_command("extend-calendar", "last_day", *LOAD)
+def _extend_calendar(spark: SparkSession, args: Namespace) -> None:
+    """Add days to the calendar, and load the lines that were dated past its old end."""
+    sources = _edited_sources(spark, args)
+    repairs.extend_calendar_to(sources, _warehouse(spark, args), args.run_time, args.last_day)
+
+
+@_command("quarantine", *WAREHOUSE, "--output")
+def _quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the lines that have no fact, with the reason."""
+    return quarantined_lines(_warehouse(spark, args))
+
+
 @_command("retry", *LOAD)
 def _retry(spark: SparkSession, args: Namespace) -> None:
     """Add the members that have become known, and offer the quarantined lines again."""
@@ -221,24 +278,31 @@ def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
     return maintenance.compact_facts(_warehouse(spark, args).published(FACTS))
 
 
+@_command("export", *WAREHOUSE, "--export", "--output")
+def _export(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the published star as plain Parquet folders, and count what they hold."""
+    exports.export_star(_warehouse(spark, args), args.export)
+    return exports.export_summary(spark, args.export)
+
+
 @_command("reconcile", *LOAD, "--output")
 def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count lines and members in the sources, in staging and in the published layer."""
     return reconciliation.layer_counts(_edited_sources(spark, args), _warehouse(spark, args))
 
 
-@_command("stream-load", "warehouse_stream", *SOURCE, *WAREHOUSE, *FEED)
+@_command("stream-load", "warehouse_stream", *SOURCE, *WAREHOUSE, "--rental-units", *FEED)
 def _stream_load(spark: SparkSession, args: Namespace) -> None:
     """Append facts to a warehouse as files of lines, and optionally of edits, arrive."""
     job = WAREHOUSE_STREAMS[args.warehouse_stream](_sources(spark, args), _warehouse(spark, args))
-    job.start(Feed(args.inbox, args.checkpoint, interval=args.interval)).awaitTermination()
+    job.start(_feed(args)).awaitTermination()
 
 
 @_command("stream-table", "table_stream", *SOURCE, "--tables", *FEED, "--output")
 def _stream_table(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep one table current as files arrive."""
     job = TABLE_STREAMS[args.table_stream](_sources(spark, args), args.tables)
-    job.start(Feed(args.inbox, args.checkpoint, interval=args.interval)).awaitTermination()
+    job.start(_feed(args)).awaitTermination()
     return job.table.read()
 
 
@@ -269,6 +333,10 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.staging, args.warehouse)
 
 
+def _feed(args: Namespace) -> Feed:
+    return Feed(args.inbox, args.checkpoint, interval=args.interval, read_again=args.read_again)
+
+
 def _aggregates(args: Namespace) -> list[Aggregate]:
     rules = SnapshotRules(args.featured_category, args.expensive_over, args.zip_prefix_length)
     return [aggregate_tables(rules)[name] for name in args.aggregates]

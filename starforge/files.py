@@ -17,6 +17,11 @@ class Folder:
         self._location = self._hadoop_path(path)
         self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which is the same however its path was spelled."""
+        return self._system.makeQualified(self._location).toString()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob; none if the folder doesn't exist."""
         found = self._system.globStatus(self._entry(pattern)) or []
@@ -45,6 +50,13 @@ class Folder:
         if self.has(name) or not self._system.rename(unfinished, self._entry(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def move(self, name: str, target: "Folder") -> None:
+        """Move an entry to the same name under another folder. Never overwrites."""
+        destination = target._entry(name)
+        self._system.mkdirs(destination.getParent())
+        if target.has(name) or not self._system.rename(self._entry(name), destination):
+            raise FileExistsError(f"{target.path}/{name}")
+
     def make_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
         if self._system.exists(self._location):

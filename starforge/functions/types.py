@@ -1,6 +1,7 @@
 """Column types, and a short way to declare schemas with them."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -12,6 +13,7 @@ from pyspark.sql.types import (
 )
 
 TEXT = StringType()
+BOOLEAN = BooleanType()
 INT = IntegerType()
 BIGINT = LongType()
 DATE = DateType()

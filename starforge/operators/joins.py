@@ -2,26 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if it is off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def is_small(members: DataFrame) -> bool:
+    """Whether the tables that `members` is read from together pass Spark's broadcast limit."""
+    limit = members.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    tables = members._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(tables.apply(at).stats().sizeInBytes())) for at in range(tables.size()))
+    return sum(sizes) <= limit
 
 
 def broadcast_if_small(members: DataFrame) -> DataFrame:
-    """Hint a broadcast if the tables that `members` is read from together pass Spark's size limit.
+    """Hint a broadcast if `members` `is_small`.
 
     Spark estimates a join as the product of its sides, so it would shuffle all lines to meet even
     a tiny dimension that was itself joined together. The caller must know that `members` has no
-    more rows than those tables, as after many-to-one joins. Beyond the limit there is no hint: the
+    more rows than its tables, as after many-to-one joins. Beyond the limit there is no hint: the
     join is shuffled, and adaptive execution splits its hot keys.
     """
-    tables = members._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(tables.apply(at).stats().sizeInBytes())) for at in range(tables.size()))
-    return members.hint("broadcast") if size <= broadcast_limit(members.sparkSession) else members
+    return members.hint("broadcast") if is_small(members) else members
 
 
 def for_hot_keys(members: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -10,12 +10,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.operators.joins import for_hot_keys
+from starforge.operators.joins import broadcast_if_small, for_hot_keys
 
-# A member with more spans than this is busy. Only the busiest are listed, which bounds the list's
-# broadcast; the others are still looked up exactly.
+# A member with more spans than this is busy.
 FEW_SPANS = 8
-MAX_BUSY_MEMBERS = 10_000
 
 
 def until_next(states: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -59,9 +57,9 @@ def lookup(
     A row without a day takes the member's earliest span.
 
     This is an equi-join with the span as a residual condition. A best seller that changes daily
-    would compare each of its rows with hundreds of spans, all in one partition, so the busiest
-    members are also joined on a period of days. Callers with few spans or few rows per member can
-    save that work by turning `split_busy` off.
+    would compare each of its rows with hundreds of spans, all in one partition, so busy members
+    are also joined on a period of days. Callers with few spans or few rows per member can save
+    that work by turning `split_busy` off.
     """
     members = for_hot_keys(members, on)
     if "since" not in members.columns:
@@ -87,13 +85,12 @@ def _with_periods(
     A busy member's time is cut into as many equal periods as it has spans, which at most doubles
     its rows. Every other member has the one period 0.
     """
-    busiest = F.broadcast(
+    busy = broadcast_if_small(
         members.groupBy(*on)
         .agg(F.count("*"), F.min("until"), F.max("since"))
         .toDF(*on, "_spans", "_from", "_to")
         .where(F.col("_spans") > FEW_SPANS)
-        .orderBy(F.desc("_spans"), *on)
-        .limit(MAX_BUSY_MEMBERS)
+        .transform(for_hot_keys, on)
     )
 
     def period(of_day: str) -> Column:
@@ -101,7 +98,7 @@ def _with_periods(
         return F.expr(f"coalesce({days_in} * _spans DIV (datediff(_to, _from) + 1), 0)")
 
     def with_period(table: DataFrame, value: Column) -> DataFrame:
-        return table.join(busiest, on, "left").select(*table.columns, value.alias("_period"))
+        return table.join(busy, on, "left").select(*table.columns, value.alias("_period"))
 
     touched = F.explode(F.sequence(period("since"), period("coalesce(until, _to)")))
     return with_period(rows, period(day)), with_period(members, touched)

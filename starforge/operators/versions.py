@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.logic import any_of
 from starforge.operators.joins import for_hot_keys
-from starforge.operators.mutations import union_all, update_where
+from starforge.operators.mutations import update_where
 
 # When the first versions start, when current ones end, and the two values of `status`.
 FIRST_DAY = date(2013, 1, 1)
@@ -51,27 +51,51 @@ def build_history(states: DataFrame, member: Sequence[str], tracked: Sequence[st
     return _changes_only(states, tracked, in_order).withColumns(validity).drop("since", "until")
 
 
-def extend_history(
-    dimension: DataFrame, states: DataFrame, member: Sequence[str], tracked: Sequence[str]
-) -> DataFrame:
-    """Return the rows to upsert so that a dimension also covers newer states of its members.
+def beside_current(states: DataFrame, dimension: DataFrame, member: Sequence[str]) -> DataFrame:
+    """Give each state its member's `current` version as a struct, null for a new member."""
+    current = dimension.where(f"status = '{CURRENT}'").selectExpr(*member, "struct(*) AS current")
+    return states.join(current, list(member), "left")
+
+
+def differs_from_current(tracked: Sequence[str]) -> Column:
+    """Whether a state that is `beside_current` is of a new member or has other tracked values."""
+    same = " AND ".join(f"{name} <=> current.{name}" for name in tracked)
+    return F.expr(f"current IS NULL OR NOT ({same})")
+
 
-    `states` has one row per member and `valid_from`. A state that differs from the version before
-    it becomes a new version, flagged `is_new` and with nulls in the columns that only the
-    dimension has, such as its key. The version that it supersedes is returned closed.
+def extend_history(states: DataFrame, member: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+    """Turn spans of states that are `beside_current` into the versions that follow the current one.
+
+    A state that differs from the one before it becomes a version. Earlier history stays as it is,
+    so a state counts only from the start of its own member's current version. A member's first
+    new version carries that one as `closed`.
     """
-    current = dimension.where(F.col("status") == CURRENT)
-    rows = union_all(
-        [current.withColumn("is_new", F.lit(False)), states.withColumn("is_new", F.lit(True))]
+    in_order = f"OVER (PARTITION BY {', '.join(member)} ORDER BY since)"
+    values = f"struct({', '.join(tracked)})"
+    stored = f"if(current IS NULL, NULL, struct({', '.join(f'current.{n}' for n in tracked)}))"
+    changes = (
+        states.where("(until <= current.valid_from) IS NOT TRUE")
+        .selectExpr("*", f"{values} <=> coalesce(lag({values}) {in_order}, {stored}) AS _same")
+        .where("NOT _same")
     )
-    in_order = Window.partitionBy(*member).orderBy("is_new", "valid_from")
-    first_no = F.coalesce(F.first("version_no").over(in_order), F.lit(1))
+    valid_from = F.expr(f"coalesce(greatest(since, current.valid_from), DATE '{FIRST_DAY}')")
+    nth, closed = F.expr(f"row_number() {in_order}"), F.col("current")
+    for name, value in _ending_before(valid_from).items():
+        closed = closed.withField(name, value)
     validity = {
-        "version_no": first_no + F.row_number().over(in_order) - 1,
-        **_ending_before(F.lead("valid_from").over(in_order)),
+        "version_no": F.expr("coalesce(current.version_no, 0)") + nth,
+        "valid_from": valid_from,
+        **_ending_before(F.expr(f"lead(since) {in_order}")),
+        "closed": F.when(nth == 1, closed),
     }
-    versions = _changes_only(rows, tracked, in_order).withColumns(validity)
-    return versions.where(F.col("is_new") | (F.col("status") == CLOSED))
+    return changes.withColumns(validity).drop("_same", "current", "since", "until")
+
+
+def with_closed(versions: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows to upsert: the new versions, and each `closed` one as a row of its own."""
+    new, closed = (", ".join(prefix + name for name in columns) for prefix in ("", "closed."))
+    both = f"array(struct({new}), if(closed IS NULL, NULL, struct({closed})))"
+    return versions.selectExpr(f"inline(array_compact({both}))")
 
 
 def expire_superseded(versions: DataFrame, member: Sequence[str], key: str) -> DataFrame:

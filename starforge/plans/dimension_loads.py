@@ -6,7 +6,8 @@ commits on its own and can be repeated, so a run that stops is simply started ag
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from dataclasses import replace
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,12 +18,17 @@ from starforge.errors import ValidationError
 from starforge.operators.constraints import broken_keys, require_none, unsound_histories
 from starforge.operators.keys import assign_consecutive_keys, assign_keys
 from starforge.operators.mutations import upsert
-from starforge.operators.versions import extend_history
-from starforge.plans.publishing import Release, publish_anew
+from starforge.operators.versions import (
+    beside_current,
+    differs_from_current,
+    extend_history,
+    with_closed,
+)
+from starforge.plans.publishing import Release, publish_anew, publish_pending
 from starforge.plans.warehouse import CALENDAR, CATEGORIES, PlainTable, Warehouse
-from starforge.session import materialized, run_together
+from starforge.session import run_together
 from starforge.sources.extracts import Sources
-from starforge.sources.tables import Contents, Table
+from starforge.sources.tables import Table
 from starforge.star.dimensions import DIMENSIONS, PRODUCTS, Dimension, categories
 
 logger = logging.getLogger(__name__)
@@ -49,29 +55,38 @@ def stage_dimensions(
     """Build the calendar and the keyed dimensions in staging, in place of any earlier ones."""
 
     def stage_calendar() -> Release:
-        table, calendar = warehouse.staged(CALENDAR), warehouse.calendar
-        notes = {"first_day": calendar.first_day.isoformat(), "days": calendar.days}
-        table.commit_anew(table.write(calendar.table(warehouse.spark)), {"initial": notes})
-        return Release(CALENDAR, table.read())
+        table, days = warehouse.staged(CALENDAR), warehouse.calendar.table(warehouse.spark)
+        table.commit_anew(table.write(days), {"initial": warehouse.settings})
+        return Release(CALENDAR, table.read(), table.batches)
 
     def stage(dimension: Dimension) -> Release:
-        table, loaded_at = warehouse.staged_dimension(dimension), run_time - BACKDATING
-        draft = table.write(table.stamp(dimension.build(sources), loaded_at))
-        table.commit_anew(draft, table.next_batch(loaded_at, pending=False))
+        table = warehouse.staged_versions(dimension)
+        table.start_with(dimension.build(sources), run_time - BACKDATING)
         return Release(dimension, table.read())
 
     jobs = [stage_calendar, *(partial(stage, dimension) for dimension in dimensions)]
     return run_together(warehouse.spark, jobs)
 
 
+def append_days(warehouse: Warehouse, last_day: date) -> None:
+    """Lengthen the staged and the published calendar through `last_day`. Keys don't change."""
+    staged, published = warehouse.staged(CALENDAR), warehouse.published(CALENDAR)
+    old = warehouse.calendar
+    if last_day > old.last_day:
+        longer = replace(old, days=(last_day - old.first_day).days + 1)
+        draft = staged.write(longer.table(warehouse.spark).where(F.col("calendar_key") > old.days))
+        staged.commit(draft, batches={str(last_day): {**warehouse.settings, "days": longer.days}})
+        warehouse.calendar = longer
+    for batch in staged.batches:
+        published.append(staged.read(batches=[batch]), batch)
+
+
 def append_new_members(
     sources: Sources, warehouse: Warehouse, run_time: datetime, dimension: Dimension = PRODUCTS
 ) -> None:
     """Add the members that the dimension has never seen. Existing rows don't change."""
-    known = warehouse.staged_dimension(dimension).read().select(*dimension.natural_key)
-    members = take_snapshot(sources, warehouse, run_time, dimension)
-    unseen = members.join(known, list(dimension.natural_key), "left_anti")
-    stage_versions(warehouse, dimension, unseen, run_time)
+    members = take_snapshot(sources, warehouse, dimension)
+    stage_versions(warehouse, dimension, members, run_time, new_only=True)
     publish_versions(warehouse, dimension)
 
 
@@ -79,7 +94,7 @@ def refresh_history(
     sources: Sources, warehouse: Warehouse, run_time: datetime, dimension: Dimension = PRODUCTS
 ) -> None:
     """Add new members, give changed ones a new version from the run's date, and close the old."""
-    members = take_snapshot(sources, warehouse, run_time, dimension)
+    members = take_snapshot(sources, warehouse, dimension)
     stage_versions(warehouse, dimension, members, run_time)
     publish_versions(warehouse, dimension)
 
@@ -91,38 +106,52 @@ def source_snapshot(warehouse: Warehouse, dimension: Dimension) -> Table:
     return warehouse.staged(PlainTable(f"{dimension.name}_source", schema))
 
 
-def take_snapshot(
-    sources: Sources, warehouse: Warehouse, run_time: datetime, dimension: Dimension
-) -> DataFrame:
-    """Replace the source snapshot, and return its rows as states valid from the run's date."""
+def take_snapshot(sources: Sources, warehouse: Warehouse, dimension: Dimension) -> DataFrame:
+    """Replace the source snapshot, and return its rows."""
     snapshot = source_snapshot(warehouse, dimension)
     snapshot.replace(dimension.members(sources))
-    return snapshot.read().withColumn("valid_from", F.lit(run_time.date()))
+    return snapshot.read()
 
 
 def stage_versions(
-    warehouse: Warehouse, dimension: Dimension, states: DataFrame, run_time: datetime
+    warehouse: Warehouse,
+    dimension: Dimension,
+    members: DataFrame,
+    run_time: datetime,
+    new_only: bool = False,
 ) -> None:
-    """Stage the versions that `states` give, and those that they close, as one pending batch.
+    """Stage the versions that `members`, as they are at `run_time`, open and close.
 
-    A run from before the last change does nothing, as its states would read as reverts.
+    A join finds the changed members, and only they go further. Nothing that the dimension knows of
+    a later time is undone: neither a later refresh, nor a version that starts on a later day.
     """
-    table = warehouse.staged_dimension(dimension)
-    if run_time < table.last_loaded_at():
-        logger.warning("Left %s as it is: it has changes from after %s", dimension.name, run_time)
+    table = warehouse.staged_versions(dimension)
+    if run_time < table.last_refreshed_at():
+        logger.info("%s has already been refreshed past %s", dimension.name, run_time)
         return
-    stored = table.read().drop("loaded")
-    extension = extend_history(stored, states, dimension.natural_key, dimension.tracked)
-    with materialized(extension) as changes:
-        changed_rows, closes = changes.agg(F.count("*"), F.bool_or(~F.col("is_new"))).first()
-        if not changed_rows:
-            return
-        identity = [*dimension.natural_key, "version_no"]
-        added = assign_keys(changes.where("is_new"), dimension.key, identity, stored)
-        batch = table.stamp(added.unionByName(changes.where("NOT is_new")), run_time)
-        draft, replacing = _write_changes(table, batch, dimension, closes)
-        table.commit(draft, replacing, table.next_batch(run_time, closes=closes))
-    logger.info("Staged %d new or closed versions in %s", changed_rows, dimension.name)
+    is_changed = F.isnull("current") if new_only else differs_from_current(dimension.tracked)
+    changed = beside_current(members, table.read(), dimension.natural_key).where(is_changed)
+    today = f"DATE '{run_time.date()}'"
+    states = changed.selectExpr("*", f"{today} AS since", f"date_add({today}, 1) AS until")
+    table.stage(_keyed_changes(table, dimension, states), run_time)
+
+
+def stage_dated_versions(
+    warehouse: Warehouse, dimension: Dimension, spans: DataFrame, run_time: datetime
+) -> None:
+    """Stage the versions that the dated states of a few members give, reading only those members."""
+    table = warehouse.staged_versions(dimension)
+    stored = table.read_matching(spans, dimension.natural_key)
+    states = beside_current(spans, stored, dimension.natural_key)
+    table.stage(_keyed_changes(table, dimension, states), run_time, is_refresh=False)
+
+
+def _keyed_changes(table: Table, dimension: Dimension, states: DataFrame) -> DataFrame:
+    versions = extend_history(states, dimension.natural_key, dimension.tracked)
+    # Every write adds a version or rewrites all, so the last one holds the highest key.
+    newest = table.read_draft(replace(table.contents, slices=table.contents.slices[-1:]))
+    keyed = assign_keys(versions, dimension.key, [*dimension.natural_key, "version_no"], newest)
+    return with_closed(keyed, dimension.schema.names)
 
 
 def publish_versions(warehouse: Warehouse, dimension: Dimension) -> None:
@@ -131,35 +160,16 @@ def publish_versions(warehouse: Warehouse, dimension: Dimension) -> None:
     Readers keep the previous dimension if a key is pending twice, or if a member would be left
     without exactly one current version, with overlapping versions or with a gap.
     """
-    staged, published = warehouse.staged_dimension(dimension), warehouse.published(dimension)
-    batches = {
-        name: notes for name, notes in staged.pending.items() if name not in published.batches
-    }
-    if batches:
-        changes = staged.read().where(F.col("batch_no").isin(list(map(int, batches))))
-        closes = any(notes["closes"] for notes in batches.values())
-        draft, replacing = _write_changes(published, changes, dimension, closes)
-        member = list(dimension.natural_key)
-        touched = published.read_draft(draft).join(changes.select(*member), member, "left_semi")
-        require_none(
-            {
-                f"key pending twice in {dimension.name}": broken_keys(changes, [dimension.key]),
-                f"history of {dimension.name}": unsound_histories(touched, member),
-            }
-        )
-        published.commit(draft, replacing, {name: {"closes": closes} for name in batches})
-    staged.mark_loaded()
-
-
-def _write_changes(
-    table: Table, changes: DataFrame, dimension: Dimension, closes: bool
-) -> tuple[Contents, list[str]]:
-    """Draft an upsert and name what it replaces. If no version is closed, it is a plain append."""
-    columns = table.contents.schema.names
-    if not closes:
-        return table.write(changes.select(*columns)), []
-    merged = upsert(table.read().select(*columns), changes, [dimension.key])
-    return table.write(merged), table.partitions
+    published, member = warehouse.published(dimension), dimension.natural_key
+
+    def violations(changes: DataFrame) -> dict[str, DataFrame]:
+        touched = upsert(published.read_matching(changes, member), changes, [dimension.key])
+        return {
+            f"key pending twice in {dimension.name}": broken_keys(changes, [dimension.key]),
+            f"history of {dimension.name}": unsound_histories(touched.repartition(*member), member),
+        }
+
+    publish_pending(warehouse.staged_versions(dimension), published, violations)
 
 
 def rebuild_history(sources: Sources, table: Table, dimension: Dimension) -> None:
@@ -176,10 +186,12 @@ def rebuild_history(sources: Sources, table: Table, dimension: Dimension) -> Non
 
 def refresh_categories(warehouse: Warehouse) -> None:
     """Derive the category dimension from the products and publish it. Keys never change."""
-    table = warehouse.staged(CATEGORIES)
-    existing = table.read() if table.partitions else None
-    table.replace(categories(warehouse.published(PRODUCTS).read(), PRODUCTS.key, existing))
-    publish_anew(warehouse, [Release(CATEGORIES, table.read())])
+    table, products = warehouse.staged(CATEGORIES), warehouse.published(PRODUCTS)
+    origin = f"products-{products.version}"
+    if not warehouse.published(CATEGORIES).has_applied(origin):
+        existing = table.read() if table.partitions else None
+        table.replace(categories(products.read(), ["valid_from", PRODUCTS.key], existing))
+        publish_anew(warehouse, [Release(CATEGORIES, table.read(), {origin: {}})])
 
 
 def register_keys(registry: Table, ids: DataFrame, key: str, batch_no: int) -> None:

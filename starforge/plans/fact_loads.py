@@ -6,8 +6,10 @@ or doubling a fact.
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date, datetime, time, timedelta
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,45 +17,24 @@ from pyspark.sql import functions as F
 from starforge.errors import ValidationError
 from starforge.functions.dates import timestamp
 from starforge.operators.constraints import checksum_mismatch, require_none
-from starforge.operators.joins import broadcast_if_small, for_hot_keys
-from starforge.operators.mutations import union_all
+from starforge.operators.joins import broadcast_if_small
+from starforge.operators.mutations import update_where
+from starforge.operators.sieves import for_batch
 from starforge.operators.spans import reaching
 from starforge.operators.versions import version_spans
 from starforge.plans.dimension_loads import BACKDATING, stage_dimensions
-from starforge.plans.publishing import Release, publish_anew
-from starforge.plans.warehouse import FACTS, PRICES, REJECT_FIELDS, Warehouse
-from starforge.session import run_together
+from starforge.plans.line_records import Review, as_records, unaccounted
+from starforge.plans.price_loads import stage_prices
+from starforge.plans.publishing import Release, publish_anew, require_sound_keys
+from starforge.plans.warehouse import FACTS, LATE_LINE, QUARANTINE, Warehouse
+from starforge.session import materialize, run_together
 from starforge.sources.extracts import Sources
-from starforge.sources.naming import (
-    PRODUCT,
-    TRANSACTION,
-    both_sides,
-    headers,
-    lines,
-    without_copies,
-)
-from starforge.sources.schemas import HEADERS, LINES
-from starforge.sources.tables import Contents
+from starforge.sources.naming import both_sides, headers, lines
+from starforge.sources.schemas import CATALOGUES, HEADERS
+from starforge.sources.tables import Contents, MicroBatch, Table
 from starforge.star.calendar import Calendar
-from starforge.star.dimensions import (
-    CUSTOMERS,
-    DIMENSIONS,
-    PRODUCTS,
-    STORES,
-    Dimension,
-    prices,
-    with_prices,
-)
-from starforge.star.facts import (
-    FACT_SCHEMA,
-    REASONS,
-    Members,
-    dated_after,
-    match_headers,
-    match_lines,
-    match_products,
-    with_reason,
-)
+from starforge.star.dimensions import DIMENSIONS, Dimension, with_prices
+from starforge.star.facts import FACT_SCHEMA, Members, dated_after, match_lines, with_reason
 
 logger = logging.getLogger(__name__)
 
@@ -62,38 +43,40 @@ LOOKBACK_DAYS = 3
 
 # The kinds of load that look at everything new, and so may move the high-water mark.
 SWEEPING_LOADS = ("initial", "refresh", "backfill")
+# The kinds of batch that are so frequent that their notes go once their files have been merged.
+_PASSING_BATCHES = ("stream", "merge")
+
+
+class Increment(NamedTuple):
+    """What a refresh looks at: the transactions that are new past its `mark` or have a new line."""
+
+    mark: date | None
+    review: Review
 
 
 def load_warehouse(sources: Sources, warehouse: Warehouse, run_time: datetime) -> None:
     """Build the whole star in staging and publish it, in place of whatever was there."""
     dimensions = stage_dimensions(sources, warehouse, run_time, DIMENSIONS)
-    staged = {release.table.name: release.rows for release in dimensions}
-
-    def keys_of(dimension: Dimension) -> DataFrame:
-        return staged[dimension.name].select(*dimension.natural_key, dimension.key)
-
-    def stage_prices() -> Release:
-        table = warehouse.staged(PRICES)
-        table.replace(prices(sources, keys_of(PRODUCTS)).drop(*PRODUCT))
-        return Release(PRICES, table.read())
 
     def stage_facts() -> Release:
-        products = broadcast_if_small(with_prices(keys_of(PRODUCTS), sources))
-        members = Members(products, keys_of(CUSTOMERS), keys_of(STORES), warehouse.calendar)
-        matched = match_lines(lines(sources), headers(sources), members)
+        matched = match_lines(lines(sources), headers(sources), staged_members(sources, warehouse))
         table, loaded_at = warehouse.staged_lines, run_time - BACKDATING
-        draft = _write_lines(warehouse, matched, loaded_at)
+        draft = _write_lines(warehouse, with_reason(matched, warehouse.calendar), loaded_at)
         notes = {"kind": "initial", "months": _months(draft), "replaces": [], "pending": False}
         table.commit_anew(draft, table.next_batch(loaded_at, **notes))
         return Release(FACTS, warehouse.staged_facts(), table.batches)
 
-    publish_anew(warehouse, dimensions + run_together(warehouse.spark, [stage_prices, stage_facts]))
+    jobs = [partial(stage_prices, sources, warehouse, run_time), stage_facts]
+    publish_anew(warehouse, dimensions + run_together(warehouse.spark, jobs))
 
 
 def refresh_facts(
     sources: Sources, warehouse: Warehouse, run_time: datetime, lookback_days: int = LOOKBACK_DAYS
 ) -> None:
-    """Load the transactions posted by `run_time` that are dated past the mark and have no facts."""
+    """Load the transactions posted by `run_time` that are dated past the mark and have no facts.
+
+    A transaction is taken once. A line that it gains afterwards is quarantined as a `late_line`.
+    """
     stage_new_transactions(sources, warehouse, run_time, lookback_days)
     finish_load(warehouse)
 
@@ -101,10 +84,32 @@ def refresh_facts(
 def stage_new_transactions(
     sources: Sources, warehouse: Warehouse, run_time: datetime, lookback_days: int = LOOKBACK_DAYS
 ) -> None:
-    """The first step of `refresh_facts`: stage the new facts and rejected lines as pending."""
+    """The first steps of `refresh_facts`: stage the new facts and rejected lines as pending."""
+    increment = find_increment(sources, warehouse, run_time, lookback_days)
+    stage_increment(sources, warehouse, run_time, increment)
+
+
+def find_increment(
+    sources: Sources, warehouse: Warehouse, run_time: datetime, lookback_days: int
+) -> Increment:
+    """Work out the mark, and narrow the headers, lines and staged lines to what is new."""
     mark = high_water_mark(warehouse, lookback_days)
-    matched = match_unloaded(sources, warehouse, mark, posted_by=run_time)
-    stage_lines(warehouse, matched, run_time, "refresh", mark=mark and mark.isoformat())
+    if mark is None:
+        return Increment(None, Review.of(sources, warehouse))
+    is_new_header, is_new_line = _newness(warehouse.calendar, mark, run_time)
+    new_headers = both_sides(sources, HEADERS).where(is_new_header).select("tid")
+    tids = new_headers.union(lines(sources).where(is_new_line).select("tid")).distinct()
+    return Increment(mark, Review.of(sources, warehouse, materialize(tids)))
+
+
+def stage_increment(
+    sources: Sources, warehouse: Warehouse, run_time: datetime, increment: Increment
+) -> str:
+    """Stage an increment against the published members, at the sources' prices."""
+    mark, review = increment
+    matched = match_review(review, sources, warehouse, mark)
+    judged = judge_increment(matched, warehouse.calendar, mark, posted_by=run_time)
+    return stage_judged(warehouse, judged, run_time, "refresh", mark=mark and mark.isoformat())
 
 
 def high_water_mark(warehouse: Warehouse, lookback_days: int) -> date | None:
@@ -126,94 +131,155 @@ def high_water_mark(warehouse: Warehouse, lookback_days: int) -> date | None:
     return min(latest_business_date, max(load_dates)) - timedelta(days=lookback_days)
 
 
-def match_unloaded(
-    sources: Sources, warehouse: Warehouse, mark: date | None, posted_by: datetime | None
+def judge_increment(
+    reviewed: DataFrame, calendar: Calendar, mark: date | None, posted_by: datetime | None
 ) -> DataFrame:
-    """Match all lines of the transactions that are past the mark and have no staged fact.
+    """Give a `reason` to all lines of new transactions, and to the late lines of loaded ones.
 
-    Transactions are compared, never lines, because identical lines are legal. One that has no
-    header or no usable date goes by its posting time instead, so that its lines are reported.
+    A transaction that has no header or no usable date goes by posting times instead of the mark, so
+    that its lines are reported.
     """
-    is_new_header, is_new_line = _newness(warehouse.calendar, mark, posted_by)
-    new_headers = both_sides(sources, HEADERS).where(is_new_header)
-    new_lines = both_sides(sources, LINES).where(is_new_line).select(*TRANSACTION)
-    months = warehouse.staged_months()
-    if mark is not None:
-        months = [month for month in months if month >= f"{mark:%Y%m}"]
-        sources = sources.narrowed_to(new_lines.union(new_headers.select(*TRANSACTION)))
-
-    members = published_members(sources, warehouse, mark)
-    headerless = new_lines.distinct().join(both_sides(sources, HEADERS), TRANSACTION, "left_anti")
-    offered = union_all([match_headers(without_copies(new_headers), members), headerless])
-    loaded = warehouse.staged_lines.read(months).select(*TRANSACTION).distinct()
-    unloaded = for_hot_keys(offered.join(loaded, TRANSACTION, "left_anti"), TRANSACTION)
-    return match_products(lines(sources).join(unloaded, TRANSACTION), members)
+    is_new_header, is_new_line = _newness(calendar, mark, posted_by)
+    is_loaded, late_copies = F.col("is_loaded"), unaccounted()
+    is_new = F.when(F.col("has_header"), is_new_header).otherwise(is_new_line)
+    is_late = (late_copies > 0) & _arrived("line_posted_at", posted_by)
+    judged = with_reason(reviewed.where(F.when(is_loaded, is_late).otherwise(is_new)), calendar)
+    as_late = {"reason": F.lit(LATE_LINE), "copies": late_copies}
+    return update_where(judged, is_loaded, as_late | dict.fromkeys(QUARANTINE, F.lit(0)))
 
 
 def _newness(
     calendar: Calendar, mark: date | None, posted_by: datetime | None
 ) -> tuple[Column, Column]:
     """The conditions under which a header and a line are new to a load."""
-    arrived = F.lit(True) if posted_by is None else F.col("posted_at") <= timestamp(posted_by)
+    header, line = _arrived("posted_at", posted_by), _arrived("line_posted_at", posted_by)
     if mark is None:
-        return arrived, arrived
-    posted_after_mark = F.col("posted_at") > timestamp(datetime.combine(mark, time.max))
+        return header, line
+    end_of_mark = timestamp(datetime.combine(mark, time.max))
     undated = F.col("tdate").isNull() | ~calendar.covers("tdate")
     dated_after_mark = calendar.covers("tdate") & dated_after(mark)
-    return arrived & (dated_after_mark | undated & posted_after_mark), arrived & posted_after_mark
+    is_past_mark = dated_after_mark | undated & (F.col("posted_at") > end_of_mark)
+    return header & is_past_mark, line & (F.col("line_posted_at") > end_of_mark)
 
 
-def published_keys(
-    warehouse: Warehouse, dimension: Dimension, after: date | None = None
-) -> DataFrame:
-    """A dimension's published keys, each with the span of business dates that it answers for.
+def _arrived(posted_at: str, by: datetime | None) -> Column:
+    return F.lit(True) if by is None else F.col(posted_at) <= timestamp(by)
+
+
+def dated_keys(table: Table, dimension: Dimension, after: date | None = None) -> DataFrame:
+    """A stored dimension's keys, each with the span of business dates that it answers for.
 
     A load of dates `after` some day has no use for the versions that ended before it, and a
     dimension that has never closed a version needs no spans at all.
     """
-    table, columns = warehouse.published(dimension), [*dimension.natural_key, dimension.key]
-    if not any(notes["closes"] for notes in table.batches.values()):
+    columns = [*dimension.natural_key, dimension.key]
+    if not any(notes.get("closes") for notes in table.batches.values()):
         return table.read().select(*columns)
     keys = version_spans(table.read()).select(*columns, "since", "until")
     return keys if after is None else reaching(keys, after)
 
 
 def published_members(sources: Sources, warehouse: Warehouse, after: date | None = None) -> Members:
-    """The `published_keys` of all dimensions, with products at the sources' prices."""
-    products, customers, stores = (
-        published_keys(warehouse, dimension, after) for dimension in (PRODUCTS, CUSTOMERS, STORES)
-    )
-    priced = broadcast_if_small(with_prices(products, sources))
-    return Members(priced, customers, stores, warehouse.calendar, long_histories=after is None)
+    """The `dated_keys` of all published dimensions, with products at the sources' prices."""
+    return _members(sources, warehouse, warehouse.published, after)
+
+
+def batch_members(
+    sources: Sources,
+    warehouse: Warehouse,
+    offered: DataFrame,
+    header_rows: DataFrame,
+    after: date | None = None,
+) -> Members:
+    """The `published_members` for one batch of lines. No large table of them is shuffled whole."""
+    sold = offered.select(F.col("product_id").alias("productid"))
+    catalogues = {name: for_batch(sources[name], sold, sold.columns) for name in CATALOGUES.values()}
+    members = published_members(sources.replacing(catalogues), warehouse, after)
+    return members.for_batch(offered, header_rows)
+
+
+def match_review(
+    review: Review, sources: Sources, warehouse: Warehouse, after: date | None = None
+) -> DataFrame:
+    """Match the lines under review with the published members, at the prices of `sources`."""
+    if not review.is_increment:
+        return review.matched(published_members(sources, warehouse, after))
+    offered, header_rows = lines(review.sources), both_sides(review.sources, HEADERS)
+    return review.matched(batch_members(sources, warehouse, offered, header_rows, after))
+
+
+def staged_members(sources: Sources, warehouse: Warehouse) -> Members:
+    """Like `published_members`, but including the members that are only staged so far."""
+    return _members(sources, warehouse, warehouse.staged_versions, after=None)
+
+
+def _members(
+    sources: Sources, warehouse: Warehouse, layer: Callable[[Dimension], Table], after: date | None
+) -> Members:
+    products, customers, stores = (dated_keys(layer(each), each, after) for each in DIMENSIONS)
+    priced, calendar = broadcast_if_small(with_prices(products, sources)), warehouse.calendar
+    return Members(priced, customers, stores, calendar, after is None, warehouse.rental_units)
 
 
 def stage_lines(
+    warehouse: Warehouse, matched: DataFrame, run_time: datetime, kind: str, **options
+) -> str:
+    """Test matched lines, and stage their facts and rejects with `stage_judged`."""
+    judged = with_reason(matched, warehouse.calendar)
+    return stage_judged(warehouse, judged, run_time, kind, **options)
+
+
+def stage_judged(
     warehouse: Warehouse,
-    matched: DataFrame,
+    judged: DataFrame,
     run_time: datetime,
     kind: str,
     replacing: Collection[str] = (),
+    micro_batch: MicroBatch | None = None,
     **notes,
-) -> None:
-    """Stage matched lines as one pending batch, in place of the months or reasons `replacing`."""
+) -> str:
+    """Stage lines as one pending batch, in place of the months or reasons `replacing`.
+
+    Returns the batch's id. Partitions that have gathered many writes are merged first, as a batch
+    of its own, so that neither layer's files nor its manifest grow without bound.
+    """
     table = warehouse.staged_lines
-    draft = _write_lines(warehouse, matched, run_time)
-    replaces = [label for label in replacing if label not in REASONS]
-    batch = table.next_batch(run_time, kind=kind, months=_months(draft), replaces=replaces, **notes)
-    table.commit(draft, replacing, batch)
+    if (crowded := table.crowded_partitions) and not table.pending:
+        merged = table.write(table.read(crowded).drop("loaded"))
+        _commit_batch(warehouse, merged, run_time, crowded, None, kind="merge")
+    draft = _write_lines(warehouse, judged, run_time)
+    return _commit_batch(warehouse, draft, run_time, replacing, micro_batch, kind=kind, **notes)
 
 
-def publish_facts(warehouse: Warehouse) -> None:
-    """Append each pending batch to the published facts, once both layers agree on its rows."""
-    staged, published = warehouse.staged_lines, warehouse.published(FACTS)
-    for batch, notes in staged.pending.items():
-        if batch in published.batches:
-            continue
-        facts = warehouse.staged_facts([batch]).select(*FACT_SCHEMA.names)
+def publish_batch(warehouse: Warehouse, batch: str) -> bool:
+    """Append a staged batch to the published facts. Returns False if they already hold it.
+
+    Raises ValidationError, and leaves the whole batch pending, if a fact has a key that the
+    published dimensions lack or if the copy differs from the staged rows.
+    """
+    published, staged_batches = warehouse.published(FACTS), warehouse.staged_lines.batches
+    if published.has_applied(batch):
+        return False
+    facts = warehouse.staged_facts([batch]).select(*FACT_SCHEMA.names)
+
+    def copy() -> Contents:
         draft = published.write(facts, arranged=True)
         require_none({"published facts": checksum_mismatch(facts, published.read_draft(draft))})
-        published.commit(draft, notes["replaces"], {batch: {**notes, "pending": False}})
-    if unshared := staged.batches.keys() ^ published.batches.keys():
+        return draft
+
+    check_keys = partial(require_sound_keys, warehouse, {FACTS.name: facts}, is_increment=True)
+    _, draft = run_together(warehouse.spark, [check_keys, copy])
+    notes, gone = staged_batches[batch], _passing(published) - staged_batches.keys()
+    published.commit(draft, notes["replaces"], {batch: {**notes, "pending": False}}, gone)
+    return True
+
+
+def publish_facts(warehouse: Warehouse) -> None:
+    """Publish the pending batches in order, and check that both layers then hold the same ones."""
+    staged = warehouse.staged_lines
+    for batch in staged.pending:
+        publish_batch(warehouse, batch)
+    if unshared := staged.batches.keys() ^ warehouse.published(FACTS).batches.keys():
         raise ValidationError(f"Only one layer holds the fact batches {sorted(unshared)}")
 
 
@@ -223,16 +289,33 @@ def finish_load(warehouse: Warehouse) -> None:
     warehouse.staged_lines.mark_loaded()
 
 
-def _write_lines(warehouse: Warehouse, matched: DataFrame, loaded_at: datetime) -> Contents:
-    is_rejected = F.col("reason").isNotNull()
-    kept = (F.when(is_rejected, F.col(item.name)).alias(item.name) for item in REJECT_FIELDS)
-    tested = with_reason(matched, warehouse.calendar)
-    rows = tested.select(*FACT_SCHEMA.names, "product_type", *kept)
-    draft = warehouse.staged_lines.write(warehouse.staged_lines.stamp(rows, loaded_at))
-    reasons = [label for label in draft.partitions if label in REASONS]
-    logger.info("Wrote facts for %s and quarantined lines for %s", _months(draft), reasons)
+def _write_lines(warehouse: Warehouse, judged: DataFrame, loaded_at: datetime) -> Contents:
+    table = warehouse.staged_lines
+    draft = table.write(table.stamp(as_records(judged), loaded_at))
+    reasons = [label for label in draft.partitions if label in QUARANTINE]
+    logger.info("Wrote facts for %s and quarantine entries for %s", _months(draft), reasons)
     return draft
 
 
+def _commit_batch(
+    warehouse: Warehouse,
+    draft: Contents,
+    run_time: datetime,
+    replacing: Collection[str],
+    micro_batch: MicroBatch | None,
+    **notes,
+) -> str:
+    table = warehouse.staged_lines
+    replaces = [label for label in replacing if label not in QUARANTINE]
+    batch = table.next_batch(run_time, months=_months(draft), replaces=replaces, **notes)
+    gone = _passing(table) - table.pending.keys() - {piece.batch for piece in table.contents.slices}
+    table.commit(draft, replacing, batch | ({micro_batch: {}} if micro_batch else {}), gone)
+    return next(iter(batch))
+
+
+def _passing(table: Table) -> set[str]:
+    return {batch for batch, notes in table.batches.items() if notes["kind"] in _PASSING_BATCHES}
+
+
 def _months(draft: Contents) -> list[str]:
-    return [label for label in draft.partitions if label not in REASONS]
+    return [label for label in draft.partitions if label not in QUARANTINE]

@@ -1,19 +1,18 @@
-"""Copying staged tables to readers: write, check the keys of what was written, then commit."""
+"""Copying staged tables to readers: write, check the keys, and only then commit."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starforge.operators.constraints import broken_keys, orphans, require_none
-from starforge.plans.warehouse import KEY_OWNERS, PRICES, StarTable, Warehouse
+from starforge.operators.constraints import broken_keys, require_none
+from starforge.operators.mutations import union_all
+from starforge.operators.sieves import for_batch
+from starforge.plans.warehouse import KEY_OWNERS, PRICES, StagedVersions, StarTable, Warehouse
 from starforge.session import run_together
-
-PRIMARY_KEYS = {
-    **{table.name: [key] for key, table in KEY_OWNERS.items()},
-    PRICES.name: ["product_key", "price_type"],
-}
+from starforge.sources.upserts import UpsertTable
 
 
 class Release(NamedTuple):
@@ -35,24 +34,71 @@ def publish_anew(warehouse: Warehouse, releases: Sequence[Release]) -> None:
         partial(target.write, release.rows.select(*release.table.schema.names), arranged=True)
         for target, release in zip(targets, releases, strict=True)
     ]
-    written = list(zip(releases, targets, run_together(warehouse.spark, writes), strict=True))
-    require_sound_keys(
-        warehouse,
-        {release.table.name: target.read_draft(draft) for release, target, draft in written},
-    )
-    for release, target, draft in written:
+    offered = {release.table.name: release.rows for release in releases}
+    check = partial(require_sound_keys, warehouse, offered)
+    _, *drafts = run_together(warehouse.spark, [check, *writes])
+    for release, target, draft in zip(releases, targets, drafts, strict=True):
         target.commit_anew(draft, release.batches)
 
 
-def require_sound_keys(warehouse: Warehouse, drafts: Mapping[str, DataFrame]) -> None:
-    """Check the keys of drafts, by table name, against each other and the published tables."""
-    violations = {}
-    for name, rows in drafts.items():
-        if name in PRIMARY_KEYS:
-            violations[f"primary key of {name}"] = broken_keys(rows, PRIMARY_KEYS[name])
-        for key, owner in KEY_OWNERS.items():
-            if key in rows.columns and owner.name != name:
-                in_draft = owner.name in drafts
-                parent = drafts[owner.name] if in_draft else warehouse.published(owner).read()
-                violations[f"foreign key {name}.{key}"] = orphans(rows, key, parent)
+def publish_pending(
+    staged: StagedVersions,
+    published: UpsertTable,
+    violations: Callable[[DataFrame], Mapping[str, DataFrame]],
+) -> None:
+    """Upsert the pending rows by key, unless they have `violations`, and mark them loaded."""
+    batches = {name: notes for name, notes in staged.pending.items() if name not in published.batches}
+    if batches:
+        changes = staged.read(batches=batches).select(*published.schema.names)
+        steps = [lambda: require_none(violations(changes)), partial(published.write, changes)]
+        _, draft = run_together(staged.spark, steps)
+        published.commit(draft, batches={name: {"closes": batches[name]["closes"]} for name in batches})
+    staged.mark_loaded()
+    staged.tidy()
+    published.tidy()
+
+
+def require_sound_keys(
+    warehouse: Warehouse, offered: Mapping[str, DataFrame], is_increment: bool = False
+) -> None:
+    """Refuse the `offered` rows, given by table name, if a primary or foreign key is broken."""
+    violations = {"broken key": key_faults(warehouse, offered, is_increment)}
+    if PRICES.name in offered:
+        violations[f"primary key of {PRICES.name}"] = broken_keys(offered[PRICES.name], PRICES.key)
     require_none(violations)
+
+
+def key_faults(
+    warehouse: Warehouse, offered: Mapping[str, DataFrame], is_increment: bool = False
+) -> DataFrame:
+    """The surrogate keys that don't name exactly one member: `column`, `key`, `members`, `uses`.
+
+    Members are looked for in the `offered` tables, or else in the published ones. Every table is
+    scanned once and all keys meet in one aggregation, where a hot key arrives already counted. For
+    an increment, the members of a large dimension that it doesn't use are shed first.
+    """
+    tables = dict(offered)
+    for key, owner in KEY_OWNERS.items():
+        users = [rows.select(key) for rows in offered.values() if key in rows.columns]
+        if users and owner.name not in tables:
+            members = warehouse.published(owner).read().select(key)
+            if is_increment:
+                members = for_batch(members, union_all(users), [key])
+            tables[owner.name] = members
+
+    columns, mentions = [], []
+    for name, rows in tables.items():
+        cells = []
+        for owner_no, (key, owner) in enumerate(KEY_OWNERS.items()):
+            if key in rows.columns:
+                cells.append(f"{owner_no}, bigint({key}), {len(columns)}, {owner.name == name}")
+                columns.append(f"{name}.{key}")
+        unpivoted = f"stack({len(cells)}, {', '.join(cells)})"
+        mentions.append(rows.selectExpr(f"{unpivoted} AS (owner_no, key, column_no, is_member)"))
+    counts = union_all(mentions).groupBy("owner_no", "key")
+    counts = counts.agg(
+        F.lit(columns)[F.min("column_no")].alias("column"),
+        F.expr("count_if(is_member) AS members"),
+        F.expr("count_if(NOT is_member) AS uses"),
+    )
+    return counts.where("members <> 1").select("column", "key", "members", "uses")

@@ -7,7 +7,7 @@ warehouse.
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,12 +17,23 @@ from pyspark.sql.types import StructType
 from starforge.functions.dates import timestamp
 from starforge.functions.money import total, total_where
 from starforge.functions.types import BIGINT, INT, TEXT, required
-from starforge.plans import aggregate_loads, dimension_loads, fact_loads, nightly, repairs
-from starforge.plans.warehouse import FACTS, Warehouse
+from starforge.operators.mutations import add_columns, union_all
+from starforge.operators.versions import VALIDITY
+from starforge.plans import (
+    aggregate_loads,
+    dimension_loads,
+    exports,
+    fact_loads,
+    maintenance,
+    nightly,
+    price_loads,
+    repairs,
+)
+from starforge.plans.warehouse import CALENDAR, FACTS, PRICES, Warehouse
 from starforge.session import scratch_folder
-from starforge.sources.edits import as_of, edits_of
+from starforge.sources.edits import as_of, edits_of, stored_as_of
 from starforge.sources.extracts import Sources, check_extracts, open_extracts
-from starforge.sources.naming import renamed
+from starforge.sources.naming import PRODUCT, renamed
 from starforge.sources.schemas import EDIT_LOG, SALES
 from starforge.sources.tables import Table
 from starforge.star.aggregates import (
@@ -53,10 +64,13 @@ CATEGORY_IDS = ("tdate", "customer_id", "store_id", "category_id")
 
 
 def warehouse_with_dimensions(
-    sources: Sources, run_time: datetime, dimensions: Sequence[Dimension] = DIMENSIONS
+    sources: Sources,
+    run_time: datetime,
+    dimensions: Sequence[Dimension] = DIMENSIONS,
+    rental_units: int = 0,
 ) -> Warehouse:
     """A temporary warehouse that has its calendar and some dimensions, but no facts."""
-    warehouse = Warehouse.temporary(sources.spark)
+    warehouse = Warehouse.temporary(sources.spark, rental_units)
     dimension_loads.load_dimensions(sources, warehouse, run_time, dimensions)
     return warehouse
 
@@ -101,6 +115,43 @@ def daily_etl(
     return _staged_with_load_date(warehouse, "version_no", "product_name")
 
 
+def refresh_whole_star(
+    spark: SparkSession,
+    source_dir: str,
+    run_times: Sequence[datetime] = RUN_TIMES,
+    rental_units: int = 1,
+) -> DataFrame:
+    """Refresh all dimensions, the prices and then the facts at each run time.
+
+    Returns the staged facts with the number and one attribute of each of their three versions.
+    """
+    sources = open_extracts(spark, source_dir)
+    warehouse = warehouse_with_dimensions(sources, run_times[0], rental_units=rental_units)
+    price_loads.load_prices(sources, warehouse, run_times[0])
+    for run_time in run_times:
+        nightly.run_night(sources, warehouse, run_time, dimensions=DIMENSIONS)
+    facts = warehouse.staged_facts().withColumn("load_date", F.to_date("loaded_at"))
+    numbers = [each.key.replace("_key", "_version_no") for each in DIMENSIONS]
+    for dimension, number in zip(DIMENSIONS, numbers, strict=True):
+        versions = warehouse.published(dimension).read().withColumnRenamed("version_no", number)
+        facts = facts.join(versions.drop(*VALIDITY), dimension.key)
+    attributes = ("product_name", "customer_zip", "region_name")
+    return warehouse.read_back(facts, *READABLE_FACT, "load_date", *numbers, *attributes)
+
+
+def export_warehouse(
+    spark: SparkSession, source_dir: str, run_times: Sequence[datetime] = RUN_TIMES
+) -> DataFrame:
+    """Export the star to one folder after each nightly run; count what the last export holds."""
+    sources, folder = open_extracts(spark, source_dir), scratch_folder(spark, "export")
+    warehouse = warehouse_with_dimensions(sources, run_times[0])
+    price_loads.load_prices(sources, warehouse, run_times[0])
+    for run_time in run_times:
+        nightly.run_night(sources, warehouse, run_time, aggregates=[full_snapshot_table()])
+        exports.export_star(warehouse, folder)
+    return exports.export_summary(spark, folder)
+
+
 def catch_up_missed_nights(
     spark: SparkSession, source_dir: str, now: datetime = LAST_RUN, nights_missed: int = 5
 ) -> DataFrame:
@@ -129,6 +180,21 @@ def refresh_product_history(
     return _refreshed_history(open_extracts(spark, source_dir), PRODUCTS, run_times)
 
 
+def refresh_product_prices(
+    spark: SparkSession, source_dir: str, run_times: Sequence[datetime] = RUN_TIMES
+) -> DataFrame:
+    """Refresh the products and then their prices at each run time; return the published prices."""
+    sources = open_extracts(spark, source_dir)
+    warehouse = warehouse_with_dimensions(sources, run_times[0], [PRODUCTS])
+    price_loads.load_prices(sources, warehouse, run_times[0])
+    for run_time in run_times:
+        with stored_as_of(sources, run_time) as tonight:
+            dimension_loads.refresh_history(tonight, warehouse, run_time)
+            price_loads.refresh_prices(tonight, warehouse, run_time)
+    columns = (*PRODUCT, "price_type", "version_no", "product_key", "price", *VALIDITY)
+    return warehouse.read_back(warehouse.published(PRICES).read(), *columns)
+
+
 def refresh_customer_history(
     spark: SparkSession, source_dir: str, run_times: Sequence[datetime] = RUN_TIMES
 ) -> DataFrame:
@@ -207,6 +273,36 @@ def refresh_category_aggregate(
     return warehouse.read_back(stored, *CATEGORY_IDS, *CATEGORY_TOTALS.measures, "last_batch_no")
 
 
+def maintain_aggregates_nightly(
+    spark: SparkSession,
+    source_dir: str,
+    run_times: Sequence[datetime] = RUN_TIMES,
+    month: str = "202212",
+) -> DataFrame:
+    """Keep all four aggregates current through nightly runs; return their rows in one table.
+
+    Before the last run, `month` is reloaded and the facts are compacted. An aggregate has 'ALL' for
+    a key and null for a measure that it lacks.
+    """
+    tables = {
+        "build_category_aggregate": CATEGORY_TOTALS,
+        "build_category_revenue_by_type": CATEGORY_REVENUE_BY_TYPE,
+        "daily_store_snapshot": DAILY_SNAPSHOT,
+        "full_daily_snapshot": full_snapshot_table(),
+    }
+    sources, aggregates = open_extracts(spark, source_dir), list(tables.values())
+    warehouse = warehouse_with_dimensions(sources, run_times[0])
+    *earlier, last = run_times
+    for run_time in earlier:
+        nightly.run_night(sources, warehouse, run_time, aggregates=aggregates)
+    repairs.reload_month(as_of(sources, earlier[-1]), warehouse, earlier[-1], month, earlier[-1])
+    aggregate_loads.refresh_aggregates(warehouse, aggregates)
+    maintenance.compact_facts(warehouse.published(FACTS))
+    aggregate_loads.refresh_aggregates(warehouse, aggregates)
+    nightly.run_night(sources, warehouse, last, aggregates=aggregates)
+    return union_all(_aggregate_listing(warehouse, *named) for named in tables.items())
+
+
 def daily_store_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and publish revenue, transactions and revenue per transaction by store and day."""
     return _snapshot(open_extracts(spark, source_dir), DAILY_SNAPSHOT)
@@ -271,6 +367,21 @@ def retry_rejected_lines(
     return warehouse.read_back(facts.read(batches=list(facts.batches)[1:]))
 
 
+def extend_calendar(
+    spark: SparkSession, source_dir: str, last_day: date = date(2034, 11, 26)
+) -> DataFrame:
+    """Lengthen a loaded warehouse's calendar; return each day with its facts and their revenue."""
+    sources = open_extracts(spark, source_dir)
+    warehouse = loaded_warehouse(sources)
+    is_new = ~warehouse.calendar.covers("full_date")
+    repairs.extend_calendar_to(sources, warehouse, LAST_RUN, last_day)
+    facts = warehouse.describe(warehouse.published(FACTS).read(), "cents")
+    totals = facts.groupBy("calendar_key").agg(F.count("*").alias("facts"), total().alias("revenue"))
+    days = warehouse.published(CALENDAR).read()
+    days = days.select("full_date", *days.drop("full_date").columns, is_new.alias("is_new"))
+    return days.join(totals, "calendar_key", "left").select(days["*"], "facts", "revenue").fillna(0)
+
+
 def reload_fact_month(
     spark: SparkSession, source_dir: str, month_end: datetime = NEW_YEAR
 ) -> DataFrame:
@@ -324,6 +435,15 @@ def _category_aggregate(sources: Sources, aggregate: Aggregate) -> DataFrame:
     return warehouse.read_back(warehouse.published(aggregate).read(), *CATEGORY_IDS, *values)
 
 
+def _aggregate_listing(warehouse: Warehouse, name: str, aggregate: Aggregate) -> DataFrame:
+    keys = (*CATEGORY_IDS, "revenue_type")
+    rows = warehouse.describe(warehouse.published(aggregate).read(), *keys)
+    rows = add_columns(rows, dict.fromkeys(keys, F.lit("ALL")))
+    label = F.lit(name).alias("aggregate_name")
+    listed = rows.select(label, "tdate", "store_id", "customer_id", *keys[3:], *aggregate.measures)
+    return listed.withColumnRenamed("total_revenue", "revenue")
+
+
 def _snapshot(sources: Sources, snapshot: Aggregate) -> DataFrame:
     warehouse = warehouse_with_dimensions(sources, LAST_RUN, [STORES])
     stores = warehouse.published(STORES).read().select("store_id", "store_key", "store_zip")

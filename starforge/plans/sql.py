@@ -5,16 +5,19 @@ Surrogate keys whose values carry no meaning are left out.
 
 from collections.abc import Callable, Sequence
 
-from starforge.sources.sql import ALL_EDITS, LINES
+from starforge.sources.sql import ALL_EDITS, LINES, UNEDITED, catalogue_at
 from starforge.star.sql import (
     FACTS,
+    IN_CALENDAR,
     PRODUCT_ATTRIBUTES,
     PRODUCT_NAMES,
     READABLE_FACT,
+    by_price_type,
     customers_at,
     facts,
     priced_lines,
     products_at,
+    stores_at,
     versions,
 )
 
@@ -50,11 +53,33 @@ APPENDED_PRODUCTS = f"""
     FROM {_PRODUCT_VERSIONS} WHERE version_no = 1
 """
 
-_CUSTOMER_STATES = _nightly_states(customers_at, _RUN_DATES)
+_CUSTOMER_VERSIONS = versions(
+    _nightly_states(customers_at, _RUN_DATES), "customer_id", "customer_name, customer_zip"
+)
+_STORE_VERSIONS = versions(
+    _nightly_states(stores_at, _RUN_DATES), "store_id", "store_zip, region_id"
+)
 
 REFRESHED_CUSTOMER_HISTORY = f"""
     SELECT customer_id, version_no, customer_name, customer_zip, valid_from, valid_until, status
-    FROM {versions(_CUSTOMER_STATES, "customer_id", "customer_name, customer_zip")}
+    FROM {_CUSTOMER_VERSIONS}
+"""
+
+
+def _prices_at(moment: str = UNEDITED) -> str:
+    return f"(SELECT {_PRODUCT}, price_type, price FROM {by_price_type(catalogue_at(moment))})"
+
+
+_PRICE_STATES = f"""(
+    SELECT p.*, max(v.version_no) AS product_version
+    FROM {_nightly_states(_prices_at, _RUN_DATES)} p JOIN {_PRODUCT_VERSIONS} v USING ({_PRODUCT})
+    WHERE v.valid_from <= greatest(p.day, DATE '2013-01-01') GROUP BY ALL)"""
+
+REFRESHED_PRICES = f"""
+    SELECT {_PRODUCT}, price_type, product_version AS version_no, price,
+        valid_from, valid_until, status
+    FROM {versions(_PRICE_STATES, f"{_PRODUCT}, price_type", "product_version, price")}
+    WHERE price IS NOT NULL
 """
 
 _BEFORE_AND_AFTER_EDITS = f"""(
@@ -79,11 +104,12 @@ CONSECUTIVE_CUSTOMER_KEYS = """
 """
 
 
-def _incremental_loads(run_dates: Sequence[str], loadable_on: Callable[[str], str]) -> str:
+def _incremental_loads(
+    run_dates: Sequence[str], loadable_on: Callable[[str], str], stored: str | None = None
+) -> str:
     """Common table expressions that end in `loaded`, the facts of all runs, and their `marks`."""
-    steps = [
-        f"after_0 AS (SELECT *, NULL::DATE AS load_date FROM {loadable_on(run_dates[0])} LIMIT 0)"
-    ]
+    nothing = f"SELECT *, NULL::DATE AS load_date FROM {loadable_on(run_dates[0])} LIMIT 0"
+    steps = [f"after_0 AS ({stored or nothing})"]
     for run, day in enumerate(run_dates, start=1):
         steps.append(f"""
             mark_{run} AS MATERIALIZED (
@@ -122,23 +148,72 @@ NIGHTS_CAUGHT_UP = f"""
 """
 
 
+def _answering(history: str) -> str:
+    return f"""MATERIALIZED (
+        SELECT *, CASE version_no WHEN 1 THEN DATE '0001-01-01' ELSE valid_from END AS answers_from
+        FROM {history})"""
+
+
+def _known(history: str, day: str) -> str:
+    return f"(SELECT * FROM {history} WHERE valid_from <= DATE '{day}')"
+
+
 def _versioned_facts(day: str) -> str:
-    known = f"(SELECT * FROM history WHERE valid_from <= DATE '{day}')"
-    products = f"(SELECT DISTINCT {_PRODUCT} FROM {known})"
+    products = f"(SELECT DISTINCT {_PRODUCT} FROM {_known('history', day)})"
     return f"""(
-        SELECT f.*, v.version_no, v.product_name
+        SELECT f.*, v.version_no, v.product_name, v.category_id, v.category_name
         FROM {facts(priced_lines(f"{day} 23:59:59"), products)} f
-        ASOF JOIN {known} v
+        ASOF JOIN {_known("history", day)} v
             ON f.product_id = v.product_id AND f.product_type = v.product_type
             AND f.tdate >= v.answers_from)"""
 
 
+_HISTORY = f"history AS {_answering(_PRODUCT_VERSIONS)}"
+_NIGHTS = f"{_HISTORY}, {_incremental_loads(_RUN_DATES, _versioned_facts)}"
+
 NIGHTLY_FACTS = f"""
-    WITH history AS MATERIALIZED (
-        SELECT *, CASE version_no WHEN 1 THEN DATE '0001-01-01' ELSE valid_from END AS answers_from
-        FROM {_PRODUCT_VERSIONS}),
-    {_incremental_loads(_RUN_DATES, _versioned_facts)}
-    SELECT {READABLE_FACT}, load_date, version_no, product_name FROM loaded
+    WITH {_NIGHTS} SELECT {READABLE_FACT}, load_date, version_no, product_name FROM loaded
+"""
+
+
+def _facts_with_all_versions(day: str) -> str:
+    return f"""(
+        SELECT f.* REPLACE (
+                TRY_CAST(revenue AS DECIMAL(9, 2)) AS revenue,
+                if(revenue_type = 'Sales', units_sold, 1) AS units_sold),
+            p.version_no AS product_version_no, c.version_no AS customer_version_no,
+            s.version_no AS store_version_no, product_name, customer_zip, region_name
+        FROM {priced_lines(f"{day} 23:59:59")} f
+        ASOF JOIN {_known("products", day)} p ON f.product_id = p.product_id
+            AND f.product_type = p.product_type AND f.tdate >= p.answers_from
+        ASOF JOIN {_known("customers", day)} c
+            ON f.customer_id = c.customer_id AND f.tdate >= c.answers_from
+        ASOF JOIN {_known("stores", day)} s ON f.store_id = s.store_id AND f.tdate >= s.answers_from
+        WHERE {IN_CALENDAR} AND abs(f.revenue) < 10000000)"""
+
+
+WHOLE_STAR_FACTS = f"""
+    WITH products AS {_answering(_PRODUCT_VERSIONS)}, customers AS {_answering(_CUSTOMER_VERSIONS)},
+    stores AS {_answering(_STORE_VERSIONS)},
+    {_incremental_loads(_RUN_DATES, _facts_with_all_versions)}
+    SELECT {READABLE_FACT}, load_date, product_version_no, customer_version_no, store_version_no,
+        product_name, customer_zip, region_name
+    FROM loaded
+"""
+
+EXPORT_SUMMARY = f"""
+    WITH {_NIGHTS}
+    SELECT 'calendar' AS table_name, 'ALL' AS month_year, 4000::BIGINT AS row_count,
+        NULL::BIGINT AS current_rows, NULL::DECIMAL(19, 2) AS revenue
+    UNION ALL SELECT 'store', 'ALL', count(*), count(*), NULL FROM {stores_at()}
+    UNION ALL SELECT 'customer', 'ALL', count(*), count(*), NULL FROM {customers_at()}
+    UNION ALL SELECT 'product', 'ALL', count(*), count(*) FILTER (status = 'C'), NULL FROM history
+    UNION ALL SELECT 'price', 'ALL', count(*), count(*) FILTER (status = 'C'), NULL
+    FROM ({REFRESHED_PRICES})
+    UNION ALL
+    SELECT unnest(['fact', 'snapshot']), month_year,
+        unnest([count(*), count(DISTINCT (store_id, tdate))]), NULL, sum(revenue)::DECIMAL(19, 2)
+    FROM loaded GROUP BY month_year
 """
 
 CATEGORY_TOTALS = f"""
@@ -202,14 +277,86 @@ PATCHED_DAILY_SNAPSHOT = f"""
     FROM {_FACTS_WITH_TRANSACTION_TOTAL} GROUP BY ALL HAVING total_revenue IS NOT NULL
 """
 
+_AFTER_RELOAD = f"""
+    WITH {_incremental_loads(_RUN_DATES[:2], _versioned_facts)}
+    SELECT * FROM loaded WHERE month_year <> '202212'
+    UNION ALL
+    SELECT *, DATE '2023-03-30' FROM {_versioned_facts("2023-03-30")}
+    WHERE month_year = '202212' AND posted_at <= TIMESTAMP '2023-03-30 23:59:59'"""
+
+MAINTAINED_AGGREGATES = f"""
+    WITH {_HISTORY}, reloaded AS MATERIALIZED ({_AFTER_RELOAD}),
+    {_incremental_loads(_RUN_DATES[2:], _versioned_facts, "FROM reloaded")},
+    snapshots AS (
+        SELECT tdate, store_id, 'ALL' AS customer_id, 'ALL' AS category_id, 'ALL' AS revenue_type,
+            {_BASIC_MEASURES}, {_EXTRA_MEASURES}
+        FROM (
+            SELECT *, sum(revenue) OVER (PARTITION BY store_id, tdate, tid) AS transaction_total
+            FROM loaded)
+        GROUP BY tdate, store_id)
+    SELECT 'build_category_aggregate' AS aggregate_name, tdate, store_id, customer_id, category_id,
+        'ALL' AS revenue_type, sum(units_sold)::BIGINT AS units_sold,
+        sum(revenue)::DECIMAL(19, 2) AS revenue
+    FROM loaded GROUP BY ALL
+    UNION ALL BY NAME
+    SELECT 'build_category_revenue_by_type' AS aggregate_name, tdate, store_id, customer_id,
+        category_id, revenue_type, sum(revenue)::DECIMAL(19, 2) AS revenue
+    FROM loaded GROUP BY ALL
+    UNION ALL BY NAME
+    SELECT 'daily_store_snapshot' AS aggregate_name,
+        * EXCLUDE (category_units, category_revenue, local_revenue, expensive_transactions)
+        RENAME (total_revenue AS revenue)
+    FROM snapshots
+    UNION ALL BY NAME
+    SELECT 'full_daily_snapshot' AS aggregate_name, * RENAME (total_revenue AS revenue)
+    FROM snapshots
+"""
+
+EXTENDED_CALENDAR = f"""
+    SELECT full_date, calendar_key, month(full_date)::INT AS calendar_month,
+        year(full_date)::INT AS calendar_year, strftime(full_date, '%Y%m') AS month_year,
+        calendar_key > 4000 AS is_new, count(tid) AS facts,
+        coalesce(sum(revenue), 0)::DECIMAL(19, 2) AS revenue
+    FROM (
+        SELECT range AS calendar_key, DATE '2012-12-31' + range::INT AS full_date
+        FROM range(1, 8001))
+    LEFT JOIN {FACTS.replace(IN_CALENDAR, "true")} ON tdate = full_date
+    GROUP BY full_date, calendar_key
+"""
+
 _UNLOADED_LINES = f"""(
     SELECT * FROM {LINES} line ANTI JOIN {FACTS} fact
         ON line.tid = fact.tid AND line.productid = fact.product_id
         AND line.revenue_type = fact.revenue_type AND line.quantity = fact.quantity)"""
 
-RECOVERED_FACTS = f"""
-    SELECT {READABLE_FACT}
-    FROM {facts(priced_lines(ALL_EDITS, _UNLOADED_LINES), products_at(ALL_EDITS), ALL_EDITS)}
+_RECOVERED = facts(priced_lines(ALL_EDITS, _UNLOADED_LINES), products_at(ALL_EDITS), ALL_EDITS)
+
+RECOVERED_FACTS = f"SELECT {READABLE_FACT} FROM {_RECOVERED}"
+
+ORPHAN_OFFERS = f"""
+    WITH recovered AS MATERIALIZED {_RECOVERED},
+    missing AS (
+        SELECT 'product' AS dimension, count(*) AS facts, count(DISTINCT ({_PRODUCT})) AS members
+        FROM recovered ANTI JOIN {products_at()} USING ({_PRODUCT})
+        UNION ALL SELECT 'customer', count(*), count(DISTINCT customer_id)
+        FROM recovered ANTI JOIN {customers_at()} USING (customer_id)
+        UNION ALL SELECT 'store', count(*), count(DISTINCT store_id)
+        FROM recovered ANTI JOIN {stores_at()} USING (store_id)
+        UNION ALL SELECT 'calendar', 0, 0),
+    offers AS (
+        SELECT range::INT AS offer_no, (SELECT if(sum(facts) > 0, 3, 2) FROM missing) AS accepted
+        FROM range(1, 5))
+    SELECT offer_no, dimension, if(offer_no = 2, missing.facts, 0) AS orphan_facts,
+        if(offer_no = 2, members, 0) AS missing_members,
+        CASE WHEN offer_no IN (1, accepted) THEN 'published'
+            WHEN offer_no < accepted THEN 'refused' ELSE 'skipped' END AS outcome,
+        if(offer_no < accepted, later.facts, 0) AS pending_facts,
+        earlier.facts + later.facts - pending_facts AS warehouse_facts,
+        (earlier.revenue + if(offer_no < accepted, 0, later.revenue))::DECIMAL(19, 2)
+            AS warehouse_revenue
+    FROM offers, missing,
+        (SELECT count(*) AS facts, coalesce(sum(revenue), 0) AS revenue FROM {FACTS}) earlier,
+        (SELECT count(*) AS facts, coalesce(sum(revenue), 0) AS revenue FROM recovered) later
 """
 
 RELOADED_MONTH = f"""

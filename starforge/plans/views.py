@@ -20,7 +20,7 @@ def create_views(warehouse: Warehouse) -> None:
         warehouse.published(table).read().createOrReplaceTempView(table.name)
     # A version that is only waiting to be closed is loaded, as readers already have its key.
     published = warehouse.published(PRODUCTS).read().selectExpr(PRODUCTS.key, "true AS loaded")
-    staged = warehouse.staged_dimension(PRODUCTS).read().drop("loaded")
+    staged = warehouse.staged_versions(PRODUCTS).read().drop("loaded")
     create_multi_version_view(staged.join(published, PRODUCTS.key, "left").fillna(False))
 
 

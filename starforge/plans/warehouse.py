@@ -1,6 +1,7 @@
 """A stored warehouse: a staging layer that assigns keys, and a published layer for readers."""
 
-from collections.abc import Collection
+import logging
+from collections.abc import Collection, Sequence
 from datetime import date, datetime
 from functools import cached_property
 from typing import NamedTuple
@@ -11,28 +12,40 @@ from pyspark.sql.types import StructType
 
 from starforge.functions.dates import month_label, timestamp
 from starforge.functions.money import to_cents
-from starforge.functions.types import DATE, INT, TEXT, TIMESTAMP, optional, required
+from starforge.functions.types import BIGINT, DATE, INT, TEXT, TIMESTAMP, optional, required
 from starforge.operators.mutations import add_columns
+from starforge.operators.sieves import for_batch
+from starforge.operators.versions import CLOSED
 from starforge.session import scratch_folder
-from starforge.sources.tables import Table
+from starforge.sources.tables import Batch, Table
+from starforge.sources.upserts import UpsertTable
 from starforge.star.aggregates import Aggregate
 from starforge.star.calendar import CALENDAR_SCHEMA, DEFAULT_CALENDAR, Calendar
-from starforge.star.dimensions import CATEGORY_SCHEMA, DIMENSIONS, PRICE_SCHEMA, Dimension
+from starforge.star.dimensions import (
+    CATEGORY_SCHEMA,
+    DIMENSIONS,
+    PRICE_KEY,
+    PRICE_SCHEMA,
+    Dimension,
+)
 from starforge.star.facts import FACT_SCHEMA, READABLE_FACT, REASONS
 
+logger = logging.getLogger(__name__)
+
 
 class PlainTable(NamedTuple):
-    """A table of the star that is neither a versioned dimension nor an aggregate."""
+    """A table that is neither a dimension nor an aggregate. With a `key`, its rows are upserted."""
 
     name: str
     schema: StructType
+    key: Sequence[str] = ()
 
 
 StarTable = PlainTable | Dimension | Aggregate
 
 CALENDAR = PlainTable("dim_calendar", CALENDAR_SCHEMA)
 CATEGORIES = PlainTable("dim_category", CATEGORY_SCHEMA)
-PRICES = PlainTable("dim_product_price", PRICE_SCHEMA)
+PRICES = PlainTable("dim_product_price", PRICE_SCHEMA, PRICE_KEY)
 FACTS = PlainTable("fact_revenue", FACT_SCHEMA)
 
 # The table that each surrogate key identifies. Anywhere else, that column is a foreign key.
@@ -42,17 +55,14 @@ KEY_OWNERS: dict[str, StarTable] = {
     "category_key": CATEGORIES,
 }
 
-# What staging keeps of a rejected line besides its tid and type, so that it can be offered again.
-REJECT_FIELDS = optional(
-    product_id=TEXT,
-    rental_type=TEXT,
-    quantity=INT,
-    line_posted_at=TIMESTAMP,
-    tdate=DATE,
-    store_id=TEXT,
-    customer_id=TEXT,
-    reason=TEXT,
-)
+# Why a line can be in the quarantine: it was rejected, or came after its transaction was loaded.
+LATE_LINE = "late_line"
+QUARANTINE = (*REASONS, LATE_LINE)
+
+# What staging keeps of every line besides its tid and type, so that it is recognised again.
+LINE_FIELDS = optional(product_id=TEXT, rental_type=TEXT, quantity=INT, line_posted_at=TIMESTAMP)
+# A quarantined line also keeps its header's values, so that it can be offered again.
+REJECT_FIELDS = LINE_FIELDS + optional(tdate=DATE, store_id=TEXT, customer_id=TEXT, reason=TEXT)
 
 
 class StagingTable(Table):
@@ -61,53 +71,78 @@ class StagingTable(Table):
     A batch is pending or loaded as a whole, so marking it rewrites no rows.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition: Column | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, **layout):
         audited = StructType(schema.fields + required(batch_no=INT, loaded_at=TIMESTAMP))
-        super().__init__(spark, path, audited, partition)
+        super().__init__(spark, path, audited, **layout)
 
     @property
     def pending(self) -> dict[str, dict]:
         """The batches that are staged but not yet marked loaded, oldest first."""
         return {batch: notes for batch, notes in self.batches.items() if notes["pending"]}
 
-    def last_loaded_at(self) -> datetime:
-        """The latest run time that changed the table."""
-        times = (datetime.fromisoformat(notes["loaded_at"]) for notes in self.batches.values())
-        return max(times, default=datetime.min)
+    @property
+    def next_batch_no(self) -> int:
+        """The number that the next batch will have."""
+        return max(map(int, self.batches), default=0) + 1
 
     def stamp(self, rows: DataFrame, loaded_at: datetime) -> DataFrame:
         """Add the audit columns of the next batch to rows."""
-        audit = {"batch_no": F.lit(self._next_batch_no()), "loaded_at": timestamp(loaded_at)}
+        audit = {"batch_no": F.lit(self.next_batch_no), "loaded_at": timestamp(loaded_at)}
         return rows.withColumns(audit)
 
     def next_batch(self, loaded_at: datetime, **notes) -> dict[str, dict]:
         """The id and notes under which to commit the stamped rows. By default they are pending."""
         notes = {"loaded_at": loaded_at.isoformat(), "pending": True, **notes}
-        return {str(self._next_batch_no()): notes}
-
-    def mark_loaded(self) -> None:
-        """Mark the pending batches as published."""
-        if pending := self.pending:
-            self.note({batch: {**notes, "pending": False} for batch, notes in pending.items()})
+        return {str(self.next_batch_no): notes}
+
+    def mark_loaded(self, published: Collection[str] | None = None) -> None:
+        """Mark the pending batches as loaded, or those of them that are `published`."""
+        loaded = {
+            batch: {**notes, "pending": False}
+            for batch, notes in self.pending.items()
+            if published is None or batch in published
+        }
+        if loaded:
+            self.note(loaded)
 
     def read(
-        self, partitions: Collection[str] | None = None, batches: Collection[str] | None = None
+        self, partitions: Collection[str] | None = None, batches: Collection[Batch] | None = None
     ) -> DataFrame:
         """The staged rows with a flag `loaded`."""
         is_pending = F.col("batch_no").isin([int(batch) for batch in self.pending])
         return super().read(partitions, batches).withColumn("loaded", ~is_pending)
 
-    def _next_batch_no(self) -> int:
-        return max(map(int, self.batches), default=0) + 1
+
+class StagedVersions(StagingTable, UpsertTable):
+    """Staged rows with a validity. A batch holds only the rows that it opens or closes."""
+
+    def start_with(self, rows: DataFrame, loaded_at: datetime) -> None:
+        """Make `rows` the whole table, already marked loaded."""
+        draft = self.write(self.stamp(rows, loaded_at))
+        self.commit_anew(draft, self.next_batch(loaded_at, pending=False))
+
+    def stage(self, changes: DataFrame, run_time: datetime, is_refresh: bool = True) -> None:
+        """Commit opened and closed rows as one pending batch, if there are any."""
+        draft = self.write(self.stamp(changes, run_time))
+        counts = self.read_draft(draft).selectExpr("count(*)", f"count_if(status = '{CLOSED}')")
+        changed, closed = counts.first()
+        if changed:
+            batch = self.next_batch(run_time, closes=closed > 0, is_refresh=is_refresh)
+            self.commit(draft, batches=batch)
+            logger.info("Staged %d rows, %d of them closed, in %s", changed, closed, self.path)
+
+    def last_refreshed_at(self) -> datetime:
+        """The latest run time at which a look at the whole source changed the table."""
+        times = [each["loaded_at"] for each in self.batches.values() if each.get("is_refresh", True)]
+        return max(map(datetime.fromisoformat, times), default=datetime.min)
 
 
 class Warehouse:
     """The tables under a staging folder and a published folder.
 
-    It holds no state of its own, so a job that starts again knows only what is stored. `calendar`
-    is needed for the first load only; later runs use the calendar that was loaded.
+    It holds no state of its own, so a job that starts again knows only what is stored. The first
+    load needs a `calendar`, and may say that a rental counts as `rental_units` sold rather than
+    none. Later runs go by what it stored, unless they are told otherwise.
     """
 
     def __init__(
@@ -116,40 +151,54 @@ class Warehouse:
         staging_folder: str,
         published_folder: str,
         calendar: Calendar | None = None,
+        rental_units: int | None = None,
     ):
         self.spark = spark
         self.staging_folder = staging_folder
         self.published_folder = published_folder
-        self.calendar = calendar or self._loaded_calendar()
+        stored = {} if calendar else self._stored_settings()
+        self.calendar = calendar or Calendar(date.fromisoformat(stored["first_day"]), stored["days"])
+        self.rental_units = stored.get("rental_units", 0) if rental_units is None else rental_units
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
+    def temporary(cls, spark: SparkSession, rental_units: int = 0) -> "Warehouse":
         """An empty warehouse in the shared scratch space, for trial runs."""
         folder = scratch_folder(spark, "warehouse")
-        return cls(spark, f"{folder}/staging", f"{folder}/published", DEFAULT_CALENDAR)
+        return cls(spark, f"{folder}/staging", f"{folder}/published", DEFAULT_CALENDAR, rental_units)
 
     @cached_property
     def month(self) -> Column:
         """The business month of a row's `calendar_key`. Facts and aggregates are stored by it."""
         return month_label(self.calendar.day_of("calendar_key"))
 
+    @property
+    def settings(self) -> dict:
+        """What the staged calendar notes on its batches, for later runs."""
+        extent = {"first_day": self.calendar.first_day.isoformat(), "days": self.calendar.days}
+        return {**extent, "rental_units": self.rental_units}
+
     def published(self, table: StarTable) -> Table:
         """The copy of a table that readers use, without audit columns."""
+        path = f"{self.published_folder}/{table.name}"
         partition = self.month if table is FACTS or isinstance(table, Aggregate) else None
-        return Table(self.spark, f"{self.published_folder}/{table.name}", table.schema, partition)
+        if key := _row_key(table):
+            return UpsertTable(self.spark, path, table.schema, key, partition)
+        return Table(self.spark, path, table.schema, partition)
 
     def staged(self, table: PlainTable) -> Table:
         """A table that staging keeps as it is."""
         return Table(self.spark, f"{self.staging_folder}/{table.name}", table.schema)
 
-    def staged_dimension(self, dimension: Dimension) -> StagingTable:
-        """Staging's copy of a versioned dimension."""
-        return StagingTable(self.spark, f"{self.staging_folder}/{dimension.name}", dimension.schema)
+    def staged_versions(self, table: Dimension | PlainTable) -> StagedVersions:
+        """Staging's copy of a versioned dimension or of the price table."""
+        path = f"{self.staging_folder}/{table.name}"
+        return StagedVersions(self.spark, path, table.schema, key=_row_key(table))
 
-    def staged_aggregate(self, aggregate: Aggregate) -> Table:
+    def staged_aggregate(self, aggregate: Aggregate) -> UpsertTable:
         """Staging's copy of an aggregate. Each row names the last batch of facts to reach it."""
+        path = f"{self.staging_folder}/{aggregate.name}"
         schema = StructType(aggregate.schema.fields + optional(last_batch_no=INT))
-        return Table(self.spark, f"{self.staging_folder}/{aggregate.name}", schema, self.month)
+        return UpsertTable(self.spark, path, schema, aggregate.grain, self.month)
 
     @cached_property
     def staged_lines(self) -> StagingTable:
@@ -159,24 +208,26 @@ class Warehouse:
         no stop can lose a line between the facts and the quarantine or leave it in both.
         """
         fields = FACT_SCHEMA.toNullable().fields + optional(product_type=TEXT) + REJECT_FIELDS
+        schema = StructType(fields + required(entries=BIGINT))
         path = f"{self.staging_folder}/{FACTS.name}"
-        return StagingTable(self.spark, path, StructType(fields), F.coalesce("reason", self.month))
+        return StagingTable(self.spark, path, schema, partition=F.coalesce("reason", self.month))
 
     def staged_months(self) -> list[str]:
         """The business months that have staged facts, in order."""
-        return [label for label in self.staged_lines.partitions if label not in REASONS]
+        return [label for label in self.staged_lines.partitions if label not in QUARANTINE]
 
     def staged_facts(self, batches: Collection[str] | None = None) -> DataFrame:
         """The staged facts, or those of some batches, with their audit columns."""
         facts = self.staged_lines.read(self.staged_months(), batches)
-        return facts.drop(*(item.name for item in REJECT_FIELDS))
+        return facts.drop(*(item.name for item in REJECT_FIELDS), "entries")
 
-    def describe(self, rows: DataFrame, *attributes: str) -> DataFrame:
+    def describe(self, rows: DataFrame, *attributes: str, is_increment: bool = False) -> DataFrame:
         """Add attributes to keyed rows, joining only the published dimensions that are needed.
 
         The calendar's date is called `tdate`. Rows with a `category_id` can ask for its key, and
-        facts for their revenue in `cents`.
+        facts for their revenue in `cents`. An increment meets only the members that it uses.
         """
+        keyed = rows
         if "cents" in attributes:
             rows = add_columns(rows, {"cents": to_cents("revenue")})
         for link, table in [*KEY_OWNERS.items(), ("category_id", CATEGORIES)]:
@@ -184,6 +235,8 @@ class Warehouse:
             wanted = [name for name in attributes if name in names and name not in rows.columns]
             if wanted and link in rows.columns:
                 members = self.published(table).read().toDF(*names).select(link, *wanted)
+                if is_increment and link in keyed.columns:
+                    members = for_batch(members, keyed, [link])
                 # Only the calendar has a fixed size; Spark measures the others.
                 rows = rows.join(F.broadcast(members) if table is CALENDAR else members, link)
         return rows
@@ -193,8 +246,13 @@ class Warehouse:
         columns = columns or READABLE_FACT
         return self.describe(rows, *columns).select(*columns)
 
-    def _loaded_calendar(self) -> Calendar:
-        notes = self.staged(CALENDAR).batches.get("initial")
-        if notes is None:
-            raise FileNotFoundError(f"No warehouse has been loaded at {self.staging_folder}")
-        return Calendar(date.fromisoformat(notes["first_day"]), notes["days"])
+    def _stored_settings(self) -> dict:
+        if notes := list(self.staged(CALENDAR).batches.values()):
+            return notes[-1]
+        raise FileNotFoundError(f"No warehouse has been loaded at {self.staging_folder}")
+
+
+def _row_key(table: StarTable) -> Sequence[str]:
+    if isinstance(table, Aggregate):
+        return table.grain
+    return [table.key] if isinstance(table, Dimension) else table.key

@@ -5,21 +5,23 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starforge.plans import dimension_loads, fact_loads, nightly
+from starforge.operators.mutations import union_all
+from starforge.plans import dimension_loads, fact_loads, nightly, repairs
 from starforge.plans.aggregate_loads import build_aggregate
-from starforge.plans.queries import RUN_TIMES, loaded_warehouse, warehouse_with_dimensions
+from starforge.plans.queries import LAST_RUN, RUN_TIMES, loaded_warehouse, warehouse_with_dimensions
 from starforge.plans.warehouse import REJECT_FIELDS, Warehouse
 from starforge.quality import reconciliation, source_checks, timeliness
 from starforge.session import run_together, scratch_folder
 from starforge.sources.edits import as_of
 from starforge.sources.extracts import open_extracts
-from starforge.sources.naming import headers, source_table
+from starforge.sources.naming import headers, lines, source_table
 from starforge.sources.schemas import LINES
 from starforge.sources.tables import Table
 from starforge.star.aggregates import CATEGORY_TOTALS, DAILY_SNAPSHOT
-from starforge.star.dimensions import PRODUCTS
-from starforge.star.facts import rejected_lines
+from starforge.star.dimensions import DIMENSIONS, PRODUCTS, Dimension
+from starforge.star.facts import match_lines, rejected_lines
 
 
 def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -89,7 +91,7 @@ def restart_daily_etl(
     nightly.run_night(sources, warehouse, first)
 
     # The second night stops with its product versions staged but not published.
-    states = dimension_loads.take_snapshot(as_of(sources, second), warehouse, second, PRODUCTS)
+    states = dimension_loads.take_snapshot(as_of(sources, second), warehouse, PRODUCTS)
     dimension_loads.stage_versions(warehouse, PRODUCTS, states, second)
     nightly.run_night(sources, reopened(), second)
 
@@ -99,3 +101,32 @@ def restart_daily_etl(
     fact_loads.publish_facts(warehouse)
     nightly.run_night(sources, reopened(), third)
     return reconciliation.load_status(reopened())
+
+
+def refuse_orphan_facts(
+    spark: SparkSession, source_dir: str, run_time: datetime = LAST_RUN
+) -> DataFrame:
+    """A drill for the foreign keys: offer recovered facts before their new members are published.
+
+    The first load's facts are offered, then the recovered ones, and those twice more once the
+    members are there. Returns what each offer found missing in each dimension, and what came of it.
+    """
+    sources = open_extracts(spark, source_dir)
+    warehouse, edited = warehouse_with_dimensions(sources, run_time), as_of(sources)
+    known = fact_loads.staged_members(sources, warehouse)
+    matched = match_lines(lines(sources), headers(sources), known)
+    first = fact_loads.stage_lines(warehouse, matched, run_time, "initial")
+
+    def stage_new_members(dimension: Dimension) -> None:
+        members = dimension_loads.take_snapshot(edited, warehouse, dimension)
+        dimension_loads.stage_versions(warehouse, dimension, members, run_time, new_only=True)
+
+    run_together(spark, [partial(stage_new_members, each) for each in DIMENSIONS])
+    known = fact_loads.staged_members(edited, warehouse)
+    recovered = repairs.stage_retried_lines(edited, warehouse, run_time, known)
+
+    offers = [reconciliation.offer_batch(warehouse, batch) for batch in (first, recovered)]
+    run_together(spark, [partial(dimension_loads.publish_versions, warehouse, d) for d in DIMENSIONS])
+    offers += [reconciliation.offer_batch(warehouse, recovered) for _ in range(2)]
+    numbered = enumerate(offers, start=1)
+    return union_all(rows.select(F.lit(no).alias("offer_no"), "*") for no, rows in numbered)

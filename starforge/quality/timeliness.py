@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.functions.dates import month_number
+from starforge.operators.keys import number_rows
 from starforge.plans.fact_loads import LOOKBACK_DAYS
 from starforge.sources.naming import source_table
 from starforge.sources.schemas import HEADERS
@@ -36,15 +36,16 @@ def arrival_lags(transactions: DataFrame, lookback_days: int = LOOKBACK_DAYS) ->
 def month_coverage(transactions: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Every month of the calendar in the order of its label, with its days and transactions."""
     per_day = transactions.groupBy(F.col("tdate").alias("full_date")).count()
-    month_no = month_number("full_date") - month_number(F.lit(calendar.first_day)) + 1
-    return (
+    months = (
         calendar.table(transactions.sparkSession)
         .join(per_day, "full_date", "left")
-        .groupBy("month_year", month_no.alias("month_no"))
+        .groupBy("month_year")
         .agg(
             F.count("*").cast("int").alias("calendar_days"),
             F.coalesce(F.sum("count"), F.lit(0)).alias("transactions"),
             F.count("count").cast("int").alias("active_days"),
         )
-        .orderBy("month_year")
     )
+    numbered = number_rows(months, "month_no", ["month_year"])
+    columns = ["month_year", F.col("month_no").cast("int"), *months.columns[1:]]
+    return numbered.select(columns).orderBy("month_year")

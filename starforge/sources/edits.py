@@ -4,14 +4,17 @@ An edit holds the whole row after it, so a null is a value and an unknown id is
 time an id holds its last edit so far, or else its row in the master table.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import timestamp
-from starforge.operators.mutations import latest, union_all
+from starforge.operators.mutations import latest, union_all, upsert
 from starforge.operators.spans import until_next
+from starforge.session import materialized
 from starforge.sources.extracts import Sources
 from starforge.sources.schemas import EDIT_LOG, SCHEMAS
 
@@ -52,24 +55,30 @@ def edits_of(log: DataFrame, table: str) -> DataFrame:
     )
 
 
-def apply_edits(master: DataFrame, edits: DataFrame, table: str) -> DataFrame:
-    """Each id's last row, with the `edited_at` and `editid` that made it, null if none did.
+def as_of(sources: Sources, moment: datetime | None = None) -> Sources:
+    """The sources with their master tables as they stood at `moment`, or after all edits."""
+    return _with_edits(sources, _last_edits(sources, moment))
 
-    Applying the same or older edits to the result changes nothing.
-    """
-    return latest(union_all([master, edits]), [id_column(table)], EDIT_ORDER)
 
+@contextmanager
+def stored_as_of(sources: Sources, moment: datetime) -> Iterator[Sources]:
+    """Like `as_of`, but the log is replayed only once, however often the block reads the tables."""
+    with materialized(_last_edits(sources, moment)) as last_edits:
+        yield _with_edits(sources, last_edits)
+
+
+def _last_edits(sources: Sources, moment: datetime | None) -> DataFrame:
+    log = sources[EDIT_LOG]
+    if moment is not None:
+        log = log.where(F.col("edited_at") <= timestamp(moment))
+    return latest(log, ["sourcetable", "sourceid"], EDIT_ORDER)
 
-def as_of(sources: Sources, moment: datetime | None = None) -> Sources:
-    """The sources with their master tables as they stood at `moment`, or after all edits."""
 
+def _with_edits(sources: Sources, last_edits: DataFrame) -> Sources:
     def open_table(name: str) -> DataFrame:
         if name not in EDITED_COLUMNS:
             return sources[name]
-        edits = edits_of(sources[EDIT_LOG], name)
-        if moment is not None:
-            edits = edits.where(F.col("edited_at") <= timestamp(moment))
-        return apply_edits(sources[name], edits, name).drop(*EDIT_ORDER)
+        return upsert(sources[name], edits_of(last_edits, name), [id_column(name)])
 
     return Sources(sources.spark, open_table)
 

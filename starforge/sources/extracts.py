@@ -4,19 +4,15 @@ from collections.abc import Callable, Iterable, Mapping
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starforge.errors import SchemaMismatch
-from starforge.operators.joins import broadcast_limit
+from starforge.operators.sieves import Sieve, id_sieve
 from starforge.session import run_together
 from starforge.sources.schemas import CATALOGUES, EDIT_LOG, HEADERS, LINES, SCHEMAS
 from starforge.sources.tables import no_rows
 
 OPERATIONAL_TABLES = tuple(name for name in SCHEMAS if name != EDIT_LOG)
 
-# What a row adds to a broadcast besides the characters of its key.
-BYTES_PER_KEY = 24
-
 
 class Sources:
     """The source tables by name. Each is opened when a job first asks for it."""
@@ -37,29 +33,13 @@ class Sources:
         return self.replacing({name: self[name].where(condition) for name in HEADERS.values()})
 
     def narrowed_to(self, rows: DataFrame) -> "Sources":
-        """Shed headers and lines that can't share a `tid` and `product_type` with any of `rows`.
-
-        The range of the tids goes to the scans, which skip older files where tids rise over time.
-        If the tids measure little enough to broadcast, they also filter the rows before a shuffle.
-        """
-        key_bytes = F.sum(F.octet_length("tid") + BYTES_PER_KEY)
-        measured = rows.groupBy("product_type").agg(F.min("tid"), F.max("tid"), key_bytes).collect()
-        extents = {side: extent for side, *extent in measured}
-        sides = {name: side for feeds in (HEADERS, LINES) for side, name in feeds.items()}
-
-        def open_table(name: str) -> DataFrame:
-            if name not in sides:
-                return self[name]
-            if sides[name] not in extents:
-                return no_rows(self.spark, SCHEMAS[name])
-            lowest, highest, size = extents[sides[name]]
-            in_range = self[name].where(F.col("tid").between(lowest, highest))
-            if size > broadcast_limit(self.spark):
-                return in_range
-            tids = rows.where(F.col("product_type") == sides[name]).select("tid")
-            return in_range.join(F.broadcast(tids), "tid", "left_semi")
-
-        return Sources(self.spark, open_table)
+        """Shed nearly all headers and lines whose `tid` none of `rows` has, before any shuffle."""
+        return self.sifted(id_sieve(rows, "tid"))
+
+    def sifted(self, sieve: Sieve) -> "Sources":
+        """The same sources with only the headers and lines that pass a sieve."""
+        feeds = [*HEADERS.values(), *LINES.values()]
+        return Sources(self.spark, lambda name: sieve(self[name]) if name in feeds else self[name])
 
     def only(self, product_type: str) -> "Sources":
         """Only the sales or only the rentals. The other side's tables then needn't exist."""

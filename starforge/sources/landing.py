@@ -70,15 +70,19 @@ def _first_missing_value(columns: list[str]) -> Column:
 
 
 def _account_for_rows(extracts: Sources, zone: LandingZone) -> DataFrame:
+    """Each figure is counted on its own, so a lost row shows as a sum that doesn't add up."""
+
+    def repeats(name: str) -> DataFrame:
+        rows = extracts[name]
+        return rows.exceptAll(rows.distinct()) if name in HEADERS.values() else rows.limit(0)
+
     grid = {
         name: {
             "rows_read": extracts[name],
+            "repeats": repeats(name),
             "quarantined": zone.quarantine(name).read(),
             "landed": zone.table(name).read(),
         }
         for name in OPERATIONAL_TABLES
     }
-    repeats = F.col("rows_read") - F.col("quarantined") - F.col("landed")
-    return count_grid("table_name", grid).select(
-        "table_name", "rows_read", repeats.alias("repeats"), "quarantined", "landed"
-    )
+    return count_grid("table_name", grid)

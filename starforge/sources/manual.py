@@ -9,8 +9,10 @@ from pyspark.sql.types import StructType
 
 from starforge.errors import SchemaMismatch
 from starforge.functions.types import TEXT, optional
+from starforge.operators.constraints import broken_keys
+from starforge.operators.sieves import sift
 from starforge.sources.landing import LandingZone
-from starforge.sources.schemas import SCHEMAS
+from starforge.sources.schemas import MASTER_IDS, SCHEMAS
 from starforge.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -36,11 +38,17 @@ def entered_rows(
 def append_text_rows(text_rows: DataFrame, zone: LandingZone, name: str, batch: str) -> int:
     """Convert text rows to a source's types and append them to its table, once per `batch`.
 
-    Rows with a value that doesn't convert go to `refused_rows` instead. Returns their number.
+    Rows with a value that doesn't convert go to `refused_rows` instead, and so do master rows whose
+    id is missing, taken or given twice. Returns their number.
     """
     typed = {item.name: F.col(item.name).try_cast(item.dataType) for item in SCHEMAS[name]}
     failures = [F.when(F.col(each).isNotNull() & typed[each].isNull(), each) for each in typed]
-    checked = text_rows.withColumn("bad_columns", F.concat_ws(", ", *failures)).hint("rebalance")
+    if key := MASTER_IDS.get(name):
+        ids = sift(zone.table(name).read(), text_rows, [key]).select(key).union(text_rows.select(key))
+        text_rows = text_rows.join(broken_keys(ids, [key]), key, "left")
+        failures.append(F.when(F.isnull(key) | F.isnotnull("row_count"), key))
+    bad_columns = F.concat_ws(", ", *failures).alias("bad_columns")
+    checked = text_rows.select("*", bad_columns).drop("row_count").hint("rebalance")
     converts = F.col("bad_columns") == ""
     refusals = refused_rows(zone, name)
     refusals.append(checked.where(~converts), batch)

@@ -58,3 +58,10 @@ RENTAL = "Rental"
 CATALOGUES = {SALES: "product", RENTAL: "rentalproducts"}
 HEADERS = {SALES: "salestransaction", RENTAL: "rentaltransaction"}
 LINES = {SALES: "soldvia", RENTAL: "rentvia"}
+
+# The id of each master table.
+MASTER_IDS = {
+    name: schema.names[0]
+    for name, schema in SCHEMAS.items()
+    if name not in (*HEADERS.values(), *LINES.values(), EDIT_LOG)
+}

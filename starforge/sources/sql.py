@@ -75,12 +75,13 @@ HEADERS = f"(SELECT DISTINCT * FROM {HEADER_ROWS})"
 
 LINES = """(
     SELECT tid, productid, 'Sales' AS product_type, 'soldvia' AS source_table,
-        'Sales' AS revenue_type, noofitems AS quantity, noofitems AS units_sold
+        'Sales' AS revenue_type, noofitems AS quantity, noofitems AS units_sold,
+        posted_at AS line_posted_at
     FROM soldvia
     UNION ALL
     SELECT tid, productid, 'Rental', 'rentvia',
         CASE rentaltype WHEN 'D' THEN 'Rental, Daily' WHEN 'W' THEN 'Rental, Weekly' END,
-        duration, 0
+        duration, 0, posted_at
     FROM rentvia)"""
 
 

@@ -10,7 +10,7 @@ import json
 import uuid
 from collections import Counter
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,8 +22,20 @@ from starforge.operators.mutations import conform
 
 PARTITION = "part"
 
-# Batches without notes are forgotten after this many more, to keep a stream's manifests small.
-BATCHES_REMEMBERED = 10_000
+MAX_WRITES_PER_PARTITION = 64
+
+
+class MicroBatch(NamedTuple):
+    """A batch of a stream. They come in order, so a table keeps only each stream's last number."""
+
+    stream: str
+    number: int
+
+    def __str__(self) -> str:
+        return f"{self.stream}-{self.number}"
+
+
+Batch = str | MicroBatch
 
 
 class Slice(NamedTuple):
@@ -41,6 +53,7 @@ class Contents:
     schema: StructType | None
     slices: list[Slice] = field(default_factory=list)
     batches: dict[str, dict] = field(default_factory=dict)
+    streams: dict[str, int] = field(default_factory=dict)
 
     @property
     def partitions(self) -> list[str]:
@@ -52,6 +65,19 @@ class Contents:
         counts = Counter(piece.partition for piece in self.slices)
         return [label for label, count in counts.items() if count > writes]
 
+    def only(
+        self, partitions: Collection[str] | None = None, batches: Collection[Batch] | None = None
+    ) -> "Contents":
+        """The part that lies in some partitions, or that some batches wrote."""
+        names = None if batches is None else set(map(str, batches))
+        slices = [
+            piece
+            for piece in self.slices
+            if (partitions is None or piece.partition in partitions)
+            and (names is None or piece.batch in names)
+        ]
+        return replace(self, slices=slices)
+
 
 class Table:
     """A Parquet table at `path`.
@@ -75,20 +101,31 @@ class Table:
         self._version = 0
         self._contents = Contents(schema)
 
+    @property
+    def version(self) -> int:
+        """How many commits the table has had."""
+        if not self._version:
+            names = self._manifests.names("*.json")
+            return int(names[-1].removesuffix(".json")) if names else 0
+        version = self._version
+        while self._manifests.has(_manifest_name(version + 1)):
+            version += 1
+        return version
+
     @property
     def contents(self) -> Contents:
         """The latest committed state."""
-        version = self._latest_version()
+        version = self.version
         if version != self._version:
             stored = json.loads(self._manifests.read_text(_manifest_name(version)))
-            slices = [Slice(*piece) for piece in stored["slices"]]
-            schema = StructType.fromJson(stored["schema"])
-            self._contents, self._version = Contents(schema, slices, stored["batches"]), version
+            slices = [Slice(*piece) for piece in stored.pop("slices")]
+            schema = StructType.fromJson(stored.pop("schema"))
+            self._contents, self._version = Contents(schema, slices, **stored), version
         return self._contents
 
     @property
     def batches(self) -> dict[str, dict]:
-        """The ids of the batches applied so far, in order, with what their jobs noted on them."""
+        """The named batches applied so far, in order, with what their jobs noted on them."""
         return self.contents.batches
 
     @property
@@ -96,18 +133,22 @@ class Table:
         """The labels of the committed partitions, in order."""
         return self.contents.partitions
 
+    @property
+    def crowded_partitions(self) -> list[str]:
+        """The labels of the partitions that have gathered too many writes."""
+        return self.contents.written_more_than(MAX_WRITES_PER_PARTITION)
+
+    def has_applied(self, batch: Batch) -> bool:
+        """Whether a batch has been committed, however long ago."""
+        if isinstance(batch, MicroBatch):
+            return batch.number <= self.contents.streams.get(batch.stream, -1)
+        return batch in self.batches
+
     def read(
-        self, partitions: Collection[str] | None = None, batches: Collection[str] | None = None
+        self, partitions: Collection[str] | None = None, batches: Collection[Batch] | None = None
     ) -> DataFrame:
         """The committed rows, or those of some partitions or batches. Later commits don't show."""
-        contents = self.contents
-        slices = [
-            piece
-            for piece in contents.slices
-            if (partitions is None or piece.partition in partitions)
-            and (batches is None or piece.batch in batches)
-        ]
-        return self.read_draft(Contents(contents.schema, slices))
+        return self.read_draft(self.contents.only(partitions, batches))
 
     def read_draft(self, draft: Contents) -> DataFrame:
         """The rows of a write, to check them before committing."""
@@ -148,16 +189,24 @@ class Table:
         self,
         draft: Contents,
         replacing: Collection[str] = (),
-        batches: Mapping[str, dict] | None = None,
+        batches: Mapping[Batch, dict] | None = None,
+        forgetting: Collection[str] = (),
     ) -> None:
-        """Show a draft to readers, in place of the partitions `replacing`, and note its batches."""
+        """Show a draft to readers, in place of the partitions `replacing`, and note its batches.
+
+        The draft counts as the first batch's. The notes on the batches `forgetting` are dropped.
+        """
         contents = self.contents
         kept = [piece for piece in contents.slices if piece.partition not in replacing]
         if kept and draft.schema != contents.schema:
             raise SchemaMismatch(f"The new rows of {self.path} are unlike those that it keeps")
-        self._switch_to(draft, batches or {}, Contents(draft.schema, kept, contents.batches))
+        notes = {name: noted for name, noted in contents.batches.items() if name not in forgetting}
+        if batches:
+            tag = str(next(iter(batches)))
+            draft = replace(draft, slices=[piece._replace(batch=tag) for piece in draft.slices])
+        self._switch_to(draft, batches or {}, replace(contents, slices=kept, batches=notes))
 
-    def commit_anew(self, draft: Contents, batches: Mapping[str, dict] | None = None) -> None:
+    def commit_anew(self, draft: Contents, batches: Mapping[Batch, dict] | None = None) -> None:
         """Make a draft the whole table, forgetting all earlier rows and batches."""
         self._switch_to(draft, batches or {}, Contents(draft.schema))
 
@@ -167,26 +216,32 @@ class Table:
 
     def declare(self) -> None:
         """Create the table empty, with its declared schema, unless it exists."""
-        if not self._latest_version():
+        if not self.version:
             self.commit_anew(Contents(self._declared))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
         self.commit_anew(self.write(rows))
 
-    def append(self, rows: DataFrame, batch: str) -> None:
-        """Add rows by column name, unless a batch with this id was applied before."""
-        self.replace_partitions(rows, (), batch)
+    def append(self, rows: DataFrame, batch: Batch) -> None:
+        """Add rows by column name, unless this batch was applied before."""
+        if not self.has_applied(batch):
+            self.tidy()
+            self.replace_partitions(rows, (), batch)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], batch: str) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], batch: Batch) -> None:
         """Put `rows` in place of some partitions, unless this batch was applied before."""
-        contents = self.contents
-        if batch in contents.batches:
+        if self.has_applied(batch):
             return
-        if self._declared is None and contents.schema is not None:
-            rows = conform(rows, contents.schema)
+        if self._declared is None and self.contents.schema is not None:
+            rows = conform(rows, self.contents.schema)
         self.commit(self.write(rows), partitions, {batch: {}})
 
+    def tidy(self) -> None:
+        """Merge the writes of each crowded partition into one, which bounds files and manifest."""
+        if crowded := self.crowded_partitions:
+            self.commit(self.write(self.read_draft(self.contents.only(crowded))), crowded)
+
     def unused_folders(self) -> list[str]:
         """Folders that the committed table doesn't use, for a retention policy to dispose of.
 
@@ -196,26 +251,15 @@ class Table:
         data = Folder(self.spark, f"{self.path}/data")
         return [f"{data.path}/{name}" for name in data.names() if name not in used]
 
-    def _switch_to(self, draft: Contents, batches: Mapping[str, dict], kept: Contents) -> None:
-        batch = next(iter(batches)) if len(batches) == 1 else None
-        history = [*{**kept.batches, **batches}.items()]
-        older = [(name, notes) for name, notes in history[:-BATCHES_REMEMBERED] if notes]
+    def _switch_to(self, draft: Contents, batches: Mapping[Batch, dict], kept: Contents) -> None:
+        named = {batch: notes for batch, notes in batches.items() if isinstance(batch, str)}
         manifest = {
             "schema": draft.schema.jsonValue(),
-            "slices": kept.slices + [piece._replace(batch=batch) for piece in draft.slices],
-            "batches": dict(older + history[-BATCHES_REMEMBERED:]),
+            "slices": kept.slices + draft.slices,
+            "batches": kept.batches | named,
+            "streams": kept.streams | dict(batch for batch in batches if batch not in named),
         }
-        name = _manifest_name(self._latest_version() + 1)
-        self._manifests.create_text(name, json.dumps(manifest))
-
-    def _latest_version(self) -> int:
-        if not self._version:
-            names = self._manifests.names("*.json")
-            return int(names[-1].removesuffix(".json")) if names else 0
-        version = self._version
-        while self._manifests.has(_manifest_name(version + 1)):
-            version += 1
-        return version
+        self._manifests.create_text(_manifest_name(self.version + 1), json.dumps(manifest))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -1,6 +1,6 @@
 """The product, customer, store and category dimensions, and the price table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -22,8 +22,10 @@ _VALIDITY_FIELDS = required(valid_from=DATE, valid_until=DATE, status=TEXT)
 CATEGORY_SCHEMA = StructType(
     required(category_id=TEXT, category_key=BIGINT) + optional(category_name=TEXT)
 )
+# A price can change twice in a day, so its rows are told apart by the load that opened them.
+PRICE_KEY = ["product_key", "price_type", "load_no"]
 PRICE_SCHEMA = StructType(
-    required(product_key=BIGINT, price_type=TEXT, price=PRICE) + _VALIDITY_FIELDS
+    required(product_key=BIGINT, price_type=TEXT, load_no=INT, price=PRICE) + _VALIDITY_FIELDS
 )
 
 # Each kind of price, with the type of product that has it and the catalogue column that holds it.
@@ -118,14 +120,16 @@ STORES = Dimension(
 DIMENSIONS = (PRODUCTS, CUSTOMERS, STORES)
 
 
-def categories(products: DataFrame, newest_by: str, existing: DataFrame | None = None) -> DataFrame:
+def categories(
+    products: DataFrame, newest_by: Sequence[str], existing: DataFrame | None = None
+) -> DataFrame:
     """One keyed row per category of a versioned product dimension, under its newest name.
 
     Categories are told apart by id alone, so a rename can't double the facts joined to them.
     Those in `existing` keep their keys.
     """
-    names = products.select("category_id", "category_name", newest_by)
-    named = latest(names, ["category_id"], [newest_by]).drop(newest_by)
+    names = products.select("category_id", "category_name", *newest_by)
+    named = latest(names, ["category_id"], newest_by).drop(*newest_by)
     keyed = assign_keys(named, "category_key", ["category_id"], existing)
     if existing is not None:
         keyed = update_from(keyed, existing.select("category_id", "category_key"), ["category_id"])

@@ -1,6 +1,6 @@
 """Revenue facts: pricing sale and rental lines, and deciding which of them the warehouse takes."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from starforge.functions.logic import all_of
 from starforge.functions.money import fits_a_fact, from_cents, to_cents
 from starforge.functions.types import BIGINT, INT, LINE_REVENUE, TEXT, WIDE_LINE_REVENUE, required
 from starforge.operators.joins import broadcast_if_small
+from starforge.operators.sieves import for_batch
 from starforge.operators.spans import lookup
 from starforge.sources.extracts import Sources
 from starforge.sources.naming import PRODUCT, TRANSACTION, catalogue, headers, lines
@@ -66,7 +67,8 @@ class Members:
 
     Each table has one row per natural key, or one per natural key and span of business dates.
     All of its columns are passed on to the lines; Spark prunes those that a job doesn't use.
-    Lookups are simpler if the tables are known not to have `long_histories`.
+    Lookups are simpler if the tables are known not to have `long_histories`. A rental counts as
+    `rental_units` sold.
     """
 
     products: DataFrame
@@ -74,6 +76,13 @@ class Members:
     stores: DataFrame
     calendar: Calendar = DEFAULT_CALENDAR
     long_histories: bool = True
+    rental_units: int = 0
+
+    def for_batch(self, offered: DataFrame, transactions: DataFrame) -> "Members":
+        """Shed the products and customers that these lines and headers don't need, unless few."""
+        products = for_batch(self.products, offered, PRODUCT)
+        customers = for_batch(self.customers, transactions, ["customer_id"])
+        return replace(self, products=products, customers=customers)
 
 
 def source_members(sources: Sources, calendar: Calendar = DEFAULT_CALENDAR) -> Members:
@@ -152,7 +161,7 @@ def match_headers(transactions: DataFrame, members: Members) -> DataFrame:
 
 def match_products(offered: DataFrame, members: Members) -> DataFrame:
     """Look up each line's product, and price the line."""
-    return price_lines(offered, members.products, long_histories=members.long_histories)
+    return price_lines(offered, members.products, members.rental_units, members.long_histories)
 
 
 def match_lines(offered: DataFrame, transactions: DataFrame, members: Members) -> DataFrame:

@@ -68,7 +68,7 @@ def dim_category(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = open_extracts(spark, source_dir)
     older = PRODUCTS.members(sources).withColumn("generation", F.lit(1))
     newer = PRODUCTS.members(as_of(sources)).withColumn("generation", F.lit(2))
-    return categories(older.unionByName(newer), newest_by="generation")
+    return categories(older.unionByName(newer), newest_by=["generation"])
 
 
 def dim_product_price(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ def priced_lines(prices_at: str = UNEDITED, lines: str = LINES) -> str:
     """A subquery of the lines that have a header, a catalogue row and a known revenue type."""
     return f"""(
         SELECT tid, revenue_type, tdate, storeid AS store_id, customerid AS customer_id,
-            productid AS product_id, product_type, posted_at, quantity, units_sold,
+            productid AS product_id, product_type, posted_at, line_posted_at, quantity, units_sold,
             {UNIT_PRICE} AS unit_price,
             (quantity::DECIMAL(20, 0) * unit_price)::DECIMAL(18, 2) AS revenue
         FROM {lines}
@@ -106,7 +106,8 @@ CATEGORY_DIMENSION = f"""
 """
 
 
-def _by_price_type(products: str) -> str:
+def by_price_type(products: str) -> str:
+    """A subquery with one row for each kind of price that a catalogue row has, null or not."""
     return f"""(
         SELECT * EXCLUDE (price), productid AS product_id,
             unnest(CASE product_type WHEN 'Sales' THEN ['Unit Sales Price']
@@ -118,13 +119,13 @@ def _by_price_type(products: str) -> str:
 
 PRICE_TABLE = f"""
     SELECT product_id, product_type, price_type, price, {OPEN_VALIDITY}
-    FROM {_by_price_type(catalogue())} SEMI JOIN {products_at()} USING (product_id, product_type)
+    FROM {by_price_type(catalogue())} SEMI JOIN {products_at()} USING (product_id, product_type)
     WHERE price IS NOT NULL
 """
 
 _PRICE_STATES = f"""(
     SELECT product_id, product_type, price_type, price, day
-    FROM {_by_price_type(CATALOGUE_DAY_ENDS)})"""
+    FROM {by_price_type(CATALOGUE_DAY_ENDS)})"""
 
 PRICE_HISTORY = f"""
     SELECT product_id, product_type, price_type,

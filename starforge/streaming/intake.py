@@ -19,13 +19,15 @@ from starforge.functions.types import (
     required,
 )
 from starforge.operators.mutations import union_all
+from starforge.operators.sieves import for_batch, id_sieve
 from starforge.session import materialized
 from starforge.sources.extracts import Sources
 from starforge.sources.naming import both_sides, renamed, source_table
 from starforge.sources.schemas import HEADERS, SALES
-from starforge.sources.tables import Table
+from starforge.sources.tables import MicroBatch, Table
+from starforge.sources.upserts import UpsertTable
 from starforge.streaming.feeds import StreamJob
-from starforge.streaming.ledgers import add_to_totals, append_tidily, append_unseen
+from starforge.streaming.ledgers import add_to_totals, append_unseen
 
 HEADER_SCHEMA = StructType(
     required(source_table=TEXT, tid=TEXT)
@@ -64,10 +66,10 @@ class HeaderLanding(StreamJob):
         labelled = both_sides(arriving, HEADERS).withColumn("source_table", source_table(HEADERS))
         return labelled.select(*HEADER_SCHEMA.names)
 
-    def apply(self, rows: DataFrame, batch: str) -> None:
+    def apply(self, rows: DataFrame, batch: MicroBatch) -> None:
         self.land(rows, batch)
 
-    def land(self, rows: DataFrame, batch: str) -> DataFrame:
+    def land(self, rows: DataFrame, batch: MicroBatch) -> DataFrame:
         """Store a batch's first copies and return them."""
         return append_unseen(self.table, rows, ["tid", "source_table"], batch)
 
@@ -78,13 +80,13 @@ class HourlyIntake(StreamJob):
     def __init__(self, sources: Sources, folder: str):
         super().__init__(sources)
         self.landing = HeaderLanding(sources, folder)
-        by_month = month_label("hour_start")
-        self.table = Table(sources.spark, f"{folder}/hours", HOURLY_SCHEMA, by_month)
+        key, by_month = ["hour_start", "store_id"], month_label("hour_start")
+        self.table = UpsertTable(sources.spark, f"{folder}/hours", HOURLY_SCHEMA, key, by_month)
 
     def select(self, arriving: Sources) -> DataFrame:
         return self.landing.select(arriving)
 
-    def apply(self, rows: DataFrame, batch: str) -> None:
+    def apply(self, rows: DataFrame, batch: MicroBatch) -> None:
         first_copies = self.landing.land(rows, batch).withColumn("is_first", F.lit(True))
         is_first = F.col("is_first")
         is_late = F.to_date("posted_at") > F.col("tdate")
@@ -102,7 +104,7 @@ class HourlyIntake(StreamJob):
                 F.count_if(is_first & is_incomplete).alias("incomplete_transactions"),
             )
         )
-        add_to_totals(self.table, increments, ["hour_start", "store_id"], batch)
+        add_to_totals(self.table, increments, batch)
 
 
 class LineMatcher(StreamJob):
@@ -117,8 +119,8 @@ class LineMatcher(StreamJob):
         spark = sources.spark
         self.max_gap = max_gap
         self.landing = HeaderLanding(sources, folder)
-        by_month = month_label("line_posted_at")
-        self.waiting = Table(spark, f"{folder}/waiting", WAITING_SCHEMA, by_month)
+        key, by_month = ["tid", "line_posted_at"], month_label("line_posted_at")
+        self.waiting = UpsertTable(spark, f"{folder}/waiting", WAITING_SCHEMA, key, by_month)
         by_business_month = F.coalesce(month_label("tdate"), F.lit("undated"))
         self.table = Table(spark, f"{folder}/matched", MATCHED_SCHEMA, by_business_month)
 
@@ -127,17 +129,18 @@ class LineMatcher(StreamJob):
         sales = renamed(arriving[HEADERS[SALES]]).withColumn("source_table", F.lit(HEADERS[SALES]))
         return union_all([sale_lines, sales])
 
-    def apply(self, rows: DataFrame, batch: str) -> None:
+    def apply(self, rows: DataFrame, batch: MicroBatch) -> None:
         is_header = F.col("source_table").isNotNull()
         self.landing.land(rows.where(is_header).select(*HEADER_SCHEMA.names), batch)
-        months = self._months_within_reach(rows)
-        new_lines = rows.where(~is_header).select(*WAITING_SCHEMA.names)
-        offered = new_lines.unionByName(self.waiting.read(months))
-        with materialized(offered.join(self.landing.table.read(months), "tid", "left")) as paired:
+        months, sieve = self._months_within_reach(rows), id_sieve(rows, "tid")
+        new_lines = rows.where(~is_header).selectExpr(*WAITING_SCHEMA.names, "false AS waited")
+        waiting = self.waiting.read_sifted(sieve, months).selectExpr("*", "true AS waited")
+        known_headers = sieve(self.landing.table.read(months))
+        with materialized(new_lines.union(waiting).join(known_headers, "tid", "left")) as paired:
             in_time = F.abs(F.col("posted_at") - F.col("line_posted_at")) <= self._gap()
-            append_tidily(self.table, self._priced(paired.where(in_time)), batch)
+            self.table.append(self._priced(paired.where(in_time)), batch)
             headerless = paired.where(~is_header).select(*WAITING_SCHEMA.names)
-            self.waiting.replace_partitions(headerless, months, batch)
+            self.waiting.upsert(headerless, batch, withdrawing=paired.where("waited"))
 
     def _gap(self) -> Column:
         return F.make_dt_interval(secs=F.lit(self.max_gap.total_seconds()))
@@ -152,5 +155,6 @@ class LineMatcher(StreamJob):
 
     def _priced(self, matched: DataFrame) -> DataFrame:
         amounts = {"units_sold": F.col("quantity"), "revenue": F.col("quantity") * F.col("price")}
-        with_price = matched.join(renamed(self.sources["product"]), "product_id", "left")
+        products = for_batch(renamed(self.sources["product"]), matched, ["product_id"])
+        with_price = matched.join(products, "product_id", "left")
         return with_price.withColumns(amounts).select(*MATCHED_SCHEMA.names)

@@ -1,5 +1,6 @@
 """Running totals over arriving sale and rental lines. Headers and master tables are static."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,10 @@ from starforge.functions.types import BIGINT, DATE, TEXT, TOTAL, required
 from starforge.operators.mutations import sum_by, union_all
 from starforge.session import materialized
 from starforge.sources.extracts import Sources
-from starforge.sources.naming import lines
-from starforge.sources.tables import Table
+from starforge.sources.naming import both_sides, lines
+from starforge.sources.schemas import HEADERS
+from starforge.sources.tables import MicroBatch, Table
+from starforge.sources.upserts import UpsertTable
 from starforge.star.aggregates import (
     BASIC_MEASURES,
     DEFAULT_RULES,
@@ -24,7 +27,7 @@ from starforge.star.aggregates import (
 from starforge.star.calendar import DEFAULT_CALENDAR, Calendar
 from starforge.star.facts import source_facts, source_members
 from starforge.streaming.feeds import StreamJob
-from starforge.streaming.ledgers import add_to_totals, append_tidily, append_unseen, read_near
+from starforge.streaming.ledgers import add_to_totals, append_unseen, read_keys
 
 STORE_TRANSACTION = ["tid", *STORE_AND_DATE]
 
@@ -42,51 +45,58 @@ class FactSummary(StreamJob):
 
     def _facts(self, new_lines: DataFrame) -> DataFrame:
         nearby = self.sources.narrowed_to(new_lines)
-        return source_facts(nearby, source_members(nearby, self.calendar), new_lines)
+        members = source_members(nearby, self.calendar)
+        members = members.for_batch(new_lines, both_sides(nearby, HEADERS))
+        return source_facts(nearby, members, new_lines)
 
     def _transactions(self, new_lines: DataFrame) -> DataFrame:
         by_transaction = self._facts(new_lines).groupBy(*STORE_TRANSACTION)
         return by_transaction.agg(F.count("*").alias("num_lines"), F.sum("cents").alias("cents"))
 
-    def _table(self, name: str, **columns: DataType) -> Table:
+    def _ledger(self, name: str, **columns: DataType) -> Table:
         schema = StructType(required(**columns))
         return Table(self.sources.spark, f"{self.folder}/{name}", schema, month_label("tdate"))
 
+    def _summary(self, name: str, key: Sequence[str], **columns: DataType) -> UpsertTable:
+        path, schema = f"{self.folder}/{name}", StructType(required(**columns))
+        return UpsertTable(self.sources.spark, path, schema, key, month_label("tdate"))
+
 
 class CategoryRevenue(FactSummary):
     """Facts, units and revenue by day, category and revenue type."""
 
     @cached_property
-    def table(self) -> Table:
+    def table(self) -> UpsertTable:
         """The running totals."""
         grain = {"tdate": DATE, "category_id": TEXT, "revenue_type": TEXT}
-        return self._table("totals", **grain, facts=BIGINT, units_sold=BIGINT, revenue=TOTAL)
+        measures = {"facts": BIGINT, "units_sold": BIGINT, "revenue": TOTAL}
+        return self._summary("totals", list(grain), **grain, **measures)
 
-    def apply(self, rows: DataFrame, batch: str) -> None:
-        grain = ["tdate", "category_id", "revenue_type"]
-        groups = self._facts(rows).groupBy(*grain)
+    def apply(self, rows: DataFrame, batch: MicroBatch) -> None:
+        groups = self._facts(rows).groupBy(*self.table.key)
         increments = groups.agg(
             F.count("*").alias("facts"),
             F.sum("units_sold").alias("units_sold"),
             total().alias("revenue"),
         )
-        add_to_totals(self.table, increments, grain, batch)
+        add_to_totals(self.table, increments, batch)
 
 
 class DailySnapshot(FactSummary):
     """The daily store snapshot. A ledger of tids makes a split transaction count once."""
 
     @cached_property
-    def table(self) -> Table:
+    def table(self) -> UpsertTable:
         """The snapshot."""
-        return self._table("snapshot", store_id=TEXT, tdate=DATE, **BASIC_MEASURES)
+        grain = {"store_id": TEXT, "tdate": DATE}
+        return self._summary("snapshot", STORE_AND_DATE, **grain, **BASIC_MEASURES)
 
     @cached_property
     def counted(self) -> Table:
         """The transactions that the snapshot has counted."""
-        return self._table("counted", store_id=TEXT, tdate=DATE, tid=TEXT)
+        return self._ledger("counted", store_id=TEXT, tdate=DATE, tid=TEXT)
 
-    def apply(self, rows: DataFrame, batch: str) -> None:
+    def apply(self, rows: DataFrame, batch: MicroBatch) -> None:
         with materialized(self._transactions(rows)) as transactions:
             seen = transactions.select(*STORE_TRANSACTION)
             first_seen = append_unseen(self.counted, seen, STORE_TRANSACTION, batch)
@@ -98,7 +108,7 @@ class DailySnapshot(FactSummary):
                     F.count("is_new").alias("num_transactions"),
                 )
             )
-            add_to_totals(self.table, increments, STORE_AND_DATE, batch, finish=with_average)
+            add_to_totals(self.table, increments, batch, finish=with_average)
 
 
 class ExpensiveTransactions(FactSummary):
@@ -118,19 +128,16 @@ class ExpensiveTransactions(FactSummary):
         super().__init__(sources, folder, calendar)
         self.rules = rules
         columns = dict(store_id=TEXT, tdate=DATE, tid=TEXT, num_lines=BIGINT)
-        self.table = self._table("listed", **columns, revenue=TOTAL)
-        self.subtotals = self._table("subtotals", **columns, cents=BIGINT)
+        self.table = self._summary("listed", STORE_TRANSACTION, **columns, revenue=TOTAL)
+        self.subtotals = self._ledger("subtotals", **columns, cents=BIGINT)
 
-    def apply(self, rows: DataFrame, batch: str) -> None:
-        append_tidily(self.subtotals, self._transactions(rows), batch)
+    def apply(self, rows: DataFrame, batch: MicroBatch) -> None:
+        self.subtotals.append(self._transactions(rows), batch)
         touched = self.subtotals.read(batches=[batch]).select(*STORE_TRANSACTION)
-        nearby = read_near(self.subtotals, touched, "tid")
-        subtotals = nearby.join(touched, STORE_TRANSACTION, "left_semi")
+        subtotals = read_keys(self.subtotals, touched, STORE_TRANSACTION)
         expensive = (
             sum_by(subtotals, STORE_TRANSACTION, "num_lines", "cents")
             .where(self.rules.is_expensive())
             .select(*STORE_TRANSACTION, "num_lines", from_cents(F.col("cents")).alias("revenue"))
         )
-        months = self.table.partitions_of(touched)
-        untouched = self.table.read(months).join(touched, STORE_TRANSACTION, "left_anti")
-        self.table.replace_partitions(untouched.unionByName(expensive), months, batch)
+        self.table.upsert(expensive, batch, withdrawing=touched)

@@ -1,5 +1,6 @@
 """Building small tables, and comparing results with expected rows or with SQL."""
 
+import json
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -74,3 +75,33 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def measured_rows(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """Count the rows `shuffled` and `written` during a block, from an event log in a new folder."""
+    folder.mkdir()
+    jvm, context, rows = spark._jvm, spark._jsc.sc(), Counter()
+    conf = context.getConf()
+    for name in ("spark.eventLog.compress", "spark.eventLog.rolling.enabled"):
+        conf.set(name, "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield rows
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / "log").read_text().splitlines()):
+        if metrics := event.get("Task Metrics"):
+            rows["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            rows["written"] += metrics["Output Metrics"]["Records Written"]

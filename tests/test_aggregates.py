@@ -41,7 +41,7 @@ def test_half_a_millionth_goes_away_from_zero(spark, sign):
     assert snapshot.first().avg_revenue_per_transaction == sign * Decimal("0.000313")
 
 
-@pytest.mark.parametrize("name", ["category_aggregate", "full_daily_snapshot"])
+@pytest.mark.parametrize("name", aggregates.aggregate_tables())
 def test_a_refreshed_aggregate_equals_a_rebuild(shop, name):
     shop.sell("T6", "2013-02-01", ("X1", 1))
     warehouse, aggregate = shop.warehouse(), aggregates.aggregate_tables()[name]

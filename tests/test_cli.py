@@ -5,8 +5,11 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from starforge import cli
+from starforge.errors import ValidationError
+from starforge.sources.landing import LandingZone
 from starforge.sources.schemas import SCHEMAS
 from tests.shop import noon
 from tests.support import arrow_table, bag, write_extracts
@@ -36,8 +39,11 @@ def test_a_warehouse_through_its_life(spark, shop, tmp_path):
     snapshot = "--aggregates full_daily_snapshot --featured-category Tents"
     run(f"nightly {tonight} --catch-up {snapshot}")
     run(f"refresh-dimensions --new-only {tonight}")
-    for command in ("refresh-facts --only Sales", "backfill", "retry"):
+    for command in ("refresh-prices", "refresh-facts --only Sales", "backfill", "retry"):
         run(f"{command} {tonight}")
+    run(f"late-lines {tonight} --rental-units 1")
+    run(f"extend-calendar 2024-01-01 {tonight}")
+    run(f"quarantine {layers}")
     run(f"compact {layers}")
     run(f"reload-month 201301 {tonight}")
     run(f"refresh-aggregates {layers} {snapshot}")
@@ -48,6 +54,30 @@ def test_a_warehouse_through_its_life(spark, shop, tmp_path):
     assert (revenue, featured) == (Decimal("637.01"), Decimal("537.01"))
     run(f"reconcile {tonight} --output {tmp_path}/counts")
     assert bag(spark.read.parquet(f"{tmp_path}/counts").select("dropped_rows")) == {(0,): 5}
+    run(f"export {layers} --export {tmp_path}/export")
+    assert spark.read.parquet(f"{tmp_path}/export/price").count() == 6
+
+
+def test_landed_rows_are_corrected_and_entered_by_hand(spark, shop, tmp_path):
+    zone, landing = LandingZone(spark, f"{tmp_path}/zone"), f"--landing {tmp_path}/zone"
+    zone.table("product").replace(shop.sources()["product"])
+    of_borealis = f"correct product {landing} --where \"vendorid = 'V2'\""
+    run(f"{of_borealis} --set productprice 'productprice * 2' --output {tmp_path}/matched")
+    with pytest.raises(PySparkException, match="does not fit"):
+        run(f"{of_borealis} --set productprice 1000000")
+    with pytest.raises(ValidationError, match="ids of product"):
+        run(f"{of_borealis} --set productid vendorid")
+    entries = "--row X4 Lamp 7 V1 TN --row X1 Taken 1 V1 TN --row X5 Rope cheap V1 TN"
+    run(f"enter product {landing} {entries} --output {tmp_path}/refused")
+
+    matched, refused = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("matched", "refused"))
+    assert bag(matched.select("productid")) == bag([("X2",), ("X3",)])
+    assert dict(refused.select("productid", "bad_columns").collect()) == {
+        "X1": "productid",
+        "X5": "productprice",
+    }
+    prices = dict(zone.table("product").read().select("productid", "productprice").collect())
+    assert prices == {"X1": 50, "X2": 200, "X3": Decimal("0.02"), "X4": 7}
 
 
 def test_streams_and_queries_agree(spark, shop, tmp_path):

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from starforge.errors import ValidationError
 from starforge.operators.versions import FIRST_DAY, OPEN_END
-from starforge.plans import dimension_loads, views
-from starforge.plans.warehouse import CATEGORIES
+from starforge.plans import dimension_loads, price_loads, views
+from starforge.plans.warehouse import CATEGORIES, PRICES
 from starforge.sources.edits import as_of
 from starforge.sources.tables import Table
 from starforge.star.dimensions import PRODUCTS
-from tests.shop import day, night, noon
+from tests.shop import OPENING_NIGHT, day, night, noon
 from tests.support import bag, frame
 
 PRICE = Decimal("50.00")
@@ -30,7 +30,7 @@ def refresh(shop, warehouse, run_time):
 def stage_rename(shop, warehouse):
     run_time = night("2013-02-01")
     shop.edit(noon("2013-02-01"), "product", "X1", "Clog", PRICE, "V1", "FW")
-    states = dimension_loads.take_snapshot(as_of(shop.sources()), warehouse, run_time, PRODUCTS)
+    states = dimension_loads.take_snapshot(as_of(shop.sources()), warehouse, PRODUCTS)
     dimension_loads.stage_versions(warehouse, PRODUCTS, states, run_time)
 
 
@@ -87,7 +87,7 @@ def test_new_members_are_appended_without_rewriting_the_others(shop, warehouse):
 
 
 def test_a_run_that_stops_before_publishing_is_finished_with_the_same_keys(shop, warehouse):
-    staged = warehouse.staged_dimension(PRODUCTS)
+    staged = warehouse.staged_versions(PRODUCTS)
     stage_rename(shop, warehouse)
     at_stop = staged.read()
     pending = at_stop.where("NOT loaded").select("product_name", "loaded_at")
@@ -104,10 +104,11 @@ def test_a_run_that_stops_before_publishing_is_finished_with_the_same_keys(shop,
     [({"product_key": 1}, "key pending twice"), ({"status": "C"}, "history of dim_product")],
 )
 def test_a_damaged_batch_is_not_published(shop, warehouse, damage, problem):
-    staged = warehouse.staged_dimension(PRODUCTS)
+    staged = warehouse.staged_versions(PRODUCTS)
     stage_rename(shop, warehouse)
-    damaged = staged.read().withColumns({name: F.lit(value) for name, value in damage.items()})
-    staged.commit(staged.write(damaged.drop("loaded")), replacing=staged.partitions)
+    pending = staged.read(batches=staged.pending).drop("loaded")
+    damaged = pending.withColumns({name: F.lit(value) for name, value in damage.items()})
+    staged.commit(staged.write(damaged), batches=staged.pending)
     with pytest.raises(ValidationError, match=problem):
         dimension_loads.publish_versions(warehouse, PRODUCTS)
     assert history(warehouse) == [("Boot", FIRST_DAY, OPEN_END, "C")]
@@ -142,3 +143,27 @@ def test_a_key_registry_continues_from_what_is_stored(spark, tmp_path):
         dimension_loads.register_keys(Table(spark, str(tmp_path), schema), offered, "key", batch_no)
     expected = [("b", 1, 1), ("d", 2, 1), ("a", 3, 2), ("c", 4, 2)]
     assert bag(Table(spark, str(tmp_path)).read()) == bag(expected)
+
+
+def test_prices_follow_renames_changes_and_gaps(shop, warehouse):
+    price_loads.load_prices(shop.sources(), warehouse, OPENING_NIGHT)
+    changes = [
+        (noon("2013-02-01"), "Boot", Decimal(60)),
+        (night("2013-02-01"), "Boot", PRICE),
+        (night("2013-03-01"), "Clog", PRICE),
+        (night("2013-04-01"), "Clog", None),
+    ]
+    for run_time, name, price in [*changes, changes[-1]]:
+        shop.edit(run_time, "product", "X1", name, price, "V1", "FW")
+        refresh(shop, warehouse, run_time)
+        price_loads.refresh_prices(as_of(shop.sources()), warehouse, run_time)
+    columns = ("product_name", "price", "valid_from", "valid_until", "status")
+    prices = warehouse.read_back(warehouse.published(PRICES).read(), *columns)
+    assert bag(prices.where("product_name IN ('Boot', 'Clog')")) == bag(
+        [
+            ("Boot", PRICE, FIRST_DAY, day("2013-01-31"), "N"),
+            ("Boot", 60, day("2013-02-01"), day("2013-01-31"), "N"),
+            ("Boot", PRICE, day("2013-02-01"), day("2013-02-28"), "N"),
+            ("Clog", PRICE, day("2013-03-01"), day("2013-03-31"), "N"),
+        ]
+    )

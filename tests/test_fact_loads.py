@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from starforge.errors import ValidationError
 from starforge.plans import dimension_loads, fact_loads, nightly, repairs
+from starforge.plans.line_records import quarantined_lines
 from starforge.plans.publishing import Release, publish_anew
 from starforge.plans.warehouse import CALENDAR, FACTS, PRICES, Warehouse
 from starforge.quality import reconciliation
 from starforge.sources.edits import as_of
+from starforge.sources.naming import headers, lines
 from starforge.star.calendar import Calendar
-from starforge.star.dimensions import DIMENSIONS
-from starforge.star.facts import priced_lines
+from starforge.star.dimensions import CUSTOMERS, DIMENSIONS
+from starforge.star.facts import match_lines, priced_lines
 from tests.shop import OPENING_NIGHT, day, night, noon
 from tests.support import bag
 
@@ -41,7 +43,7 @@ def added(warehouse):
 
 
 def quarantined(warehouse):
-    return bag(repairs.quarantined_lines(warehouse).select("tid", "reason"))
+    return bag(quarantined_lines(warehouse).select("tid", "reason"))
 
 
 def reopened(warehouse):
@@ -227,3 +229,65 @@ def test_a_month_is_reloaded_alone_and_may_end_up_empty(shop):
         assert added(warehouse) == bag(february)
     assert warehouse.published(FACTS).read().inputFiles() == january
     assert quarantined(warehouse) == bag([("T6", "bad_revenue")])
+
+
+def test_every_load_counts_rentals_as_the_first_load_was_told_to(spark, shop):
+    warehouse = Warehouse.temporary(spark, rental_units=1)
+    fact_loads.load_warehouse(shop.sources(), warehouse, OPENING_NIGHT)
+    shop.rent("T6", "2013-01-04", ("X1", "W", 5))
+    fact_loads.refresh_facts(shop.sources(), reopened(warehouse), night("2013-01-04"))
+    assert published(warehouse, "product_type", "units_sold")[("Rental", 1)] == 3
+
+
+def test_a_batch_with_orphans_waits_until_its_members_are_published(shop):
+    warehouse, run_time = shop.warehouse(), night("2013-01-04")
+    shop.tables["retail_customer"].append(("C3", "Cy", None))
+    shop.sell("T6", "2013-01-04", ("X1", 1), customer="C3")
+    sources = shop.sources()
+    dimension_loads.stage_versions(warehouse, CUSTOMERS, CUSTOMERS.members(sources), run_time)
+    known = fact_loads.staged_members(sources, warehouse)
+    matched = match_lines(lines(sources).where("tid = 'T6'"), headers(sources), known)
+    fact_loads.stage_lines(warehouse, matched, run_time, "retry")
+    with pytest.raises(ValidationError, match="fact_revenue.customer_key"):
+        fact_loads.finish_load(warehouse)
+    assert warehouse.published(FACTS).read().count() == 6 and warehouse.staged_lines.pending
+
+    dimension_loads.publish_versions(warehouse, CUSTOMERS)
+    fact_loads.finish_load(warehouse)
+    assert added(warehouse) == bag([("T6", 50)])
+
+
+def test_late_lines_are_reported_once_and_then_loaded_once(shop):
+    shop.sell("T6", "2013-03-01", ("X1", 1))
+    shop.sell("hopeless", "2013-03-01", ("X5", 1))
+    warehouse = shop.warehouse(with_facts=False)
+    fact_loads.refresh_facts(shop.sources(), warehouse, night("2013-03-01"))
+    twin, later = ("X1", "T6", 1, noon("2013-03-01")), noon("2013-03-02")
+    shop.tables["soldvia"] += [twin, twin, ("X2", "T1", 3, later), ("X5", "T6", 1, later)]
+
+    sizes = set()
+    for _ in range(2):
+        fact_loads.refresh_facts(shop.sources(), warehouse, night("2013-03-02"))
+        sizes.add(warehouse.staged_lines.read().count())
+    rejected, late = [("hopeless", "no_product")], [("T1", "late_line"), *[("T6", "late_line")] * 3]
+    assert len(sizes) == 1 and added(warehouse) == bag([("T6", 50)])
+    assert quarantined(warehouse) == bag(rejected + late)
+
+    for lines_taken in (4, 0):
+        report = repairs.append_late_lines(shop.sources(), warehouse, night("2013-03-02"))
+        assert report.count() == lines_taken
+    assert added(warehouse) == bag([("T1", 300), *[("T6", 50)] * 3])
+    assert quarantined(warehouse) == bag([*rejected, ("T6", "no_product")])
+
+
+def test_a_longer_calendar_takes_the_lines_past_its_old_end_once(shop):
+    for tid, tdate in (("T6", "2031-05-01"), ("T7", "2040-01-01"), ("T8", None)):
+        shop.sell(tid, tdate, ("X1", 1), ("X1", 1), posted="2013-01-03")
+    warehouse = shop.warehouse()
+    for last_day in ("2031-05-01", "2025-01-01"):
+        repairs.extend_calendar_to(shop.sources(), reopened(warehouse), OPENING_NIGHT, day(last_day))
+    assert added(warehouse) == {("T6", 50): 2}
+    assert quarantined(warehouse) == {("T7", "no_date"): 2, ("T8", "no_date"): 2}
+    calendar = reopened(warehouse).calendar
+    assert calendar.last_day == day("2031-05-01")
+    assert bag(warehouse.published(CALENDAR).read()) == bag(calendar.table(warehouse.spark))

@@ -13,15 +13,11 @@ from starforge.star import queries as star
 from starforge.star.aggregates import STORE_AND_DATE, full_snapshot
 from starforge.star.dimensions import product_members
 from starforge.star.facts import source_facts
-from tests.support import settings
+from tests.support import plan_of, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize(
     "query",
     [
@@ -29,6 +25,8 @@ def plan_of(rows) -> str:
         star.dim_product_price,
         star.find_unseen_names,
         star.backfill_price_history,
+        star.fact_revenue,
+        reports.local_revenue_as_of,
         reports.revenue_rollup,
         reports.top_products_by_category,
         reports.rent_then_buy,
@@ -43,15 +41,6 @@ def test_a_plan_needs_no_broadcast_single_task_or_python(spark, small_dir, query
     assert not re.findall("Broadcast|Cartesian|SinglePartition|Python", plan)
 
 
-@pytest.mark.parametrize("query", [star.fact_revenue, reports.local_revenue_as_of])
-def test_a_lookup_by_date_broadcasts_only_its_bounded_list_of_busy_members(spark, small_dir, query):
-    with settings(spark, NO_BROADCASTS):
-        plan = plan_of(query(spark, small_dir))
-    broadcast = re.findall(r"BroadcastExchange.*\n(?:\W*Filter.*\n)?\W*(\w+)", plan)
-    assert set(broadcast) == {"TakeOrderedAndProject"}
-    assert not re.findall("NestedLoop|Cartesian|SinglePartition|Python", plan)
-
-
 def test_a_joined_dimension_is_broadcast_only_below_the_size_limit(spark, small_dir):
     members = product_members(open_extracts(spark, small_dir))
     assert broadcast_if_small(members) is not members

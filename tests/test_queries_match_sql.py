@@ -39,6 +39,10 @@ EXACT = {
     plans.refresh_sales_facts: plans_sql.REFRESHED_SALES_FACTS,
     plans.refresh_revenue_facts: plans_sql.REFRESHED_REVENUE_FACTS,
     plans.daily_etl: plans_sql.NIGHTLY_FACTS,
+    plans.refresh_whole_star: plans_sql.WHOLE_STAR_FACTS,
+    plans.export_warehouse: plans_sql.EXPORT_SUMMARY,
+    plans.maintain_aggregates_nightly: plans_sql.MAINTAINED_AGGREGATES,
+    plans.extend_calendar: plans_sql.EXTENDED_CALENDAR,
     plans.catch_up_missed_nights: plans_sql.NIGHTS_CAUGHT_UP,
     plans.assign_customer_keys: plans_sql.CONSECUTIVE_CUSTOMER_KEYS,
     plans.build_category_aggregate: plans_sql.CATEGORY_TOTALS,
@@ -60,6 +64,7 @@ EXACT = {
     quality.reconcile_layer_counts: quality_sql.LAYER_COUNTS,
     quality.reconcile_revenue: quality_sql.DAILY_BALANCE,
     quality.restart_daily_etl: quality_sql.NIGHTLY_LOAD_STATUS,
+    quality.refuse_orphan_facts: plans_sql.ORPHAN_OFFERS,
     reports.revenue_rollup: reports_sql.REVENUE_ROLLUP,
     reports.revenue_type_mix: reports_sql.REVENUE_TYPE_MIX,
     reports.vendor_monthly_revenue: reports_sql.VENDOR_MONTHS,
@@ -135,3 +140,10 @@ def test_price_table_uses_the_keys_of_the_product_dimension(spark, source_dir):
     assert_matches_sql(prices, star_sql.PRICE_TABLE, source_dir, open_columns=["product_key"])
     member = ["product_id", "product_type", "product_key"]
     assert prices.join(star.dim_product(spark, source_dir), member, "left_anti").isEmpty()
+
+
+def test_refreshed_prices_have_one_key_for_each_product_version(spark, source_dir):
+    prices = plans.refresh_product_prices(spark, source_dir)
+    assert_matches_sql(prices, plans_sql.REFRESHED_PRICES, source_dir, open_columns=["product_key"])
+    keys = {(row.product_id, row.product_type, row.version_no): row.product_key for row in prices.collect()}
+    assert len(set(keys.values())) == len(keys) == prices.select("product_key").distinct().count()

@@ -1,5 +1,6 @@
 """Streams give the same tables whatever the batches, the order of arrival and the stops."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import count
@@ -8,18 +9,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starforge.errors import ValidationError
 from starforge.files import Folder
 from starforge.operators.constraints import audit_history
-from starforge.plans.repairs import quarantined_lines
-from starforge.plans.warehouse import FACTS
+from starforge.plans import aggregate_loads, dimension_loads
+from starforge.plans.line_records import quarantined_lines
+from starforge.plans.warehouse import CATEGORIES, FACTS
 from starforge.sources import tables
+from starforge.sources.edits import as_of
 from starforge.sources.schemas import EDIT_LOG, SCHEMAS
-from starforge.star.aggregates import STORE_AND_DATE, basic_snapshot
+from starforge.star.aggregates import DAILY_SNAPSHOT, STORE_AND_DATE, basic_snapshot
 from starforge.star.dimensions import PRODUCTS
 from starforge.star.facts import READABLE_FACT, source_facts
-from starforge.streaming import facts, intake, ledgers, masters, totals
+from starforge.streaming import facts, intake, masters, totals
 from starforge.streaming.feeds import Feed
-from tests.shop import day, noon
+from tests.shop import day, night, noon
 from tests.support import arrow_table, bag
 
 
@@ -136,15 +140,16 @@ def test_a_header_is_landed_and_counted_once_however_often_it_comes(shop, delive
 
 
 def test_a_long_running_ledger_stays_compact_and_still_knows_its_rows(shop, folder, monkeypatch):
-    monkeypatch.setattr(ledgers, "MAX_WRITES_PER_PARTITION", 2)
-    monkeypatch.setattr(tables, "BATCHES_REMEMBERED", 2)
+    monkeypatch.setattr(tables, "MAX_WRITES_PER_PARTITION", 2)
     job = intake.HeaderLanding(shop.sources(), folder)
     for number in range(5):
         shop.sell(f"N{number}", "2013-01-09")
-        first_copies = job.land(job.select(shop.sources()), str(number))
+        first_copies = job.land(job.select(shop.sources()), tables.MicroBatch("feed", number))
     assert bag(first_copies.select("tid")) == bag([("N4",)])
     assert job.table.read().count() == 10
-    assert (len(job.table.contents.slices), list(job.table.batches)) == (3, ["3", "4"])
+    contents = job.table.contents
+    assert (len(contents.slices), contents.batches, contents.streams) == (3, {}, {"feed": 4})
+    assert job.table.has_applied(tables.MicroBatch("feed", 0))
 
 
 def test_lines_and_headers_find_each_other_in_either_order(shop, deliveries, folder):
@@ -226,3 +231,66 @@ def test_live_facts_take_the_version_and_price_known_for_their_date(shop, delive
     assert quarantined_lines(warehouse).isEmpty()
     audit = audit_history(warehouse.published(PRODUCTS).read(), PRODUCTS.natural_key)
     assert audit.where("NOT is_sound").isEmpty()
+
+
+def test_a_checkpoint_is_the_same_under_another_spelling(shop, deliveries, folder):
+    class StopsAfterCommit(totals.CategoryRevenue):
+        def apply(self, rows, batch):
+            super().apply(rows, batch)
+            raise InterruptedError
+
+    with pytest.raises(StreamingQueryException):
+        deliveries.run(StopsAfterCommit(shop.sources(), folder), soldvia=shop.tables["soldvia"])
+    deliveries.feed = replace(deliveries.feed, checkpoint=f"file://{deliveries.feed.checkpoint}")
+    job = totals.CategoryRevenue(shop.sources(), folder)
+    deliveries.run(job)
+    assert sum(row.facts for row in job.table.read().collect()) == 4
+
+
+def test_a_new_checkpoint_takes_a_used_inbox_only_when_asked_to(shop, deliveries, folder):
+    job = totals.CategoryRevenue(shop.sources(), folder)
+    deliveries.run(job, soldvia=shop.tables["soldvia"])
+    (deliveries.folder / "checkpoint").rename(deliveries.folder / "earlier")
+    with pytest.raises(ValidationError, match="another checkpoint"):
+        deliveries.run(job)
+    deliveries.feed = replace(deliveries.feed, read_again=True)
+    deliveries.run(job)
+    assert sum(row.facts for row in job.table.read().collect()) == 8
+
+
+def test_a_long_running_fact_stream_keeps_its_manifests_small(shop, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_WRITES_PER_PARTITION", 1)
+    warehouse, sizes = shop.warehouse(with_facts=False), []
+    job = facts.RevenueFacts(shop.sources(), warehouse)
+    one_line = job.select(shop.sources()).where("tid = 'T1'")
+    for number in (0, 1, 2, 3, 0):
+        job.apply(one_line, tables.MicroBatch("feed", number))
+        layers = (job.table.contents, warehouse.published(FACTS).contents)
+        sizes += [len(layer.slices) + len(layer.batches) for layer in layers]
+        if number == 0:
+            aggregate_loads.refresh_aggregate(warehouse, DAILY_SNAPSHOT)
+    assert max(sizes) == 4 and warehouse.published(FACTS).read().count() == 4
+    assert bag(warehouse.published(DAILY_SNAPSHOT).read().select("total_revenue")) == {(400,): 1}
+
+
+def test_a_live_edit_is_dated_by_its_own_product_alone(shop, deliveries):
+    shop.edit(noon("2020-03-01"), "product", "X1", "Clog", Decimal(60), "V1", "FW")
+    shop.edit(noon("2013-01-15"), "product", "X2", "Dome", Decimal(90), "V2", "TN")
+    for number, name in enumerate("ABCD", start=1):
+        shop.edit(noon(f"2013-03-0{number}"), "category", "TN", name)
+    shop.sell("T6", "2013-02-02", ("X1", 1), ("X2", 1))
+    (far_ahead, *others), warehouse = shop.tables[EDIT_LOG], shop.warehouse(with_facts=False)
+    job = facts.LiveWarehouse(shop.sources(), warehouse)
+    deliveries.run(job, master_edits=[far_ahead])
+    deliveries.run(job, master_edits=others, soldvia=shop.tables["soldvia"][-2:])
+    loaded = warehouse.read_back(warehouse.published(FACTS).read(), "product_name", "revenue")
+    assert bag(loaded) == bag([("Boot", 50), ("Dome", 90)])
+    dimension_loads.refresh_categories(warehouse)
+    names = warehouse.published(CATEGORIES).read().select("category_name")
+    assert bag(names) == bag([("Footwear",), ("D",)])
+
+    shop.edit(noon("2013-04-01"), "product", "X3", "Stake", None, "V2", "TN")
+    run_time = night("2013-04-01")
+    dimension_loads.refresh_history(as_of(shop.sources(), run_time), warehouse, run_time)
+    current = warehouse.published(PRODUCTS).read().where("status = 'C'").collect()
+    assert sorted(row.product_name for row in current) == ["Clog", "Dome", "Stake", "Yurt"]

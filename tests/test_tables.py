@@ -11,7 +11,9 @@ from starforge.errors import SchemaMismatch
 from starforge.files import Folder
 from starforge.functions.types import INT, TEXT, required
 from starforge.session import materialize, materialized, scratch_folder
+from starforge.sources import tables
 from starforge.sources.tables import Table
+from starforge.sources.upserts import UpsertTable
 from tests.support import bag, frame
 
 SCHEMA = StructType(required(month=TEXT, amount=INT))
@@ -115,3 +117,19 @@ def test_rows_stored_for_one_block_are_gone_after_it(spark):
         assert rows.count() == 3
         assert set(shared.iterdir()) > before
     assert set(shared.iterdir()) == before
+
+
+def test_an_upsert_hides_earlier_rows_of_its_keys_before_and_after_tidying(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(tables, "MAX_WRITES_PER_PARTITION", 2)
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["month"])
+    table.upsert(rows(spark, ("01", 1), ("01", 2), ("02", 3), ("03", 4)), "a")
+    table.upsert(rows(spark, ("01", 5)), "b", withdrawing=rows(spark, ("01", 0), ("02", 0)))
+    table.upsert(rows(spark, ("01", 6), ("01", 6)), "c")
+    for writes in (3, 1):
+        table.upsert(rows(spark, ("02", 3)), "a")
+        assert bag(table.read()) == bag([("01", 6), ("01", 6), ("03", 4)])
+        assert bag(table.read_matching(rows(spark, ("02", 0), ("03", 0)))) == bag([("03", 4)])
+        assert len(table.contents.slices) == writes
+        table.tidy()
