@@ -78,7 +78,7 @@ ARGUMENTS = {
     "--calendar-start": dict(type=date.fromisoformat, default=DEFAULT_CALENDAR.first_day),
     "--calendar-days": dict(type=int, default=DEFAULT_CALENDAR.days),
     "--no-facts": dict(action="store_true", help="load only the calendar, dimensions and prices"),
-    "--rental-units": dict(type=int, help="units that a rental counts (default: as first loaded, or 0)"),
+    "--rental-units": dict(type=int, help="units that a rental counts (default: as first loaded)"),
     "--only": dict(choices=(SALES, RENTAL), help="load one side of the business"),
     "--new-only": dict(action="store_true", help="add new members, but no new versions"),
     "--catch-up": dict(action="store_true", help="run every night since the last logged one"),
@@ -161,7 +161,7 @@ def _import_text(spark: SparkSession, args: Namespace) -> None:
 
 @_command("correct", "table", "--landing", "--where", "--set", "--output")
 def _correct(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Set values on the rows of a landed table that meet a predicate, and list them as they were."""
+    """Set values on the rows of a landed table that meet a predicate, and list the old rows."""
     values = {column: F.expr(value) for column, value in args.set}
     return correct_rows(LandingZone(spark, args.landing), args.table, F.expr(args.where), values)
 

@@ -139,7 +139,7 @@ def stage_versions(
 def stage_dated_versions(
     warehouse: Warehouse, dimension: Dimension, spans: DataFrame, run_time: datetime
 ) -> None:
-    """Stage the versions that the dated states of a few members give, reading only those members."""
+    """Stage the versions that the dated states of a few members give, reading only those."""
     table = warehouse.staged_versions(dimension)
     stored = table.read_matching(spans, dimension.natural_key)
     states = beside_current(spans, stored, dimension.natural_key)

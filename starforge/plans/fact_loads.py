@@ -193,8 +193,8 @@ def batch_members(
 ) -> Members:
     """The `published_members` for one batch of lines. No large table of them is shuffled whole."""
     sold = offered.select(F.col("product_id").alias("productid"))
-    catalogues = {name: for_batch(sources[name], sold, sold.columns) for name in CATALOGUES.values()}
-    members = published_members(sources.replacing(catalogues), warehouse, after)
+    priced = {name: for_batch(sources[name], sold, sold.columns) for name in CATALOGUES.values()}
+    members = published_members(sources.replacing(priced), warehouse, after)
     return members.for_batch(offered, header_rows)
 
 

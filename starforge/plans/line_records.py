@@ -115,8 +115,8 @@ def quarantine_balance(
     """The distinct lines that are quarantined for these reasons, with their number of `copies`."""
     ledger = narrow(warehouse.staged_lines.read(reasons))
     details = (F.max(name).alias(name) for name in (*_HEADER_VALUES, "loaded_at"))
-    balance = ledger.groupBy(*LINE_COLUMNS, "reason").agg(F.sum("entries").alias("copies"), *details)
-    return balance.where("copies > 0")
+    by_line = ledger.groupBy(*LINE_COLUMNS, "reason")
+    return by_line.agg(F.sum("entries").alias("copies"), *details).where("copies > 0")
 
 
 def quarantined_lines(warehouse: Warehouse, reasons: Collection[str] = QUARANTINE) -> DataFrame:

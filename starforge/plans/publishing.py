@@ -47,12 +47,16 @@ def publish_pending(
     violations: Callable[[DataFrame], Mapping[str, DataFrame]],
 ) -> None:
     """Upsert the pending rows by key, unless they have `violations`, and mark them loaded."""
-    batches = {name: notes for name, notes in staged.pending.items() if name not in published.batches}
+    batches = {
+        name: {"closes": notes["closes"]}
+        for name, notes in staged.pending.items()
+        if not published.has_applied(name)
+    }
     if batches:
         changes = staged.read(batches=batches).select(*published.schema.names)
         steps = [lambda: require_none(violations(changes)), partial(published.write, changes)]
         _, draft = run_together(staged.spark, steps)
-        published.commit(draft, batches={name: {"closes": batches[name]["closes"]} for name in batches})
+        published.commit(draft, batches=batches)
     staged.mark_loaded()
     staged.tidy()
     published.tidy()

@@ -375,8 +375,8 @@ def extend_calendar(
     warehouse = loaded_warehouse(sources)
     is_new = ~warehouse.calendar.covers("full_date")
     repairs.extend_calendar_to(sources, warehouse, LAST_RUN, last_day)
-    facts = warehouse.describe(warehouse.published(FACTS).read(), "cents")
-    totals = facts.groupBy("calendar_key").agg(F.count("*").alias("facts"), total().alias("revenue"))
+    by_day = warehouse.describe(warehouse.published(FACTS).read(), "cents").groupBy("calendar_key")
+    totals = by_day.agg(F.count("*").alias("facts"), total().alias("revenue"))
     days = warehouse.published(CALENDAR).read()
     days = days.select("full_date", *days.drop("full_date").columns, is_new.alias("is_new"))
     return days.join(totals, "calendar_key", "left").select(days["*"], "facts", "revenue").fillna(0)

@@ -133,8 +133,9 @@ class StagedVersions(StagingTable, UpsertTable):
 
     def last_refreshed_at(self) -> datetime:
         """The latest run time at which a look at the whole source changed the table."""
-        times = [each["loaded_at"] for each in self.batches.values() if each.get("is_refresh", True)]
-        return max(map(datetime.fromisoformat, times), default=datetime.min)
+        refreshes = (notes for notes in self.batches.values() if notes.get("is_refresh", True))
+        times = (datetime.fromisoformat(notes["loaded_at"]) for notes in refreshes)
+        return max(times, default=datetime.min)
 
 
 class Warehouse:
@@ -156,15 +157,15 @@ class Warehouse:
         self.spark = spark
         self.staging_folder = staging_folder
         self.published_folder = published_folder
-        stored = {} if calendar else self._stored_settings()
-        self.calendar = calendar or Calendar(date.fromisoformat(stored["first_day"]), stored["days"])
-        self.rental_units = stored.get("rental_units", 0) if rental_units is None else rental_units
+        self.calendar, usual_units = (calendar, 0) if calendar else self._stored_settings()
+        self.rental_units = usual_units if rental_units is None else rental_units
 
     @classmethod
     def temporary(cls, spark: SparkSession, rental_units: int = 0) -> "Warehouse":
         """An empty warehouse in the shared scratch space, for trial runs."""
         folder = scratch_folder(spark, "warehouse")
-        return cls(spark, f"{folder}/staging", f"{folder}/published", DEFAULT_CALENDAR, rental_units)
+        layers = (f"{folder}/staging", f"{folder}/published")
+        return cls(spark, *layers, DEFAULT_CALENDAR, rental_units)
 
     @cached_property
     def month(self) -> Column:
@@ -246,10 +247,12 @@ class Warehouse:
         columns = columns or READABLE_FACT
         return self.describe(rows, *columns).select(*columns)
 
-    def _stored_settings(self) -> dict:
-        if notes := list(self.staged(CALENDAR).batches.values()):
-            return notes[-1]
-        raise FileNotFoundError(f"No warehouse has been loaded at {self.staging_folder}")
+    def _stored_settings(self) -> tuple[Calendar, int]:
+        notes = next(reversed(self.staged(CALENDAR).batches.values()), None)
+        if notes is None:
+            raise FileNotFoundError(f"No warehouse has been loaded at {self.staging_folder}")
+        calendar = Calendar(date.fromisoformat(notes["first_day"]), notes["days"])
+        return calendar, notes.get("rental_units", 0)
 
 
 def _row_key(table: StarTable) -> Sequence[str]:

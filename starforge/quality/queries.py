@@ -126,7 +126,8 @@ def refuse_orphan_facts(
     recovered = repairs.stage_retried_lines(edited, warehouse, run_time, known)
 
     offers = [reconciliation.offer_batch(warehouse, batch) for batch in (first, recovered)]
-    run_together(spark, [partial(dimension_loads.publish_versions, warehouse, d) for d in DIMENSIONS])
+    for dimension in DIMENSIONS:
+        dimension_loads.publish_versions(warehouse, dimension)
     offers += [reconciliation.offer_batch(warehouse, recovered) for _ in range(2)]
     numbered = enumerate(offers, start=1)
     return union_all(rows.select(F.lit(no).alias("offer_no"), "*") for no, rows in numbered)

@@ -44,7 +44,8 @@ def append_text_rows(text_rows: DataFrame, zone: LandingZone, name: str, batch:
     typed = {item.name: F.col(item.name).try_cast(item.dataType) for item in SCHEMAS[name]}
     failures = [F.when(F.col(each).isNotNull() & typed[each].isNull(), each) for each in typed]
     if key := MASTER_IDS.get(name):
-        ids = sift(zone.table(name).read(), text_rows, [key]).select(key).union(text_rows.select(key))
+        taken = sift(zone.table(name).read(), text_rows, [key])
+        ids = taken.select(key).union(text_rows.select(key))
         text_rows = text_rows.join(broken_keys(ids, [key]), key, "left")
         failures.append(F.when(F.isnull(key) | F.isnotnull("row_count"), key))
     bad_columns = F.concat_ws(", ", *failures).alias("bad_columns")

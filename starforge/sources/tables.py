@@ -229,7 +229,9 @@ class Table:
             self.tidy()
             self.replace_partitions(rows, (), batch)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], batch: Batch) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[str], batch: Batch
+    ) -> None:
         """Put `rows` in place of some partitions, unless this batch was applied before."""
         if self.has_applied(batch):
             return

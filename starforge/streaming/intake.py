@@ -138,7 +138,7 @@ class LineMatcher(StreamJob):
         known_headers = sieve(self.landing.table.read(months))
         with materialized(new_lines.union(waiting).join(known_headers, "tid", "left")) as paired:
             in_time = F.abs(F.col("posted_at") - F.col("line_posted_at")) <= self._gap()
-            self.table.append(self._priced(paired.where(in_time)), batch)
+            self.table.append(self.priced(paired.where(in_time)), batch)
             headerless = paired.where(~is_header).select(*WAITING_SCHEMA.names)
             self.waiting.upsert(headerless, batch, withdrawing=paired.where("waited"))
 
@@ -153,7 +153,8 @@ class LineMatcher(StreamJob):
         reached = rows.select(*ends).toDF("first", "last").distinct().select(months)
         return sorted({row[0] for row in reached.select(month_label("month")).collect()})
 
-    def _priced(self, matched: DataFrame) -> DataFrame:
+    def priced(self, matched: DataFrame) -> DataFrame:
+        """Lines that have their header, with their revenue; null for an unknown product."""
         amounts = {"units_sold": F.col("quantity"), "revenue": F.col("quantity") * F.col("price")}
         products = for_batch(renamed(self.sources["product"]), matched, ["product_id"])
         with_price = matched.join(products, "product_id", "left")

@@ -55,8 +55,8 @@ def test_a_sieve_keeps_every_wanted_id_and_its_ranges_skip_the_gaps(spark):
     in_range = ids.where(sieves.id_ranges(ids.where(is_wanted), "tid"))
     passed = sieves.sift(ids, ids.where(is_wanted), ["tid"])
     for kept in (in_range, passed):
-        wanted, others = kept.selectExpr(f"count_if({is_wanted})", f"count_if(NOT ({is_wanted}))").first()
-        assert wanted == 20_002 and others < 100
+        wanted, everything = kept.selectExpr(f"count_if({is_wanted})", "count(*)").first()
+        assert wanted == 20_002 and everything < wanted + 100
     assert sieves.id_sieve(ids.limit(0), "tid")(ids).isEmpty()
 
 
@@ -67,7 +67,8 @@ def test_a_night_with_a_very_old_and_a_post_dated_tid(big_shop, cost_of):
     big_shop.sell("Z", "2014-03-01", ("P7", 1), posted="2013-12-29")
     cost = cost_of(fact_loads.refresh_facts, big_shop.sources(), warehouse, night("2013-12-29"))
     assert cost["shuffled"] < FEW and cost["written"] < FEW
-    assert bag(warehouse.published(FACTS).read(batches=["2"]).select("tid")) == bag([("A",), ("Z",)])
+    added = warehouse.published(FACTS).read(batches=["2"])
+    assert bag(added.select("tid")) == bag([("A",), ("Z",)])
 
 
 def test_closing_a_version_rewrites_no_stored_file(big_shop, cost_of):

@@ -284,8 +284,8 @@ def test_a_longer_calendar_takes_the_lines_past_its_old_end_once(shop):
     for tid, tdate in (("T6", "2031-05-01"), ("T7", "2040-01-01"), ("T8", None)):
         shop.sell(tid, tdate, ("X1", 1), ("X1", 1), posted="2013-01-03")
     warehouse = shop.warehouse()
-    for last_day in ("2031-05-01", "2025-01-01"):
-        repairs.extend_calendar_to(shop.sources(), reopened(warehouse), OPENING_NIGHT, day(last_day))
+    for last_day in (day("2031-05-01"), day("2025-01-01")):
+        repairs.extend_calendar_to(shop.sources(), reopened(warehouse), OPENING_NIGHT, last_day)
     assert added(warehouse) == {("T6", 50): 2}
     assert quarantined(warehouse) == {("T7", "no_date"): 2, ("T8", "no_date"): 2}
     calendar = reopened(warehouse).calendar

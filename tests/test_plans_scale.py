@@ -1,18 +1,29 @@
 """What the physical plans must look like for the jobs to hold up on a cluster."""
 
 import re
+from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from starforge.models.recommendations import purchases
 from starforge.operators.joins import broadcast_if_small
+from starforge.plans.fact_loads import match_review
+from starforge.plans.line_records import Review
+from starforge.plans.queries import loaded_warehouse
+from starforge.plans.warehouse import FACTS
 from starforge.reports import queries as reports
 from starforge.session import materialize
 from starforge.sources.extracts import open_extracts
+from starforge.sources.listings import sale_line_details
+from starforge.sources.naming import TRANSACTION, headers, lines
 from starforge.star import queries as star
 from starforge.star.aggregates import STORE_AND_DATE, full_snapshot
 from starforge.star.dimensions import product_members
-from starforge.star.facts import source_facts
+from starforge.star.facts import priced_lines, source_facts
+from starforge.streaming.intake import LineMatcher
+from tests.shop import Shop
 from tests.support import plan_of, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -60,7 +71,10 @@ def test_the_mark_reaches_the_header_scan(spark, small_dir):
     assert re.search(r"PushedFilters: \[[^]]*GreaterThan\(tdate,2022-12-31\)", plan)
 
 
-def test_a_hot_product_transaction_customer_and_store_are_each_split(spark, shop):
+@pytest.fixture(scope="module")
+def skewed(spark):
+    """Sources in which one product, tid, customer and store each have a third of the rows."""
+
     def hot(prefix: str, salt: int) -> str:
         number = f"if(pmod(hash(id, {salt}), 3) = 0, 0, pmod(hash(id, -{salt}), 30000))"
         return f"concat('{prefix}', {number})"
@@ -70,12 +84,15 @@ def test_a_hot_product_transaction_customer_and_store_are_each_split(spark, shop
     tables = {
         "product": ids.selectExpr(
             "concat('P', id) AS productid",
+            "'Pot' AS productname",
             "CAST(1 AS DECIMAL(7, 2)) AS productprice",
             "'V1' AS vendorid",
             "'FW' AS categoryid",
         ),
-        "retail_customer": ids.selectExpr("concat('C', id) AS customerid"),
-        "store": ids.selectExpr("concat('S', id) AS storeid", "'W' AS regionid"),
+        "retail_customer": ids.selectExpr(
+            "concat('C', id) AS customerid", "'Kim' AS customername", "'1' AS customerzip"
+        ),
+        "store": ids.selectExpr("concat('S', id) AS storeid", "'1' AS storezip", "'W' AS regionid"),
         "salestransaction": ids.selectExpr(
             "concat('T', id) AS tid",
             f"{hot('C', 1)} AS customerid",
@@ -90,7 +107,12 @@ def test_a_hot_product_transaction_customer_and_store_are_each_split(spark, shop
             posted_at,
         ),
     }
-    sources = shop.sources().replacing({name: materialize(rows) for name, rows in tables.items()})
+    stored = {name: materialize(rows) for name, rows in tables.items()}
+    return Shop(spark).sources().replacing(stored)
+
+
+def split_keys(spark, build):
+    """The first key of each join whose hot partition Spark splits when it computes `build()`."""
     scaled_down = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
@@ -99,7 +121,36 @@ def test_a_hot_product_transaction_customer_and_store_are_each_split(spark, shop
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
     with settings(spark, NO_BROADCASTS | scaled_down):
-        units = source_facts(sources).agg(F.sum("units_sold"))
-        assert units.collect() == [(sum(range(90_000)),)]
-    split = set(re.findall(r"Join\(skew=true\) \[(\w+)#", plan_of(units)))
-    assert split >= {"product_id", "tid", "customer_id", "store_id"}
+        rows = build()
+        digest = rows.agg(F.bit_xor(F.xxhash64(*rows.columns)))
+        assert digest.collect() != [(None,)]
+    return set(re.findall(r"Join\(skew=true\) \[(\w+)#", plan_of(digest)))
+
+
+@pytest.mark.parametrize(
+    "job, keys",
+    [
+        (source_facts, {"product_id", "tid", "customer_id", "store_id"}),
+        (priced_lines, {"product_id", "tid"}),
+        (sale_line_details, {"productid", "tid"}),
+        (partial(purchases, today=date(2013, 1, 1)), {"tid"}),
+    ],
+)
+def test_hot_keys_of_the_sources_are_split(spark, skewed, job, keys):
+    assert split_keys(spark, lambda: job(skewed)) >= keys
+
+
+def test_hot_keys_of_a_stored_warehouse_are_split(spark, skewed):
+    warehouse = loaded_warehouse(skewed)
+    facts, review = warehouse.published(FACTS).read(), Review.of(skewed, warehouse)
+    assert facts.agg(F.sum("units_sold")).collect() == [(sum(range(90_000)),)]
+    described = split_keys(spark, lambda: warehouse.read_back(facts))
+    assert described >= {"product_key", "customer_key", "store_key"}
+    reviewed = split_keys(spark, lambda: match_review(review, skewed, warehouse))
+    assert reviewed >= {"product_id", "tid", "customer_id", "store_id"}
+
+
+def test_the_best_seller_is_split_when_matched_lines_are_priced(spark, skewed, tmp_path):
+    job = LineMatcher(skewed, str(tmp_path))
+    paired = lines(skewed).join(headers(skewed), TRANSACTION)
+    assert "product_id" in split_keys(spark, lambda: job.priced(paired))

@@ -145,5 +145,11 @@ def test_price_table_uses_the_keys_of_the_product_dimension(spark, source_dir):
 def test_refreshed_prices_have_one_key_for_each_product_version(spark, source_dir):
     prices = plans.refresh_product_prices(spark, source_dir)
     assert_matches_sql(prices, plans_sql.REFRESHED_PRICES, source_dir, open_columns=["product_key"])
-    keys = {(row.product_id, row.product_type, row.version_no): row.product_key for row in prices.collect()}
-    assert len(set(keys.values())) == len(keys) == prices.select("product_key").distinct().count()
+    keyed = set(prices.select("product_key", "product_id", "product_type", "version_no").collect())
+    assert len(keyed) == len({row[0] for row in keyed}) == len({row[1:] for row in keyed})
+
+
+def test_months_are_listed_in_date_order(spark, source_dir):
+    months = quality.calendar_month_coverage(spark, source_dir).collect()
+    labels = [f"{year}{month:02d}" for year in range(2013, 2024) for month in range(1, 13)]
+    assert [(row.month_no, row.month_year) for row in months] == list(enumerate(labels, start=1))
