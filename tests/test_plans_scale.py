@@ -141,7 +141,9 @@ def test_hot_keys_of_the_sources_are_split(spark, skewed, job, keys):
 
 
 def test_hot_keys_of_a_stored_warehouse_are_split(spark, skewed):
-    warehouse = loaded_warehouse(skewed)
+    # Spark splits a partition between the tasks that wrote to it, so the facts need several files.
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "10000"}):
+        warehouse = loaded_warehouse(skewed)
     facts, review = warehouse.published(FACTS).read(), Review.of(skewed, warehouse)
     assert facts.agg(F.sum("units_sold")).collect() == [(sum(range(90_000)),)]
     described = split_keys(spark, lambda: warehouse.read_back(facts))
