@@ -1,6 +1,7 @@
 """Moving between Arrow batches and numpy arrays inside a task, with bounded memory."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,12 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(len(values) > 0, values[1:] != values[:-1]))
 
 
+def even_slices(sizes: pa.Array, at_once: int) -> list[slice]:
+    """Cut rows of these sizes into stretches that add up to about `at_once` each."""
+    cuts = run_starts(np.cumsum(sizes.fill_null(0), dtype=np.int64) // at_once).tolist()
+    return [slice(start, end) for start, end in pairwise([*cuts, len(sizes)])]
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], last_start: Callable[[pa.RecordBatch], int | None]
 ) -> Iterator[pa.RecordBatch]:

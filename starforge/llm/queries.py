@@ -1,5 +1,7 @@
 """Each corpus operator with its production settings, as a report over the tables in a folder."""
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,11 +72,15 @@ def encoding_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     words = word_table.build_word_table(documents, path)
     pieces = word_table.piece_table(spark, path)
 
+    @F.arrow_udf("string")
+    def in_decimal(id_lists: pa.Array) -> pa.Array:
+        return pc.binary_join(id_lists.cast(pa.list_(pa.string())), " ")
+
     def digests(wave: DataFrame) -> DataFrame:
         return word_table.decode(word_table.encode(wave, words), pieces).select(
             "doc_id",
             F.size("ids").cast("long").alias("n_tokens"),
-            F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+            F.sha2(in_decimal("ids"), 256).alias("ids_sha256"),
             F.sha2("decoded", 256).alias("decoded_sha256"),
         )
 

@@ -3,6 +3,7 @@
 Spark splits the texts, the tokenizer sees each distinct word once, and the ids are joined back to
 the words' positions. Word frequencies are as skewed as keys get, so that join has two halves: a
 bounded number of the most frequent words is broadcast, and only the other words are shuffled.
+Decoding joins the ids to the vocabulary, whose size is fixed, so it needs no shuffle at all.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.arrays import run_starts, whole_groups
+from starforge.llm.arrays import even_slices
 from starforge.llm.corpus import DOCUMENT_KEY, WHITE_SPACE, keyed, stored, whole_text
 from starforge.llm.tokenizer_files import load_tokenizer
 from starforge.operators.joins import for_hot_keys
@@ -23,7 +24,7 @@ from starforge.operators.joins import for_hot_keys
 # Together these bound the broadcast: 8 MB of words, and at most a few ids for each byte of them.
 FREQUENT_WORDS = 1 << 18
 _LONGEST_FREQUENT_WORD = 32
-_WORDS_AT_ONCE = 1 << 19
+_BYTES_AT_ONCE, _IDS_AT_ONCE = 1 << 22, 1 << 20
 
 
 @dataclass(frozen=True)
@@ -68,9 +69,8 @@ def encode(documents: DataFrame, table: WordTable) -> DataFrame:
 
     def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cuts = run_starts(batch["words"].offsets.to_numpy()[:-1] // _WORDS_AT_ONCE)
-            for start, end in zip(cuts, [*cuts[1:], len(batch)]):
-                yield _ids_by_position(batch.slice(start, end - start), frequent.value)
+            for rows in even_slices(pc.binary_length(batch["text"]), _BYTES_AT_ONCE):
+                yield _ids_by_position(batch[rows], frequent.value)
 
     rare = (
         keyed(documents, _words().alias("words"))
@@ -83,53 +83,43 @@ def encode(documents: DataFrame, table: WordTable) -> DataFrame:
     return (
         keyed(documents, "doc_id", "text")
         .join(for_hot_keys(rare, DOCUMENT_KEY), DOCUMENT_KEY, "left")
-        .select("doc_id", _words().alias("words"), "rare")
+        .select("doc_id", whole_text().alias("text"), "rare")
         .mapInArrow(assemble, "doc_id long, ids array<int>")
     )
 
 
-def piece_table(spark: SparkSession, tokenizer_path: str) -> DataFrame:
+def piece_table(spark: SparkSession, tokenizer_path: str) -> Broadcast:
     """The `piece` of each `id` of a tokenizer that has no decoder, special tokens included."""
     tokenizer = load_tokenizer(tokenizer_path)
     if tokenizer.decoder is not None:
         raise ValueError(f"{tokenizer_path} has a decoder, so its pieces can't simply be joined")
     vocabulary = tokenizer.get_vocab()
     ids = pa.array(vocabulary.values(), pa.int32())
-    return stored(spark.createDataFrame(pa.table({"id": ids, "piece": list(vocabulary)})))
+    return spark.sparkContext.broadcast(pa.table({"id": ids, "piece": list(vocabulary)}))
 
 
-def decode(encoded: DataFrame, pieces: DataFrame) -> DataFrame:
+def decode(encoded: DataFrame, pieces: Broadcast) -> DataFrame:
     """Set `decoded` to the pieces of each row's `ids`, with one space between them.
 
-    Unknown and null ids are skipped, and no ids give the empty text. The vocabulary is broadcast,
-    so a row's ids stay together and in order. The row itself travels with the first of them.
+    Unknown and null ids are skipped, and no ids give the empty text. The ids of many rows are
+    hash-joined to the `piece_table` as one column, since a Spark row for each token would cost
+    several times as much as all of the encoding.
     """
 
-    def last_start(batch: pa.RecordBatch) -> int | None:
-        return pc.max(pc.indices_nonzero(batch["row"].is_valid())).as_py()
-
-    def join_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, last_start):
-            starts = pc.indices_nonzero(batch["row"].is_valid())
-            known_before = np.append(0, np.cumsum(batch["piece"].is_valid()))
-            offsets = np.append(known_before[starts], known_before[-1])
-            lists = pa.ListArray.from_arrays(offsets, batch["piece"].drop_null())
-            yield pa.record_batch({"row": batch["row"].take(starts), "piece": _spaced(lists)})
-
-    ids, row_once = F.coalesce("ids", F.array()), F.array(F.struct("*"))
-    tokens = (
-        encoded.select(ids.alias("id"), row_once.alias("row"))
-        .select(F.inline_outer(F.arrays_zip("id", "row")))
-        .join(F.broadcast(pieces), "id", "left")
-        .select("row", "piece")
-    )
-    texts = tokens.mapInArrow(join_pieces, tokens.schema)
-    decoded = F.col("row").withField("decoded", F.col("piece"))
-    return texts.select(decoded.alias("row")).select("row.*")
+    @F.arrow_udf("string")
+    def texts(id_lists: pa.Array) -> pa.Array:
+        parts = even_slices(id_lists.value_lengths(), _IDS_AT_ONCE)
+        return pa.concat_arrays([_join_pieces(id_lists[rows], pieces.value) for rows in parts])
+
+    return encoded.withColumn("decoded", texts(F.col("ids").cast("array<int>")))
 
 
-def _spaced(lists: pa.ListArray) -> pa.Array:
-    return pc.binary_join(lists, pa.scalar(" ", lists.type.value_type))
+def _join_pieces(id_lists: pa.ListArray, pieces: pa.Table) -> pa.Array:
+    partner = pc.index_in(id_lists.flatten(), pieces["id"])
+    first_id = np.append(0, np.cumsum(id_lists.value_lengths().fill_null(0)))
+    skipped_before = np.searchsorted(pc.indices_nonzero(partner.is_null()), first_id)
+    found = pieces["piece"].combine_chunks().take(partner.drop_null())
+    return pc.binary_join(pa.ListArray.from_arrays(first_id - skipped_before, found), " ")
 
 
 def _words() -> Column:
@@ -152,15 +142,17 @@ def _most_frequent(words: DataFrame, limit: int) -> DataFrame:
 
 def _ids_by_position(batch: pa.RecordBatch, frequent: pa.Table) -> pa.RecordBatch:
     """Look up the frequent words, put the rare words' ids at their positions, and flatten."""
-    first_word = np.append(0, np.cumsum(batch["words"].value_lengths()))
+    lists = pc.ascii_split_whitespace(batch["text"])
+    words, first_word = lists.flatten(), lists.offsets.to_numpy()
     rare, rare_counts = batch["rare"].flatten(), batch["rare"].value_lengths().fill_null(0)
-    entry = np.array(pc.index_in(batch["words"].flatten(), frequent["word"]).fill_null(-1))
+    entry = np.array(pc.index_in(words, frequent["word"]).fill_null(-1))
     places = np.repeat(first_word[:-1], rare_counts) + rare.field("position").to_numpy()
     entry[places] = len(frequent) + np.arange(len(rare))
+    entry[pc.binary_length(words).to_numpy() == 0] = len(frequent) + len(rare)
     if (entry < 0).any():
         raise ValueError("A text has a word that the word table lacks")
     id_lists = pa.list_(pa.int32())
-    entries = [ids.cast(id_lists) for ids in (*frequent["ids"].chunks, rare.field("ids"))]
-    by_word = pa.concat_arrays(entries).take(entry)
+    entries = [*frequent["ids"].chunks, rare.field("ids"), pa.array([[]], id_lists)]
+    by_word = pa.concat_arrays([ids.cast(id_lists) for ids in entries]).take(entry)
     ids = pa.ListArray.from_arrays(by_word.offsets.take(first_word), by_word.values)
     return pa.record_batch({"doc_id": batch["doc_id"].cast(pa.int64()), "ids": ids})
