@@ -6,8 +6,12 @@ the whole text is, except near the chunk's end, where the scan looks a few chara
 special token may be cut. The first chunk starts on a true border. By induction, a border that a
 chunk has clear of its end is true, and if the next chunk has it too, that chunk can take over.
 Where an overlap holds no such border, the document is chunked again with wider overlaps.
+
+A text that fits in one chunk needs no offsets. A space that follows anything but white space is
+always a true border, so such a text is counted between those, and recurring words are encoded once.
 """
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
@@ -27,6 +31,10 @@ OVERLAP_CHARS = 128
 _WIDENING = 8
 # The longest look ahead of the word pattern is over a contraction such as 're.
 _LOOK_AHEAD = 3
+_SPACE_AT_BORDER = re.compile(r" (?<=\S )")
+# How a byte-level vocabulary spells a space.
+_SPACE_SYMBOL = "Ġ"
+_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 1 << 19, 32
 _BORDERS = pa.map_(pa.int64(), pa.int64())
 _ENCODED = pa.struct({"tokens": pa.int64(), "opening": _BORDERS, "closing": _BORDERS})
 
@@ -44,23 +52,47 @@ def count_tokens(
     """
     if min(chunk_chars, overlap_chars) < 1:
         raise ValueError("Chunks and overlaps need at least one character")
-    tokenizer = documents.sparkSession.sparkContext.broadcast(_spliceable(tokenizer_path))
+    context = documents.sparkSession.sparkContext
+    counter = context.broadcast(_WordCounts(_spliceable(tokenizer_path)))
 
     @F.arrow_udf("long")
     def tokens_in(texts: pa.Array) -> pa.Array:
-        encode = tokenizer.value.encode
-        counts = [len(encode(text.as_py(), add_special_tokens=False)) for text in texts]
-        return pa.array(counts, pa.int64())
+        return pa.array([counter.value.total(text.as_py()) for text in texts], pa.int64())
 
     texts = documents.select("doc_id", whole_text().alias("text"))
     texts = texts.withColumn("n_bytes", F.octet_length("text").cast("long"))
     short = texts.where(F.col("n_bytes") <= chunk_chars).withColumn("n_tokens", tokens_in("text"))
     long = texts.where(F.col("n_bytes") > chunk_chars).withColumn("digest", F.sha2("text", 256))
-    spliced = long.join(_spliced_counts(long, tokenizer, chunk_chars, overlap_chars), "digest")
+    spliced = long.join(_spliced_counts(long, counter, chunk_chars, overlap_chars), "digest")
     columns = ["doc_id", "n_bytes", "n_tokens"]
     return short.select(columns).unionByName(spliced.select(columns))
 
 
+class _WordCounts(dict):
+    """The tokens of each word with the space before it. A bounded number of short ones is kept."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, word: str) -> int:
+        if word.isascii() and word.isalpha():
+            # Nothing would split or respell such a word, so it goes straight to the merges.
+            count = len(self.tokenizer.model.tokenize(_SPACE_SYMBOL + word))
+        else:
+            count = self._encoded_length(" " + word)
+        if len(self) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
+            self[word] = count
+        return count
+
+    def total(self, text: str) -> int:
+        first, *words = _SPACE_AT_BORDER.split(text)
+        return self._encoded_length(first) + sum(map(self.__getitem__, words))
+
+    def _encoded_length(self, text: str) -> int:
+        return len(self.tokenizer.encode(text, add_special_tokens=False))
+
+
 def _spliceable(path: str) -> Tokenizer:
     """Load a tokenizer, and refuse it unless the argument for exact splices holds for it."""
     tokenizer = load_tokenizer(path)
@@ -69,6 +101,8 @@ def _spliceable(path: str) -> Tokenizer:
         tokenizer.normalizer is not None
         or not isinstance(splitter, pre_tokenizers.ByteLevel)
         or splitter.add_prefix_space
+        or not splitter.use_regex
+        or any(" " in token.content or token.content.isalpha() for token in added)
         or any(token.lstrip or token.rstrip or token.single_word for token in added)
     ):
         raise ValueError(f"{path} isn't a plain byte-level BPE tokenizer")
@@ -77,13 +111,13 @@ def _spliceable(path: str) -> Tokenizer:
     return tokenizer
 
 
-def _spliced_counts(texts: DataFrame, tokenizer: Broadcast, stride: int, overlap: int) -> DataFrame:
+def _spliced_counts(texts: DataFrame, counter: Broadcast, stride: int, overlap: int) -> DataFrame:
     """`n_tokens` by `digest`. Overlaps widen until all seams hold or a text is a single chunk."""
     counted = []
     while True:
         stride = max(stride, overlap)
         chunks = _chunks(texts, stride, overlap).dropDuplicates(["digest", "start"])
-        counts = stored(_splice(_encode_chunks(chunks, tokenizer, stride, overlap)))
+        counts = stored(_splice(_encode_chunks(chunks, counter, stride, overlap)))
         counted.append(counts.where("aligned"))
         failed = counts.where("NOT aligned")
         if failed.isEmpty():
@@ -103,11 +137,11 @@ def _chunks(texts: DataFrame, stride: int, overlap: int) -> DataFrame:
     return texts.select("digest", "text").mapInArrow(cut, "digest string, start long, chunk string")
 
 
-def _encode_chunks(chunks: DataFrame, tokenizer: Broadcast, stride: int, overlap: int) -> DataFrame:
+def _encode_chunks(chunks: DataFrame, counter: Broadcast, stride: int, overlap: int) -> DataFrame:
     """Each chunk's `tokens`, and how many come before each word border in its two overlaps."""
 
     def encode(chunk: str, start: int, margin: int) -> dict:
-        encoding = tokenizer.value.encode(chunk, add_special_tokens=False)
+        encoding = counter.value.tokenizer.encode(chunk, add_special_tokens=False)
         offsets = encoding.offsets
         firsts = run_starts(np.array(encoding.word_ids)).tolist()
         borders = [(offsets[token][0], token) for token in firsts]
@@ -120,7 +154,7 @@ def _encode_chunks(chunks: DataFrame, tokenizer: Broadcast, stride: int, overlap
 
     @F.arrow_udf("struct<tokens long, opening map<long, long>, closing map<long, long>>")
     def encoded(texts: pa.Array, starts: pa.Array) -> pa.Array:
-        added = tokenizer.value.get_added_tokens_decoder().values()
+        added = counter.value.tokenizer.get_added_tokens_decoder().values()
         margin = _LOOK_AHEAD + max((len(token.content) for token in added), default=0)
         rows = [encode(text.as_py(), start.as_py(), margin) for text, start in zip(texts, starts)]
         return pa.array(rows, _ENCODED)

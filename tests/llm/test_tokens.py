@@ -81,6 +81,15 @@ def test_spliced_counts_equal_the_library(spark, byte_path, chunk_chars, overlap
     )
 
 
+def test_short_texts_are_cut_only_at_true_borders(spark, byte_path):
+    draw = random.Random(2)
+    parts = [*"   \n\t's1é.語\x00\x1c\x85\xa0\u180e\u2028\u200b", "'ll", "word", "<|endoftext|>"]
+    rows = [(n, "".join(draw.choices(parts, k=draw.randrange(9)))) for n in range(20_000)]
+    assert bag(count_tokens(documents(spark, rows), byte_path).collect()) == bag(
+        (doc_id, size, len(ids)) for doc_id, size, ids, _ in library_results(byte_path, rows)
+    )
+
+
 def test_unsuitable_tokenizers_are_refused(spark, word_path, byte_path):
     with pytest.raises(ValueError, match="white space"):
         word_table.build_word_table(documents(spark, []), byte_path)
