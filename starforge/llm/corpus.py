@@ -1,12 +1,13 @@
 """What the corpus operators share: the identity of a document, and storing intermediate tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.session import materialize
+from starforge.session import materialize, materialized
 
 DOCUMENT_KEY = ["owner", "variant"]
 WHITE_SPACE = r"\x20\x09-\x0D"
@@ -43,15 +44,15 @@ def whole_row() -> Column:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder, and free the shuffle files that led to them at once."""
-    settings = rows.sparkSession.conf
-    before = {name: settings.get(name) for name in _WHILE_STORING}
-    try:
-        for name, value in _WHILE_STORING.items():
-            settings.set(name, value)
+    with _storing(rows.sparkSession):
         return materialize(rows)
-    finally:
-        for name, value in before.items():
-            settings.set(name, value)
+
+
+@contextmanager
+def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `stored`, but the table is removed again at the end of the block."""
+    with _storing(rows.sparkSession), materialized(rows) as table:
+        yield table
 
 
 def in_waves(documents: DataFrame, job: Callable[[DataFrame], DataFrame], waves: int) -> DataFrame:
@@ -68,3 +69,15 @@ def in_waves(documents: DataFrame, job: Callable[[DataFrame], DataFrame], waves:
 def shard_count(rows: DataFrame, amount: int, per_shard: int) -> int:
     """Enough shards to keep each at `per_shard` of the `amount`, and to occupy every core."""
     return max(-(-amount // per_shard), rows.sparkSession.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def _storing(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in _WHILE_STORING}
+    try:
+        for name, value in _WHILE_STORING.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -1,11 +1,12 @@
 """Exact removal of repeated passages, with suffix arrays over shards of the corpus.
 
-1. Texts are cut into runs of windows that share an anchor. A window can only be repeated if its
-   anchor is, so the bytes of all other runs stay where they are.
-2. The other runs become pieces of text. Copies of a piece are folded into the earliest before the
-   shuffle, and pieces are dealt into shards so that equal windows always meet.
-3. Each shard's suffix array lines up its equal windows and finds the first of each kind.
-4. Every window that was sent to a shard and didn't come back as a first is removed.
+1. A text that an earlier document has as well is repeated from end to end, and is set aside.
+2. The others are cut into runs of windows that share an anchor. A window can only be repeated if
+   its anchor is, so the bytes of all other runs stay where they are.
+3. The remaining runs become pieces of text. Copies of a piece are folded into the earliest before
+   the shuffle, and pieces are dealt into shards so that equal windows always meet.
+4. Each shard's suffix array lines up its equal windows and finds the first of each kind.
+5. Every window that was sent to a shard and didn't come back as a first is removed.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,7 +19,15 @@ from pyspark.sql import functions as F
 
 from starforge.llm.anchors import anchor_offsets, anchored_runs
 from starforge.llm.arrays import flat_bytes, run_starts
-from starforge.llm.corpus import DOCUMENT_KEY, keyed, shard_count, stored, whole_row, whole_text
+from starforge.llm.corpus import (
+    DOCUMENT_KEY,
+    keyed,
+    shard_count,
+    stored,
+    stored_briefly,
+    whole_row,
+    whole_text,
+)
 from starforge.llm.suffix_array import permuted_common_prefixes, suffix_array
 from starforge.operators.joins import for_hot_keys
 
@@ -43,7 +52,8 @@ def find_repeats(
     document and get the same result; different texts under one id are put in a fixed order.
     """
     texts = keyed(documents, whole_text().cast("binary").alias("text"))
-    sent = stored(_runs_with_repeated_anchors(texts, length))
+    copies = stored(_later_copies(texts, length))
+    sent = _runs_with_repeated_anchors(texts.join(copies, DOCUMENT_KEY, "left_anti"), length)
     pieces = _cut_pieces(texts.join(sent, DOCUMENT_KEY), length)
     pieces = _spread_pieces(pieces, length, shard_bytes)
     firsts = stored(_first_windows(pieces, length, shard_bytes))
@@ -52,8 +62,8 @@ def find_repeats(
     def cut(text: pa.Array, sent_runs: pa.Array, first_runs: pa.Array) -> pa.Array:
         return _cut_texts(text, sent_runs, first_runs, length, whole_characters)
 
-    rows = keyed(documents, whole_row())
-    rows = rows.join(sent, DOCUMENT_KEY, "left").join(firsts, DOCUMENT_KEY, "left")
+    rows = keyed(documents, whole_row()).join(sent.union(copies), DOCUMENT_KEY, "left")
+    rows = rows.join(firsts, DOCUMENT_KEY, "left")
     text = F.coalesce("row.text", F.lit("")).cast("binary")
     return rows.select("row", cut(text, "runs", "firsts").alias("cut")).select("row", "cut.*")
 
@@ -68,16 +78,29 @@ def remove_repeats(documents: DataFrame, length: int = REPEAT_BYTES) -> DataFram
     return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def _runs_with_repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
-    runs = stored(anchored_runs(texts, length))
-    repeated = stored(runs.groupBy("anchor").count().where("count > 1").select("anchor"))
+def _later_copies(texts: DataFrame, length: int) -> DataFrame:
+    """The documents whose whole text an earlier one has, each as a single run of windows."""
+    digest, windows = F.unhex(F.sha2("text", 256)), F.length("text") - length + 1
+    listing = texts.select(*DOCUMENT_KEY, digest.alias("digest"), windows.alias("windows"))
+    listing, key = stored(listing.where("windows > 0")), F.struct(*DOCUMENT_KEY)
+    earliest = listing.groupBy("digest").agg(F.min(key).alias("earliest"))
+    run = F.struct(F.lit(0).alias("start"), "windows", F.lit(0).alias("lead"))
     return (
-        runs.join(repeated, "anchor", "left_semi")
-        .groupBy(DOCUMENT_KEY)
-        .agg(F.collect_set(F.struct("start", "windows", "lead")).alias("runs"))
+        listing.join(for_hot_keys(earliest, ["digest"]), "digest")
+        .where(key != F.col("earliest"))
+        .select(*DOCUMENT_KEY, F.array(run).alias("runs"))
+        .distinct()
     )
 
 
+def _runs_with_repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
+    with stored_briefly(anchored_runs(texts, length)) as runs:
+        repeated = stored(runs.groupBy("anchor").count().where("count > 1").select("anchor"))
+        by_document = runs.join(repeated, "anchor", "left_semi").groupBy(DOCUMENT_KEY)
+        run = F.struct("start", "windows", "lead")
+        return stored(by_document.agg(F.collect_set(run).alias("runs")))
+
+
 def _cut_pieces(texts_with_runs: DataFrame, length: int) -> DataFrame:
     """The bytes that each run's windows cover."""
 
