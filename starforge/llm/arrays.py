@@ -1,6 +1,6 @@
 """Moving between Arrow batches and numpy arrays inside a task, with bounded memory."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -46,17 +46,11 @@ def even_slices(sizes: pa.Array, at_once: int) -> list[slice]:
     return [slice(start, end) for start, end in pairwise([*cuts, len(sizes)])]
 
 
-def whole_groups(
-    batches: Iterable[pa.RecordBatch], last_start: Callable[[pa.RecordBatch], int | None]
-) -> Iterator[pa.RecordBatch]:
-    """Cut a stream of batches anew, so that no group of neighbouring rows is split.
-
-    `last_start` gives the last row of a batch that is known to begin a group, if there is one.
-    """
+def whole_groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Cut a stream of batches anew, so that neighbours that are equal in `column` stay together."""
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
-        cut = last_start(batch)
-        if cut is not None and (cut or waiting):
+        if cut := run_starts(batch[column].to_numpy()).max(initial=0):
             yield pa.concat_batches([*waiting, batch.slice(0, cut)])
             waiting, batch = [], batch.slice(cut)
         waiting.append(batch)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.arrays import run_starts, whole_groups
+from starforge.llm.arrays import whole_groups
 from starforge.operators.joins import for_hot_keys
 
 PIVOTS = 64
@@ -47,7 +47,7 @@ def close_links(fingerprints: DataFrame, radius: int, tile_rows: int = TILE_ROWS
     shared = members.groupBy("cell").count().where("count > 1")
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, lambda b: run_starts(b["group"].to_numpy())[-1] or None):
+        for batch in whole_groups(batches, "group"):
             prints = batch["fingerprint"].to_numpy()
             root = _roots(len(prints), *_close_pairs(batch, radius))
             linked = prints != prints[root]

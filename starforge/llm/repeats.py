@@ -11,6 +11,7 @@
 
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.anchors import anchor_offsets, anchored_runs
-from starforge.llm.arrays import flat_bytes, run_starts
-from starforge.llm.corpus import (
-    DOCUMENT_KEY,
-    keyed,
-    shard_count,
-    stored,
-    stored_briefly,
-    whole_row,
-    whole_text,
-)
+from starforge.llm.arrays import flat_bytes, run_starts, whole_groups
+from starforge.llm.corpus import DOCUMENT_KEY, keyed, stored, stored_briefly, whole_row, whole_text
 from starforge.llm.suffix_array import permuted_common_prefixes, suffix_array
 from starforge.operators.joins import for_hot_keys
 
@@ -170,24 +163,30 @@ def _in_bands(pieces: DataFrame, length: int, band: int) -> DataFrame:
 
 
 def _first_windows(pieces: DataFrame, length: int, shard_bytes: int) -> DataFrame:
-    """For each document, the runs of its windows that are the first of their kind: `firsts`."""
+    """For each document, the runs of its windows that are the first of their kind: `firsts`.
 
-    def search(shard: pa.Table) -> pa.Table:
-        return _first_in_shard(shard, length)
+    A task cuts its sorted pieces into shards as they stream by, never inside a core.
+    """
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "core"):
+            cores = run_starts(batch["core"].to_numpy())
+            cuts = cores[run_starts(flat_bytes(batch["piece"])[1][cores] // shard_bytes)]
+            for start, end in pairwise([*cuts, len(batch)]):
+                yield _first_in_shard(batch[start:end], length)
 
-    total = pieces.agg(F.sum(F.length("piece"))).first()[0] or 0
     return (
-        pieces.withColumn("shard", F.pmod("core", F.lit(shard_count(pieces, total, shard_bytes))))
-        .drop("core", "lead")
-        .groupBy("shard")
-        .applyInArrow(search, "owner long, variant long, start int, windows int")
+        pieces.drop("lead")
+        .repartition("core")
+        .sortWithinPartitions("core")
+        .mapInArrow(search, "owner long, variant long, start int, windows int")
         .groupBy(DOCUMENT_KEY)
         .agg(F.collect_list(F.struct("start", "windows")).alias("firsts"))
     )
 
 
-def _first_in_shard(shard: pa.Table, length: int) -> pa.Table:
-    data, offsets = flat_bytes(shard["piece"].combine_chunks())
+def _first_in_shard(shard: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    data, offsets = flat_bytes(shard["piece"])
     order = suffix_array(data)
     kind = np.cumsum(permuted_common_prefixes(data, order)[order] < length, dtype=np.int32)
     piece = np.repeat(np.arange(len(shard), dtype=np.int32), np.diff(offsets))[order]
@@ -200,7 +199,7 @@ def _first_in_shard(shard: pa.Table, length: int) -> pa.Table:
     firsts = np.sort(np.minimum.reduceat(shift[piece] + order, run_starts(kind)))
     runs = run_starts(firsts - np.arange(len(firsts)))
     owner, variant = keys[firsts[runs] >> 32].T
-    return pa.table(
+    return pa.record_batch(
         {
             "owner": owner,
             "variant": variant,
