@@ -36,7 +36,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Each row's `doc_id`, token `ids`, their `decoded` text and `n_tokens`."""
     path = tokenizer_path(queries.WORD_TOKENIZER)
     encoded = word_table.encode(docs, word_table.build_word_table(docs, path))
-    decoded = word_table.decode(encoded, word_table.piece_table(spark, path))
+    tokens = word_table.decode(F.col("ids"), word_table.piece_table(spark, path))
+    decoded = encoded.select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*")
     return decoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 

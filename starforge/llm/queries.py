@@ -1,5 +1,7 @@
 """Each corpus operator with its production settings, as a report over the tables in a folder."""
 
+from hashlib import sha256
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,17 +74,13 @@ def encoding_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     words = word_table.build_word_table(documents, path)
     pieces = word_table.piece_table(spark, path)
 
-    @F.arrow_udf("string")
-    def in_decimal(id_lists: pa.Array) -> pa.Array:
-        return pc.binary_join(id_lists.cast(pa.list_(pa.string())), " ")
+    @F.arrow_udf("struct<n_tokens long, ids_sha256 string, decoded_sha256 string>")
+    def digest(tokens: pa.Array) -> pa.Array:
+        return _digests(tokens.field("ids"), tokens.field("decoded"))
 
     def digests(wave: DataFrame) -> DataFrame:
-        return word_table.decode(word_table.encode(wave, words), pieces).select(
-            "doc_id",
-            F.size("ids").cast("long").alias("n_tokens"),
-            F.sha2(in_decimal("ids"), 256).alias("ids_sha256"),
-            F.sha2("decoded", 256).alias("decoded_sha256"),
-        )
+        sums = digest(word_table.decode(F.col("ids"), pieces)).alias("sums")
+        return word_table.encode(wave, words).select("doc_id", sums).select("doc_id", "sums.*")
 
     return in_waves(documents, digests, ENCODING_WAVES)
 
@@ -142,6 +140,13 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _digests(ids: pa.ListArray, decoded: pa.Array) -> pa.Array:
+    columns = (pc.binary_join(ids.cast(pa.list_(pa.string())), " "), decoded)
+    sums = ([sha256(text.as_buffer()).hexdigest() for text in texts] for texts in columns)
+    names = ["n_tokens", "ids_sha256", "decoded_sha256"]
+    return pa.StructArray.from_arrays([ids.value_lengths().cast(pa.int64()), *sums], names)
+
+
 def _embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     embeddings = read_table(spark, source_dir, "embeddings")
     return embeddings.select("vec_id", F.col("embedding").alias("vector"))

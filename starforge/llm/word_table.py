@@ -32,8 +32,7 @@ class WordTable:
     """The `ids` of every distinct `word` of a corpus, and the frequent ones among them again."""
 
     words: DataFrame
-    frequent: DataFrame
-    frequent_in_tasks: Broadcast
+    frequent: Broadcast
 
 
 def build_word_table(
@@ -52,10 +51,11 @@ def build_word_table(
         ids = [encode_word(word, add_special_tokens=False).ids for word in words.to_pylist()]
         return pa.array(ids, pa.list_(pa.int32()))
 
-    counts = documents.select(F.explode(_words()).alias("word")).groupBy("word").count()
+    word = F.explode(F.split(whole_text(), f"[{WHITE_SPACE}]+")).alias("word")
+    counts = documents.select(word).groupBy("word").count()
     words = stored(counts.withColumn("ids", ids_of("word")))
-    frequent = stored(_most_frequent(words, frequent_words))
-    return WordTable(words.drop("count"), frequent, context.broadcast(frequent.toArrow()))
+    frequent = _most_frequent(words, frequent_words).toArrow().combine_chunks()
+    return WordTable(words.drop("count"), context.broadcast(frequent))
 
 
 def encode(documents: DataFrame, table: WordTable) -> DataFrame:
@@ -65,17 +65,21 @@ def encode(documents: DataFrame, table: WordTable) -> DataFrame:
     are recognised and none is added. A null or blank text has no ids. Repeated rows and rows with
     missing or shared ids are encoded like any other.
     """
-    frequent = table.frequent_in_tasks
+    frequent = table.frequent
 
-    def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rare_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in even_slices(pc.binary_length(batch["text"]), _BYTES_AT_ONCE):
-                yield _ids_by_position(batch[rows], frequent.value)
+                yield _rare_words(batch[rows], frequent.value)
+
+    @F.arrow_udf("array<int>")
+    def assemble(texts: pa.Array, rare: pa.Array) -> pa.Array:
+        parts = even_slices(pc.binary_length(texts), _BYTES_AT_ONCE)
+        return pa.concat_arrays([_assemble(texts[at], rare[at], frequent.value) for at in parts])
 
     rare = (
-        keyed(documents, _words().alias("words"))
-        .select(*DOCUMENT_KEY, F.posexplode_outer("words").alias("position", "word"))
-        .join(F.broadcast(table.frequent.select("word")), "word", "left_anti")
+        keyed(documents, whole_text().alias("text"))
+        .mapInArrow(rare_words, "owner long, variant long, position int, word string")
         .join(table.words, "word")
         .groupBy(DOCUMENT_KEY)
         .agg(F.collect_set(F.struct("position", "ids")).alias("rare"))
@@ -83,8 +87,7 @@ def encode(documents: DataFrame, table: WordTable) -> DataFrame:
     return (
         keyed(documents, "doc_id", "text")
         .join(for_hot_keys(rare, DOCUMENT_KEY), DOCUMENT_KEY, "left")
-        .select("doc_id", whole_text().alias("text"), "rare")
-        .mapInArrow(assemble, "doc_id long, ids array<int>")
+        .select("doc_id", assemble(whole_text(), "rare").alias("ids"))
     )
 
 
@@ -98,20 +101,22 @@ def piece_table(spark: SparkSession, tokenizer_path: str) -> Broadcast:
     return spark.sparkContext.broadcast(pa.table({"id": ids, "piece": list(vocabulary)}))
 
 
-def decode(encoded: DataFrame, pieces: Broadcast) -> DataFrame:
-    """Set `decoded` to the pieces of each row's `ids`, with one space between them.
+def decode(ids: Column, pieces: Broadcast) -> Column:
+    """A struct of a list of `ids` and their `decoded` text: their pieces, one space apart.
 
     Unknown and null ids are skipped, and no ids give the empty text. The ids of many rows are
     hash-joined to the `piece_table` as one column, since a Spark row for each token would cost
-    several times as much as all of the encoding.
+    several times as much as all of the encoding. They are passed on with the text, so that Spark
+    can chain encoding, decoding and a following function in one Python worker.
     """
 
-    @F.arrow_udf("string")
-    def texts(id_lists: pa.Array) -> pa.Array:
+    @F.arrow_udf("struct<ids array<int>, decoded string>")
+    def with_texts(id_lists: pa.Array) -> pa.Array:
         parts = even_slices(id_lists.value_lengths(), _IDS_AT_ONCE)
-        return pa.concat_arrays([_join_pieces(id_lists[rows], pieces.value) for rows in parts])
+        texts = pa.concat_arrays([_join_pieces(id_lists[at], pieces.value) for at in parts])
+        return pa.StructArray.from_arrays([id_lists, texts], ["ids", "decoded"])
 
-    return encoded.withColumn("decoded", texts(F.col("ids").cast("array<int>")))
+    return with_texts(ids.try_cast("array<int>"))
 
 
 def _join_pieces(id_lists: pa.ListArray, pieces: pa.Table) -> pa.Array:
@@ -122,11 +127,6 @@ def _join_pieces(id_lists: pa.ListArray, pieces: pa.Table) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(first_id - skipped_before, found), " ")
 
 
-def _words() -> Column:
-    """A text's words. One at either end may be empty, and has no ids."""
-    return F.split(whole_text(), f"[{WHITE_SPACE}]+")
-
-
 def _most_frequent(words: DataFrame, limit: int) -> DataFrame:
     """At most `limit` short words: all those that are more frequent than some count."""
     short = words.where(F.octet_length("word") <= _LONGEST_FREQUENT_WORD)
@@ -140,19 +140,34 @@ def _most_frequent(words: DataFrame, limit: int) -> DataFrame:
     return short.where(level >= lowest).select("word", "ids")
 
 
-def _ids_by_position(batch: pa.RecordBatch, frequent: pa.Table) -> pa.RecordBatch:
-    """Look up the frequent words, put the rare words' ids at their positions, and flatten."""
-    lists = pc.ascii_split_whitespace(batch["text"])
-    words, first_word = lists.flatten(), lists.offsets.to_numpy()
-    rare, rare_counts = batch["rare"].flatten(), batch["rare"].value_lengths().fill_null(0)
-    entry = np.array(pc.index_in(words, frequent["word"]).fill_null(-1))
-    places = np.repeat(first_word[:-1], rare_counts) + rare.field("position").to_numpy()
-    entry[places] = len(frequent) + np.arange(len(rare))
-    entry[pc.binary_length(words).to_numpy() == 0] = len(frequent) + len(rare)
+def _look_up(texts: pa.Array, frequent: pa.Table) -> tuple[pa.ListArray, np.ndarray]:
+    """The words of each text, and for each word its row in `frequent`, or -1 if it is rare.
+
+    White space at either end of a text gives an empty word, which gets the row after the last.
+    """
+    lists = pc.ascii_split_whitespace(texts)
+    entry = np.array(pc.index_in(lists.values, frequent["word"]).fill_null(-1))
+    entry[pc.binary_length(lists.values).to_numpy() == 0] = len(frequent)
+    return lists, entry
+
+
+def _rare_words(batch: pa.RecordBatch, frequent: pa.Table) -> pa.RecordBatch:
+    lists, entry = _look_up(batch["text"], frequent)
+    places, first_word = np.flatnonzero(entry < 0).astype(np.int32), lists.offsets.to_numpy()
+    row = first_word.searchsorted(places, "right") - 1
+    words = {"position": places - first_word[row], "word": lists.values.take(places)}
+    return pa.record_batch({name: batch[name].take(row) for name in DOCUMENT_KEY} | words)
+
+
+def _assemble(texts: pa.Array, rare_lists: pa.ListArray, frequent: pa.Table) -> pa.ListArray:
+    """Put the rare words' ids at their positions among those of the frequent ones, and flatten."""
+    lists, entry = _look_up(texts, frequent)
+    rare, first_word = rare_lists.flatten(), lists.offsets.to_numpy()
+    starts = np.repeat(first_word[:-1], rare_lists.value_lengths().fill_null(0))
+    entry[starts + rare.field("position").to_numpy()] = len(frequent) + 1 + np.arange(len(rare))
     if (entry < 0).any():
         raise ValueError("A text has a word that the word table lacks")
     id_lists = pa.list_(pa.int32())
-    entries = [*frequent["ids"].chunks, rare.field("ids"), pa.array([[]], id_lists)]
+    entries = [*frequent["ids"].chunks, pa.array([[]], id_lists), rare.field("ids")]
     by_word = pa.concat_arrays([ids.cast(id_lists) for ids in entries]).take(entry)
-    ids = pa.ListArray.from_arrays(by_word.offsets.take(first_word), by_word.values)
-    return pa.record_batch({"doc_id": batch["doc_id"].cast(pa.int64()), "ids": ids})
+    return pa.ListArray.from_arrays(by_word.offsets.take(first_word), by_word.values)

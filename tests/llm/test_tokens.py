@@ -9,7 +9,7 @@ from starforge.llm import queries, word_table
 from starforge.llm.token_counts import count_tokens
 from starforge.llm.tokenizer_files import tokenizer_path
 from tests.llm.samples import ODD_TEXTS, documents, prose, table_rows
-from tests.support import bag
+from tests.support import bag, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +31,11 @@ def library_results(path, rows):
         yield doc_id, len((text or "").encode()), tuple(ids), decoded
 
 
+def decoded(encoded, pieces):
+    tokens = encoded.withColumn("ids", word_table.decode(encoded.ids, pieces))
+    return tokens.select(encoded.columns[0], "ids.*")
+
+
 def tricky_rows():
     """Odd rows, and texts made up of whatever moves the borders between words."""
     draw = random.Random(1)
@@ -46,9 +51,9 @@ def test_encoding_and_decoding_equal_the_library(spark, word_path, frequent_word
     rows = tricky_rows()
     corpus = documents(spark, rows)
     table = word_table.build_word_table(corpus, word_path, frequent_words)
-    assert table.frequent.count() <= frequent_words
+    assert len(table.frequent.value) <= frequent_words
     pieces = word_table.piece_table(spark, word_path)
-    result = word_table.decode(word_table.encode(corpus, table), pieces).collect()
+    result = decoded(word_table.encode(corpus, table), pieces).collect()
     assert bag((row.doc_id, tuple(row.ids), row.decoded) for row in result) == bag(
         (doc_id, ids, text) for doc_id, _, ids, text in library_results(word_path, rows)
     )
@@ -57,7 +62,7 @@ def test_encoding_and_decoding_equal_the_library(spark, word_path, frequent_word
 def test_decoding_skips_what_is_no_id_and_keeps_other_columns(spark, word_path):
     rows = [("a", [99_999, 320, None, 49_407]), ("b", []), ("c", None), (None, [-1])]
     encoded = spark.createDataFrame(rows, "piece string, ids array<int>")
-    result = word_table.decode(encoded, word_table.piece_table(spark, word_path))
+    result = decoded(encoded, word_table.piece_table(spark, word_path))
     assert {row.piece: row.decoded for row in result.collect()} == {
         "a": "a</w> <|endoftext|>",
         "b": "",
@@ -66,6 +71,13 @@ def test_decoding_skips_what_is_no_id_and_keeps_other_columns(spark, word_path):
     }
 
 
+def test_encoding_and_decoding_share_one_python_worker(spark, word_path):
+    corpus = documents(spark, [(1, "known")])
+    encoded = word_table.encode(corpus, word_table.build_word_table(corpus, word_path))
+    plan = plan_of(decoded(encoded, word_table.piece_table(spark, word_path)))
+    assert plan.count("ArrowEvalPython") == plan.count("assemble(") == 1
+
+
 def test_a_word_that_the_table_lacks_is_an_error(spark, word_path):
     table = word_table.build_word_table(documents(spark, [(1, "known")]), word_path)
     with pytest.raises(PythonException, match="word table lacks"):
@@ -102,7 +114,7 @@ def test_unsuitable_tokenizers_are_refused(spark, word_path, byte_path):
 def test_no_rows(spark, word_path, byte_path):
     nothing = documents(spark, [])
     encoded = word_table.encode(nothing, word_table.build_word_table(nothing, word_path))
-    assert word_table.decode(encoded, word_table.piece_table(spark, word_path)).collect() == []
+    assert decoded(encoded, word_table.piece_table(spark, word_path)).collect() == []
     assert count_tokens(nothing, byte_path).collect() == []
 
 
