@@ -14,10 +14,11 @@ from starforge.operators.joins import for_hot_keys, is_small
 
 # A Bloom filter has at most this many rows of 64 bits. With 20 million values, 1% of others pass.
 BLOOM_WORDS = 1 << 22
-_BITS_PER_VALUE = 4
+_BITS_PER_VALUE = 3
 
 # A scan gets at most this many ranges, chosen from about so many groups of ids with equal prefixes.
-SCAN_RANGES = 16
+# With more, the code that Spark generates for the scan grows too long for the JVM to compile.
+SCAN_RANGES = 8
 _PREFIX_GROUPS = 1024
 _PREFIX_LENGTHS = (*range(1, 13), 14, 16, 20, 24, 32)
 

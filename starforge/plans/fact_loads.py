@@ -204,8 +204,8 @@ def match_review(
     """Match the lines under review with the published members, at the prices of `sources`."""
     if not review.is_increment:
         return review.matched(published_members(sources, warehouse, after))
-    offered, header_rows = lines(review.sources), both_sides(review.sources, HEADERS)
-    return review.matched(batch_members(sources, warehouse, offered, header_rows, after))
+    members = batch_members(sources, warehouse, review.lines, review.header_rows, after)
+    return review.matched(members)
 
 
 def staged_members(sources: Sources, warehouse: Warehouse) -> Members:

@@ -7,6 +7,7 @@ the lines give facts or fail for another reason. A line that fails as it did bef
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,9 @@ from starforge.operators.joins import for_hot_keys
 from starforge.operators.mutations import union_all
 from starforge.operators.sieves import Sieve, id_sieve
 from starforge.plans.warehouse import LINE_FIELDS, QUARANTINE, REJECT_FIELDS, Warehouse
+from starforge.session import materialize, run_together
 from starforge.sources.extracts import Sources
-from starforge.sources.naming import LINE_COLUMNS, TRANSACTION, both_sides, headers, lines
+from starforge.sources.naming import LINE_COLUMNS, TRANSACTION, both_sides, lines, without_copies
 from starforge.sources.schemas import HEADERS
 from starforge.star.facts import FACT_SCHEMA, Members, match_lines
 
@@ -26,9 +28,10 @@ _HEADER_VALUES = ("tdate", "store_id", "customer_id")
 
 @dataclass(frozen=True)
 class Review:
-    """Some transactions as the `sources` have them, and what is `staged` of them, if anything."""
+    """The source `lines` and `header_rows` of some transactions, and what is `staged` of them."""
 
-    sources: Sources
+    lines: DataFrame
+    header_rows: DataFrame
     staged: DataFrame | None
     is_increment: bool = False
 
@@ -36,17 +39,20 @@ class Review:
     def of(cls, sources: Sources, warehouse: Warehouse, tids: DataFrame | None = None) -> "Review":
         """All transactions, or those with these `tids` and a few others, each of them whole.
 
-        With `tids`, only their business months are read from staging, and the rest of history
-        reaches no shuffle.
+        With `tids`, each table is scanned once for them, staging only in their business months. The
+        rows found are stored, so the rest of history takes no part in what follows.
         """
-        table = warehouse.staged_lines
+        table, header_rows = warehouse.staged_lines, both_sides(sources, HEADERS)
         if tids is None:
-            return cls(sources, table.read() if table.partitions else None)
+            return cls(lines(sources), header_rows, table.read() if table.partitions else None)
         sieve = id_sieve(tids, "tid")
-        nearby = sources.sifted(sieve)
-        months = both_sides(nearby, HEADERS).select(month_label("tdate")).distinct().collect()
-        staged = table.read([*QUARANTINE, *(month for (month,) in months)])
-        return cls(nearby, sieve(staged), is_increment=True)
+
+        def staged_nearby() -> DataFrame:
+            months = sieve(header_rows).select(month_label("tdate")).distinct().collect()
+            return materialize(sieve(table.read([*QUARANTINE, *(month for (month,) in months)])))
+
+        jobs = [partial(materialize, sieve(rows)) for rows in (lines(sources), header_rows)]
+        return cls(*run_together(warehouse.spark, [*jobs, staged_nearby]), is_increment=True)
 
     def matched(self, members: Members) -> DataFrame:
         """The matched lines with their counts, and whether their transaction `is_loaded`.
@@ -54,10 +60,10 @@ class Review:
         The counts are `copies` in the source, staged `facts`, and the entries in the quarantine in
         a column for each reason.
         """
-        offered, transactions = lines(self.sources), headers(self.sources)
+        transactions = without_copies(self.header_rows)
         if self.staged is None:
             counts = ["1 AS copies", *(f"0 AS {name}" for name in ("facts", *QUARANTINE))]
-            matched = match_lines(offered, transactions, members)
+            matched = match_lines(self.lines, transactions, members)
             return matched.selectExpr("*", *counts, "false AS is_loaded")
 
         counts = [
@@ -65,7 +71,7 @@ class Review:
             "count_if(entries IS NOT NULL AND reason IS NULL) AS facts",
             *(f"sum(if(reason = '{reason}', entries, 0)) AS {reason}" for reason in QUARANTINE),
         ]
-        recorded = union_all([offered, self.staged.select(*LINE_COLUMNS, "reason", "entries")])
+        recorded = union_all([self.lines, self.staged.select(*LINE_COLUMNS, "reason", "entries")])
         counted = recorded.groupBy(*LINE_COLUMNS).agg(*map(F.expr, counts))
         loaded = self.staged.where("reason IS NULL").selectExpr(*TRANSACTION, "true AS has_facts")
         loaded = for_hot_keys(loaded.distinct(), TRANSACTION)

@@ -31,6 +31,10 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution describes the whole plan again after every stage, so keep that brief.
+    "spark.sql.ui.explainMode": "simple",
+    # No job adds jars to its session, and a class loader for each session slows code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -6,7 +6,7 @@ from functools import cache, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from starforge.errors import SchemaMismatch
-from starforge.operators.sieves import Sieve, id_sieve
+from starforge.operators.sieves import id_sieve
 from starforge.session import run_together
 from starforge.sources.schemas import CATALOGUES, EDIT_LOG, HEADERS, LINES, SCHEMAS
 from starforge.sources.tables import no_rows
@@ -34,11 +34,7 @@ class Sources:
 
     def narrowed_to(self, rows: DataFrame) -> "Sources":
         """Shed nearly all headers and lines whose `tid` none of `rows` has, before any shuffle."""
-        return self.sifted(id_sieve(rows, "tid"))
-
-    def sifted(self, sieve: Sieve) -> "Sources":
-        """The same sources with only the headers and lines that pass a sieve."""
-        feeds = [*HEADERS.values(), *LINES.values()]
+        sieve, feeds = id_sieve(rows, "tid"), [*HEADERS.values(), *LINES.values()]
         return Sources(self.spark, lambda name: sieve(self[name]) if name in feeds else self[name])
 
     def only(self, product_type: str) -> "Sources":
