@@ -40,10 +40,11 @@ def top_k(
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search_shard(shard.sort_by("vec_id"), block, max(entry_width, query_width), k)
 
+    blocks = F.lit(max(1, -(-query_count // block_queries)))
+    entries, queries = (rows.withColumn("blocks", blocks) for rows in (entries, queries))
     hits = vectors.search_in_blocks(
         entries.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")),
         queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))),
-        -(-query_count // block_queries),
         search,
         "long",
     )

@@ -95,7 +95,7 @@ def nearest(
     on the same terms as entries. The search goes deep enough for `recall` on the trial queries.
     """
     queries = stored(_with_direction(queries))
-    query_count, query_width = vectors.count_and_width(queries)
+    _, query_width = vectors.count_and_width(queries)
     width = max(index.codebooks.width, query_width)
     depth = _depth_for_recall(index, _sample(queries, TRIAL_QUERIES), width, k, recall)
     total = int(index.sizes.sum())
@@ -108,13 +108,13 @@ def nearest(
     def rerank(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _rerank(shard.sort_by("cell"), block, width, k)
 
-    hits = vectors.search_in_blocks(
-        index.entries.withColumn("shard", shard_of("cell", F.xxhash64("vec_id"))),
-        _visits(queries, index.codebooks, layout, width, depth),
-        -(-query_count // block_queries),
-        rerank,
-        "double",
-    )
+    # A shard is copied once for each block of its own visitors, not for each block of all queries.
+    visits = stored(_visits(queries, index.codebooks, layout, width, depth))
+    blocks = F.ceil(F.count("*") / block_queries).cast("int").alias("blocks")
+    demand = stored(visits.groupBy("shard").agg(blocks))
+    entries = index.entries.withColumn("shard", shard_of("cell", F.xxhash64("vec_id")))
+    entries, visits = (rows.join(demand, "shard") for rows in (entries, visits))
+    hits = vectors.search_in_blocks(entries, visits, rerank, "double")
     return vectors.best_per_query(hits, k)
 
 

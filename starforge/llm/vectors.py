@@ -32,20 +32,21 @@ def count_and_width(vectors: DataFrame) -> tuple[int, int]:
 def search_in_blocks(
     entries: DataFrame,
     queries: DataFrame,
-    blocks: int,
     search: Callable[[pa.Table, pa.Table], pa.Table],
     score_type: str,
 ) -> DataFrame:
     """Call `search` with the entries of one `shard` and one block of the queries sent to it.
 
     Both are bounded, whatever the sizes of the tables. It returns `query_id`, `vec_id` and `score`.
+    A column `blocks` says, on either side, into how many blocks a shard's queries are cut.
     """
-    blocks = max(1, blocks)
-    entries = entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    queries = queries.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
+    blocks = F.col("blocks")
+    entries = entries.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    queries = queries.withColumn("block", F.pmod(F.hash("vec_id"), blocks))
     return (
-        entries.groupBy("shard", "block")
-        .cogroup(queries.groupBy("shard", "block"))
+        entries.drop("blocks")
+        .groupBy("shard", "block")
+        .cogroup(queries.drop("blocks").groupBy("shard", "block"))
         .applyInArrow(search, f"query_id long, vec_id long, score {score_type}")
     )
 

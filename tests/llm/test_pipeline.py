@@ -20,7 +20,7 @@ def run_stages(spark, docs, source_dir):
 def longest_good_text(small_dir):
     quality = dict(table_rows(small_dir, "labels", "doc_id", "quality"))
     rows = table_rows(small_dir, "documents", "doc_id", "text")
-    return max((text for doc_id, text in rows if quality.get(doc_id) == 1), key=len)
+    return max((text for doc_id, text in rows if text and quality.get(doc_id) == 1), key=len)
 
 
 def test_every_stage_acts_on_planted_and_odd_rows(spark, small_dir, longest_good_text):

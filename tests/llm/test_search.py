@@ -88,7 +88,8 @@ def test_no_entries_or_no_queries(spark):
 
 
 def test_reports_on_the_sample_embeddings(spark, small_dir):
-    entries = table_rows(small_dir, "embeddings", "vec_id", "embedding")
+    rows = table_rows(small_dir, "embeddings", "vec_id", "embedding")
+    entries = [(vec_id, vector) for vec_id, vector in rows if vector is not None]
     asked = [entry for entry in entries if entry[0] % 50 == 0]
     assert_recall(queries.nearest_neighbours(spark, small_dir).collect(), entries, asked, 0.9)
 
