@@ -16,7 +16,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -127,7 +127,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _sorted_records(pages: DataFrame, settings: ArchiveSettings) -> DataFrame:
-    """The pages by `shard` and id, each with the `original` that it revisits, if any.
+    """The pages by id, one `shard` to a task, each with the `original` that it revisits, if any.
 
     Originals are worked out without the payloads. The findings travel as rows of their own through
     the one shuffle that the payloads need anyway, and there a window hands them to their pages.
@@ -139,6 +139,13 @@ def _sorted_records(pages: DataFrame, settings: ArchiveSettings) -> DataFrame:
         .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("rows"))
         .where("rows > 1")
     )
+    borders = _shard_borders(listing, settings)
+
+    @F.arrow_udf("int")
+    def shard_of(ids: pa.Array) -> pa.Array:
+        places = np.searchsorted(borders, ids.fill_null(-(2**63)).to_numpy(), "right")
+        return pa.array(places, pa.int32())
+
     findings = listing.join(for_hot_keys(originals, ["content"]), "content")
     findings = findings.select("page_id", "content", "original")
     same_page, findings_first = ["shard", "page_id", "content"], ["is_page", "url"]
@@ -148,8 +155,8 @@ def _sorted_records(pages: DataFrame, settings: ArchiveSettings) -> DataFrame:
     is_original = F.col("original.page_id").eqNullSafe(F.col("page_id")) & (F.col("copy") == 1)
     return (
         pages.unionByName(findings, allowMissingColumns=True)
-        .withColumns({"shard": _shard(listing, settings), "is_page": F.col("payload").isNotNull()})
-        .repartition("shard")
+        .withColumns({"shard": shard_of("page_id"), "is_page": F.col("payload").isNotNull()})
+        .repartitionById(len(borders) + 1, "shard")
         .withColumns({"copy": copy, "original": original})
         .where("is_page")
         .withColumn("original", F.when(~is_original, F.col("original")))
@@ -158,8 +165,8 @@ def _sorted_records(pages: DataFrame, settings: ArchiveSettings) -> DataFrame:
     )
 
 
-def _shard(listing: DataFrame, settings: ArchiveSettings) -> Column:
-    """The number of the range that `page_id` falls in.
+def _shard_borders(listing: DataFrame, settings: ArchiveSettings) -> np.ndarray:
+    """The ids at which the shards after the first begin.
 
     Spark's own range partitioning draws another sample on each run. This one samples ids by their
     hashes and in proportion to their bytes, a fixed number for each of a bounded number of shards.
@@ -170,13 +177,7 @@ def _shard(listing: DataFrame, settings: ArchiveSettings) -> Column:
     spacing = max(1, total // (shards * _SAMPLES_PER_SHARD))
     sampled = sizes.where(F.pmod(F.xxhash64("page_id"), F.lit(spacing)) < F.col("size"))
     sample = np.sort(sampled.select("page_id").distinct().toArrow()["page_id"].to_numpy())
-    borders = np.unique(sample[np.arange(1, shards) * len(sample) // shards]) if len(sample) else []
-
-    @F.arrow_udf("long")
-    def range_of(ids: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(borders, ids.fill_null(-(2**63)).to_numpy(), "right"))
-
-    return range_of("page_id")
+    return np.unique(sample[np.arange(1, shards) * len(sample) // shards] if len(sample) else [])
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
