@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.llm import cube
-from starforge.llm.corpus import DOCUMENT_KEY, WHITE_SPACE, keyed, stored, whole_row, whole_text
+from starforge.llm.corpus import DOCUMENT_KEY, WHITE_SPACE, keyed, stored, whole_text
 from starforge.operators.keys import number_rows
 
 MOST_COPIES = 3
@@ -40,12 +40,14 @@ def plan_mix(
     most_copies: int = MOST_COPIES,
     seed: int = 0,
     lane_units: int = LANE_UNITS,
+    columns: Sequence[str] = ("*",),
 ) -> DataFrame:
     """For each input row: that `row`, its `size`, `source_size`, `target` and number of `copies`.
 
     Sizes are in words. The sources split `share` of all words by `weight`. No target exceeds
     `most_copies` times its source's size; the excess goes to the others, again by weight. The same
-    rows and `seed` give the same plan, however they are stored.
+    rows and `seed` give the same plan, however they are stored. A `row` holds the given `columns`,
+    and texts are shuffled only if they are among those.
 
     Null is a source like any other, and one without a positive weight gives nothing. A null text
     has size 0. Repeated rows each count and share their copies evenly. Ids may be null or shared.
@@ -72,7 +74,8 @@ def plan_mix(
     nth = F.row_number().over(Window.partitionBy(DOCUMENT_KEY).orderBy(DOCUMENT_KEY))
     total = F.col("sure") + F.col("chance").cast("long")
     copies = F.floor((total + F.col("rows") - nth) / F.col("rows")).cast("int")
-    rows = keyed(documents, whole_row(), also_by=["source"]).join(drawn, DOCUMENT_KEY)
+    row = F.struct(*columns).alias("row")
+    rows = keyed(documents, row, also_by=["source"]).join(drawn, DOCUMENT_KEY)
     return rows.select("row", "size", "source_size", "target", copies.alias("copies"))
 
 

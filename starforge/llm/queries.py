@@ -115,8 +115,9 @@ def nearest_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words a mix as large as the corpus takes from each document."""
-    documents = read_table(spark, source_dir, "documents").select("doc_id", "text", "source")
-    plan = mixing.plan_mix(documents, mixing.cycled_weights(documents, SOURCE_WEIGHTS))
+    documents = read_table(spark, source_dir, "documents")
+    weights = mixing.cycled_weights(documents, SOURCE_WEIGHTS)
+    plan = mixing.plan_mix(documents, weights, columns=["doc_id", "source"])
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return plan.select("row.doc_id", "size", "source_size", "target", taken, "row.source", "copies")
 
