@@ -5,13 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A hash table can't spill, so a task builds one only from at most so many stored bytes.
+HASHED_BYTES_PER_TASK = 16 << 20
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the tables that `rows` is read from, with all of their columns."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(tables.apply(at).stats().sizeInBytes())) for at in range(tables.size()))
+
 
 def is_small(members: DataFrame) -> bool:
     """Whether the tables that `members` is read from together pass Spark's broadcast limit."""
     limit = members.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    tables = members._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(str(tables.apply(at).stats().sizeInBytes())) for at in range(tables.size()))
-    return sum(sizes) <= limit
+    return stored_bytes(members) <= limit
 
 
 def broadcast_if_small(members: DataFrame) -> DataFrame:
@@ -25,6 +32,20 @@ def broadcast_if_small(members: DataFrame) -> DataFrame:
     return members.hint("broadcast") if is_small(members) else members
 
 
+def shuffle_if_large(members: DataFrame) -> DataFrame:
+    """Hint a shuffled join unless `members` `is_small`. No key may have very many members.
+
+    Spark estimates a few columns as their share of the compressed files, so it would broadcast
+    millions of keys, at many times its limit. Where a task's share of the members is modest, the
+    join goes by hash: the other side then streams by, and the rows of a hot key aren't sorted.
+    """
+    if is_small(members):
+        return members
+    tasks = members.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+    fits = stored_bytes(members) <= tasks * HASHED_BYTES_PER_TASK
+    return members.hint("shuffle_hash" if fits else "merge")
+
+
 def for_hot_keys(members: DataFrame, on: Sequence[str]) -> DataFrame:
     """Let Spark split the other side's hot keys when it joins `members` on these columns.
 

@@ -83,7 +83,10 @@ def plan_of(rows: DataFrame) -> str:
 
 @contextmanager
 def measured_rows(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """Count the rows `shuffled` and `written` during a block, from an event log in a new folder."""
+    """Count the rows `shuffled` and `written` during a block, from an event log in a new folder.
+
+    Also notes the rows of the largest `broadcast` and the most bytes of `task_memory`.
+    """
     folder.mkdir()
     jvm, context, rows = spark._jvm, spark._jsc.sc(), Counter()
     conf = context.getConf()
@@ -101,7 +104,22 @@ def measured_rows(spark: SparkSession, folder: Path) -> Iterator[Counter]:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(log)
         log.stop()
+    broadcast_counters = set()
     for event in map(json.loads, (folder / "log").read_text().splitlines()):
         if metrics := event.get("Task Metrics"):
             rows["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             rows["written"] += metrics["Output Metrics"]["Records Written"]
+            rows["task_memory"] = max(rows["task_memory"], metrics["Peak On Heap Execution Memory"])
+        if plan := event.get("sparkPlanInfo"):
+            broadcast_counters.update(_broadcast_counters(plan))
+        for counter, value in event.get("accumUpdates", []):
+            if counter in broadcast_counters:
+                rows["broadcast"] = max(rows["broadcast"], value)
+
+
+def _broadcast_counters(plan: dict) -> Iterator[int]:
+    for metric in plan["metrics"]:
+        if (plan["nodeName"], metric["name"]) == ("BroadcastExchange", "number of output rows"):
+            yield metric["accumulatorId"]
+    for child in plan["children"]:
+        yield from _broadcast_counters(child)
