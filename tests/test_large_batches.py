@@ -42,3 +42,9 @@ def test_the_keys_of_a_large_upsert_are_not_broadcast(spark, cost_of, tmp_path):
     for upserted in (lambda: upsert(rows, rows, ["id"]).count(), lambda: table.read().count()):
         left, cost = cost_of(upserted, limit="200k")
         assert left == 2000 and cost["broadcast"] == 0
+
+
+def test_many_upserted_keys_are_not_broadcast_however_well_they_compress(spark, cost_of):
+    rows = materialize(spark.range(400_000))
+    left, cost = cost_of(lambda: upsert(rows, rows, ["id"]).count(), limit="10m")
+    assert left == 400_000 and cost["broadcast"] == 0
