@@ -1,13 +1,16 @@
 """What a large batch broadcasts stays bounded, and its rows are moved as seldom as can be."""
 
+import threading
 from itertools import count
 
 import pytest
 
 from starforge.operators import sieves
 from starforge.operators.mutations import upsert
+from starforge.plans import aggregate_loads
 from starforge.session import materialize
 from starforge.sources.upserts import UpsertTable
+from starforge.star.aggregates import DAILY_SNAPSHOT, full_snapshot_table
 from tests.support import measured_rows, settings
 
 
@@ -48,3 +51,13 @@ def test_many_upserted_keys_are_not_broadcast_however_well_they_compress(spark,
     rows = materialize(spark.range(400_000))
     left, cost = cost_of(lambda: upsert(rows, rows, ["id"]).count(), limit="10m")
     assert left == 400_000 and cost["broadcast"] == 0
+
+
+def test_aggregates_over_large_dimensions_are_refreshed_in_turn(spark, shop, monkeypatch):
+    warehouse, threads = shop.warehouse(with_facts=False), []
+    monkeypatch.setattr(
+        aggregate_loads, "refresh_aggregate", lambda *_: threads.append(threading.get_ident())
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        aggregate_loads.refresh_aggregates(warehouse, [DAILY_SNAPSHOT, full_snapshot_table()])
+    assert threads == [threading.get_ident()] * 2
