@@ -1,6 +1,7 @@
 """What a large batch broadcasts stays bounded, and its rows are moved as seldom as can be."""
 
 import threading
+from functools import partial
 from itertools import count
 
 import pytest
@@ -11,6 +12,7 @@ from starforge.plans import aggregate_loads
 from starforge.session import materialize
 from starforge.sources.upserts import UpsertTable
 from starforge.star.aggregates import DAILY_SNAPSHOT, full_snapshot_table
+from starforge.star.dimensions import PRODUCTS, prices, with_prices
 from tests.support import measured_rows, settings
 
 
@@ -61,3 +63,18 @@ def test_aggregates_over_large_dimensions_are_refreshed_in_turn(spark, shop, mon
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         aggregate_loads.refresh_aggregates(warehouse, [DAILY_SNAPSHOT, full_snapshot_table()])
     assert threads == [threading.get_ident()] * 2
+
+
+def test_the_prices_of_a_large_catalogue_are_not_broadcast(spark, shop, cost_of):
+    catalogue = spark.range(20_000, numPartitions=1).selectExpr(
+        "md5(string(id)) AS productid",
+        "'Pot' AS productname",
+        "CAST(1 AS DECIMAL(7, 2)) AS productprice",
+        "'V1' AS vendorid",
+        "'FW' AS categoryid",
+    )
+    sources = shop.sources().replacing({"product": materialize(catalogue)})
+    products = materialize(PRODUCTS.build(sources))
+    for priced in (partial(prices, sources, products), partial(with_prices, products, sources)):
+        rows, cost = cost_of(lambda priced=priced: priced().count(), limit="500k")
+        assert rows > 20_000 and cost["broadcast"] == 0
