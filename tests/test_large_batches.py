@@ -8,12 +8,24 @@ import pytest
 
 from starforge.operators import sieves
 from starforge.operators.mutations import upsert
-from starforge.plans import aggregate_loads
+from starforge.plans import aggregate_loads, repairs
+from starforge.plans.warehouse import FACTS
 from starforge.session import materialize
 from starforge.sources.upserts import UpsertTable
 from starforge.star.aggregates import DAILY_SNAPSHOT, full_snapshot_table
 from starforge.star.dimensions import PRODUCTS, prices, with_prices
-from tests.support import measured_rows, settings
+from tests.shop import night, noon
+from tests.support import bag, measured_rows, settings
+
+LINES = 4000
+
+
+@pytest.fixture
+def busy_shop(shop):
+    """The shop with twenty more sales that have `LINES` different lines between them."""
+    for n in range(20):
+        shop.sell(f"U{n}", "2013-01-02", *(("X3", units) for units in range(LINES // 20)))
+    return shop
 
 
 @pytest.fixture
@@ -78,3 +90,16 @@ def test_the_prices_of_a_large_catalogue_are_not_broadcast(spark, shop, cost_of)
     for priced in (partial(prices, sources, products), partial(with_prices, products, sources)):
         rows, cost = cost_of(lambda priced=priced: priced().count(), limit="500k")
         assert rows > 20_000 and cost["broadcast"] == 0
+
+
+def test_the_first_search_for_late_lines_moves_only_changed_transactions(busy_shop, cost_of):
+    warehouse = busy_shop.warehouse()
+    busy_shop.tables["soldvia"].append(("X1", "T1", 2, noon("2013-01-01")))
+    # This sale keeps its number of lines.
+    busy_shop.tables["soldvia"].remove(("X2", "T3", 3, noon("2013-01-02")))
+    busy_shop.tables["soldvia"].append(("X2", "T3", 4, noon("2013-01-02")))
+    sources, run_time = busy_shop.sources(), night("2013-01-09")
+    _, cost = cost_of(lambda: repairs.append_late_lines(sources, warehouse, run_time))
+    added = warehouse.published(FACTS).read(batches=["2"])
+    assert bag(added.select("tid", "units_sold")) == bag([("T1", 2), ("T3", 4)])
+    assert cost["shuffled"] < LINES // 4
