@@ -9,6 +9,7 @@ import pytest
 from starforge.operators import sieves
 from starforge.operators.mutations import upsert
 from starforge.plans import aggregate_loads, repairs
+from starforge.plans.line_records import quarantined_lines
 from starforge.plans.warehouse import FACTS
 from starforge.session import materialize
 from starforge.sources.upserts import UpsertTable
@@ -103,3 +104,18 @@ def test_the_first_search_for_late_lines_moves_only_changed_transactions(busy_sh
     added = warehouse.published(FACTS).read(batches=["2"])
     assert bag(added.select("tid", "units_sold")) == bag([("T1", 2), ("T3", 4)])
     assert cost["shuffled"] < LINES // 4
+
+
+def test_a_backfill_moves_only_missing_and_changed_transactions(busy_shop, cost_of):
+    warehouse = busy_shop.warehouse()
+    busy_shop.sell("T9", "2013-01-01", ("X1", 1), posted="2013-02-01")
+    busy_shop.tables["soldvia"].append(("X1", None, 1, noon("2013-02-01")))
+    # A loaded sale moves to another month and gains a line.
+    del busy_shop.tables["salestransaction"][0]
+    busy_shop.sell("T1", "2013-02-01", ("X2", 1))
+    sources, run_time = busy_shop.sources(), night("2013-02-02")
+    _, cost = cost_of(lambda: repairs.backfill_facts(sources, warehouse, run_time))
+    assert bag(warehouse.published(FACTS).read(batches=["2"]).select("tid")) == bag([("T9",)])
+    reported = quarantined_lines(warehouse).select("tid", "reason")
+    assert bag(reported) == bag([(None, "no_header"), ("T1", "late_line")])
+    assert cost["shuffled"] < LINES // 4
