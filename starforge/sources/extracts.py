@@ -6,6 +6,7 @@ from functools import cache, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from starforge.errors import SchemaMismatch
+from starforge.operators.mutations import union_all
 from starforge.operators.sieves import id_sieve
 from starforge.session import run_together
 from starforge.sources.schemas import CATALOGUES, EDIT_LOG, HEADERS, LINES, SCHEMAS
@@ -32,6 +33,13 @@ class Sources:
         """The same sources with only the sale and rental headers that meet `condition`."""
         return self.replacing({name: self[name].where(condition) for name in HEADERS.values()})
 
+    def batch_where(self, condition: Column) -> "Sources":
+        """Like `where_headers`, but nearly all lines of other headers are shed before a shuffle."""
+        batch = self.where_headers(condition)
+        tids = union_all(batch[name].select("tid") for name in HEADERS.values())
+        sieve = id_sieve(tids, "tid")
+        return batch.replacing({name: sieve(self[name]) for name in LINES.values()})
+
     def narrowed_to(self, rows: DataFrame) -> "Sources":
         """Shed nearly all headers and lines whose `tid` none of `rows` has, before any shuffle."""
         sieve, feeds = id_sieve(rows, "tid"), [*HEADERS.values(), *LINES.values()]

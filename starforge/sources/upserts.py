@@ -66,7 +66,9 @@ class UpsertTable(Table):
         return self._visible(self.contents.only(partitions), sieve)
 
     def _visible(self, contents: Contents, narrow: Sieve) -> DataFrame:
-        rows = narrow(super().read_draft(contents))
+        # Nothing is hidden in a partition with one write, so its rows stay out of the join.
+        rewritten = contents.written_more_than(1)
+        rows = narrow(super().read_draft(contents.only(rewritten) if rewritten else contents))
         oldest = {piece.partition: piece for piece in reversed(contents.slices)}
         if later := [piece for piece in contents.slices if piece != oldest[piece.partition]]:
             names = [*self.key, "write_no"]
@@ -74,4 +76,6 @@ class UpsertTable(Table):
             newer = newer.selectExpr(*(f"{name} AS newer_{name}" for name in names))
             hides = [*(f"{name} = newer_{name}" for name in self.key), "write_no < newer_write_no"]
             rows = rows.join(shuffle_if_many(newer), F.expr(" AND ".join(hides)), "left_anti")
+            if written_once := oldest.keys() - rewritten:
+                rows = rows.unionByName(narrow(super().read_draft(contents.only(written_once))))
         return rows.where("NOT withdrawn").select(*self.schema.names)

@@ -5,6 +5,7 @@ from functools import partial
 from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
 from starforge.operators import sieves
 from starforge.operators.mutations import upsert
@@ -15,6 +16,7 @@ from starforge.session import materialize
 from starforge.sources.upserts import UpsertTable
 from starforge.star.aggregates import DAILY_SNAPSHOT, full_snapshot_table
 from starforge.star.dimensions import PRODUCTS, prices, with_prices
+from starforge.star.facts import source_facts
 from tests.shop import night, noon
 from tests.support import bag, measured_rows, settings
 
@@ -119,3 +121,21 @@ def test_a_backfill_moves_only_missing_and_changed_transactions(busy_shop, cost_
     reported = quarantined_lines(warehouse).select("tid", "reason")
     assert bag(reported) == bag([(None, "no_header"), ("T1", "late_line")])
     assert cost["shuffled"] < LINES // 4
+
+
+def test_the_facts_of_a_batch_of_headers_move_no_other_lines(busy_shop, cost_of):
+    batch = busy_shop.sources().batch_where(F.col("posted_at") < noon("2013-01-02"))
+    tids, cost = cost_of(lambda: bag(source_facts(batch).select("tid")))
+    assert tids == {("T1",): 1, ("T2",): 2, ("T4",): 1}
+    assert cost["shuffled"] < LINES // 4
+
+
+def test_reading_upserts_shuffles_only_the_rewritten_partitions(spark, cost_of, tmp_path):
+    rows = spark.range(LINES).selectExpr("id", "1 AS amount")
+    label = F.expr("if(id < 10, 'low', 'high')")
+    table = UpsertTable(spark, str(tmp_path / "table"), rows.schema, ["id"], label)
+    table.upsert(rows, "1")
+    table.upsert(spark.range(1).selectExpr("id", "5 AS amount"), "2")
+    amounts, cost = cost_of(lambda: bag(table.read().select("amount")))
+    assert amounts == {(1,): LINES - 1, (5,): 1}
+    assert cost["shuffled"] < 20
