@@ -33,7 +33,7 @@ from starforge.sources.naming import both_sides, headers, lines
 from starforge.sources.schemas import CATALOGUES, HEADERS
 from starforge.sources.tables import Contents, MicroBatch, Table
 from starforge.star.calendar import Calendar
-from starforge.star.dimensions import DIMENSIONS, Dimension, with_prices
+from starforge.star.dimensions import DIMENSIONS, PRODUCTS, Dimension, with_prices
 from starforge.star.facts import FACT_SCHEMA, Members, dated_after, match_lines, with_reason
 
 logger = logging.getLogger(__name__)
@@ -173,12 +173,16 @@ def dated_keys(table: Table, dimension: Dimension, after: date | None = None) ->
     dimension that has never closed a version needs no spans at all.
     """
     columns = [*dimension.natural_key, dimension.key]
-    if not any(notes.get("closes") for notes in table.batches.values()):
+    if not _has_closed_versions(table):
         return table.read().select(*columns)
     keys = version_spans(table.read()).select(*columns, "since", "until")
     return keys if after is None else reaching(keys, after)
 
 
+def _has_closed_versions(table: Table) -> bool:
+    return any(notes.get("closes") for notes in table.batches.values())
+
+
 def published_members(sources: Sources, warehouse: Warehouse, after: date | None = None) -> Members:
     """The `dated_keys` of all published dimensions, with products at the sources' prices."""
     return _members(sources, warehouse, warehouse.published, after)
@@ -291,7 +295,10 @@ def finish_load(warehouse: Warehouse) -> None:
 
 def _write_lines(warehouse: Warehouse, judged: DataFrame, loaded_at: datetime) -> Contents:
     table = warehouse.staged_lines
-    draft = table.write(table.stamp(as_records(judged), loaded_at))
+    # Matched lines lie evenly by transaction and are written from there. Only a lookup of product
+    # versions comes later, and leaves a best seller's lines in one task.
+    is_even = not _has_closed_versions(warehouse.staged_versions(PRODUCTS))
+    draft = table.write(table.stamp(as_records(judged), loaded_at), arranged=is_even)
     reasons = [label for label in draft.partitions if label in QUARANTINE]
     logger.info("Wrote facts for %s and quarantine entries for %s", _months(draft), reasons)
     return draft

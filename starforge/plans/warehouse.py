@@ -23,9 +23,11 @@ from starforge.star.aggregates import Aggregate
 from starforge.star.calendar import CALENDAR_SCHEMA, DEFAULT_CALENDAR, Calendar
 from starforge.star.dimensions import (
     CATEGORY_SCHEMA,
+    CUSTOMERS,
     DIMENSIONS,
     PRICE_KEY,
     PRICE_SCHEMA,
+    PRODUCTS,
     Dimension,
 )
 from starforge.star.facts import FACT_SCHEMA, READABLE_FACT, REASONS
@@ -211,7 +213,8 @@ class Warehouse:
         fields = FACT_SCHEMA.toNullable().fields + optional(product_type=TEXT) + REJECT_FIELDS
         schema = StructType(fields + required(entries=BIGINT))
         path = f"{self.staging_folder}/{FACTS.name}"
-        return StagingTable(self.spark, path, schema, partition=F.coalesce("reason", self.month))
+        partition = F.coalesce("reason", self.month)
+        return StagingTable(self.spark, path, schema, partition=partition, order=["tid"])
 
     def staged_months(self) -> list[str]:
         """The business months that have staged facts, in order."""
@@ -231,7 +234,9 @@ class Warehouse:
         keyed = rows
         if "cents" in attributes:
             rows = add_columns(rows, {"cents": to_cents("revenue")})
-        for link, table in [*KEY_OWNERS.items(), ("category_id", CATEGORIES)]:
+        # The joins that may shuffle go first, while the rows are still narrow.
+        owners = {CUSTOMERS.key: CUSTOMERS, PRODUCTS.key: PRODUCTS} | KEY_OWNERS
+        for link, table in [*owners.items(), ("category_id", CATEGORIES)]:
             names = ["tdate" if name == "full_date" else name for name in table.schema.names]
             wanted = [name for name in attributes if name in names and name not in rows.columns]
             if wanted and link in rows.columns:

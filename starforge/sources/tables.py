@@ -9,7 +9,7 @@ table as it was. Nothing is ever deleted. A table has one writer at a time.
 import json
 import uuid
 from collections import Counter
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
@@ -24,6 +24,9 @@ PARTITION = "part"
 
 MAX_WRITES_PER_PARTITION = 64
 
+# Partitioned tables are the large ones. Delta encodings suit their rising ids, times and keys.
+_DENSE_FILES = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 class MicroBatch(NamedTuple):
     """A batch of a stream. They come in order, so a table keeps only each stream's last number."""
@@ -84,6 +87,7 @@ class Table:
 
     Rows must fit `schema` if one is declared. `partition` is an expression over the rows that
     gives a short, non-null label, such as a month; partitions can be read and replaced alone.
+    Their files are sorted by the columns in `order`, so that similar rows compress together.
     """
 
     def __init__(
@@ -92,10 +96,12 @@ class Table:
         path: str,
         schema: StructType | None = None,
         partition: Column | None = None,
+        order: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.partition = partition
+        self.order = order
         self._declared = schema
         self._manifests = Folder(spark, f"{path}/manifests")
         self._version = 0
@@ -181,7 +187,9 @@ class Table:
         labelled = rows.withColumn(PARTITION, self.partition)
         if not arranged:
             labelled = labelled.hint("rebalance", PARTITION)
-        labelled.write.partitionBy(PARTITION).parquet(path)
+        if self.order:
+            labelled = labelled.sortWithinPartitions(PARTITION, *self.order)
+        labelled.write.options(**_DENSE_FILES).partitionBy(PARTITION).parquet(path)
         names = Folder(self.spark, path).names(f"{PARTITION}=*")
         return Contents(schema, [Slice(f"{folder}/{name}", name.split("=")[1]) for name in names])
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators import sieves
 from starforge.operators.mutations import upsert
-from starforge.plans import aggregate_loads, repairs
+from starforge.plans import aggregate_loads, fact_loads, repairs
 from starforge.plans.line_records import quarantined_lines
 from starforge.plans.warehouse import FACTS
 from starforge.session import materialize
@@ -139,3 +139,11 @@ def test_reading_upserts_shuffles_only_the_rewritten_partitions(spark, cost_of,
     amounts, cost = cost_of(lambda: bag(table.read().select("amount")))
     assert amounts == {(1,): LINES - 1, (5,): 1}
     assert cost["shuffled"] < 20
+
+
+def test_a_first_load_shuffles_its_lines_only_for_their_two_joins(busy_shop, cost_of):
+    warehouse = busy_shop.warehouse(with_facts=False)
+    sources, run_time = busy_shop.sources(), night("2013-01-03")
+    _, cost = cost_of(lambda: fact_loads.stage_new_transactions(sources, warehouse, run_time))
+    assert warehouse.staged_facts().count() == LINES + 6
+    assert cost["shuffled"] < 2.5 * LINES
