@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType, StructType
 from starforge.functions.dates import month_label
 from starforge.functions.money import from_cents, total
 from starforge.functions.types import BIGINT, DATE, TEXT, TOTAL, required
-from starforge.operators.mutations import sum_by, union_all
+from starforge.operators.mutations import add_up, union_all
 from starforge.session import materialized
 from starforge.sources.extracts import Sources
 from starforge.sources.naming import both_sides, lines
@@ -27,7 +27,7 @@ from starforge.star.aggregates import (
 from starforge.star.calendar import DEFAULT_CALENDAR, Calendar
 from starforge.star.facts import source_facts, source_members
 from starforge.streaming.feeds import StreamJob
-from starforge.streaming.ledgers import add_to_totals, append_unseen, read_keys
+from starforge.streaming.ledgers import add_to_totals, append_unseen, read_nearby
 
 STORE_TRANSACTION = ["tid", *STORE_AND_DATE]
 
@@ -133,11 +133,10 @@ class ExpensiveTransactions(FactSummary):
 
     def apply(self, rows: DataFrame, batch: MicroBatch) -> None:
         self.subtotals.append(self._transactions(rows), batch)
-        touched = self.subtotals.read(batches=[batch]).select(*STORE_TRANSACTION)
-        subtotals = read_keys(self.subtotals, touched, STORE_TRANSACTION)
-        expensive = (
-            sum_by(subtotals, STORE_TRANSACTION, "num_lines", "cents")
-            .where(self.rules.is_expensive())
-            .select(*STORE_TRANSACTION, "num_lines", from_cents(F.col("cents")).alias("revenue"))
-        )
-        self.table.upsert(expensive, batch, withdrawing=touched)
+        added = self.subtotals.read(batches=[batch])
+        with materialized(read_nearby(self.subtotals, added, STORE_TRANSACTION, batch)) as earlier:
+            expensive = add_up(earlier, added, STORE_TRANSACTION).where(self.rules.is_expensive())
+            revenue = from_cents(F.col("cents")).alias("revenue")
+            listed = expensive.select(*STORE_TRANSACTION, "num_lines", revenue)
+            # Only a transaction with earlier lines can be on the list already.
+            self.table.upsert(listed, batch, withdrawing=earlier)

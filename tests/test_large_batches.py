@@ -13,10 +13,12 @@ from starforge.plans import aggregate_loads, fact_loads, repairs
 from starforge.plans.line_records import quarantined_lines
 from starforge.plans.warehouse import FACTS
 from starforge.session import materialize
+from starforge.sources.tables import MicroBatch
 from starforge.sources.upserts import UpsertTable
 from starforge.star.aggregates import DAILY_SNAPSHOT, full_snapshot_table
 from starforge.star.dimensions import PRODUCTS, prices, with_prices
 from starforge.star.facts import source_facts
+from starforge.streaming.totals import ExpensiveTransactions
 from tests.shop import night, noon
 from tests.support import bag, measured_rows, settings
 
@@ -147,3 +149,12 @@ def test_a_first_load_shuffles_its_lines_only_for_their_two_joins(busy_shop, cos
     _, cost = cost_of(lambda: fact_loads.stage_new_transactions(sources, warehouse, run_time))
     assert warehouse.staged_facts().count() == LINES + 6
     assert cost["shuffled"] < 2.5 * LINES
+
+
+def test_new_cheap_transactions_write_nothing_to_the_expensive_list(shop, cost_of, tmp_path):
+    for n in range(LINES):
+        shop.sell(f"U{n}", "2013-01-02", ("X3", 1))
+    job = ExpensiveTransactions(shop.sources(), str(tmp_path / "tables"))
+    _, cost = cost_of(lambda: job.apply(job.select(job.sources), MicroBatch("feed", 0)))
+    assert bag(job.table.read().select("tid")) == bag([("T2",), ("T3",)])
+    assert cost["written"] < LINES + 20
