@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.operators.joins import broadcast_if_small, for_hot_keys
+from starforge.operators.joins import broadcast_if_small, for_hot_keys, shuffle_if_large
 
 # A member with more spans than this is busy.
 FEW_SPANS = 8
@@ -63,7 +63,7 @@ def lookup(
     """
     members = for_hot_keys(members, on)
     if "since" not in members.columns:
-        return rows.join(members, list(on), "left")
+        return rows.join(shuffle_if_large(members), list(on), "left")
     if split_busy:
         rows, members = _with_periods(rows, members, list(on), day)
         on = [*on, "_period"]
@@ -73,7 +73,8 @@ def lookup(
         f"(since IS NULL OR since <= {day})",
         f"({day} < until) IS NOT FALSE",
     ]
-    joined = rows.join(members.withColumnsRenamed(hidden), F.expr(" AND ".join(conditions)), "left")
+    members = shuffle_if_large(members.withColumnsRenamed(hidden))
+    joined = rows.join(members, F.expr(" AND ".join(conditions)), "left")
     return joined.drop(*hidden.values(), "since", "until", "_period")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators import sieves
 from starforge.operators.mutations import upsert
+from starforge.operators.spans import lookup
 from starforge.plans import aggregate_loads, fact_loads, repairs
 from starforge.plans.line_records import quarantined_lines
 from starforge.plans.warehouse import FACTS
@@ -158,3 +159,13 @@ def test_new_cheap_transactions_write_nothing_to_the_expensive_list(shop, cost_o
     _, cost = cost_of(lambda: job.apply(job.select(job.sources), MicroBatch("feed", 0)))
     assert bag(job.table.read().select("tid")) == bag([("T2",), ("T3",)])
     assert cost["written"] < LINES + 20
+
+
+def test_a_lookup_does_not_hold_the_rows_of_a_hot_key_in_memory(spark, cost_of):
+    rows = spark.range(1_000_000).selectExpr("if(id % 10 = 0, id % 1000, 7) AS member")
+    members = spark.range(1000).selectExpr("id AS member", "id % 2 AS price")
+    total, cost = cost_of(
+        lambda: lookup(rows, members, ["member"], "day").agg(F.sum("price")).first()[0]
+    )
+    assert total == 900_000
+    assert cost["task_memory"] < 10_000_000
