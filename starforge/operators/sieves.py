@@ -19,6 +19,8 @@ _BITS_PER_VALUE = 3
 BLOOM_ROWS = 1 << 16
 # The rows gain one word each for every so many values.
 _VALUES_PER_WIDTH = 4 * BLOOM_ROWS
+# About the least that a row of a batch takes in a shuffle.
+_SHUFFLED_ROW_BYTES = 16
 
 # A scan gets at most this many ranges, chosen from about so many groups of ids with equal prefixes.
 # With more, the code that Spark generates for the scan grows too long for the JVM to compile.
@@ -65,9 +67,18 @@ def matching(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame
     return sift(rows, keys, on, size).join(keys.hint("merge"), list(on), "left_semi")
 
 
-def for_batch(members: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Sift `members` for a lookup from one batch, unless they are few enough to be broadcast."""
-    return members if is_small(members) else sift(members, batch, on)
+def for_batch(
+    members: DataFrame, batch: DataFrame, on: Sequence[str], size: int | None = None
+) -> DataFrame:
+    """Sift `members` for a lookup from one batch, unless they are few or the batch outweighs them.
+
+    Callers that know the `batch_size`, or a bound on it, save a count by giving it as `size`.
+    """
+    if is_small(members):
+        return members
+    size = batch_size(batch) if size is None else size
+    is_outweighed = stored_bytes(members) <= size * _SHUFFLED_ROW_BYTES
+    return members if is_outweighed else sift(members, batch, on, size)
 
 
 def id_sieve(wanted: DataFrame, column: str, with_null: bool = False) -> Sieve:
@@ -87,9 +98,12 @@ def id_ranges(wanted: DataFrame, column: str) -> Column:
     Where ids rise over time, a scan skips the files in those gaps, even if one id is years old.
     """
     ids = wanted.select(column).dropna()
-    estimates = (f"approx_count_distinct(left({column}, {n}), 0.2)" for n in _PREFIX_LENGTHS)
-    prefixes = zip(_PREFIX_LENGTHS, ids.selectExpr(*estimates).first(), strict=True)
-    length = max((n for n, count in prefixes if count <= _PREFIX_GROUPS), default=0)
+    # The prefixes are hashed into as many slots as groups are wanted, and 64 slots are watched.
+    # That many prefixes would fill 40 of them. This is several times faster than a sketch.
+    slots = (f"pmod(hash(left({column}, {n})), {_PREFIX_GROUPS}) AS _{n}" for n in _PREFIX_LENGTHS)
+    filled = (f"bit_count(bit_or(if(_{n} < 64, shiftleft(1L, _{n}), 0L)))" for n in _PREFIX_LENGTHS)
+    prefixes = zip(_PREFIX_LENGTHS, ids.selectExpr(*slots).selectExpr(*filled).first(), strict=True)
+    length = max((n for n, count in prefixes if (count or 0) <= 40), default=0)
     extents = ids.groupBy(F.substring(column, 1, length)).agg(F.min(column), F.max(column))
     groups = sorted((low, high) for _, low, high in extents.collect())
     if not groups:

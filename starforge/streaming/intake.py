@@ -18,6 +18,7 @@ from starforge.functions.types import (
     optional,
     required,
 )
+from starforge.operators.joins import shuffle_if_large
 from starforge.operators.mutations import union_all
 from starforge.operators.sieves import for_batch, id_sieve
 from starforge.session import materialized
@@ -135,7 +136,7 @@ class LineMatcher(StreamJob):
         months, sieve = self._months_within_reach(rows), id_sieve(rows, "tid")
         new_lines = rows.where(~is_header).selectExpr(*WAITING_SCHEMA.names, "false AS waited")
         waiting = self.waiting.read_sifted(sieve, months).selectExpr("*", "true AS waited")
-        known_headers = sieve(self.landing.table.read(months))
+        known_headers = shuffle_if_large(sieve(self.landing.table.read(months)))
         with materialized(new_lines.union(waiting).join(known_headers, "tid", "left")) as paired:
             in_time = F.abs(F.col("posted_at") - F.col("line_posted_at")) <= self._gap()
             self.table.append(self.priced(paired.where(in_time)), batch)
@@ -157,5 +158,5 @@ class LineMatcher(StreamJob):
         """Lines that have their header, with their revenue; null for an unknown product."""
         amounts = {"units_sold": F.col("quantity"), "revenue": F.col("quantity") * F.col("price")}
         products = for_batch(renamed(self.sources["product"]), matched, ["product_id"])
-        with_price = matched.join(products, "product_id", "left")
+        with_price = matched.join(shuffle_if_large(products), "product_id", "left")
         return with_price.withColumns(amounts).select(*MATCHED_SCHEMA.names)

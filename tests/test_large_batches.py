@@ -169,3 +169,9 @@ def test_a_lookup_does_not_hold_the_rows_of_a_hot_key_in_memory(spark, cost_of):
     )
     assert total == 900_000
     assert cost["task_memory"] < 10_000_000
+
+
+def test_no_filter_is_built_for_members_that_the_batch_outweighs(spark, cost_of):
+    members, batch = spark.range(1000), spark.range(500_000).selectExpr("id % 1000 AS id")
+    kept, cost = cost_of(lambda: sieves.for_batch(members, batch, ["id"]).count())
+    assert kept == 1000 and cost["broadcast"] == 0
