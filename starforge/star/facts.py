@@ -11,8 +11,8 @@ from starforge.functions.dates import timestamp
 from starforge.functions.logic import all_of
 from starforge.functions.money import fits_a_fact, from_cents, to_cents
 from starforge.functions.types import BIGINT, INT, LINE_REVENUE, TEXT, WIDE_LINE_REVENUE, required
-from starforge.operators.joins import broadcast_if_small
-from starforge.operators.sieves import for_batch
+from starforge.operators.joins import broadcast_if_small, shuffle_if_large
+from starforge.operators.sieves import batch_size, for_batch
 from starforge.operators.spans import lookup
 from starforge.sources.extracts import Sources
 from starforge.sources.naming import PRODUCT, TRANSACTION, catalogue, headers, lines
@@ -80,8 +80,9 @@ class Members:
 
     def for_batch(self, offered: DataFrame, transactions: DataFrame) -> "Members":
         """Shed the products and customers that these lines and headers don't need, unless few."""
-        products = for_batch(self.products, offered, PRODUCT)
-        customers = for_batch(self.customers, transactions, ["customer_id"])
+        size = batch_size(offered)
+        products = for_batch(self.products, offered, PRODUCT, size)
+        customers = for_batch(self.customers, transactions, ["customer_id"], size)
         return replace(self, products=products, customers=customers)
 
 
@@ -166,7 +167,7 @@ def match_products(offered: DataFrame, members: Members) -> DataFrame:
 
 def match_lines(offered: DataFrame, transactions: DataFrame, members: Members) -> DataFrame:
     """Give each line its header, members and revenue, with nulls for whatever doesn't exist."""
-    matched_headers = match_headers(transactions, members)
+    matched_headers = shuffle_if_large(match_headers(transactions, members))
     if "since" in members.products.columns:
         return match_products(offered.join(matched_headers, TRANSACTION, "left"), members)
     # Unless the product lookup needs the header's date, it goes first. The lines then end up

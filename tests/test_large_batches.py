@@ -1,5 +1,6 @@
 """What a large batch broadcasts stays bounded, and its rows are moved as seldom as can be."""
 
+import re
 import threading
 from functools import partial
 from itertools import count
@@ -21,7 +22,7 @@ from starforge.star.dimensions import PRODUCTS, prices, with_prices
 from starforge.star.facts import source_facts
 from starforge.streaming.totals import ExpensiveTransactions
 from tests.shop import night, noon
-from tests.support import bag, measured_rows, settings
+from tests.support import bag, measured_rows, plan_of, settings
 
 LINES = 4000
 
@@ -175,3 +176,9 @@ def test_no_filter_is_built_for_members_that_the_batch_outweighs(spark, cost_of)
     members, batch = spark.range(1000), spark.range(500_000).selectExpr("id % 1000 AS id")
     kept, cost = cost_of(lambda: sieves.for_batch(members, batch, ["id"]).count())
     assert kept == 1000 and cost["broadcast"] == 0
+
+
+def test_lines_meet_their_headers_and_members_without_being_sorted(spark, shop):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(source_facts(shop.sources()))
+    assert not re.findall(r"Sort \[(tid|product_id|customer_id)#", plan)
