@@ -15,11 +15,12 @@ from starforge.plans import aggregate_loads, fact_loads, repairs
 from starforge.plans.line_records import quarantined_lines
 from starforge.plans.warehouse import FACTS
 from starforge.session import materialize
-from starforge.sources.tables import MicroBatch
+from starforge.sources.tables import MicroBatch, Table
 from starforge.sources.upserts import UpsertTable
 from starforge.star.aggregates import DAILY_SNAPSHOT, full_snapshot_table
 from starforge.star.dimensions import PRODUCTS, prices, with_prices
 from starforge.star.facts import source_facts
+from starforge.streaming.ledgers import append_unseen
 from starforge.streaming.totals import ExpensiveTransactions
 from tests.shop import night, noon
 from tests.support import bag, measured_rows, plan_of, settings
@@ -182,3 +183,12 @@ def test_lines_meet_their_headers_and_members_without_being_sorted(spark, shop):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(source_facts(shop.sources()))
     assert not re.findall(r"Sort \[(tid|product_id|customer_id)#", plan)
+
+
+def test_a_large_batch_finds_its_unseen_rows_without_a_broadcast(spark, cost_of, tmp_path):
+    rows = spark.range(LINES)
+    ledger = Table(spark, str(tmp_path / "ledger"), rows.schema, F.lit("all"))
+    append_unseen(ledger, spark.range(100), ["id"], "1")
+    unseen, cost = cost_of(lambda: bag(append_unseen(ledger, rows.union(rows), ["id"], "2")))
+    assert unseen == bag((n,) for n in range(100, LINES))
+    assert cost["broadcast"] == 0
