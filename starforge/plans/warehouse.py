@@ -235,7 +235,8 @@ class Warehouse:
         if "cents" in attributes:
             rows = add_columns(rows, {"cents": to_cents("revenue")})
         # The joins that may shuffle go first, while the rows are still narrow.
-        owners = {CUSTOMERS.key: CUSTOMERS, PRODUCTS.key: PRODUCTS} | KEY_OWNERS
+        # Products lead, because an attribute that dimensions share, like `version_no`, is theirs.
+        owners = {PRODUCTS.key: PRODUCTS, CUSTOMERS.key: CUSTOMERS} | KEY_OWNERS
         for link, table in [*owners.items(), ("category_id", CATEGORIES)]:
             names = ["tdate" if name == "full_date" else name for name in table.schema.names]
             wanted = [name for name in attributes if name in names and name not in rows.columns]
