@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import month_label
-from starforge.operators.joins import for_hot_keys
+from starforge.operators.joins import for_hot_keys, shuffle_if_many
 from starforge.operators.mutations import union_all
 from starforge.operators.sieves import Sieve, id_sieve
 from starforge.plans.warehouse import LINE_FIELDS, QUARANTINE, REJECT_FIELDS, Warehouse
@@ -83,7 +83,7 @@ class Review:
         recorded = union_all([self.lines, self.staged.select(*LINE_COLUMNS, "reason", "entries")])
         counted = recorded.groupBy(*LINE_COLUMNS).agg(*map(F.expr, counts))
         loaded = self.staged.where("reason IS NULL").selectExpr(*TRANSACTION, "true AS has_facts")
-        loaded = for_hot_keys(loaded.distinct(), TRANSACTION)
+        loaded = shuffle_if_many(for_hot_keys(loaded.distinct(), TRANSACTION))
         transactions = for_hot_keys(transactions.join(loaded, TRANSACTION, "left"), TRANSACTION)
         matched = match_lines(counted, transactions, members)
         return matched.selectExpr("*", "has_facts IS NOT NULL AS is_loaded")

@@ -14,7 +14,7 @@ from starforge.plans.queries import LAST_RUN, RUN_TIMES, loaded_warehouse, wareh
 from starforge.plans.warehouse import REJECT_FIELDS, Warehouse
 from starforge.quality import reconciliation, source_checks, timeliness
 from starforge.session import run_together, scratch_folder
-from starforge.sources.edits import as_of
+from starforge.sources.edits import as_of, stored_as_of
 from starforge.sources.extracts import open_extracts
 from starforge.sources.naming import headers, lines, source_table
 from starforge.sources.schemas import LINES
@@ -91,13 +91,15 @@ def restart_daily_etl(
     nightly.run_night(sources, warehouse, first)
 
     # The second night stops with its product versions staged but not published.
-    states = dimension_loads.take_snapshot(as_of(sources, second), warehouse, PRODUCTS)
+    with stored_as_of(sources, second) as tonight:
+        states = dimension_loads.take_snapshot(tonight, warehouse, PRODUCTS)
     dimension_loads.stage_versions(warehouse, PRODUCTS, states, second)
     nightly.run_night(sources, reopened(), second)
 
     # The third stops with its facts published but not marked loaded.
-    dimension_loads.refresh_history(as_of(sources, third), warehouse, third)
-    fact_loads.stage_new_transactions(as_of(sources, third), warehouse, third)
+    with stored_as_of(sources, third) as tonight:
+        dimension_loads.refresh_history(tonight, warehouse, third)
+        fact_loads.stage_new_transactions(tonight, warehouse, third)
     fact_loads.publish_facts(warehouse)
     nightly.run_night(sources, reopened(), third)
     return reconciliation.load_status(reopened())
