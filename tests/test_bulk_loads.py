@@ -5,12 +5,14 @@ from itertools import count
 import pytest
 from pyspark.sql import functions as F
 
+from starforge.operators.favourites import most_wanted
+from starforge.operators.spans import lookup
 from starforge.plans import fact_loads
 from starforge.plans.line_records import Review
 from starforge.plans.queries import loaded_warehouse
 from starforge.session import materialize
 from tests.shop import Shop
-from tests.support import measured_rows, settings
+from tests.support import bag, measured_rows, settings
 
 SALES = 40_000
 LINES = 4 * SALES
@@ -74,3 +76,29 @@ def test_a_repeated_load_does_not_broadcast_the_loaded_transactions(chain, loade
 
     found, cost = cost_of(loaded_lines, limit="1m")
     assert found == LINES and cost["broadcast"] < SALES // 2
+
+
+def digest(rows):
+    return rows.agg(F.count("*"), F.sum(F.hash(*sorted(rows.columns)))).first()
+
+
+def test_rows_find_the_versions_of_best_sellers_without_a_shuffle(spark, chain, cost_of):
+    rows = chain["soldvia"].selectExpr(
+        "if(tid < 'S00002', NULL, productid) AS productid", "to_date(posted_at) AS day"
+    )
+    versions = chain["product"].selectExpr("productid", "explode(sequence(0, 8)) AS version")
+    spans = versions.selectExpr(
+        "*",
+        "if(version > 0, date_add(DATE '2013-01-01', version), NULL) AS since",
+        "if(version < 8, date_add(DATE '2013-01-02', version), NULL) AS until",
+    )
+    favourites, _ = cost_of(lambda: most_wanted(spans, rows, ["productid"]))
+    assert set(bag(favourites.groupBy("productid").count().select("count"))) == {(9,)}
+    assert favourites.count() < 320
+
+    def found(*options):
+        return digest(lookup(rows, spans, ["productid"], "day", True, *options))
+
+    expected, plain = cost_of(found)
+    result, cost = cost_of(lambda: found(favourites))
+    assert result == expected and cost["shuffled"] < plain["shuffled"] - 0.8 * LINES
