@@ -59,7 +59,7 @@ def load_warehouse(sources: Sources, warehouse: Warehouse, run_time: datetime) -
     dimensions = stage_dimensions(sources, warehouse, run_time, DIMENSIONS)
 
     def stage_facts() -> Release:
-        matched = match_lines(lines(sources), headers(sources), staged_members(sources, warehouse))
+        matched = match_everything(sources, staged_members(sources, warehouse))
         table, loaded_at = warehouse.staged_lines, run_time - BACKDATING
         draft = _write_lines(warehouse, with_reason(matched, warehouse.calendar), loaded_at)
         notes = {"kind": "initial", "months": _months(draft), "replaces": [], "pending": False}
@@ -202,6 +202,12 @@ def batch_members(
     return members.for_batch(offered, header_rows)
 
 
+def match_everything(sources: Sources, members: Members) -> DataFrame:
+    """Match all lines of the sources with these members."""
+    offered = lines(sources)
+    return match_lines(offered, headers(sources), members.with_best_sellers(offered))
+
+
 def match_review(
     review: Review, sources: Sources, warehouse: Warehouse, after: date | None = None
 ) -> DataFrame:

@@ -16,12 +16,12 @@ from starforge.quality import reconciliation, source_checks, timeliness
 from starforge.session import run_together, scratch_folder
 from starforge.sources.edits import as_of, stored_as_of
 from starforge.sources.extracts import open_extracts
-from starforge.sources.naming import headers, lines, source_table
+from starforge.sources.naming import headers, source_table
 from starforge.sources.schemas import LINES
 from starforge.sources.tables import Table
 from starforge.star.aggregates import CATEGORY_TOTALS, DAILY_SNAPSHOT
 from starforge.star.dimensions import DIMENSIONS, PRODUCTS, Dimension
-from starforge.star.facts import match_lines, rejected_lines
+from starforge.star.facts import rejected_lines
 
 
 def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def refuse_orphan_facts(
     sources = open_extracts(spark, source_dir)
     warehouse, edited = warehouse_with_dimensions(sources, run_time), as_of(sources)
     known = fact_loads.staged_members(sources, warehouse)
-    matched = match_lines(lines(sources), headers(sources), known)
+    matched = fact_loads.match_everything(sources, known)
     first = fact_loads.stage_lines(warehouse, matched, run_time, "initial")
 
     def stage_new_members(dimension: Dimension) -> None:

@@ -11,8 +11,9 @@ from starforge.functions.dates import timestamp
 from starforge.functions.logic import all_of
 from starforge.functions.money import fits_a_fact, from_cents, to_cents
 from starforge.functions.types import BIGINT, INT, LINE_REVENUE, TEXT, WIDE_LINE_REVENUE, required
-from starforge.operators.favourites import most_wanted
+from starforge.operators.favourites import most_wanted, split_by
 from starforge.operators.joins import broadcast_if_small, shuffle_if_large
+from starforge.operators.mutations import union_all, update_from
 from starforge.operators.sieves import batch_size, for_batch
 from starforge.operators.spans import lookup
 from starforge.session import Store, materialize
@@ -198,7 +199,14 @@ def match_lines(offered: DataFrame, transactions: DataFrame, members: Members) -
         return match_products(offered.join(matched_headers, TRANSACTION, "left"), members)
     # Unless the product lookup needs the header's date, it goes first. The lines then end up
     # together by transaction, where sums per transaction shrink before they are shuffled again.
-    return match_products(offered, members).join(matched_headers, TRANSACTION, "left")
+    if members.best_sellers is None:
+        return match_products(offered, members).join(matched_headers, TRANSACTION, "left")
+    # Best sellers are filled in last, so that their lines are still narrow when they are shuffled.
+    common, rare = split_by(offered, members.best_sellers, PRODUCT)
+    found = union_all([lookup(rare, _known(members.products), PRODUCT, "tdate"), common])
+    paired = found.join(matched_headers, TRANSACTION, "left")
+    filled = update_from(paired, F.broadcast(_known(members.best_sellers)), PRODUCT)
+    return _with_revenue(filled, members.rental_units)
 
 
 def with_reason(matched: DataFrame, calendar: Calendar) -> DataFrame:

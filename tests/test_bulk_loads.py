@@ -9,9 +9,11 @@ from starforge.operators.favourites import most_wanted
 from starforge.operators.spans import lookup
 from starforge.plans import fact_loads
 from starforge.plans.line_records import Review
-from starforge.plans.queries import loaded_warehouse
+from starforge.plans.queries import loaded_warehouse, warehouse_with_dimensions
+from starforge.plans.warehouse import FACTS
 from starforge.session import materialize
-from tests.shop import Shop
+from starforge.star.facts import source_facts
+from tests.shop import Shop, night
 from tests.support import bag, measured_rows, settings
 
 SALES = 40_000
@@ -102,3 +104,15 @@ def test_rows_find_the_versions_of_best_sellers_without_a_shuffle(spark, chain,
     expected, plain = cost_of(found)
     result, cost = cost_of(lambda: found(favourites))
     assert result == expected and cost["shuffled"] < plain["shuffled"] - 0.8 * LINES
+
+
+def assert_holds_all_facts(warehouse, sources):
+    stored = warehouse.read_back(warehouse.published(FACTS).read())
+    assert digest(stored) == digest(source_facts(sources).select(*stored.columns))
+
+
+def test_a_first_load_shuffles_the_lines_of_best_sellers_once(chain, cost_of):
+    warehouse = warehouse_with_dimensions(chain, night("2013-01-01"))
+    _, cost = cost_of(lambda: fact_loads.refresh_facts(chain, warehouse, night("2013-01-10")))
+    assert_holds_all_facts(warehouse, chain)
+    assert cost["shuffled"] < 2.5 * LINES
