@@ -12,7 +12,9 @@ from starforge.plans.line_records import Review
 from starforge.plans.queries import loaded_warehouse, warehouse_with_dimensions
 from starforge.plans.warehouse import FACTS
 from starforge.session import materialize
+from starforge.sources.tables import MicroBatch
 from starforge.star.facts import source_facts
+from starforge.streaming.facts import RevenueFacts
 from tests.shop import Shop, night
 from tests.support import bag, measured_rows, settings
 
@@ -116,3 +118,16 @@ def test_a_first_load_shuffles_the_lines_of_best_sellers_once(chain, cost_of):
     _, cost = cost_of(lambda: fact_loads.refresh_facts(chain, warehouse, night("2013-01-10")))
     assert_holds_all_facts(warehouse, chain)
     assert cost["shuffled"] < 2.5 * LINES
+
+
+def test_a_large_micro_batch_shuffles_the_lines_of_best_sellers_once(chain, cost_of):
+    job = RevenueFacts(chain, warehouse_with_dimensions(chain, night("2013-01-01")))
+    _, cost = cost_of(lambda: job.apply(job.select(chain), MicroBatch("feed", 0)))
+    assert_holds_all_facts(job.warehouse, chain)
+    assert cost["shuffled"] < 2.5 * LINES + SALES
+
+
+def test_the_facts_of_best_sellers_are_read_back_without_a_shuffle(loaded, cost_of):
+    facts = loaded.published(FACTS).read()
+    result, cost = cost_of(lambda: digest(loaded.read_back(facts)))
+    assert result == digest(loaded.read_back(facts)) and cost["shuffled"] < LINES // 4
