@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from starforge.operators.favourites import most_wanted
 from starforge.operators.spans import lookup
 from starforge.plans import fact_loads
+from starforge.plans.aggregate_loads import build_aggregate
 from starforge.plans.line_records import Review
 from starforge.plans.queries import loaded_warehouse, warehouse_with_dimensions
 from starforge.plans.warehouse import FACTS
+from starforge.quality.reconciliation import daily_balance
 from starforge.session import materialize
 from starforge.sources.tables import MicroBatch
+from starforge.star.aggregates import CATEGORY_TOTALS, DAILY_SNAPSHOT
 from starforge.star.facts import source_facts
 from starforge.streaming.facts import RevenueFacts
 from tests.shop import Shop, night
@@ -131,3 +134,13 @@ def test_the_facts_of_best_sellers_are_read_back_without_a_shuffle(loaded, cost_
     facts = loaded.published(FACTS).read()
     result, cost = cost_of(lambda: digest(loaded.read_back(facts)))
     assert result == digest(loaded.read_back(facts)) and cost["shuffled"] < LINES // 4
+
+
+def test_revenue_is_reconciled_without_shuffling_best_sellers_by_product(chain, loaded, cost_of):
+    def reconcile():
+        for aggregate in (CATEGORY_TOTALS, DAILY_SNAPSHOT):
+            build_aggregate(loaded, aggregate)
+        return bag(daily_balance(chain, loaded).select("is_balanced"))
+
+    days, cost = cost_of(reconcile)
+    assert days == {(True,): 10} and cost["shuffled"] < 2.6 * LINES
