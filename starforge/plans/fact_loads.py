@@ -95,7 +95,7 @@ def find_increment(
     """Work out the mark, and narrow the headers, lines and staged lines to what is new."""
     mark = high_water_mark(warehouse, lookback_days)
     if mark is None:
-        return Increment(None, Review.of(sources, warehouse))
+        return Increment(None, Review.of(sources, warehouse).begun_by(run_time))
     is_new_header, is_new_line = _newness(warehouse.calendar, mark, run_time)
     new_headers = both_sides(sources, HEADERS).where(is_new_header).select("tid")
     tids = new_headers.union(lines(sources).where(is_new_line).select("tid")).distinct()

@@ -6,14 +6,16 @@ the lines give facts or fail for another reason. A line that fails as it did bef
 """
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.functions.dates import month_label
-from starforge.operators.joins import for_hot_keys, shuffle_if_many
+from starforge.functions.dates import month_label, timestamp
+from starforge.functions.logic import any_of
+from starforge.operators.joins import for_hot_keys, is_small, shuffle_if_many
 from starforge.operators.mutations import union_all
 from starforge.operators.sieves import Sieve, id_sieve
 from starforge.plans.warehouse import LINE_FIELDS, QUARANTINE, REJECT_FIELDS, Warehouse
@@ -63,6 +65,25 @@ class Review:
         jobs = [partial(materialize, sieve(rows)) for rows in tables]
         return cls(*run_together(warehouse.spark, jobs), is_increment=True)
 
+    def begun_by(self, moment: datetime) -> "Review":
+        """Shed lines that a first load at `moment` can't take, before they are shuffled.
+
+        Those are the lines that are posted later and whose tid lies beyond all posted headers. The
+        load only asks whether a header is posted, so earlier times become `moment` and compress.
+        """
+        if self.staged is not None or is_small(self.lines):
+            return self
+        sides, cutoff = [F.col("product_type") == side for side in HEADERS], timestamp(moment)
+        is_posted = F.col("posted_at") <= cutoff
+        posted = self.header_rows.where(is_posted)
+        lasts = posted.agg(*(F.max(F.when(side, F.col("tid"))) for side in sides)).first()
+        within = (side & (F.col("tid") <= last) for side, last in zip(sides, lasts, strict=True))
+        is_begun = (F.col("line_posted_at") <= cutoff) | any_of(within)
+        header_rows = self.header_rows.withColumn(
+            "posted_at", F.when(is_posted, cutoff).otherwise(F.col("posted_at"))
+        )
+        return replace(self, lines=self.lines.where(is_begun), header_rows=header_rows)
+
     def matched(self, members: Members) -> DataFrame:
         """The matched lines with their counts, and whether their transaction `is_loaded`.
 

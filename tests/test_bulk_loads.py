@@ -18,7 +18,7 @@ from starforge.sources.tables import MicroBatch
 from starforge.star.aggregates import CATEGORY_TOTALS, DAILY_SNAPSHOT
 from starforge.star.facts import source_facts
 from starforge.streaming.facts import RevenueFacts
-from tests.shop import Shop, night
+from tests.shop import Shop, night, noon
 from tests.support import bag, measured_rows, settings
 
 SALES = 40_000
@@ -144,3 +144,14 @@ def test_revenue_is_reconciled_without_shuffling_best_sellers_by_product(chain,
 
     days, cost = cost_of(reconcile)
     assert days == {(True,): 10} and cost["shuffled"] < 2.6 * LINES
+
+
+def test_a_first_load_sheds_only_lines_that_it_cannot_take(spark, shop):
+    shop.sell("T8", "2013-02-01", ("X1", 1))
+    late, early = ("X1", "T3", 1, noon("2013-02-01")), ("X1", "T9", 1, noon("2013-01-01"))
+    shop.tables["soldvia"] += [late, early]
+    warehouse, run_time = shop.warehouse(with_facts=False), night("2013-01-02")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        _, review = fact_loads.find_increment(shop.sources(), warehouse, run_time, 3)
+    kept = {("T1",): 1, ("T2",): 2, ("T3",): 2, ("T4",): 1, ("T9",): 1}
+    assert bag(review.lines.select("tid")) == kept
