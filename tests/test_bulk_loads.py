@@ -12,7 +12,7 @@ from starforge.plans.aggregate_loads import build_aggregate
 from starforge.plans.line_records import Review
 from starforge.plans.queries import loaded_warehouse, warehouse_with_dimensions
 from starforge.plans.warehouse import FACTS
-from starforge.quality.reconciliation import daily_balance
+from starforge.quality.reconciliation import daily_balance, offer_batch
 from starforge.session import materialize
 from starforge.sources.tables import MicroBatch
 from starforge.star.aggregates import CATEGORY_TOTALS, DAILY_SNAPSHOT
@@ -155,3 +155,11 @@ def test_a_first_load_sheds_only_lines_that_it_cannot_take(spark, shop):
         _, review = fact_loads.find_increment(shop.sources(), warehouse, run_time, 3)
     kept = {("T1",): 1, ("T2",): 2, ("T3",): 2, ("T4",): 1, ("T9",): 1}
     assert bag(review.lines.select("tid")) == kept
+
+
+def test_the_keys_of_an_accepted_batch_are_checked_once(shop, cost_of):
+    warehouse = shop.warehouse(with_facts=False)
+    fact_loads.stage_new_transactions(shop.sources(), warehouse, night("2013-01-03"))
+    report = offer_batch(warehouse, "1").select("outcome", "orphan_facts", "missing_members")
+    rows, cost = cost_of(lambda: bag(report))
+    assert rows == {("published", 0, 0): 4} and cost["shuffled"] <= 4
