@@ -85,7 +85,8 @@ def plan_of(rows: DataFrame) -> str:
 def measured_rows(spark: SparkSession, folder: Path) -> Iterator[Counter]:
     """Count the rows `shuffled` and `written` during a block, from an event log in a new folder.
 
-    Also notes the rows of the largest `broadcast` and the most bytes of `task_memory`.
+    Also notes the `shuffled_bytes`, the rows of the largest `broadcast` and the most bytes of
+    `task_memory`.
     """
     folder.mkdir()
     jvm, context, rows = spark._jvm, spark._jsc.sc(), Counter()
@@ -108,6 +109,7 @@ def measured_rows(spark: SparkSession, folder: Path) -> Iterator[Counter]:
     for event in map(json.loads, (folder / "log").read_text().splitlines()):
         if metrics := event.get("Task Metrics"):
             rows["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            rows["shuffled_bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             rows["written"] += metrics["Output Metrics"]["Records Written"]
             rows["task_memory"] = max(rows["task_memory"], metrics["Peak On Heap Execution Memory"])
         if plan := event.get("sparkPlanInfo"):

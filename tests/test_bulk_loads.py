@@ -14,6 +14,7 @@ from starforge.plans.queries import loaded_warehouse, warehouse_with_dimensions
 from starforge.plans.warehouse import FACTS
 from starforge.quality.reconciliation import daily_balance, offer_batch
 from starforge.session import materialize
+from starforge.sources.naming import without_copies, without_rare_copies
 from starforge.sources.tables import MicroBatch
 from starforge.star.aggregates import CATEGORY_TOTALS, DAILY_SNAPSHOT
 from starforge.star.facts import source_facts
@@ -163,3 +164,20 @@ def test_the_keys_of_an_accepted_batch_are_checked_once(shop, cost_of):
     report = offer_batch(warehouse, "1").select("outcome", "orphan_facts", "missing_members")
     rows, cost = cost_of(lambda: bag(report))
     assert rows == {("published", 0, 0): 4} and cost["shuffled"] <= 4
+
+
+def test_only_about_the_repeated_headers_are_shuffled_whole(spark, cost_of):
+    sent = spark.range(101_000, numPartitions=2).selectExpr("id % 100000 AS number")
+    header_rows = materialize(
+        sent.selectExpr(
+            "concat('T', nullif(number, 0)) AS tid",
+            "'Sales' AS product_type",
+            "md5(string(number)) AS customer_id",
+            "'A1' AS store_id",
+            "DATE '2013-01-01' AS tdate",
+        )
+    )
+    expected, plain = cost_of(lambda: digest(without_copies(header_rows)))
+    result, cost = cost_of(lambda: digest(without_rare_copies(header_rows)))
+    assert result == expected and result[0] == 100_000
+    assert cost["shuffled_bytes"] < plain["shuffled_bytes"] / 2
