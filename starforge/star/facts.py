@@ -12,7 +12,7 @@ from starforge.functions.logic import all_of
 from starforge.functions.money import fits_a_fact, from_cents, to_cents
 from starforge.functions.types import BIGINT, INT, LINE_REVENUE, TEXT, WIDE_LINE_REVENUE, required
 from starforge.operators.favourites import most_wanted, split_by
-from starforge.operators.joins import broadcast_if_small, shuffle_if_large
+from starforge.operators.joins import broadcast_if_small, is_small, shuffle_if_large
 from starforge.operators.mutations import union_all, update_from
 from starforge.operators.sieves import batch_size, for_batch
 from starforge.operators.spans import lookup
@@ -174,13 +174,18 @@ def dated_after(mark: date | None) -> Column:
 
 def match_headers(transactions: DataFrame, members: Members) -> DataFrame:
     """Look up each header's customer and store, once per transaction rather than once per line."""
+    with_store = _match_stores(_match_customers(transactions, members), members)
+    return with_store.selectExpr("*", "true AS has_header")
+
+
+def _match_customers(rows: DataFrame, members: Members) -> DataFrame:
     customers = members.customers.selectExpr("*", "true AS has_customer")
+    return lookup(rows, customers, ["customer_id"], "tdate", members.long_histories)
+
+
+def _match_stores(rows: DataFrame, members: Members) -> DataFrame:
     stores = members.stores.selectExpr("*", "true AS has_store")
-    with_customer = lookup(
-        transactions, customers, ["customer_id"], "tdate", members.long_histories
-    )
-    with_store = lookup(with_customer, stores, ["store_id"], "tdate", members.long_histories)
-    return with_store.selectExpr("*", "true AS has_header")
+    return lookup(rows, stores, ["store_id"], "tdate", members.long_histories)
 
 
 def match_products(offered: DataFrame, members: Members) -> DataFrame:
@@ -196,7 +201,16 @@ def match_products(offered: DataFrame, members: Members) -> DataFrame:
 
 def match_lines(offered: DataFrame, transactions: DataFrame, members: Members) -> DataFrame:
     """Give each line its header, members and revenue, with nulls for whatever doesn't exist."""
-    matched_headers = shuffle_if_large(match_headers(transactions, members))
+    has_few_stores = "since" not in members.stores.columns and is_small(members.stores)
+    if members.best_sellers is None or not has_few_stores:
+        return _pair(offered, match_headers(transactions, members), members)
+    # The stores are broadcast, so their columns needn't travel with so many headers.
+    matched_headers = _match_customers(transactions, members).selectExpr("*", "true AS has_header")
+    return _match_stores(_pair(offered, matched_headers, members), members)
+
+
+def _pair(offered: DataFrame, matched_headers: DataFrame, members: Members) -> DataFrame:
+    matched_headers = shuffle_if_large(matched_headers)
     if "since" in members.products.columns:
         return match_products(offered.join(matched_headers, TRANSACTION, "left"), members)
     # Unless the product lookup needs the header's date, it goes first. The lines then end up

@@ -17,10 +17,10 @@ from starforge.session import materialize
 from starforge.sources.naming import without_copies, without_rare_copies
 from starforge.sources.tables import MicroBatch
 from starforge.star.aggregates import CATEGORY_TOTALS, DAILY_SNAPSHOT
-from starforge.star.facts import source_facts
+from starforge.star.facts import source_facts, source_members
 from starforge.streaming.facts import RevenueFacts
 from tests.shop import Shop, night, noon
-from tests.support import bag, measured_rows, settings
+from tests.support import bag, measured_rows, plan_of, settings
 
 SALES = 40_000
 LINES = 4 * SALES
@@ -181,3 +181,8 @@ def test_only_about_the_repeated_headers_are_shuffled_whole(spark, cost_of):
     result, cost = cost_of(lambda: digest(without_rare_copies(header_rows)))
     assert result == expected and result[0] == 100_000
     assert cost["shuffled_bytes"] < plain["shuffled_bytes"] / 2
+
+
+def test_a_few_stores_are_looked_up_after_the_headers_are_shuffled(chain, cost_of):
+    plan, _ = cost_of(lambda: plan_of(fact_loads.match_everything(chain, source_members(chain))))
+    assert plan.index("Join [store_id#") < plan.index("Join [tid#")
