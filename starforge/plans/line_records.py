@@ -57,7 +57,8 @@ class Review:
 
         def staged_nearby() -> DataFrame:
             months = sieve(header_rows).select(month_label("tdate")).distinct().collect()
-            return materialize(sieve(table.read([*QUARANTINE, *(month for (month,) in months)])))
+            nearby = table.read([*QUARANTINE, *(month for (month,) in months)])
+            return materialize(sieve(nearby.select(*LINE_COLUMNS, "reason", "entries")))
 
         jobs = [partial(materialize, sieve(rows)) for rows in (lines(sources), header_rows)]
         return cls(*run_together(warehouse.spark, [*jobs, staged_nearby]), is_increment=True)

@@ -81,7 +81,7 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+    rows.write.parquet(f"{folder}/rows", compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 

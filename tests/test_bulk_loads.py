@@ -14,7 +14,7 @@ from starforge.plans.queries import loaded_warehouse, warehouse_with_dimensions
 from starforge.plans.warehouse import FACTS
 from starforge.quality.reconciliation import daily_balance, offer_batch
 from starforge.session import materialize
-from starforge.sources.naming import without_copies, without_rare_copies
+from starforge.sources.naming import LINE_COLUMNS, without_copies, without_rare_copies
 from starforge.sources.tables import MicroBatch
 from starforge.star.aggregates import CATEGORY_TOTALS, DAILY_SNAPSHOT
 from starforge.star.facts import source_facts, source_members
@@ -186,3 +186,10 @@ def test_only_about_the_repeated_headers_are_shuffled_whole(spark, cost_of):
 def test_a_few_stores_are_looked_up_after_the_headers_are_shuffled(chain, cost_of):
     plan, _ = cost_of(lambda: plan_of(fact_loads.match_everything(chain, source_members(chain))))
     assert plan.index("Join [store_id#") < plan.index("Join [tid#")
+
+
+def test_a_review_copies_only_the_staged_columns_that_it_compares(chain, loaded):
+    tids = chain["salestransaction"].where("tdate = DATE '2013-01-01'")
+    staged = Review.of(chain, loaded, tids).staged
+    assert staged.columns == [*LINE_COLUMNS, "reason", "entries"]
+    assert staged.count() == LINES // 10
