@@ -68,6 +68,9 @@ LINE_FIELDS = optional(product_id=TEXT, rental_type=TEXT, quantity=INT, line_pos
 # A quarantined line also keeps its header's values, so that it can be offered again.
 REJECT_FIELDS = LINE_FIELDS + optional(tdate=DATE, store_id=TEXT, customer_id=TEXT, reason=TEXT)
 
+# What the lines of a transaction usually share with each other, and with few other lines.
+_PER_TRANSACTION = ("tid", "customer_key", "line_posted_at")
+
 
 class StagingTable(Table):
     """A table whose rows carry their batch and load time, and are pending until published.
@@ -188,7 +191,8 @@ class Warehouse:
         partition = self.month if table is FACTS or isinstance(table, Aggregate) else None
         if key := _row_key(table):
             return UpsertTable(self.spark, path, table.schema, key, partition)
-        return Table(self.spark, path, table.schema, partition)
+        in_runs = _PER_TRANSACTION if table is FACTS else ()
+        return Table(self.spark, path, table.schema, partition, in_runs=in_runs)
 
     def staged(self, table: PlainTable) -> Table:
         """A table that staging keeps as it is."""
@@ -216,7 +220,9 @@ class Warehouse:
         schema = StructType(fields + required(entries=BIGINT))
         path = f"{self.staging_folder}/{FACTS.name}"
         partition = F.coalesce("reason", self.month)
-        return StagingTable(self.spark, path, schema, partition=partition, order=["tid"])
+        return StagingTable(
+            self.spark, path, schema, partition=partition, order=["tid"], in_runs=_PER_TRANSACTION
+        )
 
     def staged_months(self) -> list[str]:
         """The business months that have staged facts, in order."""

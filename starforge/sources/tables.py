@@ -88,6 +88,7 @@ class Table:
     Rows must fit `schema` if one is declared. `partition` is an expression over the rows that
     gives a short, non-null label, such as a month; partitions can be read and replaced alone.
     Their files are sorted by the columns in `order`, so that similar rows compress together.
+    Columns `in_runs` have very many values, each in a few neighbouring rows.
     """
 
     def __init__(
@@ -97,11 +98,13 @@ class Table:
         schema: StructType | None = None,
         partition: Column | None = None,
         order: Sequence[str] = (),
+        in_runs: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.partition = partition
         self.order = order
+        self._file_options = _file_options(in_runs)
         self._declared = schema
         self._manifests = Folder(spark, f"{path}/manifests")
         self._version = 0
@@ -189,7 +192,7 @@ class Table:
             labelled = labelled.hint("rebalance", PARTITION)
         if self.order:
             labelled = labelled.sortWithinPartitions(PARTITION, *self.order)
-        labelled.write.options(**_DENSE_FILES).partitionBy(PARTITION).parquet(path)
+        labelled.write.options(**self._file_options).partitionBy(PARTITION).parquet(path)
         names = Folder(self.spark, path).names(f"{PARTITION}=*")
         return Contents(schema, [Slice(f"{folder}/{name}", name.split("=")[1]) for name in names])
 
@@ -278,5 +281,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
+def _file_options(in_runs: Sequence[str]) -> dict[str, str]:
+    # Packed dictionary codes and deltas hide short runs from the compressor; plain values don't.
+    plain = {f"parquet.enable.dictionary#{name}": "false" for name in in_runs}
+    return {**_DENSE_FILES, "parquet.writer.version": "v1", **plain} if plain else _DENSE_FILES
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"

@@ -6,16 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge.operators.favourites import most_wanted
+from starforge.operators.joins import stored_bytes
 from starforge.operators.spans import lookup
 from starforge.plans import fact_loads
 from starforge.plans.aggregate_loads import build_aggregate
 from starforge.plans.line_records import Review
 from starforge.plans.queries import loaded_warehouse, warehouse_with_dimensions
-from starforge.plans.warehouse import FACTS
+from starforge.plans.warehouse import FACTS, Warehouse
 from starforge.quality.reconciliation import daily_balance, offer_batch
 from starforge.session import materialize
 from starforge.sources.naming import LINE_COLUMNS, without_copies, without_rare_copies
-from starforge.sources.tables import MicroBatch
+from starforge.sources.tables import MicroBatch, Table
 from starforge.star.aggregates import CATEGORY_TOTALS, DAILY_SNAPSHOT
 from starforge.star.facts import source_facts, source_members
 from starforge.streaming.facts import RevenueFacts
@@ -193,3 +194,22 @@ def test_a_review_copies_only_the_staged_columns_that_it_compares(chain, loaded)
     staged = Review.of(chain, loaded, tids).staged
     assert staged.columns == [*LINE_COLUMNS, "reason", "entries"]
     assert staged.count() == LINES // 10
+
+
+def test_what_the_lines_of_a_transaction_share_is_stored_compactly(spark, tmp_path):
+    facts = spark.range(60_000, numPartitions=1).selectExpr(
+        "1L AS calendar_key",
+        "1L AS store_key",
+        "pmod(xxhash64(id DIV 3), 1000000) AS customer_key",
+        "1L AS product_key",
+        "concat('T', id DIV 3) AS tid",
+        "'Sales' AS revenue_type",
+        "1 AS units_sold",
+        "CAST(1 AS DECIMAL(9, 2)) AS revenue",
+    )
+    table = Warehouse.temporary(spark).published(FACTS)
+    usual = Table(spark, str(tmp_path), partition=table.partition)
+    for each in (table, usual):
+        each.replace(facts)
+    assert digest(table.read()) == digest(facts)
+    assert stored_bytes(table.read()) < 0.8 * stored_bytes(usual.read())
