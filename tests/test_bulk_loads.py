@@ -18,6 +18,7 @@ from starforge.session import materialize
 from starforge.sources.naming import LINE_COLUMNS, without_copies, without_rare_copies
 from starforge.sources.tables import MicroBatch, Table
 from starforge.star.aggregates import CATEGORY_TOTALS, DAILY_SNAPSHOT
+from starforge.star.dimensions import PRODUCTS
 from starforge.star.facts import source_facts, source_members
 from starforge.streaming.facts import RevenueFacts
 from tests.shop import Shop, night, noon
@@ -213,3 +214,9 @@ def test_what_the_lines_of_a_transaction_share_is_stored_compactly(spark, tmp_pa
         each.replace(facts)
     assert digest(table.read()) == digest(facts)
     assert stored_bytes(table.read()) < 0.8 * stored_bytes(usual.read())
+
+
+def test_dimensions_are_stored_compactly(spark, loaded, tmp_path):
+    products, path = loaded.published(PRODUCTS).read(), str(tmp_path / "plain")
+    products.write.parquet(path)
+    assert stored_bytes(products) < 0.8 * stored_bytes(spark.read.parquet(path))
