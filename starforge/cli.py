@@ -198,7 +198,8 @@ def _nightly(spark: SparkSession, args: Namespace) -> DataFrame | None:
         dimensions=[DIMENSIONS_BY_NAME[name] for name in args.dimensions],
         aggregates=_aggregates(args),
     )
-    run = partial(nightly.catch_up, job=night) if args.catch_up else night
+    catch_up = partial(nightly.catch_up, job=night, lookback_days=args.lookback_days)
+    run = catch_up if args.catch_up else night
     return run(_sources(spark, args), _warehouse(spark, args), args.run_time)
 
 

Search history once in catch_up_missed_nights

Symptom: every missed night read all of history again to load a few days of it.
Evidence: on the small input, six nights read 27.0M rows and scanned the header and line tables 66 times; each night also counted all published facts and read nearly all staged months.
Fix: given the job's lookback, catch_up stores the transactions of all missed nights once and runs each night on those; the total is carried forward by counting only new files.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 4598 -> 3733 s, shuffle 6.57 -> 6.33 GB, spill 0.00 -> 0.00 GB, read 20.61 -> 10.08 GB, longest task 29 -> 35 s, peak JVM execution memory of a task 445 -> 445 MB; at 6 GB of input CPU 14813 -> 12306 s, shuffle 45.76 -> 42.93 GB, spill 4.85 -> 4.91 GB, read 126.06 -> 61.30 GB, longest task 26 -> 37 s, peak JVM execution memory of a task 1149 -> 1149 MB; with hot keys, at 1 GB of input CPU 4598 -> 2827 s, shuffle 10.15 -> 10.06 GB, spill 0.44 -> 0.68 GB, read 22.81 -> 13.78 GB, longest task 50 -> 53 s, peak JVM execution memory of a task 1619 -> 1619 MB.

@@ -6,7 +6,8 @@ or doubling a fact.
 """
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, time, timedelta
 from functools import partial
 from typing import NamedTuple
@@ -19,7 +20,7 @@ from starforge.functions.dates import timestamp
 from starforge.operators.constraints import checksum_mismatch, require_none
 from starforge.operators.joins import broadcast_if_small, broadcast_limit
 from starforge.operators.mutations import update_where
-from starforge.operators.sieves import for_batch
+from starforge.operators.sieves import for_batch, matching
 from starforge.operators.spans import reaching
 from starforge.operators.versions import version_spans
 from starforge.plans.dimension_loads import BACKDATING, stage_dimensions
@@ -27,10 +28,10 @@ from starforge.plans.line_records import Review, as_records, unaccounted
 from starforge.plans.price_loads import stage_prices
 from starforge.plans.publishing import Release, publish_anew, require_sound_keys
 from starforge.plans.warehouse import FACTS, LATE_LINE, QUARANTINE, Warehouse
-from starforge.session import materialize, run_together
+from starforge.session import materialize, run_together, temporary_store
 from starforge.sources.extracts import Sources
-from starforge.sources.naming import both_sides, lines, without_rare_copies
-from starforge.sources.schemas import CATALOGUES, HEADERS
+from starforge.sources.naming import TRANSACTION, both_sides, lines, without_rare_copies
+from starforge.sources.schemas import CATALOGUES, HEADERS, LINES
 from starforge.sources.tables import Contents, MicroBatch, Table
 from starforge.star.calendar import Calendar
 from starforge.star.dimensions import DIMENSIONS, PRODUCTS, Dimension, with_prices
@@ -96,12 +97,43 @@ def find_increment(
     mark = high_water_mark(warehouse, lookback_days)
     if mark is None:
         return Increment(None, Review.of(sources, warehouse).begun_by(run_time))
-    is_new_header, is_new_line = _newness(warehouse.calendar, mark, run_time)
-    new_headers = both_sides(sources, HEADERS).where(is_new_header).select("tid")
-    tids = new_headers.union(lines(sources).where(is_new_line).select("tid")).distinct()
+    tids = _new_transactions(sources, warehouse.calendar, mark, run_time).select("tid").distinct()
     return Increment(mark, Review.of(sources, warehouse, materialize(tids)))
 
 
+@contextmanager
+def stored_backlog(
+    sources: Sources, warehouse: Warehouse, until: datetime, lookback_days: int
+) -> Iterator[Sources]:
+    """The sources with only the transactions, each whole, that refreshes `until` then find new.
+
+    Refreshes never move the mark back, so what is past it now covers them all. History is searched
+    once, however many of them run in the block. Without a mark, nothing can be left out.
+    """
+    mark = high_water_mark(warehouse, lookback_days)
+    if mark is None:
+        yield sources
+        return
+    with temporary_store() as store:
+        new = store(_new_transactions(sources, warehouse.calendar, mark, until).distinct())
+        # The match is exact, because one stray old header makes each refresh read its staged month.
+        feeds = {
+            name: matching(sources[name], new.where(F.col("product_type") == side), ["tid"])
+            for side, name in [*HEADERS.items(), *LINES.items()]
+        }
+        stored = run_together(warehouse.spark, [partial(store, rows) for rows in feeds.values()])
+        yield sources.replacing(dict(zip(feeds, stored, strict=True)))
+
+
+def _new_transactions(
+    sources: Sources, calendar: Calendar, mark: date, posted_by: datetime
+) -> DataFrame:
+    """The transaction of each header and line that is new to a load."""
+    is_new_header, is_new_line = _newness(calendar, mark, posted_by)
+    new_headers = both_sides(sources, HEADERS).where(is_new_header).select(*TRANSACTION)
+    return new_headers.union(lines(sources).where(is_new_line).select(*TRANSACTION))
+
+
 def stage_increment(
     sources: Sources, warehouse: Warehouse, run_time: datetime, increment: Increment
 ) -> str:

@@ -159,8 +159,9 @@ def catch_up_missed_nights(
     """Run one night's fact load, skip some nights, then catch up; return what each night added."""
     sources, first_night = open_extracts(spark, source_dir), now - timedelta(days=nights_missed)
     warehouse = warehouse_with_dimensions(sources, first_night)
-    nightly.catch_up(sources, warehouse, first_night, fact_loads.refresh_facts)
-    return nightly.catch_up(sources, warehouse, now, fact_loads.refresh_facts)
+    job, lookback_days = fact_loads.refresh_facts, fact_loads.LOOKBACK_DAYS
+    nightly.catch_up(sources, warehouse, first_night, job, lookback_days)
+    return nightly.catch_up(sources, warehouse, now, job, lookback_days)
 
 
 def refresh_new_products(

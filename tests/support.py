@@ -83,7 +83,7 @@ def plan_of(rows: DataFrame) -> str:
 
 @contextmanager
 def measured_rows(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """Count the rows `shuffled` and `written` during a block, from an event log in a new folder.
+    """Count the rows `read`, `shuffled` and `written` in a block, by an event log in a new folder.
 
     Also notes the `shuffled_bytes`, the rows of the largest `broadcast` and the most bytes of
     `task_memory`.
@@ -108,6 +108,7 @@ def measured_rows(spark: SparkSession, folder: Path) -> Iterator[Counter]:
     broadcast_counters = set()
     for event in map(json.loads, (folder / "log").read_text().splitlines()):
         if metrics := event.get("Task Metrics"):
+            rows["read"] += metrics["Input Metrics"]["Records Read"]
             rows["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             rows["shuffled_bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             rows["written"] += metrics["Output Metrics"]["Records Written"]
