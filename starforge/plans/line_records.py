Stop grouping the lines of new transactions in restart_daily_etl

Symptom: a night that loads many days held nearly every line that a task read in one hash table.
Evidence: on the large input, the two largest tasks (185 MB) were in the comparison of lines with staging, which reduced 1.39M rows only to 1.36M; staging had 0.10M of them.
Fix: when most lines are new, only those of transactions that staging may know are grouped; the others stream past and count once each, as in a first load.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 5233 -> 4666 s, shuffle 15.14 -> 14.35 GB, spill 0.00 -> 0.00 GB, read 18.10 -> 18.00 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 872 -> 772 MB; at 6 GB of input CPU 21451 -> 18986 s, shuffle 98.22 -> 93.63 GB, spill 7.27 -> 4.82 GB, read 112.19 -> 111.84 GB, longest task 34 -> 35 s, peak JVM execution memory of a task 1119 -> 1040 MB; with hot keys, at 1 GB of input CPU 5408 -> 5616 s, shuffle 17.88 -> 17.84 GB, spill 0.71 -> 0.71 GB, read 19.06 -> 18.65 GB, longest task 61 -> 52 s, peak JVM execution memory of a task 1476 -> 1476 MB.

@@ -17,7 +17,7 @@ from starforge.functions.dates import month_label, timestamp
 from starforge.functions.logic import any_of
 from starforge.operators.joins import for_hot_keys, is_small, shuffle_if_many
 from starforge.operators.mutations import union_all
-from starforge.operators.sieves import Sieve, id_sieve
+from starforge.operators.sieves import Sieve, batch_size, id_sieve, sift_apart
 from starforge.plans.warehouse import LINE_FIELDS, QUARANTINE, REJECT_FIELDS, Warehouse
 from starforge.session import materialize, run_together
 from starforge.sources.extracts import Sources
@@ -32,6 +32,7 @@ from starforge.sources.schemas import HEADERS
 from starforge.star.facts import FACT_SCHEMA, Members, match_lines
 
 _HEADER_VALUES = ("tdate", "store_id", "customer_id")
+_UNSTAGED_COUNTS = ("1 AS copies", *(f"0 AS {name}" for name in ("facts", *QUARANTINE)))
 
 
 @dataclass(frozen=True)
@@ -95,27 +96,41 @@ class Review:
         """The matched lines with their counts, and whether their transaction `is_loaded`.
 
         The counts are `copies` in the source, staged `facts`, and the entries in the quarantine in
-        a column for each reason.
+        a column for each reason. Identical lines may stay apart if nothing of their tid is staged.
         """
         transactions = without_rare_copies(self.header_rows)
         if self.staged is None:
-            counts = ["1 AS copies", *(f"0 AS {name}" for name in ("facts", *QUARANTINE))]
             matched = match_lines(self.lines, transactions, members)
-            return matched.selectExpr("*", *counts, "false AS is_loaded")
-
-        counts = [
-            "count_if(entries IS NULL) AS copies",
-            "count_if(entries IS NOT NULL AND reason IS NULL) AS facts",
-            *(f"sum(if(reason = '{reason}', entries, 0)) AS {reason}" for reason in QUARANTINE),
-        ]
-        recorded = union_all([self.lines, self.staged.select(*LINE_COLUMNS, "reason", "entries")])
-        counted = recorded.groupBy(*LINE_COLUMNS).agg(*map(F.expr, counts))
+            return matched.selectExpr("*", *_UNSTAGED_COUNTS, "false AS is_loaded")
+
         loaded = self.staged.where("reason IS NULL").selectExpr(*TRANSACTION, "true AS has_facts")
         loaded = shuffle_if_many(for_hot_keys(loaded.distinct(), TRANSACTION))
         transactions = for_hot_keys(transactions.join(loaded, TRANSACTION, "left"), TRANSACTION)
-        matched = match_lines(counted, transactions, members)
+        matched = match_lines(self._counted_lines(), transactions, members)
         return matched.selectExpr("*", "has_facts IS NOT NULL AS is_loaded")
 
+    def _counted_lines(self) -> DataFrame:
+        """Few lines are identical, so a task that groups them holds nearly all that it reads.
+
+        If most lines are new, only those of transactions that staging may know are grouped.
+        """
+        offered = batch_size(self.lines)
+        if not offered or offered <= 2 * (known := batch_size(self.staged)):
+            return _count_copies(self.lines, self.staged)
+        seen, unseen = sift_apart(self.lines, self.staged, TRANSACTION, known)
+        single = unseen.selectExpr(*LINE_COLUMNS, *_UNSTAGED_COUNTS)
+        return _count_copies(seen, self.staged).unionByName(single)
+
+
+def _count_copies(offered: DataFrame, staged: DataFrame) -> DataFrame:
+    counts = [
+        "count_if(entries IS NULL) AS copies",
+        "count_if(entries IS NOT NULL AND reason IS NULL) AS facts",
+        *(f"sum(if(reason = '{reason}', entries, 0)) AS {reason}" for reason in QUARANTINE),
+    ]
+    recorded = union_all([offered, staged.select(*LINE_COLUMNS, "reason", "entries")])
+    return recorded.groupBy(*LINE_COLUMNS).agg(*map(F.expr, counts))
+
 
 def transaction_balance(
     sources: Sources, warehouse: Warehouse, reasons: Collection[str] = QUARANTINE
