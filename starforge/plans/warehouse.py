@@ -257,6 +257,9 @@ class Warehouse:
                 if table is PRODUCTS and best_sellers is not None:
                     common, rare = split_by(rows, best_sellers, [link])
                     rows = union_all([rare.join(shuffle_if_large(members), link), common])
+                elif table is CUSTOMERS and not is_increment and not looks_small(members):
+                    # A merge join would sort all rows, those of a busy account in one task.
+                    rows = rows.join(shuffle_if_large(members), link)
                 else:
                     # Only the calendar has a fixed size; Spark measures the others.
                     rows = rows.join(F.broadcast(members) if table is CALENDAR else members, link)

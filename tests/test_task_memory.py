@@ -3,11 +3,13 @@
 from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
 from starforge.operators import sieves
 from starforge.plans import fact_loads
 from starforge.plans.line_records import Review, quarantined_lines
 from starforge.session import materialize
+from starforge.star.dimensions import CUSTOMERS
 from tests.shop import night, noon
 from tests.support import bag, measured_rows, settings
 
@@ -68,3 +70,21 @@ def test_identical_and_odd_new_lines_all_count_and_only_once(shop):
     reasons = [("T6", "no_product"), ("T6", "bad_revenue"), ("T1", "late_line")]
     reasons += [(None, "no_header"), ("", "no_header")]
     assert bag(quarantined_lines(warehouse).select("tid", "reason")) == bag(2 * reasons)
+
+
+def test_the_facts_of_a_busy_customer_are_not_held_to_be_read_back(spark, shop, memory_of):
+    warehouse = shop.warehouse(with_facts=False)
+    key = warehouse.published(CUSTOMERS).read().where("customer_id = 'C1'").first().customer_key
+    facts = spark.range(4 * ROWS, numPartitions=2).selectExpr(
+        "id AS units_sold", f"CASE id WHEN 0 THEN NULL WHEN 1 THEN -1L ELSE {key} END customer_key"
+    )
+
+    def units():
+        described = warehouse.read_back(facts, "customer_id", "units_sold")
+        return described.groupBy("customer_id").agg(F.count("*"), F.min("units_sold"))
+
+    # By default, Spark doesn't turn a merge join into a hash join while it runs.
+    with settings(spark, {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0"}):
+        rows, memory = memory_of(units)
+    assert rows == bag([("C1", 4 * ROWS - 2, 2)])
+    assert memory < 15_000_000
