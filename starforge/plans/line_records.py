Sift each night's headers once in catch_up_missed_nights

Symptom: a refresh built its filter and sifted the headers a second time, only to learn their months.
Evidence: on the small input, that repeat took 10 scans and 10 stages over five nights.
Fix: take the months from the headers that the refresh has just stored.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 4598 -> 3733 s, shuffle 6.57 -> 6.33 GB, spill 0.00 -> 0.00 GB, read 20.61 -> 10.08 GB, longest task 29 -> 35 s, peak JVM execution memory of a task 445 -> 445 MB; at 6 GB of input CPU 14813 -> 12306 s, shuffle 45.76 -> 42.93 GB, spill 4.85 -> 4.91 GB, read 126.06 -> 61.30 GB, longest task 26 -> 37 s, peak JVM execution memory of a task 1149 -> 1149 MB; with hot keys, at 1 GB of input CPU 4598 -> 2827 s, shuffle 10.15 -> 10.06 GB, spill 0.44 -> 0.68 GB, read 22.81 -> 13.78 GB, longest task 50 -> 53 s, peak JVM execution memory of a task 1619 -> 1619 MB.

@@ -56,13 +56,15 @@ class Review:
             return cls(lines(sources), header_rows, table.read() if table.partitions else None)
         sieve = id_sieve(tids, "tid")
 
-        def staged_nearby() -> DataFrame:
-            months = sieve(header_rows).select(month_label("tdate")).distinct().collect()
+        def headers_and_staged() -> tuple[DataFrame, DataFrame]:
+            found = materialize(sieve(header_rows))
+            months = found.select(month_label("tdate")).distinct().collect()
             nearby = table.read([*QUARANTINE, *(month for (month,) in months)])
-            return materialize(sieve(nearby.select(*LINE_COLUMNS, "reason", "entries")))
+            return found, materialize(sieve(nearby.select(*LINE_COLUMNS, "reason", "entries")))
 
-        jobs = [partial(materialize, sieve(rows)) for rows in (lines(sources), header_rows)]
-        return cls(*run_together(warehouse.spark, [*jobs, staged_nearby]), is_increment=True)
+        jobs = [partial(materialize, sieve(lines(sources))), headers_and_staged]
+        offered, (found, staged) = run_together(warehouse.spark, jobs)
+        return cls(offered, found, staged, is_increment=True)
 
     @classmethod
     def in_all_months(cls, sources: Sources, warehouse: Warehouse, tids: DataFrame) -> "Review":

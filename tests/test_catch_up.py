@@ -3,11 +3,11 @@
 from functools import partial
 
 from starforge.plans import fact_loads, nightly, repairs
-from starforge.plans.line_records import quarantined_lines
+from starforge.plans.line_records import Review, quarantined_lines
 from starforge.plans.queries import warehouse_with_dimensions
 from starforge.session import materialize
 from tests.shop import OPENING_NIGHT, night, noon
-from tests.support import bag, measured_rows, settings
+from tests.support import bag, frame, measured_rows, settings
 
 OLD_LINES = 20_000
 
@@ -69,3 +69,15 @@ def test_the_total_is_counted_again_when_a_night_replaces_files(shop):
     for now in (night("2013-01-01"), OPENING_NIGHT):
         log = nightly.catch_up(sources, warehouse, now, refresh_and_reload)
     assert [row.total_facts for row in sorted(log.collect())] == [4, 5, 6]
+
+
+def test_a_review_sifts_the_headers_once(spark, shop, tmp_path):
+    warehouse = shop.warehouse()
+    for number in range(2000):
+        shop.sell(f"S{number}", "2013-01-01")
+    header_rows = materialize(shop.sources()["salestransaction"].coalesce(1))
+    sources = shop.sources().replacing({"salestransaction": header_rows})
+    with measured_rows(spark, tmp_path / "events") as cost:
+        review = Review.of(sources, warehouse, frame(spark, "tid STRING", [("T2",)]))
+    assert bag(review.staged.select("tid")) == {("T2",): 2}
+    assert cost["read"] < 1.5 * header_rows.count()
